@@ -1,0 +1,63 @@
+"""The two classifiers. Each takes rows of ``label`` and ``features`` and returns its fitted MLlib stages."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.sql import DataFrame
+
+# Below this share of the total variance, a principal axis is rounding noise.
+NEGLIGIBLE_VARIANCE = 1e-13
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises the summed log loss plus ``penalty`` times half the squared coefficients; the intercept is free.
+
+    Full sets of indicators are collinear, and the solver needs hundreds of passes over the data to settle the
+    directions in which only the penalty acts. So the inputs are first rotated onto their principal axes, which
+    changes neither the loss nor the penalty, and the axes without variance, whose optimal coefficient is 0, are
+    dropped. The same minimum is then reached in a few dozen passes.
+    """
+
+    penalty: float = 1.0
+    max_iterations: int = 500
+    tolerance: float = 1e-9
+
+    def fit(self, vectors: DataFrame, n_rows: int, n_features: int) -> list[Transformer]:
+        rotation = PCA(k=n_features, inputCol="features", outputCol="rotated").fit(vectors)
+        n_axes = max(int(np.sum(rotation.explainedVariance.toArray() > NEGLIGIBLE_VARIANCE)), 1)
+        axes = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(n_axes)))
+        regression = LogisticRegression(
+            featuresCol="axes",
+            family="binomial",
+            regParam=self.penalty / n_rows,
+            standardization=False,
+            maxIter=self.max_iterations,
+            tol=self.tolerance,
+        )
+        return [rotation, axes, regression.fit(axes.transform(rotation.transform(vectors)))]
+
+    @staticmethod
+    def coefficients(stages: Sequence[Transformer]) -> tuple[list[float], float]:
+        """The coefficients of the unrotated inputs, and the intercept."""
+        rotation, axes, regression = stages
+        weights = rotation.pc.toArray()[:, axes.getIndices()] @ regression.coefficients.toArray()
+        return weights.tolist(), regression.intercept
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Gradient-boosted trees under log loss."""
+
+    n_trees: int = 300
+    learning_rate: float = 0.05
+    max_depth: int = 4
+    seed: int = 42
+
+    def fit(self, vectors: DataFrame, n_rows: int, n_features: int) -> list[Transformer]:
+        trees = GBTClassifier(maxIter=self.n_trees, stepSize=self.learning_rate, maxDepth=self.max_depth, seed=self.seed)
+        return [trees.fit(vectors)]
