@@ -34,8 +34,7 @@ def explore(invoices: DataFrame, customers: Customers, target: Warehouse, test_s
     def relate_to_default() -> DataFrame:
         analysis = target.write("analysis_table", features.analysis_table(training, customers))
         target.write("correlations", distributions.correlations(analysis, CORRELATED))
-        counts = evidence.category_outcomes(evidence.with_outcome(analysis), RISK_FACTORS)
-        report = evidence.with_total_rows(evidence.with_evidence(counts)).select(REPORT_COLUMNS)
+        report = evidence.with_total_rows(evidence.woe_table(analysis, RISK_FACTORS)).select(REPORT_COLUMNS)
         target.write("evidence", evidence.rounded(report))
         return report
 

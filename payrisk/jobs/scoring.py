@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.outcomes import risk_band
-from payrisk.jobs.staging import stage_tables
+from payrisk.jobs.staging import PAST_TABLES, read_raw, stage_tables
 from payrisk.models.variants import load_model, predict
 from payrisk.operators.cleaning import Customers
 from payrisk.operators.features import scoring_table
 from payrisk.operators.sequences import with_row_number
+from payrisk.sources.delimited import write_delimited
 from payrisk.sources.schemas import INVOICE_KEYS
 from payrisk.sources.scratch import materialize
-from payrisk.sources.warehouse import Warehouse, write_delimited
+from payrisk.sources.warehouse import Warehouse
 
-RAW_TABLES = ["registry", "monthly_profile", "invoices", "open_invoices"]
+RAW_TABLES = [*PAST_TABLES, "open_invoices"]
 
 
 def score_invoices(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def score_raw_files(
     open invoices continue from each customer's past invoices, as they did in training.
     """
     model = load_model(warehouse.spark, model_folder)
-    registry, profile, invoices, open_invoices = (warehouse.read(name, "raw", sep=sep) for name in RAW_TABLES)
+    registry, profile, invoices, open_invoices = read_raw(warehouse, RAW_TABLES, sep)
     staged = stage_tables(registry, profile, invoices, warehouse)
     features = scoring_table(
         warehouse.write("open_invoices", open_invoices),

@@ -1,19 +1,28 @@
 """Getting source data into the processed zone. A rerun, also after a stop, replaces the tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions import codes
-from payrisk.operators.cleaning import clean_codes, registered_only
+from payrisk.operators.cleaning import Customers, clean_codes, registered_only, with_invoice_ids
+from payrisk.operators.merging import latest_per_key
 from payrisk.operators.reshape import union_named
 from payrisk.session import run_together
 from payrisk.sources import lines as raw_lines
+from payrisk.sources import schemas
 from payrisk.sources.warehouse import Warehouse
 
 TABLE_OF_KIND = {"registry": "registry", "profile": "monthly_profile", "invoices": "invoices"}
+PAST_TABLES = list(TABLE_OF_KIND.values())
+
+
+def read_raw(warehouse: Warehouse, names: Sequence[str], sep: str = ";") -> list[DataFrame]:
+    """Open raw files with their declared schemas, and number the invoices of files that have no ids."""
+    tables = {name: warehouse.read(name, "raw", sep=sep) for name in names}
+    return [with_invoice_ids(table) if name.endswith("invoices") else table for name, table in tables.items()]
 
 
 def write_all(target: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -39,7 +48,16 @@ def stage_lines(lines: DataFrame, target: Warehouse) -> dict[str, DataFrame]:
     return {kind: written[name] for kind, name in TABLE_OF_KIND.items()}
 
 
-def stage_tables(registry: DataFrame, profile: DataFrame, invoices: DataFrame, target: Warehouse) -> dict[str, DataFrame]:
+def staged_customers(staged: Mapping[str, DataFrame]) -> Customers:
+    """The customers in the result of ``stage_lines``. Where several lines describe the same row, the last counts."""
+    registry = latest_per_key(staged["registry"], ["customer_id"], ["line_id"])
+    profile = latest_per_key(staged["profile"], schemas.CUSTOMER_MONTH, ["line_id"])
+    return Customers.of(registry.select(schemas.REGISTRY.names), profile.select(schemas.MONTHLY_PROFILE.names))
+
+
+def stage_tables(
+    registry: DataFrame, profile: DataFrame, invoices: DataFrame, target: Warehouse
+) -> dict[str, DataFrame]:
     """Write the registry with clean codes, the profile of registered customers, and the invoices as they are."""
     cleaned = {"registry": clean_codes(registry), "monthly_profile": registered_only(profile, registry)}
     return write_all(target, {**cleaned, "invoices": invoices})
@@ -63,7 +81,9 @@ def _audit(read: DataFrame, written: DataFrame, registry: DataFrame) -> DataFram
     """One row of counts, from one pre-aggregated shuffle of the three tables' customer ids."""
     sides = {"read": read, "written": written, "registered": registry}
     mentions = union_named({side: df.select("customer_id") for side, df in sides.items()}, "side")
-    per_customer = mentions.groupBy("customer_id").agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
+    per_customer = mentions.groupBy("customer_id").agg(
+        *[F.count_if(F.col("side") == side).alias(side) for side in sides]
+    )
     is_orphan = F.col("registered") == 0
     return per_customer.agg(
         F.sum("read").alias("rows_read"),

@@ -1,6 +1,6 @@
 """The modelling jobs: comparing variants on later invoices, and replaying monthly refits."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -61,7 +61,8 @@ def compare_and_save(
     save_model(models[chosen], target.processed)
 
     predictions = union_named({name: predict(model, test) for name, model in models.items()}, "variant")
-    written = target.write("test_probabilities", predictions.select("variant", "invoice_id", "label", "default_probability"))
+    predictions = predictions.select("variant", "invoice_id", "label", "default_probability")
+    written = target.write("test_probabilities", predictions)
     scored = written.withColumnRenamed("default_probability", "score")
     thresholds = materialize(metrics.threshold_table(scored, ["variant"]))
     target.write("roc_points", metrics.roc_points(thresholds, ["variant"]))
@@ -81,6 +82,18 @@ def compare_and_save(
     return target.write("leaderboard", leaderboard)
 
 
+def compare_holdouts(tables: Mapping[str, DataFrame], variant: Variant) -> DataFrame:
+    """Fit a variant on the training rows of each named, differently split table, and measure it on the rest."""
+
+    def score_held_out(table: DataFrame) -> DataFrame:
+        model = variant.fit(table.where(is_training()))
+        return predict(model, table.where(~is_training()), "score").select("label", "score")
+
+    spark = next(iter(tables.values())).sparkSession
+    scored = run_together(spark, [partial(score_held_out, table) for table in tables.values()])
+    return metrics.exact_metrics(union_named(dict(zip(tables, scored)), "holdout"), ["holdout"])
+
+
 def backtest(table: DataFrame, variant: Variant) -> DataFrame:
     """For each month with a test invoice, refit on all earlier months and measure the predictions for that month.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators.quantiles import column_quantiles
-from payrisk.operators.reshape import group_by_each, summarise_columns
+from payrisk.operators.reshape import group_by_each, stack_numbers
 from payrisk.operators.small import collect_small, local_table
 from payrisk.session import run_together
 
@@ -129,17 +129,14 @@ def _filled(column: str, fill_value: float) -> Column:
 def _fit_scales(training: DataFrame, columns: Sequence[str]) -> list[Scale]:
     quantiles = column_quantiles(training, columns, [0.5]) if columns else {}
     medians = {name: median for name, (n_values, (median,)) in quantiles.items() if n_values}
-
-    def moments(name: str) -> dict[str, Column]:
-        value = _filled(name, medians[name])
-        varies = F.min(value) < F.max(value)
-        return {
-            "center": F.when(varies, F.avg(value)).otherwise(F.min(value)),
-            "spread": F.when(varies, F.stddev_pop(value)).otherwise(1.0),
-        }
-
-    rows = summarise_columns(training, list(medians), moments).collect() if medians else []
-    fitted = {name: Scale(name, medians[name], center, spread) for name, center, spread in rows}
+    if not medians:
+        return [Scale(name) for name in columns]
+    filled = training.select(*[_filled(name, median).alias(name) for name, median in medians.items()])
+    varies = F.min("value") < F.max("value")
+    center = F.when(varies, F.avg("value")).otherwise(F.min("value"))
+    spread = F.when(varies, F.stddev_pop("value")).otherwise(1.0)
+    moments = stack_numbers(filled, filled.columns).groupBy("feature").agg(center, spread)
+    fitted = {name: Scale(name, medians[name], *found) for name, *found in collect_small(moments, "numeric inputs")}
     return [fitted.get(name, Scale(name)) for name in columns]
 
 
@@ -151,4 +148,5 @@ def _fit_vocabularies(training: DataFrame, columns: Sequence[str]) -> list[Vocab
     for row in collect_small(grouped, f"categories to encode in {', '.join(columns)}", MAX_INDICATORS):
         counts[row.feature][row[row.feature]] = row["_rows"]
     # Of equally frequent categories, max returns the first, which is the smallest.
-    return [Vocabulary(name, sorted(rows), max(sorted(rows), key=rows.get, default=None)) for name, rows in counts.items()]
+    modes = {name: max(sorted(rows), key=rows.get, default=None) for name, rows in counts.items()}
+    return [Vocabulary(name, sorted(counts[name]), modes[name]) for name in columns]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.numbers import pearson
 from payrisk.models import shapley
-from payrisk.models.learners import Logistic
+from payrisk.models.classifiers import unrotated_coefficients
 from payrisk.operators.reshape import aliased
 from payrisk.operators.sequences import with_place
-from payrisk.operators.small import collect_small, local_table
+from payrisk.operators.small import collect_small, constant, local_table
 from payrisk.sources.scratch import new_folder
 
 # MLlib's boosted trees sum to half the log-odds.
@@ -20,7 +20,7 @@ LOG_ODDS_PER_MARGIN = 2.0
 def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A logistic model's coefficients on the scaled inputs, placed by size, and its intercept."""
     encoder, *stages = model.stages
-    weights, intercept = Logistic.coefficients(stages)
+    weights, intercept = unrotated_coefficients(stages)
     ranked = sorted(zip(encoder.feature_names(), weights), key=lambda entry: (-abs(entry[1]), entry[0]))
     rows = [(name, weight, abs(weight), place) for place, (name, weight) in enumerate(ranked, start=1)]
     rows.append(("(intercept)", intercept, abs(intercept), None))
@@ -41,10 +41,11 @@ def tree_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
         "left_child": F.col("leftChild"),
         "right_child": F.col("rightChild"),
         "feature_no": F.col("split.featureIndex"),
-        "feature": F.lit(encoder.feature_names())[F.col("split.featureIndex")],
+        "feature": constant(encoder.feature_names(), "array<string>")[F.col("split.featureIndex")],
         "threshold": F.col("split.leftCategoriesOrThreshold")[0],
     }
-    leaf_value = LOG_ODDS_PER_MARGIN * F.lit(ensemble.treeWeights)[F.col("treeID")] * F.col("prediction")
+    tree_weight = constant(ensemble.treeWeights, "array<double>")[F.col("treeID")]
+    leaf_value = LOG_ODDS_PER_MARGIN * tree_weight * F.col("prediction")
     return nodes.select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),
@@ -73,7 +74,7 @@ def with_attributions(model: PipelineModel, trees: DataFrame, rows: DataFrame) -
 
 def summarise_attributions(model: PipelineModel, attributed: DataFrame) -> DataFrame:
     """Place the inputs by mean absolute attribution; ``direction`` is positive if higher values raise the risk."""
-    names = F.lit(model.stages[0].feature_names())
+    names = constant(model.stages[0].feature_names(), "array<string>")
     summary = (
         attributed.select(F.posexplode(F.arrays_zip("inputs", "attributions")).alias("feature_no", "pair"))
         .select("feature_no", "pair.*")

@@ -1,18 +1,18 @@
 """The model variants, and fitting, applying, saving and loading them. A fitted model is a ``PipelineModel``."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasProbabilityCol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.models.classifiers import RidgeLogistic, boosted_trees
 from payrisk.models.encoding import FeatureEncoder
-from payrisk.models.learners import Boosting, Logistic
 from payrisk.session import run_together
 from payrisk.sources import files
 from payrisk.sources.scratch import materialize
@@ -51,10 +51,12 @@ class SingleClassError(ValueError):
 
 @dataclass(frozen=True)
 class Variant:
+    """A choice of inputs, and a function that makes a classifier; any of MLlib's will do."""
+
     name: str
     numeric: Sequence[str]
     categorical: Sequence[str]
-    learner: Logistic | Boosting
+    classifier: Callable[[], Estimator]
 
     @property
     def inputs(self) -> list[str]:
@@ -69,14 +71,14 @@ class Variant:
         # Hashing by invoice balances the passes, and makes the fit independent of how the input was stored.
         partitions = _training_partitions(training.sparkSession, n_rows)
         laid_out = training.repartition(partitions, "invoice_id").sortWithinPartitions("invoice_id")
-        vectors = materialize(encoder.transform(laid_out).select("label", "features"))
-        return PipelineModel([encoder, *self.learner.fit(vectors, n_rows, len(encoder.feature_names()))])
+        fitted = self.classifier().fit(materialize(encoder.transform(laid_out).select("label", "features")))
+        return PipelineModel([encoder, *(fitted.stages if isinstance(fitted, PipelineModel) else [fitted])])
 
 
-LOGISTIC_BASELINE = Variant("logistic_baseline", BASELINE_NUMERIC, CATEGORICAL, Logistic())
-LOGISTIC_ENGINEERED = Variant("logistic_engineered", ENGINEERED_NUMERIC, CATEGORICAL, Logistic())
-BOOSTED_BASELINE = Variant("boosted_baseline", BASELINE_NUMERIC, CATEGORICAL, Boosting())
-BOOSTED_ENGINEERED = Variant("boosted_engineered", ENGINEERED_NUMERIC, CATEGORICAL, Boosting())
+LOGISTIC_BASELINE = Variant("logistic_baseline", BASELINE_NUMERIC, CATEGORICAL, RidgeLogistic)
+LOGISTIC_ENGINEERED = Variant("logistic_engineered", ENGINEERED_NUMERIC, CATEGORICAL, RidgeLogistic)
+BOOSTED_BASELINE = Variant("boosted_baseline", BASELINE_NUMERIC, CATEGORICAL, boosted_trees)
+BOOSTED_ENGINEERED = Variant("boosted_engineered", ENGINEERED_NUMERIC, CATEGORICAL, boosted_trees)
 VARIANTS = (LOGISTIC_BASELINE, LOGISTIC_ENGINEERED, BOOSTED_BASELINE, BOOSTED_ENGINEERED)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import codes
 from payrisk.operators.quantiles import column_quantiles
+from payrisk.operators.sequences import with_row_number
 from payrisk.sources.schemas import PROFILE_MEASURES
 from payrisk.sources.scratch import materialize
 
@@ -72,6 +73,16 @@ def carry_profile_forward(profile: DataFrame, measures: Sequence[str] = PROFILE_
     return profile.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in measures})
 
 
+def with_invoice_ids(invoices: DataFrame) -> DataFrame:
+    """Number invoices that came without ids, by what was known when they were issued, so never by their payment."""
+    if "invoice_id" in invoices.columns:
+        return invoices
+    # The position in the input only separates copies; once materialized, it can't change when a task is run again.
+    arrived = materialize(invoices.withColumn("_arrival", F.monotonically_increasing_id()))
+    order = ["ref_month", "issue_date", "due_date", "amount", "rate", "customer_id", "_arrival"]
+    return with_row_number(arrived, [], order, "invoice_id").select("invoice_id", *invoices.columns)
+
+
 def fill_with_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls by their column's exact median. ``df`` is read several times."""
     medians = column_quantiles(df, columns, [0.5])

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from payrisk.functions.numbers import category_text, edges_below, percent
 from payrisk.operators.distributions import SKETCH_ACCURACY, bin_bounds, bin_number, quantile_edges
@@ -33,6 +34,18 @@ MEASURES = [
 ]
 
 
+def woe_table(
+    df: DataFrame, features: Sequence[str], target: str = "label", bad_value: int | str = 1, bins: int | None = None
+) -> DataFrame:
+    """The evidence of each feature's categories or, with ``bins``, of each numeric feature's equal-frequency bins."""
+    outcomes = with_outcome(df, target, bad_value)
+    binned = [name for name in features if bins and isinstance(df.schema[name].dataType, NumericType)]
+    categorical = [name for name in features if name not in binned]
+    counts = [bin_outcomes(outcomes, binned, bins)] if binned else []
+    counts += [category_outcomes(outcomes, categorical)] if categorical else []
+    return with_evidence(union_all(counts))
+
+
 def with_outcome(df: DataFrame, target: str = "label", bad_value: int | str = 1) -> DataFrame:
     """Count each row as one bad or one good. Rows without a target are dropped."""
     is_bad = F.col(target) == bad_value

@@ -89,7 +89,7 @@ def sketched_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The error is bounded in ranks, so it holds however the scores cluster or tie.
     """
-    midpoints = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_POINTS}D' for i in range(SKETCH_POINTS))})")
+    midpoints = F.expr(f"array({', '.join(str((i + 0.5) / SKETCH_POINTS) for i in range(SKETCH_POINTS))})")
     sketches = scored.groupBy(*by, "label").agg(
         F.count("*").alias("size"), F.percentile_approx("score", midpoints, SKETCH_ACCURACY).alias("points")
     )

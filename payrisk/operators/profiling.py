@@ -1,4 +1,4 @@
-"""Getting to know a table: types, nulls, distinct values and references between tables."""
+"""Getting to know a table: types, nulls, distinct values and keys shared between tables."""
 
 from collections.abc import Mapping, Sequence
 

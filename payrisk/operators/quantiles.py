@@ -5,7 +5,6 @@ bounded number of cells, and each further scan subdivides only the cells that ho
 are shuffled, and only the cells at the wanted ranks are fetched. Two or three scans usually suffice.
 """
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
@@ -14,9 +13,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 
 from payrisk.operators.reshape import stack_numbers
-from payrisk.operators.small import collect_small, join_small, local_table
+from payrisk.operators.small import collect_small, constant, join_small, local_table, schema_after
 
 CELLS_PER_DOUBLING = 32
 PARTS_PER_CELL = 65_536
@@ -47,9 +47,9 @@ def column_quantiles(df: DataFrame, features: Sequence[str], probabilities: Sequ
 def quantile_table(values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     """One row per series with ``n_values`` and one column per named quantile; small enough to broadcast."""
     found = series_quantiles(values, by, list(probabilities.values()))
-    schema = values.select(*by, F.lit(0).cast("bigint").alias("n_values"), *[F.lit(0.0).alias(n) for n in probabilities])
+    schema = schema_after(values.select(*by), n_values=LongType(), **dict.fromkeys(probabilities, DoubleType()))
     rows = [(*series, n_values, *quantiles) for series, (n_values, quantiles) in found.items()]
-    return local_table(values.sparkSession, rows, schema.schema)
+    return local_table(values.sparkSession, rows, schema)
 
 
 def series_quantiles(values: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> dict[tuple, Quantiles]:
@@ -126,16 +126,17 @@ def _subdivide(values: DataFrame, by: Sequence[str], ranks_in: Mapping[Cell, lis
     """One more scan: cut each cell into equal parts, or into its values once these are few."""
     cells = list(ranks_in)
     value = F.col("value")
-    shape = values.select(*by, value.alias("_lo"), value.alias("_hi"), F.lit(0).alias("_cell"), F.lit(True).alias("_big"))
+    kind = values.schema["value"].dataType
+    schema = schema_after(values.select(*by), _lo=kind, _hi=kind, _cell=IntegerType(), _big=BooleanType())
     bounds = [(*cell.series, cell.lo, cell.hi, i, cell.size > PARTS_PER_CELL) for i, cell in enumerate(cells)]
-    inside = join_small(values, local_table(values.sparkSession, bounds, shape.schema), by)
+    inside = join_small(values, local_table(values.sparkSession, bounds, schema), by)
     inside = inside.where(value.between(F.col("_lo"), F.col("_hi")))
     equal_part = F.when(F.col("_big"), F.width_bucket("value", "_lo", "_hi", PARTS_PER_CELL))
     parts = _count_cells(inside, ["_cell"], F.coalesce(equal_part, value))
 
-    offsets = json.dumps([[rank - cell.first for rank in ranks] for cell, ranks in ranks_in.items()])
+    offsets = [[rank - cell.first for rank in ranks] for cell, ranks in ranks_in.items()]
     is_wanted = F.exists(
-        F.from_json(F.lit(offsets), "array<array<bigint>>")[F.col("_cell")],
+        constant(offsets, "array<array<bigint>>")[F.col("_cell")],
         lambda offset: (offset - F.col("first")).between(0, F.col("size") - 1),
     )
     rows = collect_small(parts.where(is_wanted).select("_cell", "lo", "hi", "first", "size"), "wanted ranks")

@@ -14,7 +14,15 @@ from payrisk.sources.schemas import CUSTOMER_MONTH, INVOICE_KEYS
 
 RISK_FACTORS = ["rate", *CUSTOMER_CATEGORIES]
 WOE_ENCODED = ["segment", "company_size", "email_domain"]
-DELAY_INPUTS = ["prior_invoices", "mean_delay", "max_delay", "median_delay", "late_share", "delay_slope", "months_active"]
+DELAY_INPUTS = [
+    "prior_invoices",
+    "mean_delay",
+    "max_delay",
+    "median_delay",
+    "late_share",
+    "delay_slope",
+    "months_active",
+]
 SCORECARD_INPUTS = [*evidence.woe_names(WOE_ENCODED), *DELAY_INPUTS]
 
 

@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payrisk.operators.reshape import aliased
-from payrisk.operators.slicing import Slicing
+from payrisk.operators.slicing import SLICE, Slicing
 from payrisk.operators.small import join_small
 from payrisk.sources.scratch import materialize
 
-SLICE = "_slice"
-
 
 @dataclass(frozen=True)
 class Sequences:
@@ -33,7 +31,7 @@ class Sequences:
         """``order`` must be unique within a group. ``df`` is read several times; materialize it if it is costly."""
         order = [F.col(key) if isinstance(key, str) else key for key in order]
         slicing = Slicing.of(df, group, order)
-        return cls(df.withColumn(SLICE, slicing.slice_of_row()), group, order, slicing)
+        return cls(slicing.assign(df), group, order, slicing)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(SLICE)
@@ -46,8 +44,7 @@ class Sequences:
 
     def join(self, other: DataFrame, also_on: Sequence[str] = (), how: str = "left") -> "Sequences":
         """A left or inner join on the group, salted by slice: ``other`` is copied to each slice of a cut group."""
-        copies = other.withColumn(SLICE, F.explode(self.slicing.slices_of_group()))
-        return replace(self, rows=self.rows.join(copies, [*self._slice_keys, *also_on], how))
+        return replace(self, rows=self.rows.join(self.slicing.replicate(other), [*self._slice_keys, *also_on], how))
 
     def with_position(self, name: str) -> "Sequences":
         """Number each group's rows from 1."""
@@ -116,7 +113,7 @@ class Sequences:
         return Window.partitionBy(*self._slice_keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, offset)
 
     def _summarise(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        return rows.where(self.slicing.is_cut()).groupBy(*self._slice_keys).agg(*aliased(aggregates))
+        return rows.where(self.slicing.is_cut).groupBy(*self._slice_keys).agg(*aliased(aggregates))
 
     def _combine(self, rows: DataFrame, carry: DataFrame, columns: dict[str, Column]) -> "Sequences":
         joined = join_small(rows, carry.select(*self._slice_keys, "_carry"), self._slice_keys, "left")

@@ -1,37 +1,40 @@
 """Cutting oversized groups into ordered slices that fit a task.
 
 A window or a join sends all rows of a key to one task, and one customer or scorer can hold a large share of a
-table. As in a distributed sort, a sample of fixed size shows which groups are large and where to cut them. The
+table. As in a distributed sort, a sample of bounded size shows which groups are large and where to cut them. The
 sample only balances the work: every row is processed, and any choice of cuts gives the same results. The cuts
 become constants of the plan, so a task that is run again puts each row into the same slice.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.operators.small import collect_small
+from payrisk.operators.small import collect_small, constant
+
+SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
 MIN_SLICE_ROWS = 1_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 100_000
 SAMPLED_ROWS_PER_SLICE = 32
-UNCUT = -1
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Sorted cuts, each a group's hash followed by the order values of the first row of a slice."""
+    """Where to cut. A cut is the key of a slice's first row, as JSON: its group's hash, then its order values."""
 
     group_hash: Column
     row_key: Column
-    cuts: Column
-    n_cuts: int
-    cut_groups: frozenset[int]
+    key_type: str
+    cuts: Sequence[str]
+    cut_hashes: Sequence[int]
 
     @classmethod
     def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> "Slicing":
@@ -40,31 +43,36 @@ class Slicing:
         row_key = F.struct(group_hash.alias("hash"), *[value.alias(f"by{i}") for i, value in enumerate(order)])
         keys = df.select(row_key.alias("key"))
         found = _sample_cuts(keys)
-        cuts = F.from_json(F.lit(f"[{','.join(key for _, key in found)}]"), f"array<{keys.dtypes[0][1]}>")
-        return cls(group_hash, row_key, F.sort_array(cuts), len(found), frozenset(hashed for hashed, _ in found))
+        return cls(group_hash, row_key, keys.dtypes[0][1], [cut for _, cut in found], [hashed for hashed, _ in found])
 
+    @cached_property
     def is_cut(self) -> Column:
         """Whether the row's group has several slices."""
-        return self.group_hash.isin(sorted(self.cut_groups)) if self.cut_groups else F.lit(False)
-
-    def slice_of_row(self) -> Column:
-        """A number that never falls along a group's order."""
-        return F.when(self.is_cut(), self._count_cuts(lambda cut: cut <= self.row_key)).otherwise(UNCUT)
+        return self.group_hash.isin(sorted(set(self.cut_hashes))) if self.cuts else F.lit(False)
 
-    def slices_of_group(self) -> Column:
-        """The numbers of all slices of the row's group."""
-        first = self._count_cuts(lambda cut: cut["hash"] < self.group_hash)
-        last = self._count_cuts(lambda cut: cut["hash"] <= self.group_hash)
-        return F.when(self.is_cut(), F.sequence(first, last)).otherwise(F.array(F.lit(UNCUT)))
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``SLICE``: the number of cuts at or before the row, or 0 in a group without cuts.
 
-    def _count_cuts(self, precedes: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of leading cuts that pass the test."""
-        steps = [2**power for power in reversed(range(max(self.n_cuts.bit_length(), 1)))]
+        This is a binary search with one projection per level, which keeps it in generated code.
+        """
+        df = df.select("*", F.when(self.is_cut, self.row_key).alias("_key"), F.lit(0).alias(SLICE))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            level = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{level}]"), f"array<{self.key_type}>"), SLICE)
+            df = df.withColumn(SLICE, 2 * F.col(SLICE) + F.when(pivot <= F.col("_key"), 1).otherwise(0))
+        return df.drop("_key")
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(precedes(F.get(self.cuts, passed + step - 1)), passed + step).otherwise(passed)
+    def replicate(self, df: DataFrame) -> DataFrame:
+        """Copy each row of another table to every slice of its group."""
+        return df.withColumn(SLICE, F.explode(self._slices_of_group) if self.cuts else F.lit(0))
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    @cached_property
+    def _slices_of_group(self) -> Column:
+        hashes = sorted(set(self.cut_hashes))
+        spans = [(bisect_left(self.cut_hashes, hashed), bisect_right(self.cut_hashes, hashed)) for hashed in hashes]
+        group_no = F.array_position(constant(hashes, "array<bigint>"), self.group_hash) - 1
+        span = constant(spans, "array<array<int>>")[group_no]
+        return F.when(self.is_cut, F.sequence(span[0], span[1])).otherwise(F.array(F.lit(0)))
 
 
 def _rows_per_slice(spark: SparkSession, n_rows: int) -> int:
@@ -74,7 +82,7 @@ def _rows_per_slice(spark: SparkSession, n_rows: int) -> int:
 
 
 def _sample_cuts(keys: DataFrame) -> list[tuple[int, str]]:
-    """Evenly spaced keys of each large group, as group hash and JSON; about ``MAX_SLICES`` at most."""
+    """Evenly spaced keys of each large group, in order and with their hashes; about ``MAX_SLICES`` at most."""
     n_rows = keys.count()
     slice_rows = _rows_per_slice(keys.sparkSession, n_rows)
     if n_rows <= slice_rows:
@@ -82,5 +90,5 @@ def _sample_cuts(keys: DataFrame) -> list[tuple[int, str]]:
     spacing = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
     place = F.row_number().over(Window.partitionBy("key.hash").orderBy("key"))
     sample = keys.sample(fraction=spacing / slice_rows, seed=0).withColumn("place", place)
-    cuts = sample.where(F.col("place") % spacing == 0).select("key.hash", F.to_json("key"))
-    return [tuple(row) for row in collect_small(cuts, "slice boundaries", 2 * MAX_SLICES)]
+    cuts = sample.where(F.col("place") % spacing == 0).select("key.hash", "place", F.to_json("key"))
+    return [(hashed, cut) for hashed, _, cut in sorted(collect_small(cuts, "slice boundaries", 2 * MAX_SLICES))]

@@ -1,16 +1,22 @@
 """Tables whose size is fixed by a job's arguments rather than by its data: statistics, bounds and model values."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 MAX_COLLECTED_ROWS = 200_000
 
 
+def constant(values: Sequence, data_type: str) -> Column:
+    """A list as one constant of the plan, passed to Spark in one call rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows. Built through Arrow, it has a known size and needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -18,6 +24,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def schema_after(keys: DataFrame, **columns: DataType) -> StructType:
+    """The columns of ``keys``, followed by further ones."""
+    return StructType([*keys.schema, *[StructField(name, data_type) for name, data_type in columns.items()]])
+
+
 def collect_small(df: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Fetch all rows of a summary, or refuse if it turns out to be large."""
     rows = df.take(max_rows + 1)

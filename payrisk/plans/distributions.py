@@ -17,7 +17,8 @@ PERCENTILES = [1, 25, 50, 75, 99]
 
 def measure_rows(tables: Warehouse) -> DataFrame:
     """Invoice and profile rows in one table; each has nulls for the other's measures."""
-    return union_all([tables.invoices.withColumns({"days_late": days_late(), "label": default_label()}), tables.profile])
+    invoices = tables.invoices.withColumns({"days_late": days_late(), "label": default_label()})
+    return union_all([invoices, tables.profile])
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,9 @@ def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean invoice amount per customer segment, size and e-mail domain."""
     tables = Warehouse(spark, data_dir)
-    totals = tables.invoices.groupBy("customer_id").agg(F.sum("amount").alias("total"), F.count("amount").alias("n_values"))
+    totals = tables.invoices.groupBy("customer_id").agg(
+        F.sum("amount").alias("total"), F.count("amount").alias("n_values")
+    )
     described = totals.join(tables.registry, "customer_id")
     means = distributions.category_means(described, ["segment", "company_size", "email_domain"])
     return means.withColumnsRenamed({"n_values": "n_amounts", "mean_value": "mean_amount"})

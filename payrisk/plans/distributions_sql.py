@@ -7,7 +7,8 @@ from payrisk.plans.tables_sql import ANALYSIS_TABLE, CUSTOMER_CATEGORIES
 ALL_VALUES = f"""
 SELECT feature, ref_month, v::DOUBLE AS v
 FROM (UNPIVOT ({INVOICE_OUTCOMES}) ON amount, rate, days_late, label INTO NAME feature VALUE v)
-UNION ALL SELECT feature, ref_month, v FROM (UNPIVOT monthly_profile ON prev_income, headcount INTO NAME feature VALUE v)
+UNION ALL SELECT feature, ref_month, v
+FROM (UNPIVOT monthly_profile ON prev_income, headcount INTO NAME feature VALUE v)
 """
 
 MEASURE_VALUES = f"SELECT * FROM ({ALL_VALUES}) WHERE feature NOT IN ('rate', 'label')"
@@ -31,7 +32,8 @@ LEFT JOIN ({MEASURE_VALUES}) USING (feature) GROUP BY feature
 
 WINSORIZED_INVOICES = f"""
 WITH bounded AS (
-    SELECT *, quantile_cont(amount, [0.01, 0.99]) OVER () AS a, quantile_cont(days_late::DOUBLE, [0.01, 0.99]) OVER () AS d
+    SELECT *, quantile_cont(amount, [0.01, 0.99]) OVER () AS a,
+           quantile_cont(days_late::DOUBLE, [0.01, 0.99]) OVER () AS d
     FROM ({INVOICE_OUTCOMES}))
 SELECT invoice_id, amount, CASE WHEN amount IS NOT NULL THEN least(greatest(amount, a[1]), a[2]) END AS amount_clipped,
        days_late, CASE WHEN days_late IS NOT NULL THEN least(greatest(days_late, d[1]), d[2]) END AS days_late_clipped
@@ -42,14 +44,17 @@ CLIPPED_VALUES = f"""
 WITH measured AS ({MEASURE_VALUES})
 SELECT feature, least(greatest(v, lo), hi) AS v, lo, hi, m
 FROM measured JOIN (
-    SELECT feature, quantile_cont(v, 0.01) AS lo, quantile_cont(v, 0.99) AS hi, count(*) AS m FROM measured GROUP BY feature
+    SELECT feature, quantile_cont(v, 0.01) AS lo, quantile_cont(v, 0.99) AS hi, count(*) AS m FROM measured
+    GROUP BY feature
 ) USING (feature)
 """
 
 CLIPPED_HISTOGRAM = f"""
-WITH widened AS (SELECT * REPLACE (if(lo = hi, lo - 0.5, lo) AS lo, if(lo = hi, hi + 0.5, hi) AS hi) FROM ({CLIPPED_VALUES})),
+WITH widened AS (SELECT * REPLACE (if(lo = hi, lo - 0.5, lo) AS lo, if(lo = hi, hi + 0.5, hi) AS hi)
+    FROM ({CLIPPED_VALUES})),
 bins AS (SELECT *, unnest(range(30))::INT AS bin FROM (SELECT DISTINCT feature, lo, hi, m FROM widened)),
-counts AS (SELECT feature, least(29, floor(30 * (v - lo) / (hi - lo)))::INT AS bin, count(*) AS n FROM widened GROUP BY ALL)
+counts AS (SELECT feature, least(29, floor(30 * (v - lo) / (hi - lo)))::INT AS bin, count(*) AS n FROM widened
+    GROUP BY ALL)
 SELECT feature, bin, lo + bin * (hi - lo) / 30 AS bin_lo, lo + (bin + 1) * (hi - lo) / 30 AS bin_hi,
        coalesce(n, 0) AS n_values, 100 * n_values / m AS share_pct
 FROM bins LEFT JOIN counts USING (feature, bin)
@@ -85,7 +90,8 @@ CATEGORY_SHARES = f"""
 WITH training AS ({TRAINING_INVOICES}),
 customers AS (SELECT * FROM ({CUSTOMER_CATEGORIES}) SEMI JOIN training USING (customer_id)),
 observed AS (
-    SELECT feature, category FROM (UNPIVOT customers ON COLUMNS(* EXCLUDE (customer_id)) INTO NAME feature VALUE category)
+    SELECT feature, category FROM (UNPIVOT customers ON COLUMNS(* EXCLUDE (customer_id))
+        INTO NAME feature VALUE category)
     UNION ALL SELECT 'rate', printf('%.2f', rate) FROM training WHERE rate IS NOT NULL)
 SELECT feature, category, count(*) AS n_obs, 100 * n_obs / sum(n_obs) OVER (PARTITION BY feature) AS share_pct,
        row_number() OVER (PARTITION BY feature ORDER BY n_obs DESC, category)::INT AS place

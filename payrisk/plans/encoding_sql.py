@@ -19,7 +19,7 @@ def _vocabulary(name: str) -> str:
 
 
 def _standardized(name: str) -> str:
-    fill, center, spread = (f"(SELECT {statistic} FROM {name}_scale)" for statistic in ("fill_value", "center", "spread"))
+    fill, center, spread = (f"(SELECT {column} FROM {name}_scale)" for column in ("fill_value", "center", "spread"))
     return f"coalesce((coalesce({name}, {fill}) - {center}) / {spread}, 0)"
 
 
@@ -50,7 +50,8 @@ SELECT invoice_id, split, {", ".join(f"{_indicators(name)} AS {name}_hot" for na
 FEATURE_MATRIX = f"""
 {WITH_TRAINING_STATISTICS}
 SELECT invoice_id, split, label,
-       flatten([[{", ".join(map(_standardized, ENGINEERED_NUMERIC))}], {", ".join(map(_indicators, CATEGORICAL))}]) AS features
+       flatten([[{", ".join(map(_standardized, ENGINEERED_NUMERIC))}],
+                {", ".join(map(_indicators, CATEGORICAL))}]) AS features
 FROM modelling
 """
 
@@ -59,7 +60,8 @@ NUMERIC_POSITIONS = [
     for number, name in enumerate(ENGINEERED_NUMERIC)
 ]
 INDICATOR_POSITIONS = [
-    f"""SELECT {number} AS input_no, slot, '{name}=' || {_category_text(name)} AS feature, '{name}' AS source_column, is_mode
+    f"""SELECT {number} AS input_no, slot, '{name}=' || {_category_text(name)} AS feature, '{name}' AS source_column,
+               is_mode
         FROM {name}_values"""
     for number, name in enumerate(CATEGORICAL, start=len(ENGINEERED_NUMERIC))
 ]

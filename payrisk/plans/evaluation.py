@@ -9,62 +9,62 @@ from payrisk.sources.warehouse import Warehouse
 SCORER = ["scorer"]
 
 
-def scored_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each score of a known invoice, once, with that invoice and its label."""
-    tables = Warehouse(spark, data_dir)
-    scores = tables.read("bureau_scores").dropna(subset="score").distinct()
-    return scores.join(with_label(tables.invoices), "invoice_id")
-
-
 def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's exact AUC, Kolmogorov-Smirnov distance, Gini and Brier score."""
-    measured = metrics.exact_metrics(scored_invoices(spark, data_dir), SCORER)
+    measured = metrics.exact_metrics(_scored_invoices(spark, data_dir), SCORER)
     return measured.select("scorer", "n_scored", "n_bad", "auc", "ks", "gini", "brier")
 
 
 def approx_rank_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's AUC and Kolmogorov-Smirnov distance within 0.0012, without ranking the scores."""
-    return metrics.sketched_metrics(scored_invoices(spark, data_dir), SCORER)
+    return metrics.sketched_metrics(_scored_invoices(spark, data_dir), SCORER)
 
 
 def scorer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorers placed by AUC, each on the invoices it scored."""
-    ranked = metrics.rank_by_auc(metrics.exact_metrics(scored_invoices(spark, data_dir), SCORER), "scorer")
+    ranked = metrics.rank_by_auc(metrics.exact_metrics(_scored_invoices(spark, data_dir), SCORER), "scorer")
     return ranked.select("scorer", "place", "n_scored", "auc", "gini", "average_precision", "brier")
 
 
 def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's AUC, Gini and Brier score per month, in long form, to judge stability over time."""
+    """Each scorer's AUC, Gini and Brier score per month, in long form, to show how stable they are."""
     by = ["scorer", "ref_month"]
-    measured = metrics.exact_metrics(scored_invoices(spark, data_dir), by)
+    measured = metrics.exact_metrics(_scored_invoices(spark, data_dir), by)
     return measured.unpivot(by, ["auc", "gini", "brier"], "metric", "metric_value")
 
 
 def score_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's cumulative score distributions of late and of punctual invoices."""
-    return metrics.score_distributions(metrics.threshold_table(scored_invoices(spark, data_dir), SCORER), SCORER)
+    return metrics.score_distributions(metrics.threshold_table(_scored_invoices(spark, data_dir), SCORER), SCORER)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each scorer's ROC curve."""
-    return metrics.roc_points(metrics.threshold_table(scored_invoices(spark, data_dir), SCORER), SCORER)
+    return metrics.roc_points(metrics.threshold_table(_scored_invoices(spark, data_dir), SCORER), SCORER)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each scorer's precision-recall curve."""
-    return metrics.precision_recall_points(metrics.threshold_table(scored_invoices(spark, data_dir), SCORER), SCORER)
+    return metrics.precision_recall_points(metrics.threshold_table(_scored_invoices(spark, data_dir), SCORER), SCORER)
 
 
 def hard_class_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caught defaults, missed defaults and false alarms when scores above 0.5 are flagged."""
-    return metrics.confusion_counts(scored_invoices(spark, data_dir), SCORER)
+    return metrics.confusion_counts(_scored_invoices(spark, data_dir), SCORER)
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed default rates in ten score ranges."""
-    return metrics.calibration(scored_invoices(spark, data_dir), SCORER)
+    return metrics.calibration(_scored_invoices(spark, data_dir), SCORER)
 
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, customers, money and defaults in each of the four collection bands."""
-    return metrics.band_summary(scored_invoices(spark, data_dir), SCORER)
+    return metrics.band_summary(_scored_invoices(spark, data_dir), SCORER)
+
+
+def _scored_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score of a known invoice, once, with that invoice and its label."""
+    tables = Warehouse(spark, data_dir)
+    scores = tables.read("bureau_scores").dropna(subset="score").distinct()
+    return scores.join(with_label(tables.invoices), "invoice_id")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions.dates import calendar_features
 from payrisk.jobs import exploration
 from payrisk.jobs.training import modelling_table
 from payrisk.models.variants import CATEGORICAL, ENGINEERED_NUMERIC
@@ -11,9 +12,12 @@ from payrisk.operators.cleaning import clean_registry
 from payrisk.operators.history import with_label
 from payrisk.operators.reshape import union_all
 from payrisk.plans.tables import analysis_table, customers_in
+from payrisk.sources.schemas import PROFILE_MEASURES
 from payrisk.sources.scratch import new_folder
 from payrisk.sources.warehouse import Warehouse
 
+BIN_COLUMNS = ["feature", "bin", "bin_lo", "bin_hi"]
+
 
 def risk_driver_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the exploration job; return default rates, weight of evidence and information value of seven factors."""
@@ -24,7 +28,8 @@ def risk_driver_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 def default_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of each risk factor, from the highest default rate in training to the lowest."""
     tables = Warehouse(spark, data_dir)
-    found = risk_factors.risk_factor_evidence(splits.training_invoices(tables.invoices), clean_registry(tables.registry))
+    training = splits.training_invoices(tables.invoices)
+    found = risk_factors.risk_factor_evidence(training, clean_registry(tables.registry))
     return evidence.rank_by_default_rate(found).select(
         "feature",
         "category",
@@ -38,9 +43,17 @@ def default_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_binned_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of evidence of equal-frequency bins of amount, income and headcount in the analysis table."""
-    outcomes = evidence.with_outcome(analysis_table(spark, data_dir))
-    counts = evidence.bin_outcomes(outcomes, ["amount", "prev_income", "headcount"])
-    return evidence.with_evidence(counts).select(*counts.columns, "woe", "iv")
+    found = evidence.woe_table(analysis_table(spark, data_dir), ["amount", *PROFILE_MEASURES], bins=evidence.BINS)
+    return found.select(*BIN_COLUMNS, "n_good", "n_bad", "woe", "iv")
+
+
+def calendar_default_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of due day, due month and payment term, from the highest default rate in training to the lowest."""
+    names = ["due_day", "due_month", "payment_term"]
+    training = with_label(splits.training_invoices(Warehouse(spark, data_dir).invoices))
+    dated = training.withColumns({name: value for name, value in calendar_features().items() if name in names})
+    ranked = evidence.rank_by_default_rate(evidence.woe_table(dated, names, bins=evidence.BINS), "bin")
+    return ranked.select(*BIN_COLUMNS, "place", "n_obs", F.col("bad_row_pct").alias("bad_pct"), "woe")
 
 
 def approx_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ OUTCOME_COUNTS = "count(*) FILTER (label = 0) AS n_good, count(*) FILTER (label
 # The evidence of a table named counts, with feature, n_good and n_bad.
 EVIDENCE = """
 SELECT *, n_good + n_bad AS n_obs, n_good / (sum(n_good) OVER (PARTITION BY feature) + 1e-9) AS g,
-       n_bad / (sum(n_bad) OVER (PARTITION BY feature) + 1e-9) AS b, ln((g + 1e-9) / (b + 1e-9)) AS woe, (g - b) * woe AS iv
+       n_bad / (sum(n_bad) OVER (PARTITION BY feature) + 1e-9) AS b, ln((g + 1e-9) / (b + 1e-9)) AS woe,
+       (g - b) * woe AS iv
 FROM counts
 """
 
@@ -49,6 +50,18 @@ counts AS (SELECT feature, bin, bin_lo, bin_hi, {OUTCOME_COUNTS} FROM ({BINNED_V
 SELECT feature, bin, bin_lo, bin_hi, n_good, n_bad, woe, iv FROM ({EVIDENCE})
 """
 
+CALENDAR_DEFAULT_RANKING = f"""
+WITH dated AS (
+    SELECT label, day(due_date) AS due_day, month(due_date) AS due_month, due_date - issue_date AS payment_term
+    FROM ({TRAINING_INVOICES})),
+measured AS (UNPIVOT dated ON due_day, due_month, payment_term INTO NAME feature VALUE v),
+counts AS (SELECT feature, bin, bin_lo, bin_hi, {OUTCOME_COUNTS} FROM ({BINNED_VALUES}) GROUP BY ALL)
+SELECT feature, bin, bin_lo, bin_hi,
+       row_number() OVER (PARTITION BY feature ORDER BY n_bad / n_obs DESC, bin)::INT AS place,
+       n_obs, 100 * n_bad / n_obs AS bad_pct, woe
+FROM ({EVIDENCE})
+"""
+
 INFORMATION_VALUE_RANKING = f"""
 WITH training AS MATERIALIZED (SELECT * FROM ({ENGINEERED_TRAINING_TABLE}) WHERE split = 'train'),
 measured AS (
@@ -61,7 +74,8 @@ counts AS (
     SELECT feature, {OUTCOME_COUNTS} FROM ({BINNED_VALUES}) GROUP BY feature, bin
     UNION ALL SELECT feature, {OUTCOME_COUNTS} FROM categories GROUP BY feature, category),
 totals AS (
-    SELECT feature, coalesce(sum(n_obs), 0)::BIGINT AS n_obs, count(iv)::INT AS n_groups, if(count(iv) > 1, sum(iv), 0) AS iv
+    SELECT feature, coalesce(sum(n_obs), 0)::BIGINT AS n_obs, count(iv)::INT AS n_groups,
+           if(count(iv) > 1, sum(iv), 0) AS iv
     FROM (SELECT unnest({[*ENGINEERED_NUMERIC, *CATEGORICAL]}) AS feature) LEFT JOIN ({EVIDENCE}) USING (feature)
     GROUP BY feature)
 SELECT feature, row_number() OVER (ORDER BY iv DESC, feature)::INT AS place, n_obs, n_groups, iv FROM totals

@@ -20,7 +20,8 @@ def default_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_default_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer-month's default flag, with the customer's earlier activity and defaults."""
-    return history.with_default_history(history.customer_months(history.with_label(Warehouse(spark, data_dir).invoices)))
+    labelled = history.with_label(Warehouse(spark, data_dir).invoices)
+    return history.with_default_history(history.customer_months(labelled))
 
 
 def delay_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.outcomes import is_flagged
 from payrisk.jobs import scoring, training
 from payrisk.models import explain
-from payrisk.models.learners import Logistic
+from payrisk.models.classifiers import RidgeLogistic
 from payrisk.models.variants import (
     BOOSTED_BASELINE,
     BOOSTED_ENGINEERED,
@@ -27,12 +27,13 @@ from payrisk.models.variants import (
 )
 from payrisk.operators import risk_factors
 from payrisk.operators.reshape import union_named
-from payrisk.operators.splits import is_training, three_way_split
+from payrisk.operators.splits import is_training, ordered_split, three_way_split
 from payrisk.plans.tables import customers_in, scoring_table_with_history
+from payrisk.sources.schemas import TIME_ORDER
 from payrisk.sources.scratch import materialize, new_folder
 from payrisk.sources.warehouse import Warehouse
 
-SCORECARD = Variant("woe_history_model", risk_factors.SCORECARD_INPUTS, (), Logistic())
+SCORECARD = Variant("woe_history_model", risk_factors.SCORECARD_INPUTS, (), RidgeLogistic)
 
 
 def fit_on_earlier_invoices(
@@ -74,7 +75,8 @@ def boosted_engineered(spark: SparkSession, data_dir: str) -> DataFrame:
 def woe_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a logistic scorecard on weights of evidence and delay history, under the three-way split."""
     tables = Warehouse(spark, data_dir)
-    table = materialize(risk_factors.scorecard_table(tables.invoices, tables.registry, three_way_split(tables.invoices)))
+    split = three_way_split(tables.invoices)
+    table = materialize(risk_factors.scorecard_table(tables.invoices, tables.registry, split))
     model = SCORECARD.fit(table.where(is_training()))
     return predict(model, table).select("invoice_id", "split", "label", "default_probability")
 
@@ -91,6 +93,14 @@ def monthly_backtest(spark: SparkSession, data_dir: str, variant: Variant = LOGI
     return training.backtest(training.modelling_table(tables.invoices, customers_in(tables), variant.inputs), variant)
 
 
+def holdout_comparison(spark: SparkSession, data_dir: str, variant: Variant = LOGISTIC_ENGINEERED) -> DataFrame:
+    """How well a model predicts later invoices, against how well it predicts customers that it has not seen."""
+    tables = Warehouse(spark, data_dir)
+    table = training.modelling_table(tables.invoices, customers_in(tables), variant.inputs)
+    by_customer = materialize(ordered_split(table, ["customer_id", *TIME_ORDER]))
+    return training.compare_holdouts({"time": table, "customer": by_customer}, variant)
+
+
 def model_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, variant: Variant = BOOSTED_ENGINEERED
 ) -> DataFrame:

@@ -22,6 +22,11 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlier_rows(Warehouse(spark, data_dir).invoices, "amount")
 
 
+def income_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile rows whose declared income is an outlier."""
+    return outliers.outlier_rows(Warehouse(spark, data_dir).profile, "prev_income")
+
+
 def outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows and customers have an outlying amount or income."""
     tables = Warehouse(spark, data_dir)

@@ -15,7 +15,8 @@ def _with_fences(table: str, value: str) -> str:
 
 
 FLAGGED_INVOICES = f"""
-SELECT *, coalesce(amount NOT BETWEEN fence_lo AND fence_hi, false) AS is_outlier FROM ({_with_fences("invoices", "amount")})
+SELECT *, coalesce(amount NOT BETWEEN fence_lo AND fence_hi, false) AS is_outlier
+FROM ({_with_fences("invoices", "amount")})
 """
 
 FLAGGED_PROFILE = f"""
@@ -25,7 +26,8 @@ FROM ({_with_fences("monthly_profile", "prev_income")})
 
 BOX_SUMMARY = f"""
 WITH measured AS ({MEASURE_VALUES})
-SELECT feature, count(*) AS n_values, min(v) FILTER (v >= fence_lo) AS whisker_lo, q[1] AS q25, q[2] AS q50, q[3] AS q75,
+SELECT feature, count(*) AS n_values, min(v) FILTER (v >= fence_lo) AS whisker_lo, q[1] AS q25, q[2] AS q50,
+       q[3] AS q75,
        max(v) FILTER (v <= fence_hi) AS whisker_hi,
        count(*) FILTER (v < fence_lo) AS n_below, count(*) FILTER (v > fence_hi) AS n_above
 FROM measured JOIN (SELECT feature, {_fences("v")} FROM measured GROUP BY feature) USING (feature) GROUP BY feature, q
@@ -36,9 +38,15 @@ SELECT * EXCLUDE (fence_lo, fence_hi, is_outlier), if(amount < fence_lo, 'low',
 FROM ({FLAGGED_INVOICES}) WHERE is_outlier
 """
 
+INCOME_OUTLIERS = f"""
+SELECT * EXCLUDE (fence_lo, fence_hi, is_outlier), if(prev_income < fence_lo, 'low', 'high') AS side
+FROM ({FLAGGED_PROFILE}) WHERE is_outlier
+"""
+
 OUTLIER_SHARE = " UNION ALL ".join(
     f"""SELECT '{name}' AS feature, max(fence_lo) AS fence_lo, max(fence_hi) AS fence_hi, count(*) AS n_rows,
-               count(*) FILTER (is_outlier) AS n_outliers, count(DISTINCT customer_id) FILTER (is_outlier) AS n_customers,
+               count(*) FILTER (is_outlier) AS n_outliers,
+               count(DISTINCT customer_id) FILTER (is_outlier) AS n_customers,
                100 * n_outliers / nullif(n_rows, 0) AS outlier_pct
         FROM ({flagged})"""
     for name, flagged in [("amount", FLAGGED_INVOICES), ("prev_income", FLAGGED_PROFILE)]

@@ -53,7 +53,8 @@ UNMATCHED_CUSTOMERS = " UNION ALL ".join(
 )
 
 ROWS_PER_CUSTOMER = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, count(*) AS n_customers, avg(n) AS mean_rows, min(n) AS min_rows, max(n) AS max_rows
+    f"""SELECT '{table}' AS table_name, count(*) AS n_customers, avg(n) AS mean_rows, min(n) AS min_rows,
+               max(n) AS max_rows
         FROM (SELECT count(*) AS n FROM {table} GROUP BY customer_id)"""
     for table in CUSTOMER_ACTIVITY
 )

@@ -41,7 +41,8 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_by_month_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices per month on each side of the split, which shows that testing follows training."""
     invoices = Warehouse(spark, data_dir).invoices
-    return invoices.groupBy("ref_month", splits.time_split(invoices).alias("split")).agg(F.count("*").alias("n_invoices"))
+    split = splits.time_split(invoices).alias("split")
+    return invoices.groupBy("ref_month", split).agg(F.count("*").alias("n_invoices"))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,4 +54,5 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate of each month of the training period."""
-    return metrics.default_rates(with_label(splits.training_invoices(Warehouse(spark, data_dir).invoices)), ["ref_month"])
+    training = splits.training_invoices(Warehouse(spark, data_dir).invoices)
+    return metrics.default_rates(with_label(training), ["ref_month"])

@@ -7,24 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.jobs import staging
 from payrisk.jobs.refresh import ProfileStore
+from payrisk.operators import features
 from payrisk.operators.reshape import union_named
-from payrisk.sources import lines
+from payrisk.sources import files, lines
 from payrisk.sources.scratch import new_folder
 from payrisk.sources.warehouse import Warehouse
 
 
 def stage_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn export lines into three typed tables and a quarantine table, and return the typed rows as written."""
-    target = Warehouse(spark, output_dir or new_folder(spark, "staged"))
-    written = staging.stage_lines(Warehouse(spark, data_dir).read("export_lines"), target)
+    tables = Warehouse(spark, data_dir)
+    written = staging.stage_lines(tables.read("export_lines"), _target(tables, output_dir))
     fields = dict.fromkeys(name for layout in lines.LAYOUTS.values() for name in layout.names)
     return union_named(written, "file_kind").select("line_id", "file_kind", *fields)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every unreadable export line, with the reason, in a quarantine table."""
-    target = Warehouse(spark, output_dir or new_folder(spark, "staged"))
-    return staging.quarantine_lines(Warehouse(spark, data_dir).read("export_lines"), target)
+    tables = Warehouse(spark, data_dir)
+    return staging.quarantine_lines(tables.read("export_lines"), _target(tables, output_dir))
+
+
+def branch_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From the branch offices' raw export lines to their invoices' labels and engineered features."""
+    tables = Warehouse(spark, data_dir)
+    staged = staging.stage_lines(tables.read("export_lines"), _target(tables, output_dir))
+    return features.engineered_table(staged["invoices"], staging.staged_customers(staged))
 
 
 def raw_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +42,8 @@ def raw_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_and_stage_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the three source tables, write them, and report rows, customers and unregistered customers."""
-    tables, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir or new_folder(spark, "processed"))
-    return staging.clean_and_stage(tables.registry, tables.profile, tables.invoices, target)
+    tables = Warehouse(spark, data_dir)
+    return staging.clean_and_stage(tables.registry, tables.profile, tables.invoices, _target(tables, output_dir))
 
 
 def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,3 +53,10 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     store.create(tables.profile, registry)
     store.merge(tables.read("profile_updates"), registry)
     return store.read()
+
+
+def _target(source: Warehouse, output_dir: str | None) -> Warehouse:
+    """Staged tables have the names of source tables, so they must not share their folder."""
+    if output_dir and files.is_same(source.spark, output_dir, source.processed):
+        raise ValueError(f"Staging into {output_dir} would replace the source tables")
+    return Warehouse(source.spark, output_dir or new_folder(source.spark, "staged"))

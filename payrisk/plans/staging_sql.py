@@ -1,6 +1,7 @@
 """DuckDB statements of the results in ``staging``."""
 
-from payrisk.plans.tables_sql import CLEAN_REGISTRY
+from payrisk.plans.tables_sql import CLEAN_REGISTRY, ENGINEERED_TRAINING_TABLE
+from payrisk.sources.lines import LAYOUTS
 
 DATA_LINES = """
 SELECT DISTINCT line_id, file_kind, file_name, line_text, string_split(line_text, ';') AS fields,
@@ -55,8 +56,19 @@ SELECT line_id, file_kind,
 FROM ({FIELD_VALUES}) ANTI JOIN ({QUARANTINE_BAD_LINES}) USING (line_id) GROUP BY line_id, file_kind
 """
 
+BRANCH_TRAINING_TABLE = f"""
+WITH staged AS MATERIALIZED ({STAGE_RAW_FILES}),
+latest AS (FROM staged QUALIFY line_id = max(line_id) OVER (PARTITION BY file_kind, customer_id, ref_month)),
+registry AS (SELECT {", ".join(LAYOUTS["registry"].names)} FROM latest WHERE file_kind = 'registry'),
+monthly_profile AS (SELECT {", ".join(LAYOUTS["profile"].names)} FROM latest WHERE file_kind = 'profile'),
+invoices AS (SELECT line_id AS invoice_id, {", ".join(LAYOUTS["invoices"].names)}
+    FROM staged WHERE file_kind = 'invoices')
+SELECT * EXCLUDE (split) FROM ({ENGINEERED_TRAINING_TABLE})
+"""
+
 RAW_FIELD_TYPES = f"""
-SELECT file_kind, name AS column_name, count(*) FILTER (text = '') AS n_empty, count(*) FILTER (is_integer) AS n_integer,
+SELECT file_kind, name AS column_name, count(*) FILTER (text = '') AS n_empty,
+       count(*) FILTER (is_integer) AS n_integer,
        count(as_number) - n_integer AS n_decimal, count(as_month) AS n_date,
        count(*) - n_empty - n_integer - n_decimal - n_date AS n_text,
        CASE count(*) - n_empty WHEN 0 THEN 'string' WHEN n_integer THEN 'bigint'
@@ -68,7 +80,8 @@ CLEAN_AND_STAGE_TABLES = f"""
 SELECT 'registry' AS table_name, count(*) AS rows_read, count(*) AS rows_written,
        count(DISTINCT customer_id) AS customers_written, 0 AS orphan_rows, 0 AS orphan_customers,
        count(*) FILTER (area_code = 'INVÁLIDO') AS invalid_area_codes,
-       count(*) FILTER (postal_prefix IS NULL) AS null_postal_prefixes, count(*) FILTER (is_individual = 1) AS individuals
+       count(*) FILTER (postal_prefix IS NULL) AS null_postal_prefixes,
+       count(*) FILTER (is_individual = 1) AS individuals
 FROM ({CLEAN_REGISTRY})
 UNION ALL
 SELECT 'monthly_profile', count(*), count(*) FILTER (known), count(DISTINCT customer_id) FILTER (known),

@@ -1,14 +1,15 @@
 """DuckDB statements of the results in ``tables``."""
 
 from payrisk.functions.codes import UNASSIGNED_AREA_CODES
-from payrisk.plans.history_sql import CARRIED_AMOUNT, MONTHLY_DEFAULT_HISTORY
+from payrisk.plans.history_sql import CARRIED_AMOUNT
 from payrisk.plans.splits_sql import INVOICE_OUTCOMES, SPLIT_INVOICES, TRAINING_INVOICES
 
 IS_UNASSIGNED = f"area_code IN {tuple(UNASSIGNED_AREA_CODES)}"
 
 CLEAN_REGISTRY = f"""
 SELECT *, CASE WHEN area_code NOT IN ('', 'INVÁLIDO') THEN area_code[1] END AS area_region,
-       CASE WHEN regexp_full_match(postal_prefix, '[0-9]+') THEN (ltrim(postal_prefix, '0') || '0')[1] END AS postal_region
+       CASE WHEN regexp_full_match(postal_prefix, '[0-9]+')
+           THEN (ltrim(postal_prefix, '0') || '0')[1] END AS postal_region
 FROM (
     SELECT * REPLACE (
         CASE WHEN area_code LIKE '(%' OR {IS_UNASSIGNED} THEN 'INVÁLIDO' ELSE area_code END AS area_code,
@@ -35,7 +36,8 @@ LEFT JOIN ({CLEAN_REGISTRY}) USING (customer_id) LEFT JOIN ({CLEAN_PROFILE}) USI
 """
 
 LABELLED_INVOICES = f"""
-SELECT * FROM (SELECT * EXCLUDE (days_late) REPLACE ({CARRIED_AMOUNT} AS amount) FROM ({INVOICE_OUTCOMES})) {WITH_CUSTOMERS}
+SELECT * FROM (SELECT * EXCLUDE (days_late) REPLACE ({CARRIED_AMOUNT} AS amount)
+    FROM ({INVOICE_OUTCOMES})) {WITH_CUSTOMERS}
 """
 
 ANALYSIS_TABLE = f"""
@@ -68,14 +70,16 @@ WITH carried AS (
     SELECT * REPLACE (last_value(amount IGNORE NULLS) OVER so_far AS amount), row_number() OVER so_far AS i
     FROM timeline WINDOW so_far AS (PARTITION BY customer_id ORDER BY ref_month, is_open, invoice_id)),
 trailed AS (
-    SELECT *, CASE WHEN count(amount) OVER previous = 3 THEN avg(amount) OVER previous ELSE 0 END AS trailing_mean_amount
+    SELECT *, CASE WHEN count(amount) OVER previous = 3
+        THEN avg(amount) OVER previous ELSE 0 END AS trailing_mean_amount
     FROM carried WINDOW previous AS (PARTITION BY customer_id ORDER BY i ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)),
 months AS (SELECT customer_id, ref_month, max(label) AS is_bad FROM timeline GROUP BY ALL),
 record AS (
     SELECT m.customer_id, m.ref_month, coalesce(sum(e.is_bad), 0)::BIGINT AS prior_default_months,
            CASE WHEN count(e.is_bad) >= 3 THEN list_avg(list(e.is_bad ORDER BY e.ref_month DESC)[1:3]) ELSE 0 END
                AS recent_default_rate
-    FROM months m LEFT JOIN months e ON e.customer_id = m.customer_id AND e.ref_month < m.ref_month AND e.is_bad IS NOT NULL
+    FROM months m LEFT JOIN months e
+        ON e.customer_id = m.customer_id AND e.ref_month < m.ref_month AND e.is_bad IS NOT NULL
     GROUP BY m.customer_id, m.ref_month)
 SELECT is_open, invoice_id, customer_id, ref_month, label, {BASELINE_COLUMNS},
        coalesce(amount / nullif(prev_income, 0), 0) AS debt_to_income,

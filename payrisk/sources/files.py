@@ -13,6 +13,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings, such as a relative and an absolute one, name the same path."""
+    resolved = [_resolve(spark, spelling) for spelling in (path, other)]
+    first, second = (file_system.makeQualified(hadoop_path) for file_system, hadoop_path in resolved)
+    return first.equals(second)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it doesn't exist."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -1,23 +1,27 @@
 """Named tables in a raw zone (delimited text) and a processed zone (Parquet)."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from payrisk.sources import files, schemas
+from payrisk.sources.delimited import read_delimited
 
 ZONE_FORMATS = {"raw": "csv", "processed": "parquet"}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Table ``name`` lies at ``<zone folder>/<name>.<format>``, as one file or as a folder of files."""
+    """Table ``name`` lies at ``<zone folder>/<name>.<format>``, as one file or as a folder of files.
+
+    ``raw_names`` maps table and column names to those that the raw files use instead.
+    """
 
     spark: SparkSession
     processed: str
     raw: str | None = None
+    raw_names: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, name: str, zone: str = "processed", file_format: str | None = None) -> str:
         if zone not in ZONE_FORMATS:
@@ -28,7 +32,8 @@ class Warehouse:
         folder = self.raw if zone == "raw" else self.processed
         if not folder:
             raise ValueError(f"This warehouse has no {zone} folder")
-        return f"{folder}/{name}.{file_format}"
+        stem = self.raw_names.get(name, name) if zone == "raw" else name
+        return f"{folder}/{stem}.{file_format}"
 
     def read(self, name: str, zone: str = "processed", file_format: str | None = None, sep: str = ";") -> DataFrame:
         """Read a table, in its zone's usual format unless another is given."""
@@ -37,7 +42,7 @@ class Warehouse:
             raise FileNotFoundError(f"Table {name!r} not found at {path}")
         schema = schemas.BY_TABLE.get(name)
         if path.endswith(".csv"):
-            return read_delimited(self.spark, path, schema, sep)
+            return read_delimited(self.spark, path, schema, sep, self.raw_names, optional=["invoice_id"])
         # The registry's individual flag is text before cleaning and a number after it, so its files decide.
         if schema is None or name == "registry":
             return self.spark.read.parquet(path)
@@ -64,41 +69,3 @@ class Warehouse:
     @property
     def open_invoices(self) -> DataFrame:
         return self.read("open_invoices")
-
-
-def read_delimited(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ";") -> DataFrame:
-    """Read delimited text with a header; types are inferred only where no schema is given.
-
-    An unreadable value or a header that contradicts the schema stops the job. An empty field and NaN are null,
-    while a quoted empty field is empty text. Only text columns can hold line breaks, so files without such
-    columns stay splittable.
-    """
-    has_text = schema is None or any(field.dataType == schemas.TEXT for field in schema)
-    df = spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        sep=sep,
-        header=True,
-        escape='"',
-        nullValue="\0",
-        multiLine=has_text,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    return df.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name, kind in df.dtypes if kind == "double"})
-
-
-def write_delimited(df: DataFrame, folder: str, name: str, sep: str = ",") -> str:
-    """Replace ``<folder>/<name>.csv`` by delimited part files, each with a header, and return its path."""
-    path = f"{folder}/{name}.csv"
-    df.write.csv(
-        path,
-        mode="overwrite",
-        sep=sep,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    return path

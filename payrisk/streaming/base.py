@@ -29,7 +29,8 @@ class TableStream:
 
     def read_inbox(self, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream of bounded batches."""
-        return self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+        reader = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(inbox)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch at every ``interval``, such as '1 minute'; without one, stop once caught up."""

@@ -32,6 +32,7 @@ class InvoiceStagingStream(TableStream):
     def apply(self, batch: DataFrame, version: int) -> None:
         first_id, last_id = batch.agg(F.min("line_id"), F.max("line_id")).first()
         checked = lines.check_lines(batch, ["invoices"])
-        for table, rows in (self.table, lines.good_rows(checked, "invoices")), (self.quarantine, lines.bad_lines(checked)):
+        good, bad = lines.good_rows(checked, "invoices"), lines.bad_lines(checked)
+        for table, rows in (self.table, good), (self.quarantine, bad):
             seen = table.read(before=version).where(F.col("line_id").between(first_id, last_id))
             table.commit(version, rows.join(seen, "line_id", "left_anti"))

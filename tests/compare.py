@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from payrisk.sources.schemas import BY_TABLE
@@ -14,15 +16,31 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, as Spark would describe them, and the rows."""
-    with duckdb.connect() as connection:
-        for name in BY_TABLE:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    with _connect(data_dir) as connection:
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def sql_to_pandas(sql: str, data_dir: str) -> pd.DataFrame:
+    with _connect(data_dir) as connection:
+        return connection.sql(sql).to_arrow_table().to_pandas()
+
+
+def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in BY_TABLE:
+        path = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    return connection
+
+
+def assert_within_rank_error(values: np.ndarray, found: float, q: float, error: float = 0.001) -> None:
+    assert found in values
+    assert (values < found).sum() <= (q + error) * len(values) + 1
+    assert (values <= found).sum() >= (q - error) * len(values) - 1
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, abs_tol: float = 1e-12) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert df.dtypes == columns
