@@ -7,7 +7,7 @@ from payrisk.operators import features, history
 from payrisk.operators.cleaning import Customers, registered_only
 from payrisk.operators.merging import newer_than_stored
 from payrisk.operators.small import local_table
-from payrisk.sources.schemas import CUSTOMER_MONTH, INVOICE_KEYS, PROFILE_MEASURES, TIME_ORDER
+from payrisk.sources.schemas import CUSTOMER_MONTH, PROFILE_MEASURES, TIME_ORDER
 from payrisk.sources.scratch import materialize
 from payrisk.sources.stored import StoredTable
 
@@ -44,9 +44,9 @@ class ProfileStore:
 class FeatureStore:
     """The behaviour features of all invoices delivered so far.
 
-    A delivery can hold invoices of earlier months, which change the history of their customer's later invoices.
-    So each customer in a delivery is refreshed from their earliest new invoice on. The delivery's name is recorded
-    last: after a stop, its version is simply written again.
+    A delivery can hold invoices of earlier months, which change the history of their customer's later invoices. The
+    store keeps each customer's state at every month's end, and replays a customer's invoices only from the month of
+    their earliest new one. A delivery's name is recorded last: after a stop, its version is simply written again.
     """
 
     FEATURE_SCHEMA = (
@@ -55,11 +55,13 @@ class FeatureStore:
         "recent_default_rate double, prior_invoice_count bigint"
     )
     INVOICE_SCHEMA = "invoice_id bigint, customer_id bigint, ref_month date, amount double, label int"
+    MONTH_END_SCHEMA = "customer_id bigint, ref_month date, is_bad int, state struct<n: bigint, tail: array<double>>"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.features = StoredTable(spark, f"{folder}/features", self.FEATURE_SCHEMA, ["invoice_id"])
         self.invoices = StoredTable(spark, f"{folder}/invoices", self.INVOICE_SCHEMA)
+        self.month_ends = StoredTable(spark, f"{folder}/month_ends", self.MONTH_END_SCHEMA, CUSTOMER_MONTH)
         self.deliveries = StoredTable(spark, f"{folder}/deliveries", "delivery string")
 
     def is_done(self, delivery: str) -> bool:
@@ -70,11 +72,20 @@ class FeatureStore:
         if self.is_done(delivery):
             return
         version = self.deliveries.next_version()
-        known = self.invoices.read(before=version)
-        delivered = history.with_label(invoices).select(known.columns)
-        new = materialize(delivered.join(known, "invoice_id", "left_anti"))
-        self.invoices.commit(version, new)
-        self.features.commit(version, _changed_features(known, new, customers))
+        (earliest_month,) = invoices.agg(F.min("ref_month")).first()
+        recent = self.invoices.read(before=version).where(F.col("ref_month") >= earliest_month)
+        new = self.invoices.commit(version, history.with_label(invoices).join(recent, "invoice_id", "left_anti"))
+
+        starts = materialize(_replay_starts(new, self.month_ends.read(before=version)))
+        touched = history.by_customer(recent.unionByName(new)).join(starts, "inner")
+        replayed = touched.where(F.col("ref_month") >= F.col("first_new.ref_month"))
+        replayed = history.with_amount_history(replayed, start=F.col("state"))
+        self.month_ends.commit(version, history.month_end_states(replayed))
+
+        months = self.month_ends.read().join(starts, "customer_id", "left_semi")
+        changed = features.attach_default_record(replayed.where(F.struct(*TIME_ORDER) >= F.col("first_new")), months)
+        changed = changed.join_monthly(customers.profile).with_columns(features.capacity_ratios())
+        self.features.commit(version, changed.to_frame())
         self.deliveries.commit(version, local_table(self.spark, [(delivery,)], self.deliveries.schema))
 
     def read(self) -> DataFrame:
@@ -82,11 +93,9 @@ class FeatureStore:
         return self.features.read(before=self.deliveries.next_version())
 
 
-def _changed_features(known: DataFrame, new: DataFrame, customers: Customers) -> DataFrame:
+def _replay_starts(new: DataFrame, month_ends: DataFrame) -> DataFrame:
+    """Per customer with new invoices: the ``first_new`` one, and the ``state`` of the last month that it follows."""
     first_new = new.groupBy("customer_id").agg(F.min(F.struct(*TIME_ORDER)).alias("first_new"))
-    everything = known.unionByName(new)
-    touched = history.by_customer(everything).join(first_new, how="inner")
-    changed = features.with_amount_history(touched).where(F.struct(*TIME_ORDER) >= F.col("first_new"))
-    months = history.customer_months(everything).join(first_new, "customer_id", "left_semi")
-    rows = changed.join(customers.profile, ["ref_month"]).join(history.with_default_history(months), ["ref_month"])
-    return rows.with_columns(features.capacity_ratios()).to_frame().select(*INVOICE_KEYS, *features.BEHAVIOUR_COLUMNS)
+    earlier_month = F.when(F.col("ref_month") < F.col("first_new.ref_month"), F.col("ref_month"))
+    with_months = first_new.join(month_ends, "customer_id", "left")
+    return with_months.groupBy("customer_id", "first_new").agg(F.max_by("state", earlier_month).alias("state"))

@@ -58,7 +58,7 @@ def compare_and_save(
     table = modelling_table(invoices, customers, inputs_of(variants), test_share)
     training, test = table.where(is_training()), table.where(~is_training())
     models = fit_all(variants, training)
-    save_model(models[chosen], target.processed)
+    save_model(target.spark, models[chosen], target.processed)
 
     predictions = union_named({name: predict(model, test) for name, model in models.items()}, "variant")
     predictions = predictions.select("variant", "invoice_id", "label", "default_probability")

@@ -98,8 +98,9 @@ def predict(model: PipelineModel, rows: DataFrame, name: str = "default_probabil
     return model.transform(rows).select(*rows.columns, probability.alias(name))
 
 
-def save_model(model: PipelineModel, folder: str) -> None:
+def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Store preprocessing and classifier as one unit at ``<folder>/model``, replacing an earlier model."""
+    files.check_replaceable(spark, f"{folder}/model", own_entries="{metadata,stages}")
     model.write().overwrite().save(f"{folder}/model")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import codes
@@ -83,7 +83,11 @@ def with_invoice_ids(invoices: DataFrame) -> DataFrame:
     return with_row_number(arrived, [], order, "invoice_id").select("invoice_id", *invoices.columns)
 
 
-def fill_with_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace nulls by their column's exact median. ``df`` is read several times."""
+def median_filled(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Each column with its nulls replaced by its exact median in ``df``, which is read several times."""
     medians = column_quantiles(df, columns, [0.5])
-    return df.withColumns({name: F.coalesce(name, F.lit(medians[name].values[0])) for name in columns})
+    return {name: F.coalesce(name, F.lit(medians[name].values[0])) for name in columns}
+
+
+def fill_with_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns(median_filled(df, columns))

@@ -94,16 +94,19 @@ def density_curve(
         join_small(spreads, bounds, ["feature"]).withColumn("h", F.col("spread") * F.pow("n_values", -0.2))
     )
     step = (F.col("hi") - F.col("lo")) / (points - 1)
-    x = F.col("lo") + F.col("point_no") * step
-    centre, reach = (F.col("value") - F.col("lo")) / step, KERNEL_REACH * F.col("h") / step
+    # In grid steps: where a value lies, and how wide its kernel is.
+    on_grid = join_small(clipped.groupBy("feature", "value").count(), kernels, ["feature"]).select(
+        "feature", "count", ((F.col("value") - F.col("lo")) / step).alias("centre"), (F.col("h") / step).alias("width")
+    )
+    centre, reach = F.col("centre"), KERNEL_REACH * F.col("width")
     first, last = F.greatest(F.floor(centre - reach), F.lit(0)), F.least(F.ceil(centre + reach), F.lit(points - 1))
-    z = (x - F.col("value")) / F.col("h")
     masses = (
-        join_small(clipped.groupBy("feature", "value").count(), kernels, ["feature"])
-        .withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        on_grid.withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        .withColumn("z", (F.col("point_no") - centre) / F.col("width"))
         .groupBy("feature", "point_no")
-        .agg(F.sum(F.col("count") * F.exp(-0.5 * z * z)).alias("mass"))
+        .agg(F.sum(F.col("count") * F.exp(-0.5 * F.col("z") * F.col("z"))).alias("mass"))
     )
+    x = F.col("lo") + F.col("point_no") * step
     density = F.coalesce("mass", F.lit(0.0)) / (F.col("n_values") * F.col("h") * math.sqrt(2 * math.pi))
     curve = join_small(_grid(kernels, "point_no", points), masses, ["feature", "point_no"], "left")
     return curve.select("feature", "point_no", x.alias("x"), density.alias("density"))

@@ -16,7 +16,7 @@ from payrisk.functions.numbers import category_text, edges_below, percent
 from payrisk.operators.distributions import SKETCH_ACCURACY, bin_bounds, bin_number, quantile_edges
 from payrisk.operators.reshape import aliased, summarise_categories, union_all
 from payrisk.operators.sequences import with_place
-from payrisk.operators.small import join_small, local_table
+from payrisk.operators.small import broadcast_if_small, join_small, local_table
 from payrisk.sources.scratch import materialize
 
 # Keeps shares and logarithms finite when a group or a feature has only one class.
@@ -134,13 +134,12 @@ def rank_by_information_value(evidence: DataFrame, features: Sequence[str]) -> D
 def with_woe(df: DataFrame, evidence: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``<feature>_woe``; 0 for a null or unseen category.
 
-    Nothing bounds the number of categories, so Spark chooses each join from the measured size.
+    Nothing bounds the number of categories. Few are broadcast; many are shuffled, and Spark splits skewed ones.
     """
     types = dict(df.dtypes)
+    learned = broadcast_if_small(evidence.select("feature", F.col("category").alias("_category"), "woe"))
     for name in features:
-        weights = evidence.where(F.col("feature") == name).select(
-            F.col("category").alias("_category"), F.col("woe").alias(f"{name}_woe")
-        )
+        weights = learned.where(F.col("feature") == name).select("_category", F.col("woe").alias(f"{name}_woe"))
         df = df.join(weights, category_text(F.col(name), types[name]) == F.col("_category"), "left").drop("_category")
     return df.fillna(0.0, woe_names(features))
 

@@ -1,5 +1,8 @@
 """The invoice-level tables for exploration, training and scoring. All of them share the same feature code."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,16 +10,18 @@ from payrisk.functions.codes import flag_text
 from payrisk.functions.dates import calendar_features
 from payrisk.functions.numbers import mean_or_zero, ratio_or_zero
 from payrisk.functions.outcomes import days_late
-from payrisk.operators.cleaning import Customers, fill_with_medians
+from payrisk.operators.cleaning import Customers, fill_with_medians, median_filled
 from payrisk.operators.history import (
     TRAILING_INVOICES,
     by_customer,
     customer_months,
+    with_amount_history,
     with_default_history,
     with_label,
 )
 from payrisk.operators.reshape import union_all
-from payrisk.operators.sequences import Sequences, lag_names
+from payrisk.operators.sequences import Sequences
+from payrisk.session import run_together
 from payrisk.sources.schemas import CUSTOMER_MONTH, INVOICE_KEYS, PROFILE_MEASURES
 from payrisk.sources.scratch import materialize
 
@@ -51,7 +56,13 @@ BEHAVIOUR_COLUMNS = [
 
 def attach_customers(invoices: Sequences, customers: Customers) -> Sequences:
     """Add the customer's registry row, the profile of exactly the invoice's month, and the calendar features."""
-    return invoices.join(customers.registry).join(customers.profile, ["ref_month"]).with_columns(calendar_features())
+    return invoices.join(customers.registry).join_monthly(customers.profile).with_columns(calendar_features())
+
+
+def attach_default_record(invoices: Sequences, months: DataFrame, also: Sequence[str] = ()) -> Sequences:
+    """Add the customer's defaults before the invoice's month, from a table of ``is_bad`` per customer and month."""
+    record = with_default_history(months).select(*CUSTOMER_MONTH, "prior_default_months", "recent_default_rate", *also)
+    return invoices.join_monthly(record)
 
 
 def capacity_ratios() -> dict[str, Column]:
@@ -75,8 +86,8 @@ def baseline_table(invoices: DataFrame, customers: Customers) -> DataFrame:
 def engineered_table(invoices: DataFrame, customers: Customers) -> DataFrame:
     """The baseline table plus behaviour features. No label of an invoice's own or later months enters its row."""
     labelled = with_label(invoices)
-    rows = with_behaviour(with_amount_history(by_customer(labelled)), customer_months(labelled), customers)
-    return rows.select(*INVOICE_KEYS, "label", *BASELINE_COLUMNS, *BEHAVIOUR_COLUMNS)
+    with_history = attach_default_record(with_amount_history(by_customer(labelled)), customer_months(labelled))
+    return _all_features(with_history, customers, "label")
 
 
 def scoring_table(open_invoices: DataFrame, customers: Customers, past_invoices: DataFrame | None = None) -> DataFrame:
@@ -86,13 +97,13 @@ def scoring_table(open_invoices: DataFrame, customers: Customers, past_invoices:
     Without, it starts at the customer's first open invoice and knows no defaults.
     """
     if past_invoices is None:
-        sequences, months = with_amount_history(by_customer(open_invoices)), None
-    else:
-        past = with_label(past_invoices).select(*INVOICE_KEYS, "amount", "label", F.lit(False).alias("is_open"))
-        timeline = union_all([past, open_invoices.withColumn("is_open", F.lit(True))])
-        ordered = Sequences.of(timeline, ["customer_id"], ["ref_month", "is_open", "invoice_id"])
-        sequences, months = with_amount_history(ordered).where(F.col("is_open")), customer_months(timeline)
-    return with_behaviour(sequences, months, customers).select(*INVOICE_KEYS, *BASELINE_COLUMNS, *BEHAVIOUR_COLUMNS)
+        no_record = {"prior_default_months": F.lit(0).cast("bigint"), "recent_default_rate": F.lit(0.0)}
+        return _all_features(with_amount_history(by_customer(open_invoices)).with_columns(no_record), customers)
+    past = with_label(past_invoices).select(*INVOICE_KEYS, "amount", "label", F.lit(False).alias("is_open"))
+    timeline = union_all([past, open_invoices.withColumn("is_open", F.lit(True))])
+    ordered = Sequences.of(timeline, ["customer_id"], ["ref_month", "is_open", "invoice_id"])
+    still_open = with_amount_history(ordered).where(F.col("is_open"))
+    return _all_features(attach_default_record(still_open, customer_months(timeline)), customers)
 
 
 def next_invoice_table(open_invoices: DataFrame, month_ends: DataFrame, customers: Customers) -> DataFrame:
@@ -101,33 +112,15 @@ def next_invoice_table(open_invoices: DataFrame, month_ends: DataFrame, customer
     so_far = Window.partitionBy("customer_id").orderBy("ref_month")
     months = invoiced_only(month_ends, open_invoices).join(asked, CUSTOMER_MONTH, "full")
     months = months.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
-    continued = by_customer(open_invoices).join(with_default_history(months), ["ref_month"]).with_columns(
+    previous = [F.col("state.tail")[i] for i in range(TRAILING_INVOICES)]
+    continued = attach_default_record(by_customer(open_invoices), months, also=["state"]).with_columns(
         {
-            "amount": F.coalesce("amount", "state.last_amount"),
-            "trailing_mean_amount": F.coalesce("state.trailing_mean_amount", F.lit(0.0)),
-            "prior_invoice_count": F.coalesce("state.n_invoices", F.lit(0)),
+            "amount": F.coalesce("amount", previous[0]),
+            "trailing_mean_amount": mean_or_zero(previous),
+            "prior_invoice_count": F.coalesce("state.n", F.lit(0)),
         }
     )
-    rows = attach_customers(continued, customers).with_columns(capacity_ratios()).to_frame()
-    return rows.select(*INVOICE_KEYS, *BASELINE_COLUMNS, *BEHAVIOUR_COLUMNS)
-
-
-def with_amount_history(invoices: Sequences) -> Sequences:
-    """Carry amounts forward, and add ``trailing_mean_amount`` and ``prior_invoice_count``."""
-    previous = [F.col(name) for name in lag_names("amount", TRAILING_INVOICES)]
-    return invoices.with_lookback("amount", TRAILING_INVOICES).with_columns(
-        {"trailing_mean_amount": mean_or_zero(previous), "prior_invoice_count": F.col("position") - 1}
-    )
-
-
-def with_behaviour(invoices: Sequences, months: DataFrame | None, customers: Customers) -> DataFrame:
-    """Complete invoices that have their amount history with the customer, the default record and the ratios."""
-    rows = attach_customers(invoices, customers)
-    if months is None:
-        rows = rows.with_columns({"prior_default_months": F.lit(0).cast("bigint"), "recent_default_rate": F.lit(0.0)})
-    else:
-        rows = rows.join(with_default_history(months), ["ref_month"])
-    return rows.with_columns(capacity_ratios()).to_frame()
+    return _all_features(continued, customers)
 
 
 def customer_categories(clean_registry: DataFrame) -> DataFrame:
@@ -146,14 +139,19 @@ def analysis_table(invoices: DataFrame, customers: Customers) -> DataFrame:
 
     The medians come from these invoices and their customers alone, so pass the training invoices.
     """
-    profile = fill_with_medians(materialize(invoiced_only(customers.profile, invoices)), PROFILE_MEASURES)
+    profile = materialize(invoiced_only(customers.profile, invoices))
     outcomes = with_label(invoices).select(*INVOICE_KEYS, "amount", "rate", days_late().alias("days_late"), "label")
-    rows = (
-        by_customer(outcomes)
-        .with_lookback("amount")
-        .join(customer_categories(customers.registry))
-        .join(profile, ["ref_month"])
-        .to_frame()
-        .select(*outcomes.columns, *CUSTOMER_CATEGORIES, *PROFILE_MEASURES)
-    )
-    return fill_with_medians(materialize(rows), ["amount"])
+    columns = [*outcomes.columns, *CUSTOMER_CATEGORIES, *PROFILE_MEASURES]
+
+    def joined() -> DataFrame:
+        carried = by_customer(outcomes).with_lookback("amount").join(customer_categories(customers.registry))
+        rows = carried.join_monthly(profile.withColumn("reported", F.lit(True))).to_frame()
+        return fill_with_medians(materialize(rows.select(*columns, "reported")), ["amount"])
+
+    rows, filled = run_together(invoices.sparkSession, [joined, partial(median_filled, profile, PROFILE_MEASURES)])
+    return rows.withColumns({name: F.when(F.col("reported"), value) for name, value in filled.items()}).select(columns)
+
+
+def _all_features(with_history: Sequences, customers: Customers, *also: str) -> DataFrame:
+    rows = attach_customers(with_history, customers).with_columns(capacity_ratios()).to_frame()
+    return rows.select(*INVOICE_KEYS, *also, *BASELINE_COLUMNS, *BEHAVIOUR_COLUMNS)

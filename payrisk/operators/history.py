@@ -11,7 +11,7 @@ from payrisk.functions.dates import month_index
 from payrisk.functions.numbers import mean_or_zero
 from payrisk.functions.outcomes import DEFAULT_DELAY_DAYS, days_late, default_label
 from payrisk.operators.cleaning import fill_with_medians
-from payrisk.operators.sequences import Sequences, lag_names
+from payrisk.operators.sequences import Sequences, end_state, lag_names
 from payrisk.sources.schemas import CUSTOMER_MONTH, TIME_ORDER
 from payrisk.sources.scratch import materialize
 
@@ -36,6 +36,17 @@ def fill_amounts(invoices: DataFrame) -> DataFrame:
     return fill_with_medians(materialize(carried.select(*invoices.columns, origin.alias("origin"))), ["amount"])
 
 
+def with_amount_history(invoices: Sequences, start: Column | None = None) -> Sequences:
+    """Carry amounts forward, and add ``trailing_mean_amount`` and ``prior_invoice_count``.
+
+    ``start`` is the month-end state that a customer's first invoice follows on, if earlier ones were left out.
+    """
+    previous = [F.col(name) for name in lag_names("amount", TRAILING_INVOICES)]
+    return invoices.with_lookback("amount", TRAILING_INVOICES, start).with_columns(
+        {"trailing_mean_amount": mean_or_zero(previous), "prior_invoice_count": F.col("position") - 1}
+    )
+
+
 def with_default_recency(labelled: DataFrame) -> DataFrame:
     """Add ``invoices_since_default``, and ``recency``: the same figure as it stood one invoice earlier."""
     number = F.col("_number")
@@ -58,16 +69,10 @@ def customer_months(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(*CUSTOMER_MONTH).agg(F.count("*").alias("n_invoices"), F.max("label").alias("is_bad"))
 
 
-def month_end_states(labelled: DataFrame) -> DataFrame:
-    """Per customer and month: ``is_bad``, and as ``state`` the amount history that the next invoice would get."""
-    rows = by_customer(labelled).with_lookback("amount", TRAILING_INVOICES - 1).to_frame()
-    trailing = mean_or_zero([F.col(name) for name in ["amount", *lag_names("amount", TRAILING_INVOICES - 1)]])
-    state = F.struct(
-        F.max("position").alias("n_invoices"),
-        F.max_by("amount", "position").alias("last_amount"),
-        F.max_by(trailing, "position").alias("trailing_mean_amount"),
-    )
-    return rows.groupBy(*CUSTOMER_MONTH).agg(F.max("label").alias("is_bad"), state.alias("state"))
+def month_end_states(invoices: Sequences) -> DataFrame:
+    """From labelled invoices with their amount history: each customer-month's ``is_bad`` and closing ``state``."""
+    months = invoices.to_frame().groupBy(*CUSTOMER_MONTH)
+    return months.agg(F.max("label").alias("is_bad"), end_state("amount", TRAILING_INVOICES).alias("state"))
 
 
 def with_default_history(months: DataFrame) -> DataFrame:

@@ -151,7 +151,7 @@ def band_summary(scored_invoices: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def default_rates(labelled: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    """Invoices, defaults and their ratio per group. Works on a stream too."""
+    """Invoices, defaults and their ratio per group."""
     return labelled.groupBy(*by).agg(
         F.count("*").alias("n_invoices"), F.sum("label").alias("n_bad"), F.avg("label").alias("default_rate")
     )

@@ -55,9 +55,10 @@ def scorecard_table(invoices: DataFrame, registry: DataFrame, split: Column) ->
         history.delay_history(invoices)
         .join(history.delay_trend(invoices), CUSTOMER_MONTH)
         .join(history.with_default_history(history.customer_months(labelled)), CUSTOMER_MONTH)
+        .select(*CUSTOMER_MONTH, *DELAY_INPUTS)
     )
     weights = customer_woe(labelled.where(is_training()), registry)
-    rows = history.by_customer(labelled).join(weights).join(months, ["ref_month"]).to_frame()
+    rows = history.by_customer(labelled).join(weights).join_monthly(months).to_frame()
     return rows.fillna(0.0, evidence.woe_names(WOE_ENCODED)).select(*INVOICE_KEYS, "split", "label", *SCORECARD_INPUTS)
 
 

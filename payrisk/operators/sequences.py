@@ -42,9 +42,21 @@ class Sequences:
     def where(self, condition: Column) -> "Sequences":
         return replace(self, rows=self.rows.where(condition))
 
-    def join(self, other: DataFrame, also_on: Sequence[str] = (), how: str = "left") -> "Sequences":
+    def join(self, other: DataFrame, how: str = "left") -> "Sequences":
         """A left or inner join on the group, salted by slice: ``other`` is copied to each slice of a cut group."""
-        return replace(self, rows=self.rows.join(self.slicing.replicate(other), [*self._slice_keys, *also_on], how))
+        return replace(self, rows=self.rows.join(self.slicing.replicate(other), self._slice_keys, how))
+
+    def join_monthly(self, other: DataFrame, month: str = "ref_month") -> "Sequences":
+        """A left join with a table that has at most one row per group and month.
+
+        A group's months, which the calendar bounds, travel as one map. As a further join key, the month would have
+        all rows shuffled and sorted a second time.
+        """
+        values = F.struct(*[name for name in other.columns if name not in (*self.group, month)])
+        months = F.map_from_entries(F.collect_list(F.struct(month, values)))
+        rows = self.join(other.groupBy(*self.group).agg(months.alias("_months"))).rows
+        found = rows.withColumn("_found", F.col("_months")[F.col(month)])
+        return replace(self, rows=found.select(*self.rows.columns, "_found.*"))
 
     def with_position(self, name: str) -> "Sequences":
         """Number each group's rows from 1."""
@@ -66,32 +78,28 @@ class Sequences:
         carry = self._summarise(self.rows, sums).withColumn("_carry", F.struct(*aliased(carried)))
         return self._combine(self.rows.withColumns(local), carry, combined)
 
-    def with_lookback(self, column: str, depth: int = 0) -> "Sequences":
+    def with_lookback(self, column: str, depth: int = 0, start: Column | None = None) -> "Sequences":
         """Fill nulls in ``column`` with the group's latest earlier value.
 
         Also adds the row's ``position`` from 1, and the filled values of the ``depth`` previous rows as
-        ``<column>_lag1``, ``<column>_lag2`` and so on.
+        ``<column>_lag1``, ``<column>_lag2`` and so on. If a group's earlier rows were left out, ``start`` holds
+        their ``end_state``.
         """
         names = [column, *lag_names(column, depth)]
         local = {name: F.last(column, ignorenulls=True).over(self._rows_up_to(-lag)) for lag, name in enumerate(names)}
         rows = self.rows.withColumns({**local, "position": F.row_number().over(self._rows_up_to(0))})
 
-        # A slice's tail is its last filled values, latest first. A slice shorter than the look-back has a short
-        # tail, so the tails of several slices are chained.
-        tail_names = names[: max(depth, 1)]
-        ends = self._summarise(rows, {"n": F.max("position"), **{n: F.max_by(n, "position") for n in tail_names}})
-        known_before = F.last(column, ignorenulls=True).over(self._earlier_slices)
-        tail = F.slice(F.array(*[F.coalesce(name, known_before) for name in tail_names]), 1, F.col("n"))
-        tails = [F.coalesce(F.lag("tail", i + 1).over(self._slices), F.array()) for i in range(len(tail_names))]
-        carried = {"n": F.sum("n").over(self._earlier_slices), "tail": F.concat(*tails)}
-        carry = ends.withColumn("tail", tail).withColumn("_carry", F.struct(*aliased(carried)))
-
-        combined = {
-            name: F.coalesce(name, F.get("_carry.tail", F.greatest(lag - F.col("position"), F.lit(0))))
-            for lag, name in enumerate(names)
-        }
-        combined["position"] = F.col("position") + F.coalesce("_carry.n", F.lit(0))
-        return self._combine(rows, carry, combined)
+        # A slice can be shorter than the look-back, so the tails of several earlier slices are chained.
+        length = max(depth, 1)
+        ends = self._summarise(rows, {"end": end_state(column, length)})
+        known_before = F.last(F.col("end.tail")[0], ignorenulls=True).over(self._earlier_slices)
+        filled = F.array(*[F.coalesce(F.col("end.tail")[i], known_before) for i in range(length)])
+        ends = ends.withColumn("tail", F.slice(filled, 1, F.col("end.n")))
+        tails = [F.coalesce(F.lag("tail", i + 1).over(self._slices), F.array()) for i in range(length)]
+        carry = F.struct(F.sum("end.n").over(self._earlier_slices).alias("n"), F.concat(*tails).alias("tail"))
+
+        whole = self._combine(rows, ends.withColumn("_carry", carry), _continued(names, F.col("_carry")))
+        return whole if start is None else whole.with_columns(_continued(names, start))
 
     @property
     def _slice_keys(self) -> list[str]:
@@ -124,6 +132,22 @@ def lag_names(column: str, depth: int) -> list[str]:
     return [f"{column}_lag{lag}" for lag in range(1, depth + 1)]
 
 
+def end_state(column: str, length: int) -> Column:
+    """Aggregate of look-back rows: the last position ``n``, and as ``tail`` the last filled values, latest first."""
+    tail = [F.max_by(name, "position") for name in [column, *lag_names(column, length - 1)]]
+    return F.struct(F.max("position").alias("n"), F.array(*tail).alias("tail"))
+
+
+def _continued(names: Sequence[str], before: Column) -> dict[str, Column]:
+    """The look-back columns of rows that follow an end state, which is null if nothing precedes them."""
+    position = F.col("position")
+    filled = {
+        name: F.coalesce(name, F.get(before["tail"], F.greatest(lag - position, F.lit(0))))
+        for lag, name in enumerate(names)
+    }
+    return {**filled, "position": position + F.coalesce(before["n"], F.lit(0))}
+
+
 def with_row_number(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number each group's rows from 1, ascending with nulls first. Negate a number to have it descend."""
     return Sequences.of(df, group, order).with_position(name).to_frame()

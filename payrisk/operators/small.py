@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 MAX_COLLECTED_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def constant(values: Sequence, data_type: str) -> Column:
@@ -42,3 +43,9 @@ def join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     aliases = {key: f"_small_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(F.broadcast(small.withColumnsRenamed(aliases)), same_keys, how).drop(*aliases.values())
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure a table that nothing bounds, and mark it for broadcast only if it is small."""
+    (n_bytes,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(df) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else df

@@ -107,7 +107,7 @@ def model_roundtrip(
     """The test invoices' probabilities from a fitted model, and from its saved and reloaded copy."""
     folder = output_dir or new_folder(spark, "roundtrip")
     table, models = fit_on_earlier_invoices(spark, data_dir, [variant])
-    save_model(models[variant.name], folder)
+    save_model(spark, models[variant.name], folder)
     before = predict(models[variant.name], table.where(~is_training()), "probability_before")
     after = predict(load_model(spark, folder), before, "probability_after")
     return after.select("invoice_id", "probability_before", "probability_after")

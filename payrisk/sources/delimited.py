@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from payrisk.sources import files
+
 
 def read_delimited(
     spark: SparkSession,
@@ -39,6 +41,7 @@ def read_delimited(
 def write_delimited(df: DataFrame, folder: str, name: str, sep: str = ",") -> str:
     """Replace ``<folder>/<name>.csv`` by delimited part files, each with a header, and return its path."""
     path = f"{folder}/{name}.csv"
+    files.check_replaceable(df.sparkSession, path)
     df.write.csv(
         path,
         mode="overwrite",

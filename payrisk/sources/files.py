@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+SPARK_OUTPUT = "{part-*,_*,.*}"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,3 +28,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def check_replaceable(spark: SparkSession, path: str, own_entries: str = SPARK_OUTPUT) -> None:
+    """Refuse to write over anything but a folder that holds only an earlier, possibly unfinished, output."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.exists(hadoop_path):
+        own = file_system.globStatus(_resolve(spark, f"{path}/{own_entries}")[1]) or []
+        if len(own) < len(file_system.listStatus(hadoop_path)):
+            raise FileExistsError(f"{path} holds something other than an earlier output, so it is not replaced")

@@ -34,8 +34,8 @@ class StoredTable:
         if self.last_version() is None:
             self._write(SNAPSHOTS, 0, rows)
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Store the rows of a version, replacing an earlier attempt at it. Versions rise from 1."""
+    def commit(self, version: int, rows: DataFrame) -> DataFrame:
+        """Store a version's rows, replacing an earlier attempt, and return them as written. Versions rise from 1."""
         last = self.last_version() or 0
         if version < max(last, 1):
             raise ValueError(f"Cannot write version {version}: {self.path} is already at version {last}")
@@ -44,6 +44,7 @@ class StoredTable:
             if len(changes) >= self.max_changes:
                 self._write(SNAPSHOTS, changes[-1], self.read(before=version))
         self._write(CHANGES, version, rows)
+        return self._scan(CHANGES, [version]).drop("version")
 
     def last_version(self) -> int | None:
         return max(self._complete(SNAPSHOTS) + self._complete(CHANGES), default=None)

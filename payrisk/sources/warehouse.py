@@ -51,6 +51,7 @@ class Warehouse:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a processed table and return it as written."""
         path = self.path(name)
+        files.check_replaceable(self.spark, path)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

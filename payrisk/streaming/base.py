@@ -1,5 +1,6 @@
 """What the streaming jobs share: a file source, and a stored table that gains one version per micro-batch."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from payrisk.sources.stored import StoredTable
 
 
-class TableStream:
+class TableStream(ABC):
     """Keeps a stored table current from a stream.
 
     A batch's changes depend only on the batch and on the versions before its own, and Spark replays an unfinished
@@ -20,7 +21,6 @@ class TableStream:
     input_schema: StructType
     table_schema: str
     keys: Sequence[str] = ()
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -36,9 +36,7 @@ class TableStream:
         """Run a batch at every ``interval``, such as '1 minute'; without one, stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -51,9 +49,6 @@ class TableStream:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs on the stream itself."""
-        return stream
-
+    @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.table.commit(version, batch)
+        """Commit the batch's changes under this version, reading only versions before it."""

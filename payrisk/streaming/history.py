@@ -13,16 +13,17 @@ from payrisk.streaming.base import TableStream
 class DefaultRateStream(TableStream):
     """Invoices, defaults and default rate per month.
 
-    There is no watermark: the state is one row per month, so a late invoice can always update its own.
+    A batch's counts are added to the stored months. There is no watermark, so no invoice comes too late to count.
     """
 
     input_schema = schemas.INVOICES
     table_schema = "ref_month date, n_invoices bigint, n_bad bigint, default_rate double"
     keys = ["ref_month"]
-    output_mode = "update"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return default_rates(with_label(stream), ["ref_month"])
+    def apply(self, batch: DataFrame, version: int) -> None:
+        counts = default_rates(with_label(batch), ["ref_month"]).unionByName(self.table.read(before=version))
+        totals = counts.groupBy("ref_month").agg(*[F.sum(name).alias(name) for name in ("n_invoices", "n_bad")])
+        self.table.commit(version, totals.withColumn("default_rate", F.col("n_bad") / F.col("n_invoices")))
 
 
 class CustomerHistoryStream(TableStream):

@@ -44,7 +44,8 @@ class ScoringStream(TableStream):
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, settled: DataFrame, customers: Customers):
         super().__init__(spark, folder)
         self.model = load_model(spark, model_folder)
-        self.month_ends = materialize(history.month_end_states(history.with_label(settled)))
+        in_order = history.with_amount_history(history.by_customer(history.with_label(settled)))
+        self.month_ends = materialize(history.month_end_states(in_order))
         self.customers = customers.materialized()
 
     def apply(self, batch: DataFrame, version: int) -> None:

@@ -26,10 +26,8 @@ class InvoiceStagingStream(TableStream):
         super().__init__(spark, folder)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", self.quarantine_schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("file_kind") == "invoices")
-
     def apply(self, batch: DataFrame, version: int) -> None:
+        batch = batch.where(F.col("file_kind") == "invoices")
         first_id, last_id = batch.agg(F.min("line_id"), F.max("line_id")).first()
         checked = lines.check_lines(batch, ["invoices"])
         good, bad = lines.good_rows(checked, "invoices"), lines.bad_lines(checked)

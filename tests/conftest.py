@@ -78,9 +78,9 @@ def quick_fit(spark, awkward_dir):
 
 
 @pytest.fixture(scope="session")
-def model_folder(quick_fit, tmp_path_factory):
+def model_folder(spark, quick_fit, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("saved"))
-    save_model(quick_fit[1], folder)
+    save_model(spark, quick_fit[1], folder)
     return folder
 
 
@@ -96,10 +96,11 @@ def stop_after_commit(monkeypatch):
         commit = StoredTable.commit
 
         def commit_and_die(table, version, rows):
-            commit(table, version, rows)
+            written = commit(table, version, rows)
             if table.path.endswith(path_ending) and version == fatal_version:
                 monkeypatch.setattr(StoredTable, "commit", commit)
                 raise Stopped("stopped after a commit")
+            return written
 
         monkeypatch.setattr(StoredTable, "commit", commit_and_die)
 

@@ -124,7 +124,7 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_stored(quick_fit):
 
 
 def test_a_reloaded_model_scores_identically_and_replaces_an_earlier_one(spark, small_dir, quick_fit, tmp_path):
-    save_model(quick_fit[1], str(tmp_path))
+    save_model(spark, quick_fit[1], str(tmp_path))
     rows = models.model_roundtrip(spark, small_dir, str(tmp_path), QUICK_BOOSTED).collect()
     assert len(rows) == len(sql_to_pandas(f"FROM ({splits_sql.TIME_SPLIT}) WHERE split = 'test'", small_dir))
     assert all(0 < row.probability_before == row.probability_after < 1 for row in rows)
@@ -134,7 +134,7 @@ def test_a_missing_model_and_one_without_probabilities_are_refused(spark, quick_
     with pytest.raises(FileNotFoundError, match="No saved model"):
         load_model(spark, str(tmp_path))
     margins_only = Variant("margins_only", ["amount"], [], partial(LinearSVC, maxIter=1))
-    save_model(margins_only.fit(quick_fit[0]), str(tmp_path))
+    save_model(spark, margins_only.fit(quick_fit[0]), str(tmp_path))
     with pytest.raises(TypeError, match="gives no probabilities"):
         load_model(spark, str(tmp_path))
 

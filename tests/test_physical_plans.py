@@ -37,6 +37,12 @@ def test_rows_are_ordered_and_joined_within_slices_and_stay_in_the_jvm(plan_of,
     assert all("_slice" in step for step in ordered_by_row + shuffled_lookups)
 
 
+def test_one_shuffle_of_the_invoices_serves_their_history_and_all_lookups(plan_of):
+    from_result_to_invoices = plan_of(tables.engineered_training_table).partition("FileScan")[0]
+    assert from_result_to_invoices.count("SortMergeJoin") == 3
+    assert from_result_to_invoices.count("Exchange") == 1
+
+
 def test_the_time_cut_reaches_the_scan_and_unused_columns_do_not(plan_of):
     plan = plan_of(splits.default_rate_by_month)
     assert "PushedFilters: [Or(LessThan(ref_month" in plan

@@ -62,6 +62,15 @@ def test_reading_fails_clearly(warehouse, arguments, error, message):
         warehouse.read(*arguments)
 
 
+@pytest.mark.parametrize("foreign", ["report.parquet", "report.parquet/notes.txt"])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        Warehouse(spark, str(tmp_path)).write("report", spark.range(1))
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
 def test_each_data_line_gets_the_first_reason_that_applies(awkward):
     checked = lines.check_lines(awkward.read("export_lines")).select("line_id", "reason").distinct()
     assert_same_rows(checked, [(number, reason) for number, (_, _, reason) in enumerate(LINES_AND_REASONS)])
