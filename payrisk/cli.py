@@ -14,18 +14,34 @@ from payrisk.operators.splits import TEST_SHARE
 from payrisk.plans.tables import customers_in
 from payrisk.session import build_session
 from payrisk.sources.warehouse import Warehouse
+from payrisk.streaming.history import CustomerHistoryStream, DefaultRateStream
+from payrisk.streaming.open_invoices import EnrichmentStream, ScoringStream, SettlementStream
+from payrisk.streaming.staging import InvoiceStagingStream
+
+# Each stream, and how to get the further arguments that it needs from the tables and the model folder.
+STREAMS = {
+    "stage": (InvoiceStagingStream, lambda tables, model: []),
+    "default-rate": (DefaultRateStream, lambda tables, model: []),
+    "history": (CustomerHistoryStream, lambda tables, model: []),
+    "enrich": (EnrichmentStream, lambda tables, model: [customers_in(tables)]),
+    "score": (ScoringStream, lambda tables, model: [model, tables.invoices, customers_in(tables)]),
+    "settle": (SettlementStream, lambda tables, model: [tables.open_invoices]),
+}
 
 OPTIONS = {
     "--raw": {"required": True, "help": "folder of the delimited source files"},
     "--processed": {"required": True, "help": "folder of the Parquet tables"},
     "--output": {"required": True, "help": "folder for the results"},
-    "--model": {"required": True, "help": "output folder of an earlier 'train'"},
+    "--model": {"default": "trained", "help": "output folder of an earlier 'train' (default: %(default)s)"},
     "--sep": {"default": ";", "help": "field separator of the raw files (default: %(default)s)"},
     "--raw-names": {"help": "JSON file that maps table and column names to those used in the raw folder"},
     "--test-share": {"type": float, "default": TEST_SHARE, "help": "share of the latest invoices to hold out"},
     "--variants": {"nargs": "+", "choices": [variant.name for variant in VARIANTS], "help": "default: all"},
     "--save": {"default": BOOSTED_ENGINEERED.name, "help": "the variant to save (default: %(default)s)"},
     "--use-history": {"action": "store_true", "help": "continue the features from each customer's past invoices"},
+    "stream": {"choices": STREAMS},
+    "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
+    "--interval": {"help": "keep running with a batch this often, such as '1 minute'; default: stop when caught up"},
     "name": {"help": "module and function in payrisk.plans, such as quality.table_profile"},
     "--write-to": {"help": "folder to store the whole result in, as a Parquet table"},
 }
@@ -59,6 +75,14 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scoring.score_raw_files(warehouse, args.model, args.output, args.use_history, args.sep)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a stored table current from the files that arrive in an inbox."""
+    job_type, further_arguments = STREAMS[args.stream]
+    job = job_type(spark, args.output, *further_arguments(Warehouse(spark, args.processed), args.model))
+    job.start(job.read_inbox(args.inbox), args.interval).awaitTermination()
+    return job.read()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the ready-made queries."""
     module, _, function = args.name.partition(".")
@@ -75,6 +99,7 @@ COMMANDS = {
     explore: ["--processed", "--output", "--test-share"],
     train: ["--processed", "--output", "--test-share", "--variants", "--save"],
     score: ["--raw", "--processed", "--model", "--output", "--use-history", "--sep", "--raw-names"],
+    stream: ["stream", "--inbox", "--processed", "--output", "--model", "--interval"],
     query: ["name", "--processed", "--write-to"],
 }
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payrisk.operators import features, history
 from payrisk.operators.cleaning import Customers, registered_only
 from payrisk.operators.merging import newer_than_stored
-from payrisk.operators.small import local_table
+from payrisk.operators.small import distinct_keys, local_table
 from payrisk.sources.schemas import CUSTOMER_MONTH, PROFILE_MEASURES, TIME_ORDER
 from payrisk.sources.scratch import materialize
 from payrisk.sources.stored import StoredTable
@@ -32,9 +32,10 @@ class ProfileStore:
 
     def merge(self, updates: DataFrame, registry: DataFrame) -> None:
         """Apply each row's most recently sent update; it replaces both measures, with nulls too."""
-        winners = newer_than_stored(updates, self.table.read(), CUSTOMER_MONTH, ["sent_at", "update_id"], insert=True)
+        version = self.table.next_version()
+        winners = newer_than_stored(updates, self.table, version, ["sent_at", "update_id"], insert=True)
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
-        self.table.commit(self.table.next_version(), registered_only(winners, registry).withColumn("outcome", outcome))
+        self.table.commit(version, registered_only(winners, registry).withColumn("outcome", outcome))
 
     def read(self) -> DataFrame:
         """``outcome`` compares a row with the starting profile: 'kept', 'updated' or 'inserted'."""
@@ -76,15 +77,16 @@ class FeatureStore:
         recent = self.invoices.read(before=version).where(F.col("ref_month") >= earliest_month)
         new = self.invoices.commit(version, history.with_label(invoices).join(recent, "invoice_id", "left_anti"))
 
-        starts = materialize(_replay_starts(new, self.month_ends.read(before=version)))
-        touched = history.by_customer(recent.unionByName(new)).join(starts, "inner")
-        replayed = touched.where(F.col("ref_month") >= F.col("first_new.ref_month"))
+        touched = distinct_keys(new, ["customer_id"])
+        starts = materialize(_replay_starts(new, self.month_ends.read(before=version, matching=touched)))
+        in_order = history.by_customer(recent.unionByName(new)).join(starts, "inner")
+        replayed = in_order.where(F.col("ref_month") >= F.col("first_new.ref_month"))
         replayed = history.with_amount_history(replayed, start=F.col("state"))
         self.month_ends.commit(version, history.month_end_states(replayed))
 
-        months = self.month_ends.read().join(starts, "customer_id", "left_semi")
+        months = self.month_ends.read(matching=touched)
         changed = features.attach_default_record(replayed.where(F.struct(*TIME_ORDER) >= F.col("first_new")), months)
-        changed = changed.join_monthly(customers.profile).with_columns(features.capacity_ratios())
+        changed = changed.join_monthly(customers.among(touched).profile).with_columns(features.capacity_ratios())
         self.features.commit(version, changed.to_frame())
         self.deliveries.commit(version, local_table(self.spark, [(delivery,)], self.deliveries.schema))
 

@@ -14,8 +14,8 @@ from payrisk.models.variants import (
     Variant,
     fit_all,
     inputs_of,
-    predict,
     save_model,
+    with_score,
 )
 from payrisk.operators import metrics
 from payrisk.operators.cleaning import Customers
@@ -60,10 +60,8 @@ def compare_and_save(
     models = fit_all(variants, training)
     save_model(target.spark, models[chosen], target.processed)
 
-    predictions = union_named({name: predict(model, test) for name, model in models.items()}, "variant")
-    predictions = predictions.select("variant", "invoice_id", "label", "default_probability")
-    written = target.write("test_probabilities", predictions)
-    scored = written.withColumnRenamed("default_probability", "score")
+    predictions = union_named({name: with_score(model, test) for name, model in models.items()}, "variant")
+    scored = target.write("test_probabilities", predictions.select("variant", "invoice_id", "label", "score"))
     thresholds = materialize(metrics.threshold_table(scored, ["variant"]))
     target.write("roc_points", metrics.roc_points(thresholds, ["variant"]))
     target.write("precision_recall_points", metrics.precision_recall_points(thresholds, ["variant"]))
@@ -87,7 +85,7 @@ def compare_holdouts(tables: Mapping[str, DataFrame], variant: Variant) -> DataF
 
     def score_held_out(table: DataFrame) -> DataFrame:
         model = variant.fit(table.where(is_training()))
-        return predict(model, table.where(~is_training()), "score").select("label", "score")
+        return with_score(model, table.where(~is_training())).select("label", "score")
 
     spark = next(iter(tables.values())).sparkSession
     scored = run_together(spark, [partial(score_held_out, table) for table in tables.values()])
@@ -114,7 +112,7 @@ def backtest(table: DataFrame, variant: Variant) -> DataFrame:
             model = variant.fit(table.where(F.col("ref_month") < month))
         except SingleClassError:
             return unscored
-        return materialize(predict(model, table.where(F.col("ref_month") == month), "score").select(unscored.columns))
+        return materialize(with_score(model, table.where(F.col("ref_month") == month)).select(unscored.columns))
 
     scored = union_all([unscored, *run_together(spark, [partial(replay, month) for month, *_ in tested])])
     measured = metrics.exact_metrics(scored, ["ref_month"]).select("ref_month", "auc", "ks", "brier")

@@ -98,6 +98,15 @@ def predict(model: PipelineModel, rows: DataFrame, name: str = "default_probabil
     return model.transform(rows).select(*rows.columns, probability.alias(name))
 
 
+def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add a ``score`` to evaluate: the probability, or the raw margin of a classifier that gives none."""
+    classifier = model.stages[-1]
+    if isinstance(classifier, HasProbabilityCol):
+        return predict(model, rows, "score")
+    margin = vector_to_array(F.col(classifier.getRawPredictionCol()))[1]
+    return model.transform(rows).select(*rows.columns, margin.alias("score"))
+
+
 def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Store preprocessing and classifier as one unit at ``<folder>/model``, replacing an earlier model."""
     files.check_replaceable(spark, f"{folder}/model", own_entries="{metadata,stages}")

@@ -25,6 +25,10 @@ class Customers:
         """Accepts source tables as well as staged ones, so training and scoring share one cleaning."""
         return cls(clean_registry(registry), carry_profile_forward(registered_only(profile, registry)))
 
+    def among(self, customer_ids: DataFrame) -> "Customers":
+        """Only the given customers, so that a small batch doesn't have all customers shuffled."""
+        return Customers(*[df.join(customer_ids, "customer_id", "left_semi") for df in (self.registry, self.profile)])
+
     def materialized(self) -> "Customers":
         """Clean once, for jobs that attach customers to batch after batch."""
         return Customers(materialize(self.registry), materialize(self.profile))

@@ -21,6 +21,7 @@ from payrisk.operators.history import (
 )
 from payrisk.operators.reshape import union_all
 from payrisk.operators.sequences import Sequences
+from payrisk.operators.small import distinct_keys
 from payrisk.session import run_together
 from payrisk.sources.schemas import CUSTOMER_MONTH, INVOICE_KEYS, PROFILE_MEASURES
 from payrisk.sources.scratch import materialize
@@ -108,9 +109,9 @@ def scoring_table(open_invoices: DataFrame, customers: Customers, past_invoices:
 
 def next_invoice_table(open_invoices: DataFrame, month_ends: DataFrame, customers: Customers) -> DataFrame:
     """The features that each invoice would get as its customer's only open one, from ``month_end_states``."""
-    asked = open_invoices.select(CUSTOMER_MONTH).distinct()
+    asked, customer_ids = open_invoices.select(CUSTOMER_MONTH).distinct(), distinct_keys(open_invoices, ["customer_id"])
     so_far = Window.partitionBy("customer_id").orderBy("ref_month")
-    months = invoiced_only(month_ends, open_invoices).join(asked, CUSTOMER_MONTH, "full")
+    months = month_ends.join(customer_ids, "customer_id", "left_semi").join(asked, CUSTOMER_MONTH, "full")
     months = months.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
     previous = [F.col("state.tail")[i] for i in range(TRAILING_INVOICES)]
     continued = attach_default_record(by_customer(open_invoices), months, also=["state"]).with_columns(
@@ -120,7 +121,7 @@ def next_invoice_table(open_invoices: DataFrame, month_ends: DataFrame, customer
             "prior_invoice_count": F.coalesce("state.n", F.lit(0)),
         }
     )
-    return _all_features(continued, customers)
+    return _all_features(continued, customers.among(customer_ids))
 
 
 def customer_categories(clean_registry: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.operators.small import distinct_keys
+from payrisk.sources.stored import StoredTable
+
 
 def latest_per_key(messages: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last message in ``order``. Repeats are combined before the shuffle."""
@@ -13,13 +16,14 @@ def latest_per_key(messages: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def newer_than_stored(
-    messages: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str], insert: bool
+    messages: DataFrame, table: StoredTable, version: int, order: Sequence[str], insert: bool
 ) -> DataFrame:
-    """Each key's last message, if it supersedes the stored row, which is added as the struct ``stored``.
+    """Each key's last message, if it supersedes the row stored before a version; that row is added as ``stored``.
 
     A stored row holds the ``order`` values of the message that last changed it, or nulls, which sort first.
     Messages for unknown keys are kept only with ``insert``; their ``stored`` is null.
     """
-    current = stored.select(*keys, F.struct(*[name for name in stored.columns if name not in keys]).alias("stored"))
-    matched = latest_per_key(messages, keys, order).join(current, list(keys), "left" if insert else "inner")
+    keys = list(table.keys)
+    current = table.read(version, distinct_keys(messages, keys)).select(*keys, F.struct("*").alias("stored"))
+    matched = latest_per_key(messages, keys, order).join(current, keys, "left" if insert else "inner")
     return matched.where(F.struct(*order) > F.struct(*[F.col("stored")[name].alias(name) for name in order]))

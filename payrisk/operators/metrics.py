@@ -34,9 +34,10 @@ def threshold_table(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def summarise_thresholds(thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact AUC, Kolmogorov-Smirnov distance, Gini, average precision and Brier score."""
+    """Exact AUC, Kolmogorov-Smirnov distance, Gini, average precision and, for probabilities, the Brier score."""
     score, n_bad, n_good = F.col("score"), F.col("n_bad"), F.col("n_good")
     n_scored = F.sum(n_bad + n_good)
+    brier = F.sum(n_bad * (1 - score) * (1 - score) + n_good * score * score) / n_scored
     figures = {
         "n_scored": n_scored,
         "n_bad": F.sum(n_bad),
@@ -44,7 +45,7 @@ def summarise_thresholds(thresholds: DataFrame, by: Sequence[str] = ()) -> DataF
         "ks": _ks(),
         "gini": 2 * _auc() - 1,
         "average_precision": F.when(F.sum(n_good) > 0, F.try_divide(F.sum(n_bad * _precision()), F.sum(n_bad))),
-        "brier": F.sum(n_bad * (1 - score) * (1 - score) + n_good * score * score) / n_scored,
+        "brier": F.when(F.bool_and(score.between(0, 1)), brier),
     }
     return thresholds.groupBy(*by).agg(*aliased(figures))
 

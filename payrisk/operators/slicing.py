@@ -19,6 +19,7 @@ from payrisk.operators.small import collect_small, constant
 
 SLICE = "_slice"
 
+PARTITION_SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
 MIN_SLICE_ROWS = 1_000
 SLICES_PER_PARTITION = 4
@@ -76,7 +77,8 @@ class Slicing:
 
 
 def _rows_per_slice(spark: SparkSession, n_rows: int) -> int:
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    configured = [int(spark.conf.get(setting) or 0) for setting in PARTITION_SETTINGS]
+    partitions = max(*configured, spark.sparkContext.defaultParallelism)
     n_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     return max(math.ceil(n_rows / n_slices), int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
 

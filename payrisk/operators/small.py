@@ -49,3 +49,8 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Measure a table that nothing bounds, and mark it for broadcast only if it is small."""
     (n_bytes,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return F.broadcast(df) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else df
+
+
+def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a batch, for a semi-join that, when they are few, narrows a large table without shuffling it."""
+    return broadcast_if_small(df.select(*keys).distinct())

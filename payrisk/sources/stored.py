@@ -35,10 +35,10 @@ class StoredTable:
             self._write(SNAPSHOTS, 0, rows)
 
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
-        """Store a version's rows, replacing an earlier attempt, and return them as written. Versions rise from 1."""
+        """Store the rows of the next version, or of the last one again, and return them as written."""
         last = self.last_version() or 0
-        if version < max(last, 1):
-            raise ValueError(f"Cannot write version {version}: {self.path} is already at version {last}")
+        if version < 1 or version not in (last, last + 1):
+            raise ValueError(f"Cannot write version {version}: {self.path} is at version {last}")
         if self.keys:
             _, changes = self._live_versions(before=version)
             if len(changes) >= self.max_changes:
@@ -52,12 +52,15 @@ class StoredTable:
     def next_version(self) -> int:
         return (self.last_version() or 0) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        ``matching``, a table of some of the key columns, picks rows before their versions are compared.
+        """
         snapshot, changes = self._live_versions(before)
-        if not changes:
-            return self._scan(SNAPSHOTS, snapshot).drop("version")
         base, changed = self._scan(SNAPSHOTS, snapshot), self._scan(CHANGES, changes)
+        if matching is not None:
+            base, changed = (rows.join(matching, matching.columns, "left_semi") for rows in (base, changed))
         if self.keys:
             base = base.join(changed, list(self.keys), "left_anti")
             if len(changes) > 1:
@@ -76,7 +79,9 @@ class StoredTable:
     def _complete(self, kind: str) -> list[int]:
         names = files.child_names(self.spark, f"{self.path}/{kind}")
         versions = sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
-        return [version for version in versions if files.exists(self.spark, f"{self._folder(kind, version)}/_SUCCESS")]
+        # A version is only begun when the one before it is complete, so only the last can be unfinished.
+        is_finished = versions and files.exists(self.spark, f"{self._folder(kind, versions[-1])}/_SUCCESS")
+        return versions if is_finished else versions[:-1]
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.numbers import mean_or_zero
 from payrisk.operators.history import RECENT_MONTHS, TRAILING_INVOICES, with_label
 from payrisk.operators.metrics import default_rates
+from payrisk.operators.small import distinct_keys
 from payrisk.sources import schemas
 from payrisk.streaming.base import TableStream
 
@@ -43,13 +44,13 @@ class CustomerHistoryStream(TableStream):
     keys = ["customer_id"]
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.read(before=version).select("customer_id", F.struct("*").alias("stored"))
+        stored = self.table.read(before=version, matching=distinct_keys(batch, self.keys))
 
         def merged(name: str) -> Column:
             return F.sort_array(F.array_union(name, F.coalesce(F.col("stored")[name], F.array())), asc=False)
 
-        summaries = _summarise(batch).join(stored, "customer_id", "left")
-        summaries = summaries.select(
+        both = _summarise(batch).join(stored.select(*self.keys, F.struct("*").alias("stored")), self.keys, "left")
+        summaries = both.select(
             "customer_id",
             (F.col("n_invoices") + F.coalesce("stored.n_invoices", F.lit(0))).alias("n_invoices"),
             merged("months").alias("months"),

@@ -8,6 +8,7 @@ from payrisk.models.variants import load_model, predict
 from payrisk.operators import features, history
 from payrisk.operators.cleaning import Customers
 from payrisk.operators.merging import newer_than_stored
+from payrisk.operators.small import distinct_keys
 from payrisk.sources import schemas
 from payrisk.sources.scratch import materialize
 from payrisk.streaming.base import TableStream
@@ -29,7 +30,8 @@ class EnrichmentStream(TableStream):
         self.customers = customers.materialized()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.table.commit(version, features.attach_customers(history.by_customer(batch), self.customers).to_frame())
+        customers = self.customers.among(distinct_keys(batch, ["customer_id"]))
+        self.table.commit(version, features.attach_customers(history.by_customer(batch), customers).to_frame())
 
 
 class ScoringStream(TableStream):
@@ -71,9 +73,8 @@ class SettlementStream(TableStream):
         self.table.create(open_invoices)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.read(before=version)
-        deciding = newer_than_stored(batch, stored, self.keys, ["sent_at", "notice_id"], insert=False)
-        unchanged = [F.col("stored")[name].alias(name) for name in stored.columns if name not in batch.columns]
+        deciding = newer_than_stored(batch, self.table, version, ["sent_at", "notice_id"], insert=False)
+        unchanged = [f"stored.{name}" for name in schemas.OPEN_INVOICES.names if name not in self.keys]
         self.table.commit(version, deciding.select(*batch.columns, *unchanged))
 
     def read(self) -> DataFrame:

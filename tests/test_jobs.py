@@ -30,7 +30,7 @@ def raw_dir(awkward, tmp_path_factory):
 
 
 def labels_and_scores(scored) -> np.ndarray:
-    return np.array(scored.select("label", "default_probability").collect()).T
+    return np.array(scored.select("label", "score").collect()).T
 
 
 def read_score_file(folder) -> list[tuple]:
@@ -105,7 +105,7 @@ def test_comparison_checks_the_chosen_name_before_fitting(awkward_dir, tmp_path)
 def test_each_holdout_is_measured_on_its_own_test_rows(spark, awkward_dir, quick_fit):
     rows = {row.holdout: row for row in models.holdout_comparison(spark, awkward_dir, QUICK_BOOSTED).collect()}
     table, model = quick_fit
-    labels, scores = labels_and_scores(predict(model, table.where("split = 'test'")))
+    labels, scores = labels_and_scores(predict(model, table.where("split = 'test'"), "score"))
     assert rows["time"].auc == pytest.approx(brute_force.metrics(labels, scores)["auc"])
     split_outcomes = f"({INVOICE_OUTCOMES}) NATURAL JOIN ({CUSTOMER_ORDER_SPLIT})"
     sql = f"SELECT count(*), sum(label) FROM {split_outcomes} WHERE split = 'test'"

@@ -21,7 +21,9 @@ from payrisk.models.variants import (
     load_model,
     predict,
     save_model,
+    with_score,
 )
+from payrisk.operators.metrics import exact_metrics
 from payrisk.operators.small import local_table
 from payrisk.operators.splits import is_training
 from payrisk.plans import history_sql, models, splits_sql
@@ -130,11 +132,18 @@ def test_a_reloaded_model_scores_identically_and_replaces_an_earlier_one(spark,
     assert all(0 < row.probability_before == row.probability_after < 1 for row in rows)
 
 
-def test_a_missing_model_and_one_without_probabilities_are_refused(spark, quick_fit, tmp_path):
+def test_loading_a_missing_model_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No saved model"):
         load_model(spark, str(tmp_path))
-    margins_only = Variant("margins_only", ["amount"], [], partial(LinearSVC, maxIter=1))
-    save_model(spark, margins_only.fit(quick_fit[0]), str(tmp_path))
+
+
+def test_a_model_without_probabilities_can_be_ranked_but_not_loaded_for_scoring(spark, quick_fit, tmp_path):
+    model = Variant("margins_only", ["amount"], [], partial(LinearSVC, maxIter=1)).fit(quick_fit[0])
+    scored = with_score(model, quick_fit[0]).select("label", "score")
+    measured = exact_metrics(scored).first()
+    assert measured.auc == pytest.approx(brute_force.metrics(*np.array(scored.collect()).T)["auc"])
+    assert measured.brier is None
+    save_model(spark, model, str(tmp_path))
     with pytest.raises(TypeError, match="gives no probabilities"):
         load_model(spark, str(tmp_path))
 

@@ -33,6 +33,7 @@ def test_later_rows_replace_earlier_ones_across_snapshots(table, rows):
         expected.update(changes)
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(before=5), before.items())
+    assert_same_rows(table.read(matching=rows((0, ""), (1, ""), (77, "")).select("id")), [(0, "start"), (1, "v5")])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=4", "version=5"}
 
 
@@ -45,10 +46,11 @@ def test_an_unfinished_version_is_invisible_and_can_be_written_again(table, rows
     assert_same_rows(table.read(), [(1, "a"), (3, "c")])
 
 
-def test_repeating_the_last_version_doubles_nothing_and_older_ones_are_closed(table, rows):
+def test_repeating_the_last_version_doubles_nothing_and_others_are_refused(table, rows):
     log = replace(table, keys=())
     for version in 1, 2, 2:
         log.commit(version, rows((1, "same")))
     assert log.read().count() == 2
-    with pytest.raises(ValueError, match="already at version 2"):
-        log.commit(1, rows())
+    for version in 1, 4:
+        with pytest.raises(ValueError, match="is at version 2"):
+            log.commit(version, rows())

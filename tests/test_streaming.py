@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from payrisk import cli
 from payrisk.jobs.scoring import score_invoices
 from payrisk.operators import features, history, metrics
 from payrisk.operators.cleaning import Customers
@@ -108,3 +109,11 @@ def test_the_most_recently_sent_notice_decides(run_roughly, awkward):
     assert_same_rows(job.read(), expected)
     assert job.settled_invoices().dtypes == awkward.invoices.dtypes
     assert job.settled_invoices().count() == sum(row[4] == "paid" for row in expected)
+
+
+def test_a_stream_can_be_run_from_the_command_line(spark, awkward, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "job")
+    awkward.open_invoices.write.parquet(inbox)
+    for _ in range(2):
+        cli.main(["stream", "enrich", "--inbox", inbox, "--processed", awkward.processed, "--output", output])
+    assert spark.read.parquet(f"{output}/table/changes").count() == awkward.open_invoices.count()
