@@ -8,10 +8,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.jobs import exploration, scoring, staging, training
-from payrisk.models.variants import BOOSTED_ENGINEERED, VARIANTS
+from payrisk.jobs import explanation, exploration, scoring, staging, training
+from payrisk.models.variants import BOOSTED_ENGINEERED, VARIANTS, load_model
 from payrisk.operators.splits import TEST_SHARE
-from payrisk.plans.tables import customers_in
+from payrisk.plans.tables import customers_in, scoring_table_with_history
 from payrisk.session import build_session
 from payrisk.sources.warehouse import Warehouse
 from payrisk.streaming.history import CustomerHistoryStream, DefaultRateStream
@@ -69,12 +69,26 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ranked.orderBy("place")
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank the inputs of a saved model by coefficient or by Shapley value."""
+    tables, target = Warehouse(spark, args.processed), Warehouse(spark, args.output)
+    model = load_model(spark, args.model)
+    importance = explanation.explain_model(model, tables.invoices, customers_in(tables), target, args.test_share)
+    return importance.orderBy("place")
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage the raw files and write a default probability for every open invoice."""
     warehouse = _warehouse_with_raw_zone(spark, args)
     return scoring.score_raw_files(warehouse, args.model, args.output, args.use_history, args.sep)
 
 
+def worklist(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Order each month's open invoices by risk for collection, with a saved model."""
+    scores = scoring.score_invoices(load_model(spark, args.model), scoring_table_with_history(spark, args.processed))
+    return Warehouse(spark, args.output).write("worklist", scoring.worklist(scores)).orderBy("place", "ref_month")
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a stored table current from the files that arrive in an inbox."""
     job_type, further_arguments = STREAMS[args.stream]
@@ -98,7 +112,9 @@ COMMANDS = {
     stage: ["--raw", "--processed", "--sep", "--raw-names"],
     explore: ["--processed", "--output", "--test-share"],
     train: ["--processed", "--output", "--test-share", "--variants", "--save"],
+    explain: ["--processed", "--model", "--output", "--test-share"],
     score: ["--raw", "--processed", "--model", "--output", "--use-history", "--sep", "--raw-names"],
+    worklist: ["--processed", "--model", "--output"],
     stream: ["stream", "--inbox", "--processed", "--output", "--model", "--interval"],
     query: ["name", "--processed", "--write-to"],
 }

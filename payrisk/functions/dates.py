@@ -1,12 +1,19 @@
 """Calendar arithmetic."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def month_index(date: str | Column) -> Column:
+def date_constant(day: date | None) -> Column:
+    """A date as a constant. ``lit`` fails on years before 1000, which mistyped dates can have."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def month_index(day: str | Column) -> Column:
     """A number that rises by one with each calendar month, whatever the day."""
-    return F.year(date) * 12 + F.month(date)
+    return F.year(day) * 12 + F.month(day)
 
 
 def calendar_features() -> dict[str, Column]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions.dates import date_constant
 from payrisk.operators import features, history
 from payrisk.operators.cleaning import Customers, registered_only
 from payrisk.operators.merging import newer_than_stored
@@ -74,10 +75,11 @@ class FeatureStore:
             return
         version = self.deliveries.next_version()
         (earliest_month,) = invoices.agg(F.min("ref_month")).first()
-        recent = self.invoices.read(before=version).where(F.col("ref_month") >= earliest_month)
+        touched = distinct_keys(invoices, ["customer_id"])
+        known = self.invoices.read(before=version, matching=touched)
+        recent = known.where(F.col("ref_month") >= date_constant(earliest_month))
         new = self.invoices.commit(version, history.with_label(invoices).join(recent, "invoice_id", "left_anti"))
 
-        touched = distinct_keys(new, ["customer_id"])
         starts = materialize(_replay_starts(new, self.month_ends.read(before=version, matching=touched)))
         in_order = history.by_customer(recent.unionByName(new)).join(starts, "inner")
         replayed = in_order.where(F.col("ref_month") >= F.col("first_new.ref_month"))

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.dates import date_constant
 from payrisk.models.variants import (
     BOOSTED_ENGINEERED,
     VARIANTS,
@@ -109,10 +110,11 @@ def backtest(table: DataFrame, variant: Variant) -> DataFrame:
 
     def replay(month: date) -> DataFrame:
         try:
-            model = variant.fit(table.where(F.col("ref_month") < month))
+            model = variant.fit(table.where(F.col("ref_month") < date_constant(month)))
         except SingleClassError:
             return unscored
-        return materialize(with_score(model, table.where(F.col("ref_month") == month)).select(unscored.columns))
+        own_invoices = table.where(F.col("ref_month") == date_constant(month))
+        return materialize(with_score(model, own_invoices).select(unscored.columns))
 
     scored = union_all([unscored, *run_together(spark, [partial(replay, month) for month, *_ in tested])])
     measured = metrics.exact_metrics(scored, ["ref_month"]).select("ref_month", "auc", "ks", "brier")

@@ -46,7 +46,10 @@ class RidgeLogistic(Estimator):
 
 
 def unrotated_coefficients(stages: Sequence[Transformer]) -> tuple[list[float], float]:
-    """From the stages that ``RidgeLogistic`` fitted: the coefficients of its inputs, and the intercept."""
-    rotation, axes, regression = stages
-    weights = rotation.pc.toArray()[:, axes.getIndices()] @ regression.coefficients.toArray()
+    """The coefficients of a logistic model's inputs, with any rotation undone, and its intercept."""
+    *rotation_stages, regression = stages
+    weights = regression.coefficients.toArray()
+    if rotation_stages:
+        rotation, axes = rotation_stages
+        weights = rotation.pc.toArray()[:, axes.getIndices()] @ weights
     return weights.tolist(), regression.intercept

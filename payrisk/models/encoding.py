@@ -79,6 +79,9 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def vocabularies(self) -> list[Vocabulary]:
         return [Vocabulary(*fields) for fields in self.getOrDefault(self.vocabularyValues)]
 
+    def input_columns(self) -> list[str]:
+        return [part.column for part in (*self.scales, *self.vocabularies)]
+
     def feature_array(self) -> Column:
         numbers = F.array(*[scale.standardized() for scale in self.scales])
         return F.concat(numbers, *[vocabulary.indicators() for vocabulary in self.vocabularies])

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.dates import date_constant
 from payrisk.operators.quantiles import Cell, values_at_ranks
 from payrisk.operators.sequences import with_row_number
 from payrisk.operators.small import collect_small
@@ -58,7 +59,7 @@ def earliest_shares(invoices: DataFrame, shares: Sequence[Fraction]) -> list[Col
     cells = [Cell((month,), lo, hi, first, size) for (month, lo, hi, size), first in zip(months, firsts)]
     cell_at = {rank: cell for rank in ranks for cell in cells if 0 <= rank - cell.first < cell.size}
     last_ids = values_at_ranks(
-        ids.where(F.col("ref_month").isin([cell.series[0] for cell in cell_at.values()])),
+        ids.where(F.col("ref_month").isin([date_constant(*cell.series) for cell in cell_at.values()])),
         ["ref_month"],
         cell_at.values(),
         [(cell.series, rank) for rank, cell in cell_at.items()],
@@ -67,7 +68,8 @@ def earliest_shares(invoices: DataFrame, shares: Sequence[Fraction]) -> list[Col
     def up_to(rank: int) -> Column:
         if rank < 0:
             return F.lit(False)
-        (month,) = series = cell_at[rank].series
+        series = cell_at[rank].series
+        month = date_constant(*series)
         in_last_month = (F.col("ref_month") == month) & (F.col("invoice_id") <= last_ids[series, rank])
         return (F.col("ref_month") < month) | in_last_month
 

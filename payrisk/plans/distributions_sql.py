@@ -92,7 +92,7 @@ customers AS (SELECT * FROM ({CUSTOMER_CATEGORIES}) SEMI JOIN training USING (cu
 observed AS (
     SELECT feature, category FROM (UNPIVOT customers ON COLUMNS(* EXCLUDE (customer_id))
         INTO NAME feature VALUE category)
-    UNION ALL SELECT 'rate', printf('%.2f', rate) FROM training WHERE rate IS NOT NULL)
+    UNION ALL SELECT 'rate', printf('%.2f', rate + 0.0) FROM training WHERE rate IS NOT NULL)
 SELECT feature, category, count(*) AS n_obs, 100 * n_obs / sum(n_obs) OVER (PARTITION BY feature) AS share_pct,
        row_number() OVER (PARTITION BY feature ORDER BY n_obs DESC, category)::INT AS place
 FROM observed GROUP BY feature, category

@@ -28,7 +28,7 @@ def _indicators(name: str) -> str:
 
 
 def _category_text(name: str) -> str:
-    return "printf('%.2f', category)" if name == "rate" else "category"
+    return "printf('%.2f', category + 0.0)" if name == "rate" else "category"
 
 
 WITH_TRAINING_STATISTICS = f"""

@@ -17,7 +17,7 @@ FROM counts
 
 CATEGORY_EVIDENCE = f"""
 WITH described AS (
-    SELECT label, printf('%.2f', rate) AS rate, c.* EXCLUDE (customer_id)
+    SELECT label, printf('%.2f', rate + 0.0) AS rate, c.* EXCLUDE (customer_id)
     FROM ({TRAINING_INVOICES}) LEFT JOIN ({CUSTOMER_CATEGORIES}) c USING (customer_id)),
 counts AS (
     SELECT feature, category, {OUTCOME_COUNTS}
@@ -63,7 +63,8 @@ FROM ({EVIDENCE})
 """
 
 INFORMATION_VALUE_RANKING = f"""
-WITH training AS MATERIALIZED (SELECT * FROM ({ENGINEERED_TRAINING_TABLE}) WHERE split = 'train'),
+WITH training AS MATERIALIZED (
+    SELECT * REPLACE (rate + 0.0 AS rate) FROM ({ENGINEERED_TRAINING_TABLE}) WHERE split = 'train'),
 measured AS (
     UNPIVOT (SELECT label, COLUMNS({list(ENGINEERED_NUMERIC)})::DOUBLE FROM training)
     ON COLUMNS(* EXCLUDE (label)) INTO NAME feature VALUE v),

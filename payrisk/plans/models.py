@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.outcomes import is_flagged
 from payrisk.jobs import scoring, training
+from payrisk.jobs.explanation import attribute
 from payrisk.models import explain
 from payrisk.models.classifiers import RidgeLogistic
 from payrisk.models.variants import (
@@ -125,7 +126,7 @@ def tree_attributions(
     """Each training invoice's log-odds, split into a base value and one Shapley value per input."""
     target = Warehouse(spark, output_dir or new_folder(spark, "explanation"))
     table, models = fit_on_earlier_invoices(spark, data_dir, [variant])
-    attributed = _explain_training_rows(variant.name, models[variant.name], table, target)
+    attributed = attribute(models[variant.name], table.where(is_training()), target, f"{variant.name}_trees")
     return attributed.select("invoice_id", "base_value", "log_odds", "attributions")
 
 
@@ -138,8 +139,9 @@ def attribution_summary(
     """The inputs of both boosted models, placed by mean absolute Shapley value, with the direction of each."""
     target = Warehouse(spark, output_dir or new_folder(spark, "explanation"))
     table, models = fit_on_earlier_invoices(spark, data_dir, variants)
+    rows = table.where(is_training())
     summaries = {
-        name: explain.summarise_attributions(model, _explain_training_rows(name, model, table, target))
+        name: explain.summarise_attributions(model, attribute(model, rows, target, f"{name}_trees"))
         for name, model in models.items()
     }
     return union_named(summaries, "variant")
@@ -149,9 +151,3 @@ def collection_worklist(spark: SparkSession, data_dir: str, variant: Variant = B
     """Open invoices scored with their customers' history, in monthly collection order and with risk bands."""
     _, models = fit_on_earlier_invoices(spark, data_dir, [variant])
     return scoring.worklist(scoring.score_invoices(models[variant.name], scoring_table_with_history(spark, data_dir)))
-
-
-def _explain_training_rows(name: str, model: PipelineModel, table: DataFrame, target: Warehouse) -> DataFrame:
-    """Write the model's trees, and derive the attributions from what was written."""
-    trees = target.write(f"{name}_trees", explain.tree_table(target.spark, model))
-    return explain.with_attributions(model, trees, table.where(is_training()))

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -13,13 +15,16 @@ _choosing_folder = threading.Lock()
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured:
+            if not current or not files.is_same(spark, f"{current}/..", configured):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="payrisk-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="payrisk-"))
     return context.getCheckpointDir()
 
 

@@ -55,7 +55,7 @@ class StoredTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        ``matching``, a table of some of the key columns, picks rows before their versions are compared.
+        ``matching`` picks rows before their versions are compared, so its columns must be ones that never change.
         """
         snapshot, changes = self._live_versions(before)
         base, changed = self._scan(SNAPSHOTS, snapshot), self._scan(CHANGES, changes)

@@ -1,18 +1,14 @@
 import os
-from dataclasses import replace
-from functools import partial
 
 import pytest
 
 from payrisk import Warehouse, build_session
-from payrisk.models.classifiers import boosted_trees
-from payrisk.models.variants import BOOSTED_ENGINEERED, save_model
+from payrisk.models.variants import save_model
 from payrisk.operators.slicing import MIN_SLICE_ROWS_SETTING
 from payrisk.plans.models import fit_on_earlier_invoices
 from payrisk.sources.stored import StoredTable
 from tests import ledgers
-
-QUICK_BOOSTED = replace(BOOSTED_ENGINEERED, classifier=partial(boosted_trees, n_trees=6, learning_rate=0.3))
+from tests.stand_ins import QUICK_BOOSTED, Stopped
 
 
 @pytest.fixture(scope="session")
@@ -84,10 +80,6 @@ def model_folder(spark, quick_fit, tmp_path_factory):
     return folder
 
 
-class Stopped(Exception):
-    """Stands for a job being killed."""
-
-
 @pytest.fixture
 def stop_after_commit(monkeypatch):
     """Makes a job die once, right after it has committed a version of the table whose path has the given ending."""

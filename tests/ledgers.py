@@ -13,6 +13,7 @@ from payrisk.sources.schemas import BY_TABLE
 
 LARGE_CUSTOMER = 5_000_000_000
 CUSTOMER_WITHOUT_AMOUNTS = 7
+MISTYPED_MONTH = 1 + 12 * (202 - 2023)
 
 
 def month(number: int) -> date:
@@ -79,7 +80,8 @@ def awkward_ledger(seed: int = 7) -> dict[str, list[tuple]]:
         return rng.sample(rows, len(rows))
 
     ids = [rng.randrange(-(2**63), 2**63) for _ in range(300)] + [2**63 - 1 - i for i in range(303)]
-    invoices = [some_invoice(invoice_id, range(1, 15)) for invoice_id in ids]
+    invoices = [some_invoice(invoice_id, range(1, 15)) for invoice_id in ids[:-1]]
+    invoices.append(invoice(ids[-1], LARGE_CUSTOMER, MISTYPED_MONTH))
     open_ids = ids[:20] + list(range(100))
     registry = [
         (

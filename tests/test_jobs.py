@@ -18,7 +18,7 @@ from payrisk.sources.delimited import write_delimited
 from payrisk.sources.schemas import INVOICE_KEYS
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.conftest import QUICK_BOOSTED, Stopped
+from tests.stand_ins import QUICK_BOOSTED, Stopped
 
 
 @pytest.fixture(scope="module")
@@ -141,7 +141,17 @@ def test_scoring_writes_nothing_if_a_raw_file_is_missing(spark, raw_dir, model_f
     assert not list(tmp_path.iterdir())
 
 
-def test_the_worklist_orders_each_month_by_risk(spark, awkward_dir, quick_fit):
+def test_a_saved_model_is_explained_without_refitting(spark, awkward_dir, model_folder, tmp_path):
+    cli.main(["explain", "--processed", awkward_dir, "--model", model_folder, "--output", str(tmp_path)])
+    written = Warehouse(spark, str(tmp_path))
+    importance = written.read("importance")
+    assert written.read("attributions").count() == 482
+    assert_same_rows(importance.select("feature"), written.read("feature_catalog").select("feature"))
+    split_on = written.read("trees").select("feature").dropna().distinct()
+    assert_same_rows(importance.where("mean_abs_attribution > 0").select("feature"), split_on)
+
+
+def test_the_worklist_orders_each_month_by_risk(spark, awkward_dir, quick_fit, model_folder, tmp_path):
     scores = scoring.score_invoices(quick_fit[1], tables.scoring_table_with_history(spark, awkward_dir)).collect()
     expected, listed = [], []
     for row in sorted(scores, key=lambda row: (-row.default_probability, row.invoice_id)):
@@ -150,6 +160,8 @@ def test_the_worklist_orders_each_month_by_risk(spark, awkward_dir, quick_fit):
         band = "low" if p < 0.2 else "moderate" if p < 0.45 else "high" if p <= 0.7 else "critical"
         expected.append((*row, band, listed.count(row.ref_month)))
     assert_same_rows(models.collection_worklist(spark, awkward_dir, QUICK_BOOSTED), expected)
+    cli.main(["worklist", "--processed", awkward_dir, "--model", model_folder, "--output", str(tmp_path)])
+    assert_same_rows(Warehouse(spark, str(tmp_path)).read("worklist"), expected)
 
 
 def test_profile_updates_may_be_repeated_and_delivered_in_any_order(spark, awkward, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
+from payrisk.functions.dates import date_constant
 from payrisk.jobs import training
 from payrisk.models import encoding, explain
 from payrisk.models.encoding import FeatureEncoder
@@ -26,10 +27,10 @@ from payrisk.models.variants import (
 from payrisk.operators.metrics import exact_metrics
 from payrisk.operators.small import local_table
 from payrisk.operators.splits import is_training
-from payrisk.plans import history_sql, models, splits_sql
+from payrisk.plans import history_sql, models, splits_sql, tables
 from tests import brute_force
 from tests.compare import assert_same_rows, sql_to_pandas
-from tests.conftest import QUICK_BOOSTED
+from tests.stand_ins import QUICK_BOOSTED
 
 
 def by_invoice(df):
@@ -107,7 +108,8 @@ def test_scorecard_predictions_are_those_of_the_exact_minimiser(spark, awkward_d
 
 def test_backtest_refits_on_strictly_earlier_months(quick_fit):
     months = sorted(month for (month,) in quick_fit[0].select("ref_month").distinct().collect())
-    split = F.when(F.col("ref_month").isin(months[0], months[9]), "test").otherwise("train")
+    is_tested = F.col("ref_month").isin(date_constant(months[0]), date_constant(months[9]))
+    split = F.when(is_tested, "test").otherwise("train")
     first, later = sorted(training.backtest(quick_fit[0].withColumn("split", split), LOGISTIC_ENGINEERED).collect())
     assert (first.ref_month, first.n_train, first.auc, first.ks, first.brier) == (months[0], 0, None, None, None)
 
@@ -188,7 +190,7 @@ def test_attribution_summary_agrees_with_the_attributions(spark, awkward_dir, qu
 
 
 @pytest.mark.slow
-def test_full_size_models_predict_later_invoices(spark, medium_dir):
+def test_full_size_models_predict_later_and_open_invoices(spark, medium_dir):
     table, fitted = models.fit_on_earlier_invoices(spark, medium_dir, VARIANTS)
     losses, aucs = {}, {}
     for name, model in fitted.items():
@@ -201,3 +203,12 @@ def test_full_size_models_predict_later_invoices(spark, medium_dir):
     assert losses["boosted_engineered"] < losses["logistic_engineered"]
     assert aucs["boosted_baseline"] >= 0.70
     assert aucs["boosted_engineered"] >= 0.75
+
+    settled = sql_to_pandas(
+        """SELECT invoice_id, (arg_max_null(paid_date, (sent_at, notice_id)) - due_date >= 5)::INT AS label
+           FROM open_invoices JOIN payment_notices USING (invoice_id) GROUP BY invoice_id, due_date""",
+        medium_dir,
+    ).dropna()
+    for features, least_auc in (tables.scoring_table, 0.65), (tables.scoring_table_with_history, 0.70):
+        scored = by_invoice(predict(fitted["boosted_engineered"], features(spark, medium_dir), "p")).merge(settled)
+        assert brute_force.metrics(scored.label.to_numpy(), scored.p.to_numpy())["auc"] >= least_auc

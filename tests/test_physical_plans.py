@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from payrisk.operators.slicing import MIN_SLICE_ROWS_SETTING
 from payrisk.plans import evaluation, evidence, history, outliers, splits, tables
 
 
@@ -37,7 +38,9 @@ def test_rows_are_ordered_and_joined_within_slices_and_stay_in_the_jvm(plan_of,
     assert all("_slice" in step for step in ordered_by_row + shuffled_lookups)
 
 
-def test_one_shuffle_of_the_invoices_serves_their_history_and_all_lookups(plan_of):
+@pytest.mark.parametrize("slice_rows", ["1", "1000000"], ids=["with cuts", "without cuts"])
+def test_one_shuffle_of_the_invoices_serves_their_history_and_all_lookups(plan_of, settings, slice_rows):
+    settings({MIN_SLICE_ROWS_SETTING: slice_rows})
     from_result_to_invoices = plan_of(tables.engineered_training_table).partition("FileScan")[0]
     assert from_result_to_invoices.count("SortMergeJoin") == 3
     assert from_result_to_invoices.count("Exchange") == 1

@@ -76,6 +76,12 @@ def test_each_data_line_gets_the_first_reason_that_applies(awkward):
     assert_same_rows(checked, [(number, reason) for number, (_, _, reason) in enumerate(LINES_AND_REASONS)])
 
 
+def test_scratch_data_stays_in_one_folder_under_the_configured_one(spark):
+    folder = scratch.checkpoint_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in folder
+    assert scratch.new_folder(spark, "job").startswith(f"{folder}/job-")
+
+
 def session_without_checkpoint_folder(master: str, settings: dict):
     context = SimpleNamespace(master=master, folder=None)
     context.getCheckpointDir = lambda: context.folder

@@ -3,15 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.functions.dates import date_constant
 from payrisk.operators import splits
 from payrisk.plans.splits import time_split
 from payrisk.sources.schemas import TIME_ORDER
 from tests.compare import assert_same_rows
-from tests.ledgers import month
+from tests.ledgers import MISTYPED_MONTH, month
 
 
-def invoices_over(spark, n_rows: int, n_months: int):
-    ref_month = F.add_months(F.lit(month(1)), (F.col("id") % n_months).cast("int"))
+def invoices_over(spark, n_rows: int, n_months: int, first_month: int = 1):
+    ref_month = F.add_months(date_constant(month(first_month)), (F.col("id") % n_months).cast("int"))
     return spark.range(n_rows).select(F.xxhash64("id").alias("invoice_id"), ref_month.alias("ref_month"))
 
 
@@ -23,8 +24,9 @@ def test_the_cut_is_exact(spark, n_rows, n_months, test_share, n_train):
     assert splits.training_invoices(invoices_over(spark, n_rows, n_months), test_share).count() == n_train
 
 
-def test_counting_and_numbering_find_the_same_cut(spark):
-    invoices = invoices_over(spark, 1_003, 7)
+@pytest.mark.parametrize("first_month", [1, MISTYPED_MONTH])
+def test_counting_and_numbering_find_the_same_cut(spark, first_month):
+    invoices = invoices_over(spark, 1_003, 7, first_month)
     numbered = splits.ordered_split(invoices, TIME_ORDER, 0.3).drop("row_no")
     assert_same_rows(numbered, invoices.withColumn("split", splits.time_split(invoices, 0.3)))
 
