@@ -30,15 +30,22 @@ from payrisk.sources.scratch import materialize
 from payrisk.sources.warehouse import Warehouse
 
 
-def modelling_table(
+def split_table(
     invoices: DataFrame, customers: Customers, inputs: Sequence[str], test_share: float = TEST_SHARE
 ) -> DataFrame:
-    """Keys, split by time, label and the given inputs of every past invoice, computed once for fitting and scoring."""
+    """Keys, split by time, label and the given inputs of every past invoice."""
     build = baseline_table if set(inputs) <= set(BASELINE_COLUMNS) else engineered_table
     table, split = run_together(
         invoices.sparkSession, [partial(build, invoices, customers), partial(time_split, invoices, test_share)]
     )
-    return materialize(table.select(*INVOICE_KEYS, split.alias("split"), "label", *inputs))
+    return table.select(*INVOICE_KEYS, split.alias("split"), "label", *inputs)
+
+
+def modelling_table(
+    invoices: DataFrame, customers: Customers, inputs: Sequence[str], test_share: float = TEST_SHARE
+) -> DataFrame:
+    """The ``split_table``, computed once for fitting and scoring."""
+    return materialize(split_table(invoices, customers, inputs, test_share))
 
 
 def compare_and_save(

@@ -9,7 +9,7 @@ from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.sql import DataFrame
 
 # Below this share of the total variance, a principal axis is rounding noise.
-NEGLIGIBLE_VARIANCE = 1e-13
+NEGLIGIBLE_VARIANCE = 1e-10
 
 
 def boosted_trees(n_trees: int = 300, learning_rate: float = 0.05, max_depth: int = 4, seed: int = 42) -> GBTClassifier:

@@ -50,11 +50,11 @@ FROM measured JOIN (
 """
 
 CLIPPED_HISTOGRAM = f"""
-WITH widened AS (SELECT * REPLACE (if(lo = hi, lo - 0.5, lo) AS lo, if(lo = hi, hi + 0.5, hi) AS hi)
-    FROM ({CLIPPED_VALUES})),
+WITH widened AS (
+    SELECT * REPLACE (if(lo = hi, lo - 0.5, lo) AS lo, if(lo = hi, hi + 0.5, hi) AS hi) FROM ({CLIPPED_VALUES})),
 bins AS (SELECT *, unnest(range(30))::INT AS bin FROM (SELECT DISTINCT feature, lo, hi, m FROM widened)),
-counts AS (SELECT feature, least(29, floor(30 * (v - lo) / (hi - lo)))::INT AS bin, count(*) AS n FROM widened
-    GROUP BY ALL)
+counts AS (
+    SELECT feature, least(29, floor(30 * (v - lo) / (hi - lo)))::INT AS bin, count(*) AS n FROM widened GROUP BY ALL)
 SELECT feature, bin, lo + bin * (hi - lo) / 30 AS bin_lo, lo + (bin + 1) * (hi - lo) / 30 AS bin_hi,
        coalesce(n, 0) AS n_values, 100 * n_values / m AS share_pct
 FROM bins LEFT JOIN counts USING (feature, bin)
@@ -90,8 +90,8 @@ CATEGORY_SHARES = f"""
 WITH training AS ({TRAINING_INVOICES}),
 customers AS (SELECT * FROM ({CUSTOMER_CATEGORIES}) SEMI JOIN training USING (customer_id)),
 observed AS (
-    SELECT feature, category FROM (UNPIVOT customers ON COLUMNS(* EXCLUDE (customer_id))
-        INTO NAME feature VALUE category)
+    SELECT feature, category
+    FROM (UNPIVOT customers ON COLUMNS(* EXCLUDE (customer_id)) INTO NAME feature VALUE category)
     UNION ALL SELECT 'rate', printf('%.2f', rate + 0.0) FROM training WHERE rate IS NOT NULL)
 SELECT feature, category, count(*) AS n_obs, 100 * n_obs / sum(n_obs) OVER (PARTITION BY feature) AS share_pct,
        row_number() OVER (PARTITION BY feature ORDER BY n_obs DESC, category)::INT AS place

@@ -83,8 +83,8 @@ FROM ({SCORED_INVOICES}) GROUP BY ALL
 
 RISK_BANDS = f"""
 SELECT scorer,
-       CASE WHEN score < 0.2 THEN 'low' WHEN score < 0.45 THEN 'moderate' WHEN score <= 0.7
-           THEN 'high' ELSE 'critical' END
+       CASE WHEN score < 0.2 THEN 'low' WHEN score < 0.45 THEN 'moderate'
+            WHEN score <= 0.7 THEN 'high' ELSE 'critical' END
            AS risk_band,
        count(*) AS n_invoices, count(DISTINCT customer_id) AS n_customers, sum(label)::BIGINT AS n_bad,
        coalesce(sum(amount), 0) AS total_amount, avg(label) AS default_rate

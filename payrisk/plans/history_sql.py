@@ -8,8 +8,8 @@ CARRIED_AMOUNT = f"last_value(amount IGNORE NULLS) OVER ({CUSTOMER_TIMELINE})"
 FILLED_AMOUNTS = f"""
 WITH carried AS (SELECT *, {CARRIED_AMOUNT} AS known FROM invoices)
 SELECT invoice_id, customer_id, ref_month, coalesce(known, (SELECT median(known) FROM carried)) AS amount,
-       CASE WHEN carried.amount IS NOT NULL THEN 'given' WHEN known IS NOT NULL
-           THEN 'carried' ELSE 'median' END AS origin
+       CASE WHEN carried.amount IS NOT NULL THEN 'given'
+            WHEN known IS NOT NULL THEN 'carried' ELSE 'median' END AS origin
 FROM carried
 """
 
@@ -25,8 +25,8 @@ FROM (SELECT *, row_number() OVER ({CUSTOMER_TIMELINE}) AS i FROM ({INVOICE_OUTC
 MONTHLY_DEFAULT_HISTORY = f"""
 SELECT *, count(*) OVER earlier AS months_active, coalesce(sum(is_bad) OVER earlier, 0)::BIGINT AS prior_default_months,
        CASE WHEN count(*) OVER recent = 3 THEN avg(is_bad) OVER recent ELSE 0 END AS recent_default_rate
-FROM (SELECT customer_id, ref_month, count(*) AS n_invoices, max(label) AS is_bad FROM ({INVOICE_OUTCOMES})
-    GROUP BY ALL)
+FROM (SELECT customer_id, ref_month, count(*) AS n_invoices, max(label) AS is_bad
+      FROM ({INVOICE_OUTCOMES}) GROUP BY ALL)
 WINDOW earlier AS (PARTITION BY customer_id ORDER BY ref_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
        recent AS (PARTITION BY customer_id ORDER BY ref_month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
 """

@@ -26,9 +26,8 @@ FROM ({_with_fences("monthly_profile", "prev_income")})
 
 BOX_SUMMARY = f"""
 WITH measured AS ({MEASURE_VALUES})
-SELECT feature, count(*) AS n_values, min(v) FILTER (v >= fence_lo) AS whisker_lo, q[1] AS q25, q[2] AS q50,
-       q[3] AS q75,
-       max(v) FILTER (v <= fence_hi) AS whisker_hi,
+SELECT feature, count(*) AS n_values, min(v) FILTER (v >= fence_lo) AS whisker_lo,
+       q[1] AS q25, q[2] AS q50, q[3] AS q75, max(v) FILTER (v <= fence_hi) AS whisker_hi,
        count(*) FILTER (v < fence_lo) AS n_below, count(*) FILTER (v > fence_hi) AS n_above
 FROM measured JOIN (SELECT feature, {_fences("v")} FROM measured GROUP BY feature) USING (feature) GROUP BY feature, q
 """

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.jobs.training import split_table
 from payrisk.operators import cleaning, features, splits
 from payrisk.operators.cleaning import Customers
 from payrisk.sources.schemas import INVOICE_KEYS
@@ -52,9 +53,7 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def engineered_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full modelling table: baseline and behaviour features, computed before the split by time."""
     tables = Warehouse(spark, data_dir)
-    table = features.engineered_table(tables.invoices, customers_in(tables))
-    split = splits.time_split(tables.invoices).alias("split")
-    return table.select(*INVOICE_KEYS, split, "label", *features.BASELINE_COLUMNS, *features.BEHAVIOUR_COLUMNS)
+    return split_table(tables.invoices, customers_in(tables), [*features.BASELINE_COLUMNS, *features.BEHAVIOUR_COLUMNS])
 
 
 def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:

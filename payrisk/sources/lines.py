@@ -24,12 +24,7 @@ LAYOUTS = {
 REQUIRED_FIELDS = ("customer_id", "ref_month")
 # What an unreadable field of each type is reported as, most serious first.
 FAULTS = {schemas.ID: "customer_id", schemas.DATE: "date", schemas.NUMBER: "number"}
-PARSERS = {
-    schemas.ID: parsing.parse_id,
-    schemas.DATE: parsing.parse_date,
-    schemas.NUMBER: parsing.parse_number,
-    schemas.TEXT: parsing.parse_text,
-}
+PARSERS = {schemas.ID: parsing.parse_id, schemas.DATE: parsing.parse_date, schemas.NUMBER: parsing.parse_number}
 
 
 def check_lines(lines: DataFrame, kinds: Iterable[str] = tuple(LAYOUTS)) -> DataFrame:
@@ -40,7 +35,10 @@ def check_lines(lines: DataFrame, kinds: Iterable[str] = tuple(LAYOUTS)) -> Data
 
 def good_rows(checked: DataFrame, kind: str) -> DataFrame:
     """One typed row, with ``line_id`` and ``file_name``, for each good line of a kind."""
-    typed = [_parse(field, place).alias(field.name) for place, field in enumerate(LAYOUTS[kind])]
+    typed = [
+        parsing.parse_text(F.get("fields", place)).try_cast(field.dataType).alias(field.name)
+        for place, field in enumerate(LAYOUTS[kind])
+    ]
     good = checked.where((F.col("file_kind") == kind) & F.col("reason").isNull())
     return good.select("line_id", "file_name", *typed).distinct()
 
@@ -92,14 +90,10 @@ def _by_kind(choices: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(F.col("file_kind") == kind, choice) for kind, choice in choices.items()])
 
 
-def _parse(field: StructField, place: int) -> Column:
-    parser = parsing.parse_month if field.name == "ref_month" else PARSERS[field.dataType]
-    return parser(F.get("fields", place))
-
-
 def _unreadable(field: StructField, place: int) -> Column:
-    unparsed = _parse(field, place).isNull()
-    return unparsed if field.name in REQUIRED_FIELDS else (F.get("fields", place) != "") & unparsed
+    text = F.get("fields", place)
+    parse = parsing.parse_month if field.name == "ref_month" else PARSERS[field.dataType]
+    return parse(text).isNull() if field.name in REQUIRED_FIELDS else (text != "") & parse(text).isNull()
 
 
 def _fault(layout: StructType) -> Column:

@@ -93,4 +93,5 @@ class StoredTable:
         return reader.parquet(*[self._folder(kind, version) for version in versions])
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(self._folder(kind, version))
+        writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._folder(kind, version))

@@ -58,7 +58,8 @@ class ScoringStream(TableStream):
 class SettlementStream(TableStream):
     """Merges payment notices into the stored open invoices.
 
-    Each invoice remembers the notice that decided it, and only a more recently sent one can replace it.
+    Each invoice remembers the notice that decided it, and only a more recently sent one can replace it. The table
+    starts as the open invoices given at the first run.
     """
 
     input_schema = schemas.PAYMENT_NOTICES
