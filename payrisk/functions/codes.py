@@ -19,6 +19,7 @@ def individual_flag(mark: Column) -> Column:
 
 
 def flag_text(flag: Column) -> Column:
+    """A flag spelled out for reports; null reads as no."""
     return F.when(flag == 1, YES).otherwise(NO)
 
 
@@ -28,6 +29,7 @@ def area_code_fault(code: Column, unassigned: list[str] = UNASSIGNED_AREA_CODES)
 
 
 def clean_area_code(code: Column, unassigned: list[str] = UNASSIGNED_AREA_CODES) -> Column:
+    """The code, or the invalid marker if it has a fault."""
     return F.when(area_code_fault(code, unassigned).isNull(), code).otherwise(INVALID_AREA_CODE)
 
 

@@ -14,6 +14,7 @@ def finite_or_zero(value: Column) -> Column:
 
 
 def ratio_or_zero(numerator: str | Column, denominator: str | Column) -> Column:
+    """A quotient; 0 with a null part or a zero divisor."""
     return finite_or_zero(F.try_divide(numerator, denominator))
 
 
@@ -23,6 +24,7 @@ def mean_or_zero(values: Sequence[Column]) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """Null if the whole is 0."""
     return F.try_divide(100.0 * part, whole)
 
 

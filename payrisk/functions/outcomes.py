@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The delay from which a payment is a default, and the probability above which one is predicted.
 DEFAULT_DELAY_DAYS = 5
 DECISION_THRESHOLD = 0.5
 
@@ -18,6 +19,7 @@ def default_label(min_days: int = DEFAULT_DELAY_DAYS, unpaid: int | None = 0) ->
 
 
 def is_flagged(probability: Column, threshold: float = DECISION_THRESHOLD) -> Column:
+    """The yes-or-no prediction; a probability on the threshold is a no."""
     return probability > threshold
 
 

@@ -7,7 +7,7 @@ from payrisk.functions.dates import date_constant
 from payrisk.operators import features, history
 from payrisk.operators.cleaning import Customers, registered_only
 from payrisk.operators.merging import newer_than_stored
-from payrisk.operators.small import distinct_keys, local_table
+from payrisk.operators.small import few_keys, local_table
 from payrisk.sources.schemas import CUSTOMER_MONTH, PROFILE_MEASURES, TIME_ORDER
 from payrisk.sources.scratch import materialize
 from payrisk.sources.stored import StoredTable
@@ -75,7 +75,7 @@ class FeatureStore:
             return
         version = self.deliveries.next_version()
         (earliest_month,) = invoices.agg(F.min("ref_month")).first()
-        touched = distinct_keys(invoices, ["customer_id"])
+        touched = few_keys(invoices, ["customer_id"])
         known = self.invoices.read(before=version, matching=touched)
         recent = known.where(F.col("ref_month") >= date_constant(earliest_month))
         new = self.invoices.commit(version, history.with_label(invoices).join(recent, "invoice_id", "left_anti"))
@@ -88,7 +88,7 @@ class FeatureStore:
 
         months = self.month_ends.read(matching=touched)
         changed = features.attach_default_record(replayed.where(F.struct(*TIME_ORDER) >= F.col("first_new")), months)
-        changed = changed.join_monthly(customers.among(touched).profile).with_columns(features.capacity_ratios())
+        changed = changed.join_monthly(customers.narrowed(touched).profile).with_columns(features.capacity_ratios())
         self.features.commit(version, changed.to_frame())
         self.deliveries.commit(version, local_table(self.spark, [(delivery,)], self.deliveries.schema))
 

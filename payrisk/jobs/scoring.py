@@ -19,6 +19,7 @@ RAW_TABLES = [*PAST_TABLES, "open_invoices"]
 
 
 def score_invoices(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """The keys and the default probability of each row of a scoring table."""
     return predict(model, features).select(*INVOICE_KEYS, "default_probability")
 
 

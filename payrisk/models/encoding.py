@@ -83,6 +83,7 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return [part.column for part in (*self.scales, *self.vocabularies)]
 
     def feature_array(self) -> Column:
+        """The feature vector as an array of doubles."""
         numbers = F.array(*[scale.standardized() for scale in self.scales])
         return F.concat(numbers, *[vocabulary.indicators() for vocabulary in self.vocabularies])
 

@@ -27,6 +27,8 @@ class Condition(NamedTuple):
 
 
 class Leaf(NamedTuple):
+    """A leaf's output, and the condition that its path puts on each feature."""
+
     value: float
     conditions: dict[int, Condition]
 

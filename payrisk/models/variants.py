@@ -83,6 +83,7 @@ VARIANTS = (LOGISTIC_BASELINE, LOGISTIC_ENGINEERED, BOOSTED_BASELINE, BOOSTED_EN
 
 
 def inputs_of(variants: Sequence[Variant]) -> list[str]:
+    """The columns that any of the variants needs."""
     return list(dict.fromkeys(name for variant in variants for name in variant.inputs))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payrisk.functions import codes
 from payrisk.operators.quantiles import column_quantiles
 from payrisk.operators.sequences import with_row_number
+from payrisk.operators.small import narrow
 from payrisk.sources.schemas import PROFILE_MEASURES
 from payrisk.sources.scratch import materialize
 
@@ -25,9 +26,9 @@ class Customers:
         """Accepts source tables as well as staged ones, so training and scoring share one cleaning."""
         return cls(clean_registry(registry), carry_profile_forward(registered_only(profile, registry)))
 
-    def among(self, customer_ids: DataFrame) -> "Customers":
-        """Only the given customers, so that a small batch doesn't have all customers shuffled."""
-        return Customers(*[df.join(customer_ids, "customer_id", "left_semi") for df in (self.registry, self.profile)])
+    def narrowed(self, customer_ids: DataFrame | None) -> "Customers":
+        """Narrowed to a batch's ``few_keys``, so that a small batch doesn't have all customers shuffled."""
+        return Customers(narrow(self.registry, customer_ids), narrow(self.profile, customer_ids))
 
     def materialized(self) -> "Customers":
         """Clean once, for jobs that attach customers to batch after batch."""
@@ -68,6 +69,7 @@ def faulty_codes(registry: DataFrame) -> DataFrame:
 
 
 def registered_only(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Drop the rows of customers that the registry lacks."""
     return rows.join(registry, "customer_id", "left_semi")
 
 

@@ -138,6 +138,7 @@ def with_quantile_bin(df: DataFrame, feature: str, bins: int) -> DataFrame:
 
 
 def category_counts(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The number of rows in each non-null category of each feature."""
     return summarise_categories(df, features, {"n_obs": F.count("*")})
 
 

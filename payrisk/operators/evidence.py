@@ -16,7 +16,7 @@ from payrisk.functions.numbers import category_text, edges_below, percent
 from payrisk.operators.distributions import SKETCH_ACCURACY, bin_bounds, bin_number, quantile_edges
 from payrisk.operators.reshape import aliased, summarise_categories, union_all
 from payrisk.operators.sequences import with_place
-from payrisk.operators.small import broadcast_if_small, join_small, local_table
+from payrisk.operators.small import fits_broadcast, join_small, local_table
 from payrisk.sources.scratch import materialize
 
 # Keeps shares and logarithms finite when a group or a feature has only one class.
@@ -112,6 +112,7 @@ def with_total_rows(evidence: DataFrame) -> DataFrame:
 
 
 def rounded(evidence: DataFrame, decimals: int = 2) -> DataFrame:
+    """The measures rounded half to even, for reading."""
     return evidence.withColumns({name: F.bround(name, decimals) for name in MEASURES})
 
 
@@ -137,7 +138,9 @@ def with_woe(df: DataFrame, evidence: DataFrame, features: Sequence[str]) -> Dat
     Nothing bounds the number of categories. Few are broadcast; many are shuffled, and Spark splits skewed ones.
     """
     types = dict(df.dtypes)
-    learned = broadcast_if_small(evidence.select("feature", F.col("category").alias("_category"), "woe"))
+    learned = evidence.select("feature", F.col("category").alias("_category"), "woe")
+    if fits_broadcast(learned):
+        learned = F.broadcast(learned)
     for name in features:
         weights = learned.where(F.col("feature") == name).select("_category", F.col("woe").alias(f"{name}_woe"))
         df = df.join(weights, category_text(F.col(name), types[name]) == F.col("_category"), "left").drop("_category")

@@ -21,7 +21,7 @@ from payrisk.operators.history import (
 )
 from payrisk.operators.reshape import union_all
 from payrisk.operators.sequences import Sequences
-from payrisk.operators.small import distinct_keys
+from payrisk.operators.small import few_keys, narrow
 from payrisk.session import run_together
 from payrisk.sources.schemas import CUSTOMER_MONTH, INVOICE_KEYS, PROFILE_MEASURES
 from payrisk.sources.scratch import materialize
@@ -81,6 +81,7 @@ def labelled_invoices(invoices: DataFrame, customers: Customers) -> DataFrame:
 
 
 def baseline_table(invoices: DataFrame, customers: Customers) -> DataFrame:
+    """Labelled invoices reduced to their keys and the inputs that need no history."""
     return labelled_invoices(invoices, customers).select(*INVOICE_KEYS, "label", *BASELINE_COLUMNS)
 
 
@@ -109,9 +110,9 @@ def scoring_table(open_invoices: DataFrame, customers: Customers, past_invoices:
 
 def next_invoice_table(open_invoices: DataFrame, month_ends: DataFrame, customers: Customers) -> DataFrame:
     """The features that each invoice would get as its customer's only open one, from ``month_end_states``."""
-    asked, customer_ids = open_invoices.select(CUSTOMER_MONTH).distinct(), distinct_keys(open_invoices, ["customer_id"])
+    asked, customer_ids = open_invoices.select(CUSTOMER_MONTH).distinct(), few_keys(open_invoices, ["customer_id"])
     so_far = Window.partitionBy("customer_id").orderBy("ref_month")
-    months = month_ends.join(customer_ids, "customer_id", "left_semi").join(asked, CUSTOMER_MONTH, "full")
+    months = narrow(month_ends, customer_ids).join(asked, CUSTOMER_MONTH, "full")
     months = months.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
     previous = [F.col("state.tail")[i] for i in range(TRAILING_INVOICES)]
     continued = attach_default_record(by_customer(open_invoices), months, also=["state"]).with_columns(
@@ -121,7 +122,7 @@ def next_invoice_table(open_invoices: DataFrame, month_ends: DataFrame, customer
             "prior_invoice_count": F.coalesce("state.n", F.lit(0)),
         }
     )
-    return _all_features(continued, customers.among(customer_ids))
+    return _all_features(continued, customers.narrowed(customer_ids))
 
 
 def customer_categories(clean_registry: DataFrame) -> DataFrame:

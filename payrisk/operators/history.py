@@ -15,6 +15,7 @@ from payrisk.operators.sequences import Sequences, end_state, lag_names
 from payrisk.sources.schemas import CUSTOMER_MONTH, TIME_ORDER
 from payrisk.sources.scratch import materialize
 
+# How far back the trailing mean amount and the recent default rate look.
 TRAILING_INVOICES = 3
 RECENT_MONTHS = 3
 

@@ -51,6 +51,7 @@ def summarise_thresholds(thresholds: DataFrame, by: Sequence[str] = ()) -> DataF
 
 
 def exact_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with all figures of ``summarise_thresholds``."""
     return summarise_thresholds(threshold_table(scored, by), by)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
 from payrisk.operators.reshape import stack_numbers
 from payrisk.operators.small import collect_small, constant, join_small, local_table, schema_after
 
+# The resolution of the first scan and of each later one. They bound the rows that one task sees per series or cell.
 CELLS_PER_DOUBLING = 32
 PARTS_PER_CELL = 65_536
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}

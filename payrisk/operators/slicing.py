@@ -20,6 +20,9 @@ from payrisk.operators.small import collect_small, constant
 SLICE = "_slice"
 
 PARTITION_SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+
+# A table gets several slices per shuffle partition, so that hashing spreads them evenly. The limit on their number
+# bounds the sample, the constants in the plan and the broadcast summaries.
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
 MIN_SLICE_ROWS = 1_000
 SLICES_PER_PARTITION = 4
@@ -39,6 +42,7 @@ class Slicing:
 
     @classmethod
     def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> "Slicing":
+        """Choose cuts for a table, which takes a count and one scan of its key columns."""
         # The casts make another table's narrower key type hash alike.
         group_hash = F.xxhash64(F.lit(0), *[F.col(name).cast(df.schema[name].dataType) for name in group])
         row_key = F.struct(group_hash.alias("hash"), *[value.alias(f"by{i}") for i, value in enumerate(order)])

@@ -1,4 +1,4 @@
-"""Tables whose size is fixed by a job's arguments rather than by its data: statistics, bounds and model values."""
+"""Small tables: making, collecting and broadcasting them, always within a known or a measured bound."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -45,12 +45,21 @@ def join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     return rows.join(F.broadcast(small.withColumnsRenamed(aliases)), same_keys, how).drop(*aliases.values())
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure a table that nothing bounds, and mark it for broadcast only if it is small."""
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a table that nothing bounds."""
     (n_bytes,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(df) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else df
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
-def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of a batch, for a semi-join that, when they are few, narrows a large table without shuffling it."""
-    return broadcast_if_small(df.select(*keys).distinct())
+def few_keys(batch: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+    """A batch's distinct keys, marked for broadcast; None if they are too many for that."""
+    keys = batch.select(*columns).distinct()
+    return F.broadcast(keys) if fits_broadcast(keys) else None
+
+
+def narrow(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Before a large table is joined with a batch, drop the rows that the batch's ``few_keys`` can't match.
+
+    This needs no shuffle and spares the join most of its own. With too many keys, all rows are left to the join.
+    """
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")

@@ -10,6 +10,7 @@ from payrisk.sources.warehouse import Warehouse
 
 
 def customers_in(tables: Warehouse) -> Customers:
+    """A warehouse's registry and profile, cleaned."""
     return Customers.of(tables.registry, tables.profile)
 
 

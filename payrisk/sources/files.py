@@ -18,8 +18,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two spellings, such as a relative and an absolute one, name the same path."""
     resolved = [_resolve(spark, spelling) for spelling in (path, other)]
-    first, second = (file_system.makeQualified(hadoop_path) for file_system, hadoop_path in resolved)
-    return first.equals(second)
+    first, second = (file_system.makeQualified(hadoop_path).toString() for file_system, hadoop_path in resolved)
+    return first.rstrip("/") == second.rstrip("/")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
@@ -19,7 +20,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         current = context.getCheckpointDir()
         if configured:
-            if not current or not files.is_same(spark, f"{current}/..", configured):
+            if not current or not files.is_same(spark, posixpath.dirname(current), configured):
                 context.setCheckpointDir(configured)
         elif not current:
             if not context.master.startswith("local"):

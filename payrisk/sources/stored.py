@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payrisk.operators.small import local_table
+from payrisk.operators.small import local_table, narrow
 from payrisk.sources import files
 
 SNAPSHOTS, CHANGES = "snapshots", "changes"
@@ -47,6 +47,7 @@ class StoredTable:
         return self._scan(CHANGES, [version]).drop("version")
 
     def last_version(self) -> int | None:
+        """The newest finished version; None if nothing has been stored."""
         return max(self._complete(SNAPSHOTS) + self._complete(CHANGES), default=None)
 
     def next_version(self) -> int:
@@ -58,9 +59,8 @@ class StoredTable:
         ``matching`` picks rows before their versions are compared, so its columns must be ones that never change.
         """
         snapshot, changes = self._live_versions(before)
-        base, changed = self._scan(SNAPSHOTS, snapshot), self._scan(CHANGES, changes)
-        if matching is not None:
-            base, changed = (rows.join(matching, matching.columns, "left_semi") for rows in (base, changed))
+        base = narrow(self._scan(SNAPSHOTS, snapshot), matching)
+        changed = narrow(self._scan(CHANGES, changes), matching)
         if self.keys:
             base = base.join(changed, list(self.keys), "left_anti")
             if len(changes) > 1:

@@ -47,6 +47,7 @@ class TableStream(ABC):
         self.start(stream).awaitTermination()
 
     def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
         return self.table.read()
 
     @abstractmethod

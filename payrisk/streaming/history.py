@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.numbers import mean_or_zero
 from payrisk.operators.history import RECENT_MONTHS, TRAILING_INVOICES, with_label
 from payrisk.operators.metrics import default_rates
-from payrisk.operators.small import distinct_keys
+from payrisk.operators.small import few_keys
 from payrisk.sources import schemas
 from payrisk.streaming.base import TableStream
 
@@ -44,7 +44,7 @@ class CustomerHistoryStream(TableStream):
     keys = ["customer_id"]
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.read(before=version, matching=distinct_keys(batch, self.keys))
+        stored = self.table.read(before=version, matching=few_keys(batch, self.keys))
 
         def merged(name: str) -> Column:
             return F.sort_array(F.array_union(name, F.coalesce(F.col("stored")[name], F.array())), asc=False)

@@ -8,7 +8,7 @@ from payrisk.models.variants import load_model, predict
 from payrisk.operators import features, history
 from payrisk.operators.cleaning import Customers
 from payrisk.operators.merging import newer_than_stored
-from payrisk.operators.small import distinct_keys
+from payrisk.operators.small import few_keys
 from payrisk.sources import schemas
 from payrisk.sources.scratch import materialize
 from payrisk.streaming.base import TableStream
@@ -30,7 +30,7 @@ class EnrichmentStream(TableStream):
         self.customers = customers.materialized()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        customers = self.customers.among(distinct_keys(batch, ["customer_id"]))
+        customers = self.customers.narrowed(few_keys(batch, ["customer_id"]))
         self.table.commit(version, features.attach_customers(history.by_customer(batch), customers).to_frame())
 
 

@@ -4,10 +4,11 @@ from dataclasses import replace
 from functools import partial
 
 from payrisk.models.classifiers import boosted_trees
-from payrisk.models.variants import BOOSTED_ENGINEERED
+from payrisk.models.variants import BOOSTED_BASELINE, BOOSTED_ENGINEERED
 
-# The production variant with few trees, for tests of what happens around a model rather than of its accuracy.
+# The boosted variants with few trees, for tests of what happens around a model.
 QUICK_BOOSTED = replace(BOOSTED_ENGINEERED, classifier=partial(boosted_trees, n_trees=6, learning_rate=0.3))
+QUICK_BASELINE = replace(BOOSTED_BASELINE, classifier=QUICK_BOOSTED.classifier)
 
 
 class Stopped(Exception):

@@ -11,8 +11,8 @@ from payrisk import Warehouse, cli
 from payrisk.jobs import scoring, training
 from payrisk.jobs.refresh import FeatureStore, ProfileStore
 from payrisk.models.variants import LOGISTIC_BASELINE, load_model, predict
-from payrisk.operators import features
-from payrisk.plans import distributions_sql, evidence_sql, models, staging, staging_sql, tables, tables_sql
+from payrisk.operators import features, small
+from payrisk.plans import distributions_sql, evidence, evidence_sql, models, staging, staging_sql, tables, tables_sql
 from payrisk.plans.splits_sql import CUSTOMER_ORDER_SPLIT, INVOICE_OUTCOMES, TRAINING_INVOICES
 from payrisk.sources.delimited import write_delimited
 from payrisk.sources.schemas import INVOICE_KEYS
@@ -56,9 +56,10 @@ def test_staged_tables_give_the_same_training_table_as_their_sources(spark, raw_
     assert_matches_sql(tables.training_table(spark, str(tmp_path)), tables_sql.TRAINING_TABLE, awkward_dir)
 
 
-def test_staging_refuses_to_replace_its_sources(spark, awkward_dir):
+@pytest.mark.parametrize("spelling", ["{}", "file:{}/", "{}/other/.."])
+def test_staging_refuses_to_replace_its_sources(spark, awkward_dir, spelling):
     with pytest.raises(ValueError, match="would replace the source tables"):
-        staging.clean_and_stage_tables(spark, awkward_dir, f"file:{awkward_dir}/")
+        staging.clean_and_stage_tables(spark, awkward_dir, spelling.format(awkward_dir))
 
 
 def test_exploration_writes_its_tables_from_training_invoices_only(spark, awkward_dir, tmp_path):
@@ -208,6 +209,17 @@ def test_the_feature_store_rewrites_only_rows_from_a_late_invoice_on(spark, awkw
     assert_matches_sql(store.read(), tables_sql.BEHAVIOUR_FEATURES, awkward.processed)
 
 
+def test_nothing_changes_when_keys_and_categories_are_too_many_to_broadcast(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(small, "MAX_BROADCAST_BYTES", 0)
+    assert small.few_keys(awkward.invoices, ["customer_id"]) is None
+    data_dir, store = awkward.processed, FeatureStore(spark, str(tmp_path))
+    for delivery in "customer_id > 9 OR invoice_id < 0", "customer_id <= 9":
+        store.apply(delivery, awkward.invoices.where(delivery), tables.customers_in(awkward))
+    assert_matches_sql(store.read(), tables_sql.BEHAVIOUR_FEATURES, data_dir)
+    assert_matches_sql(staging.profile_upsert(spark, data_dir), staging_sql.PROFILE_UPSERT, data_dir)
+    assert_matches_sql(evidence.woe_encode(spark, data_dir), evidence_sql.WOE_ENCODE, data_dir)
+
+
 def test_a_query_can_be_run_and_stored_from_the_command_line(spark, awkward_dir, tmp_path):
     cli.main(["query", "tables.clean_registry", "--processed", awkward_dir, "--write-to", str(tmp_path)])
     assert_matches_sql(Warehouse(spark, str(tmp_path)).read("clean_registry"), tables_sql.CLEAN_REGISTRY, awkward_dir)

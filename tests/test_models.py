@@ -1,6 +1,5 @@
 """Fitted models against exact solutions, brute force, round trips and held-out accuracy."""
 
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -13,7 +12,7 @@ from payrisk.jobs import training
 from payrisk.models import encoding, explain
 from payrisk.models.encoding import FeatureEncoder
 from payrisk.models.variants import (
-    BOOSTED_BASELINE,
+    BOOSTED_ENGINEERED,
     LOGISTIC_BASELINE,
     LOGISTIC_ENGINEERED,
     VARIANTS,
@@ -30,7 +29,8 @@ from payrisk.operators.splits import is_training
 from payrisk.plans import history_sql, models, splits_sql, tables
 from tests import brute_force
 from tests.compare import assert_same_rows, sql_to_pandas
-from tests.stand_ins import QUICK_BOOSTED
+from tests.ledgers import invoice, write_tables
+from tests.stand_ins import QUICK_BASELINE, QUICK_BOOSTED
 
 
 def by_invoice(df):
@@ -121,6 +121,31 @@ def test_backtest_refits_on_strictly_earlier_months(quick_fit):
     assert later[4:] == pytest.approx([expected[name] for name in ("auc", "ks", "brier")], abs=1e-4)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [models.logistic_baseline, partial(models.predictions, variant=QUICK_BASELINE)],
+    ids=["logistic", "boosted"],
+)
+def test_a_planted_risk_is_found_in_later_invoices_without_seeing_their_outcomes(spark, tmp_path_factory, query):
+    def predict_with(later_delay_if_large: int, later_delay_if_small: int):
+        invoices = []
+        for i in range(300):
+            amount, month_no = float(i * 37 % 100), 1 + i // 30
+            if_large, if_small = (9, 0) if i < 240 else (later_delay_if_large, later_delay_if_small)
+            invoices.append(invoice(i, i % 11, month_no, amount, if_large if amount > 70 else if_small))
+        return by_invoice(query(spark, write_tables(tmp_path_factory.mktemp("planted"), {"invoices": invoices})))
+
+    as_before, reversed_later = predict_with(9, 0), predict_with(0, 9)
+    later = as_before[as_before.split == "test"]
+    assert brute_force.metrics(later.label.to_numpy(), later.default_probability.to_numpy())["auc"] > 0.95
+    assert list(reversed_later.default_probability) == pytest.approx(list(as_before.default_probability), abs=1e-9)
+
+
+def test_the_production_trees_have_their_stated_settings(spark):
+    trees = BOOSTED_ENGINEERED.classifier()
+    assert (trees.getMaxIter(), trees.getMaxDepth(), trees.getStepSize(), trees.getSeed()) == (300, 4, 0.05, 42)
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_are_stored(quick_fit):
     table, model = quick_fit
     refitted = QUICK_BOOSTED.fit(table.where(is_training()).repartition(3, "amount"))
@@ -176,8 +201,7 @@ def test_attributions_are_the_shapley_values_of_the_written_trees(spark, awkward
 
 
 def test_attribution_summary_agrees_with_the_attributions(spark, awkward_dir, quick_fit, explained):
-    variants = [replace(BOOSTED_BASELINE, classifier=QUICK_BOOSTED.classifier), QUICK_BOOSTED]
-    summary = models.attribution_summary(spark, awkward_dir, variants=variants).collect()
+    summary = models.attribution_summary(spark, awkward_dir, variants=[QUICK_BASELINE, QUICK_BOOSTED]).collect()
     rows, names = explained[explained.split == "train"], quick_fit[1].stages[0].feature_names()
     expected = [
         (name, len(rows), np.abs(values).mean(), np.corrcoef(inputs, values)[0, 1] if np.ptp(values) else None)

@@ -70,6 +70,16 @@ def test_a_group_with_a_third_of_the_rows_is_cut_and_small_groups_are_not(spark)
     assert n_small_slices == 5_000
 
 
+def test_slices_are_the_same_when_lost_work_is_done_again(spark):
+    df = spark.range(5_000, numPartitions=7).select(F.xxhash64("id").alias("step"))
+    numbered = Sequences.of(df, [], ["step"]).with_position("number").rows
+    first = numbered.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered, first)
+    assert [row.number for row in sorted(first)] == list(range(1, 5_001))
+
+
 def test_places_break_ties_by_code_point(spark):
     names = ["B", "a", "é", "\uffff", "\U0001f600"]
     summary = local_table(spark, [(name, 1) for name in reversed(names)] + [("z", 2)], "name string, n int")

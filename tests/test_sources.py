@@ -1,4 +1,4 @@
-"""Reading and writing tables, raw lines and scratch data."""
+"""Reading and writing tables, raw lines and scratch data. All file contents, broken ones too, are made up."""
 
 from datetime import date
 from types import SimpleNamespace
