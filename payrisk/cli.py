@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.jobs import explanation, exploration, scoring, staging, training
+from payrisk.jobs.refresh import FeatureStore, ProfileStore
 from payrisk.models.variants import BOOSTED_ENGINEERED, VARIANTS, load_model
 from payrisk.operators.splits import TEST_SHARE
 from payrisk.plans.tables import customers_in, scoring_table_with_history
@@ -39,6 +40,8 @@ OPTIONS = {
     "--variants": {"nargs": "+", "choices": [variant.name for variant in VARIANTS], "help": "default: all"},
     "--save": {"default": BOOSTED_ENGINEERED.name, "help": "the variant to save (default: %(default)s)"},
     "--use-history": {"action": "store_true", "help": "continue the features from each customer's past invoices"},
+    "store": {"choices": ["features", "profile"]},
+    "--delivery": {"required": True, "help": "Parquet file or folder; its path is also its name"},
     "stream": {"choices": STREAMS},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'; default: stop when caught up"},
@@ -89,6 +92,19 @@ def worklist(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, args.output).write("worklist", scoring.worklist(scores)).orderBy("place", "ref_month")
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take a delivery of invoices into the feature store, or one of profile updates into the profile store."""
+    tables, delivery = Warehouse(spark, args.processed), spark.read.parquet(args.delivery)
+    if args.store == "features":
+        store = FeatureStore(spark, args.output)
+        store.apply(args.delivery, delivery, customers_in(tables))
+    else:
+        store = ProfileStore(spark, args.output)
+        store.create(tables.profile, tables.registry)
+        store.merge(delivery, tables.registry)
+    return store.read()
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a stored table current from the files that arrive in an inbox."""
     job_type, further_arguments = STREAMS[args.stream]
@@ -115,6 +131,7 @@ COMMANDS = {
     explain: ["--processed", "--model", "--output", "--test-share"],
     score: ["--raw", "--processed", "--model", "--output", "--use-history", "--sep", "--raw-names"],
     worklist: ["--processed", "--model", "--output"],
+    refresh: ["store", "--delivery", "--processed", "--output"],
     stream: ["stream", "--inbox", "--processed", "--output", "--model", "--interval"],
     query: ["name", "--processed", "--write-to"],
 }

@@ -10,7 +10,7 @@ from payrisk.functions.numbers import clip, edges_below, pearson, percent, round
 from payrisk.operators.quantiles import QUARTILES, column_quantiles, quantile_table
 from payrisk.operators.reshape import stack_numbers, summarise_categories, summarise_columns
 from payrisk.operators.sequences import Sequences, with_place
-from payrisk.operators.small import join_small, local_table
+from payrisk.operators.small import for_sketching, join_small, local_table
 from payrisk.sources.scratch import materialize
 
 TAILS = (0.01, 0.99)
@@ -49,7 +49,7 @@ def exact_percentiles(df: DataFrame, features: Sequence[str], pcts: Sequence[int
 def sketched_percentiles(df: DataFrame, features: Sequence[str], pcts: Sequence[int], by: Sequence[str]) -> DataFrame:
     """Percentiles of any number of groups in one scan. Each is an occurring value close to the wanted rank."""
     sketch = F.percentile_approx("value", [pct / 100 for pct in pcts], SKETCH_ACCURACY)
-    groups = stack_numbers(df, features, by).groupBy("feature", *by)
+    groups = stack_numbers(for_sketching(df), features, by).groupBy("feature", *by)
     found = groups.agg(F.count("*").alias("n_values"), F.lit(list(pcts)).alias("pct"), sketch.alias("quantile_value"))
     return found.select("feature", *by, "n_values", F.inline(F.arrays_zip("pct", "quantile_value")))
 

@@ -16,7 +16,7 @@ from payrisk.functions.numbers import category_text, edges_below, percent
 from payrisk.operators.distributions import SKETCH_ACCURACY, bin_bounds, bin_number, quantile_edges
 from payrisk.operators.reshape import aliased, summarise_categories, union_all
 from payrisk.operators.sequences import with_place
-from payrisk.operators.small import fits_broadcast, join_small, local_table
+from payrisk.operators.small import fits_broadcast, for_sketching, join_small, local_table
 from payrisk.sources.scratch import materialize
 
 # Keeps shares and logarithms finite when a group or a feature has only one class.
@@ -76,7 +76,7 @@ def sketched_bin_outcomes(outcomes: DataFrame, feature: str, bins: int = BINS) -
     """Exact counts in near-equal bins whose upper edges, occurring values, come from one quantile sketch."""
     present = outcomes.where(F.col(feature).isNotNull())
     sketch = F.percentile_approx(feature, [i / bins for i in range(1, bins)], SKETCH_ACCURACY)
-    cuts, greatest = present.agg(sketch, F.max(feature)).first()
+    cuts, greatest = for_sketching(present).agg(sketch, F.max(feature)).first()
     upper_edges = sorted({*cuts, greatest}) if cuts else [greatest]
     counts = sum_outcomes(present, [edges_below(F.col(feature), upper_edges[:-1]).alias("bin")])
     bin_hi = F.lit(upper_edges)[F.col("bin")].cast("double")

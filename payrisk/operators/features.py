@@ -77,7 +77,8 @@ def capacity_ratios() -> dict[str, Column]:
 
 def labelled_invoices(invoices: DataFrame, customers: Customers) -> DataFrame:
     """Past invoices with their label, carried amounts and everything known about the customer."""
-    return attach_customers(by_customer(with_label(invoices)).with_lookback("amount"), customers).to_frame()
+    carried = by_customer(with_label(invoices)).with_lookback("amount")
+    return attach_customers(carried, customers).to_frame().drop("position")
 
 
 def baseline_table(invoices: DataFrame, customers: Customers) -> DataFrame:

@@ -13,6 +13,7 @@ from payrisk.functions.numbers import edges_below
 from payrisk.functions.outcomes import DECISION_THRESHOLD, is_flagged, risk_band
 from payrisk.operators.reshape import aliased
 from payrisk.operators.sequences import Sequences, with_place
+from payrisk.operators.small import for_sketching
 from payrisk.sources.scratch import materialize
 
 # Each class is stood in for by this many evenly spaced quantiles from a sketch of this accuracy. Its distribution
@@ -92,9 +93,8 @@ def sketched_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The error is bounded in ranks, so it holds however the scores cluster or tie.
     """
     midpoints = F.expr(f"array({', '.join(str((i + 0.5) / SKETCH_POINTS) for i in range(SKETCH_POINTS))})")
-    sketches = scored.groupBy(*by, "label").agg(
-        F.count("*").alias("size"), F.percentile_approx("score", midpoints, SKETCH_ACCURACY).alias("points")
-    )
+    sketch = F.percentile_approx("score", midpoints, SKETCH_ACCURACY)
+    sketches = for_sketching(scored).groupBy(*by, "label").agg(F.count("*").alias("size"), sketch.alias("points"))
     points = sketches.withColumn("score", F.explode("points"))
     sizes = {"all_bad": F.max(F.col("size") * F.col("label")), "all_good": F.max(F.col("size") * (1 - F.col("label")))}
     from_highest = Window.partitionBy(*by).orderBy(F.desc("score"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, NumericType, StructField
 
 from payrisk.functions.numbers import rounded_percent
 from payrisk.operators.reshape import summarise_columns, union_named
+from payrisk.operators.small import for_sketching
 
 # A sketch keeps the 2^14 smallest hashes: exact up to that many values, with a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -40,7 +41,7 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
         sketch = F.theta_sketch_agg(hashed, SKETCH_SIZE_LOG2)
         return {"n_filled": F.count(name), "approx_distinct": F.theta_sketch_estimate(sketch)}
 
-    return summarise_columns(df, df.columns, statistics, name="column_name")
+    return summarise_columns(for_sketching(df), df.columns, statistics, name="column_name")
 
 
 def most_missing(df: DataFrame, top: int = 10) -> DataFrame:

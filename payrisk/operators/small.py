@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 MAX_COLLECTED_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_SKETCHES = 10_000
 
 
 def constant(values: Sequence, data_type: str) -> Column:
@@ -45,6 +46,11 @@ def join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     return rows.join(F.broadcast(small.withColumnsRenamed(aliases)), same_keys, how).drop(*aliases.values())
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks. Each task sends a group's sketch to the one task that merges them."""
+    return df.coalesce(MAX_SKETCHES)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table that nothing bounds."""
     (n_bytes,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()

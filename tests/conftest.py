@@ -56,6 +56,11 @@ def awkward_dir(tmp_path_factory):
     return ledgers.write_tables(tmp_path_factory.mktemp("awkward"), ledgers.awkward_ledger())
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory):
+    return ledgers.write_tables(tmp_path_factory.mktemp("blank"), ledgers.blank_ledger())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return ledgers.write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -128,6 +128,16 @@ def awkward_ledger(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def blank_ledger() -> dict[str, list[tuple]]:
+    """The awkward tables with null in every column that may be null."""
+    required = ("_id", "ref_month", "issue_date", "due_date", "sent_at", "scorer", "file_kind", "file_name")
+
+    def blank(name: str, row: tuple) -> tuple:
+        return tuple(value if column.endswith(required) else None for column, value in zip(BY_TABLE[name].names, row))
+
+    return {name: [blank(name, row) for row in rows] for name, rows in awkward_ledger().items()}
+
+
 # Made-up export lines, many of them broken on purpose, with the reason that each should be set aside for.
 LINES_AND_REASONS = [
     ("invoices", "1;2023-01;2023-01-05;2023-01-25;2023-02-01;100.50;4.5", None),

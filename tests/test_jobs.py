@@ -220,6 +220,20 @@ def test_nothing_changes_when_keys_and_categories_are_too_many_to_broadcast(spar
     assert_matches_sql(evidence.woe_encode(spark, data_dir), evidence_sql.WOE_ENCODE, data_dir)
 
 
+@pytest.mark.parametrize(
+    "name, delivered, store_type, sql",
+    [
+        ("features", "invoices", FeatureStore, tables_sql.BEHAVIOUR_FEATURES),
+        ("profile", "profile_updates", ProfileStore, staging_sql.PROFILE_UPSERT),
+    ],
+    ids=["features", "profile"],
+)
+def test_a_delivery_can_be_applied_from_the_command_line(spark, awkward, tmp_path, name, delivered, store_type, sql):
+    folders = ["--processed", awkward.processed, "--output", str(tmp_path)]
+    cli.main(["refresh", name, "--delivery", awkward.path(delivered), *folders])
+    assert_matches_sql(store_type(spark, str(tmp_path)).read(), sql, awkward.processed)
+
+
 def test_a_query_can_be_run_and_stored_from_the_command_line(spark, awkward_dir, tmp_path):
     cli.main(["query", "tables.clean_registry", "--processed", awkward_dir, "--write-to", str(tmp_path)])
     assert_matches_sql(Warehouse(spark, str(tmp_path)).read("clean_registry"), tables_sql.CLEAN_REGISTRY, awkward_dir)

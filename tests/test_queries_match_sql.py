@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement returns the same columns and rows, on ordinary, awkward and empty tables."""
+"""Each query returns the columns and rows of its SQL statement, on ordinary, awkward, all-null and empty tables."""
 
 import importlib
 import inspect
@@ -27,7 +27,7 @@ def stated_queries() -> dict:
 STATED = stated_queries()
 
 
-@pytest.fixture(scope="module", params=["awkward_dir", "small_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["awkward_dir", "small_dir", "blank_dir", "empty_dir"])
 def comparisons(request, spark):
     """The selected comparisons on one set of tables. They run side by side, as each leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
