@@ -83,7 +83,7 @@ class FeatureStore:
         starts = materialize(_replay_starts(new, self.month_ends.read(before=version, matching=touched)))
         in_order = history.by_customer(recent.unionByName(new)).join(starts, "inner")
         replayed = in_order.where(F.col("ref_month") >= F.col("first_new.ref_month"))
-        replayed = history.with_amount_history(replayed, start=F.col("state"))
+        replayed = history.with_amount_history(replayed, start=F.col("state")).materialized()
         self.month_ends.commit(version, history.month_end_states(replayed))
 
         months = self.month_ends.read(matching=touched)

@@ -36,6 +36,10 @@ class Sequences:
     def to_frame(self) -> DataFrame:
         return self.rows.drop(SLICE)
 
+    def materialized(self) -> "Sequences":
+        """Computed once, with the slices kept."""
+        return replace(self, rows=materialize(self.rows))
+
     def with_columns(self, columns: Mapping[str, Column]) -> "Sequences":
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
+from payrisk.sources.scratch import materialize
+
 MAX_COLLECTED_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_SKETCHES = 10_000
@@ -59,7 +61,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def few_keys(batch: DataFrame, columns: Sequence[str]) -> DataFrame | None:
     """A batch's distinct keys, marked for broadcast; None if they are too many for that."""
-    keys = batch.select(*columns).distinct()
+    keys = materialize(batch.select(*columns).distinct())
     return F.broadcast(keys) if fits_broadcast(keys) else None
 
 
