@@ -1,5 +1,6 @@
 """The two classifiers, as MLlib estimators of ``label`` from ``features``."""
 
+import threading
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame
 # Below this share of the total variance, a principal axis is rounding noise.
 NEGLIGIBLE_VARIANCE = 1e-10
 
+# PCA ends in a LAPACK call. The JVM's fallback LAPACK works out its machine constants without locking, and two calls
+# at once can corrupt them for the life of the JVM, so models that are fitted side by side take turns at this step.
+_lapack_turn = threading.Lock()
+
 
 def boosted_trees(n_trees: int = 300, learning_rate: float = 0.05, max_depth: int = 4, seed: int = 42) -> GBTClassifier:
     """Gradient-boosted trees under log loss."""
@@ -32,7 +37,9 @@ class RidgeLogistic(Estimator):
         self.max_iterations = max_iterations
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
-        rotation = PCA(k=len(dataset.first()["features"]), inputCol="features", outputCol="rotated").fit(dataset)
+        all_axes = PCA(k=len(dataset.first()["features"]), inputCol="features", outputCol="rotated")
+        with _lapack_turn:
+            rotation = all_axes.fit(dataset)
         n_axes = max(int(np.sum(rotation.explainedVariance.toArray() > NEGLIGIBLE_VARIANCE)), 1)
         axes = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(n_axes)))
         regression = LogisticRegression(

@@ -1,15 +1,20 @@
 """Fitted models against exact solutions, brute force, round trips and held-out accuracy."""
 
+import time
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from payrisk.functions.dates import date_constant
 from payrisk.jobs import training
 from payrisk.models import encoding, explain
+from payrisk.models.classifiers import RidgeLogistic
 from payrisk.models.encoding import FeatureEncoder
 from payrisk.models.variants import (
     BOOSTED_ENGINEERED,
@@ -27,6 +32,7 @@ from payrisk.operators.metrics import exact_metrics
 from payrisk.operators.small import local_table
 from payrisk.operators.splits import is_training
 from payrisk.plans import history_sql, models, splits_sql, tables
+from payrisk.session import run_together
 from tests import brute_force
 from tests.compare import assert_same_rows, sql_to_pandas
 from tests.ledgers import invoice, write_tables
@@ -86,6 +92,23 @@ def test_logistic_coefficients_are_those_of_the_exact_minimiser(spark, awkward_d
         assert [row.place for row in by_size] == list(range(1, len(own_names) + 1))
 
 
+def test_logistic_models_fitted_side_by_side_take_turns_at_the_rotation(spark, monkeypatch):
+    fit, spans = PCA.fit, []
+
+    def timed_fit(estimator, dataset):
+        start = time.monotonic()
+        model = fit(estimator, dataset)
+        spans.append((start, time.monotonic()))
+        return model
+
+    monkeypatch.setattr(PCA, "fit", timed_fit)
+    features = array_to_vector(F.array(F.rand(1), F.rand(2))).alias("features")
+    vectors = spark.range(20).select((F.col("id") < 5).cast("int").alias("label"), features)
+    run_together(spark, [partial(RidgeLogistic().fit, vectors) for _ in range(3)])
+    assert len(spans) == 3
+    assert all(end <= next_start for (_, end), (next_start, _) in pairwise(sorted(spans)))
+
+
 def test_scorecard_predictions_are_those_of_the_exact_minimiser(spark, awkward_dir):
     table = sql_to_pandas(
         f"""FROM ({splits_sql.INVOICE_OUTCOMES}) JOIN ({splits_sql.THREE_WAY_SPLIT}) USING (invoice_id, ref_month)
