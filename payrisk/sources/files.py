@@ -5,26 +5,31 @@ from pyspark.sql import SparkSession
 SPARK_OUTPUT = "{part-*,_*,.*}"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two spellings, such as a relative and an absolute one, name the same path."""
-    resolved = [_resolve(spark, spelling) for spelling in (path, other)]
-    first, second = (file_system.makeQualified(hadoop_path).toString() for file_system, hadoop_path in resolved)
-    return first.rstrip("/") == second.rstrip("/")
+    return qualified(spark, path) == qualified(spark, other)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it doesn't exist."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
@@ -32,8 +37,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def check_replaceable(spark: SparkSession, path: str, own_entries: str = SPARK_OUTPUT) -> None:
     """Refuse to write over anything but a folder that holds only an earlier, possibly unfinished, output."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     if file_system.exists(hadoop_path):
-        own = file_system.globStatus(_resolve(spark, f"{path}/{own_entries}")[1]) or []
+        own = file_system.globStatus(resolve(spark, f"{path}/{own_entries}")[1]) or []
         if len(own) < len(file_system.listStatus(hadoop_path)):
             raise FileExistsError(f"{path} holds something other than an earlier output, so it is not replaced")

@@ -4,6 +4,8 @@ import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +40,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, for plans that read it several times."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into a Parquet table, whose readers can skip columns and rows and know its true size."""
+    return _write_table(df, new_folder(df.sparkSession, "table"), partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``store`` whose tables lie in a new folder, which is removed when the block ends."""
+    folder = new_folder(spark, "temporary")
+    try:
+        yield lambda df: _write_table(df, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        file_system, hadoop_path = files.resolve(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
+def _write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
