@@ -9,8 +9,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from payrisk.sources.schemas import BY_TABLE
-
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
 
 
@@ -29,9 +27,8 @@ def sql_to_pandas(sql: str, data_dir: str) -> pd.DataFrame:
 
 def _connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in BY_TABLE:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -31,7 +31,7 @@ STATED = stated_queries()
 def comparisons(request, spark):
     """The selected comparisons on one set of tables. They run side by side, as each leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
     def compare(name: str) -> None:
         query, sql = STATED[name]
