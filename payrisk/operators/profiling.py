@@ -1,14 +1,16 @@
 """Getting to know a table: types, nulls, distinct values and keys shared between tables."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField
 
 from payrisk.functions.numbers import rounded_percent
-from payrisk.operators.reshape import summarise_columns, union_named
-from payrisk.operators.small import for_sketching
+from payrisk.operators.reshape import aliased, summarise_columns, union_named
+from payrisk.operators.small import for_sketching, join_small, local_table
 
 # A sketch keeps the 2^14 smallest hashes: exact up to that many values, with a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -16,21 +18,29 @@ VALUE_SLOTS = {"text_value": "string", "date_value": "date", "number_value": "do
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Place, type, and exact row, null and distinct counts of every column, from one scan."""
-    types = dict(df.dtypes)
+    """Place, type, and exact row, null and distinct counts of every column, from one scan.
 
-    def statistics(name: str) -> dict[str, Column]:
-        return {
-            "column_no": F.lit(df.columns.index(name) + 1),
-            "data_type": F.lit(types[name]),
-            "n_rows": F.count("*"),
-            "n_filled": F.count(name),
-            "n_null": F.count("*") - F.count(name),
-            "n_distinct": F.count_distinct(name),
-        }
-
-    counts = summarise_columns(df, df.columns, statistics, name="column_name")
-    return counts.withColumn("null_pct", rounded_percent(F.col("n_null"), F.col("n_rows"), 2))
+    Each cell becomes a narrow row of its column's place and its value, in a slot that all columns of a type share.
+    """
+    slots = {kind: f"slot{i}" for i, kind in enumerate(dict.fromkeys(kind for _, kind in df.dtypes))}
+
+    def cell(place: int, name: str, own_kind: str) -> Column:
+        values = [(df[f"`{name}`"] if kind == own_kind else F.lit(None).cast(kind)) for kind in slots]
+        return F.struct(F.lit(place).alias("column_no"), *aliased(dict(zip(slots.values(), values))))
+
+    columns = [(place, name, kind) for place, (name, kind) in enumerate(df.dtypes, start=1)]
+    cells = df.select(F.inline(F.array(*[cell(*column) for column in columns])))
+    is_filled = reduce(or_, [F.col(slot).isNotNull() for slot in slots.values()])
+    per_value = cells.groupBy("column_no", *slots.values()).count()
+    counts = per_value.groupBy("column_no").agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(is_filled, F.col("count"))).alias("n_filled"),
+        F.sum(F.when(~is_filled, F.col("count"))).alias("n_null"),
+        F.count_if(is_filled).alias("n_distinct"),
+    )
+    named = local_table(df.sparkSession, columns, "column_no int, column_name string, data_type string")
+    profile = join_small(named.select("column_name", "column_no", "data_type"), counts, ["column_no"], "left").fillna(0)
+    return profile.withColumn("null_pct", rounded_percent(F.col("n_null"), F.col("n_rows"), 2))
 
 
 def estimate_distinct(df: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ SOURCE_TABLES = ["registry", *CUSTOMER_ACTIVITY]
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type and exact filled, null and distinct counts of every source column."""
-    return _per_table(Warehouse(spark, data_dir), SOURCE_TABLES, profiling.column_profile)
+    """Type and exact filled, null and distinct counts of every column that the source files have."""
+    tables = Warehouse(spark, data_dir)
+    profiles = {name: profiling.column_profile(tables.read_as_stored(name)) for name in SOURCE_TABLES}
+    return union_named(profiles, "table_name")
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,15 +16,16 @@ def read_delimited(
     sep: str = ";",
     headers: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read the columns of a schema, in whatever order the files have them; without a schema, infer all columns.
 
     ``headers`` gives the files' names for columns that they call differently. A missing column that isn't
     ``optional`` and an unreadable value are errors. An empty field and NaN are null, while a quoted empty field is
-    empty text. Only text can hold line breaks, so the files of a table without text columns stay splittable.
+    empty text. A large file is read by many tasks, unless ``multi_line`` allows line breaks in quoted text.
     """
     has_text = schema is None or any(isinstance(field.dataType, StringType) for field in schema)
-    options = {"sep": sep, "header": True, "escape": '"', "nullValue": "\0", "multiLine": has_text}
+    options = {"sep": sep, "header": True, "escape": '"', "nullValue": "\0", "multiLine": multi_line and has_text}
     if schema is None:
         return _nan_to_null(spark.read.csv(path, inferSchema=True, **options))
 

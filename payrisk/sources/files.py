@@ -27,6 +27,11 @@ def is_same(spark: SparkSession, path: str, other: str) -> bool:
     return qualified(spark, path) == qualified(spark, other)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it doesn't exist."""
     file_system, hadoop_path = resolve(spark, folder)

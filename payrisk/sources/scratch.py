@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
+import atexit
 import posixpath
 import tempfile
 import threading
@@ -17,7 +18,10 @@ _choosing_folder = threading.Lock()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset.
+
+    It then gets a new temporary folder, which is removed when Python exits.
+    """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
         current = context.getCheckpointDir()
@@ -27,7 +31,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
         elif not current:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="payrisk-"))
+            own_folder = tempfile.TemporaryDirectory(prefix="payrisk-", ignore_cleanup_errors=True)
+            atexit.register(own_folder.cleanup)
+            context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
@@ -60,4 +66,4 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
 
 def _write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     df.write.parquet(path, partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select([f"`{name}`" for name in df.columns])

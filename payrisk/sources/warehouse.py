@@ -15,13 +15,15 @@ ZONE_FORMATS = {"raw": "csv", "processed": "parquet"}
 class Warehouse:
     """Table ``name`` lies at ``<zone folder>/<name>.<format>``, as one file or as a folder of files.
 
-    ``raw_names`` maps table and column names to those that the raw files use instead.
+    ``raw_names`` maps table and column names to those that the raw files use instead. ``multi_line`` allows
+    line breaks in their quoted text, at the price that one task reads each file with text columns.
     """
 
     spark: SparkSession
     processed: str
     raw: str | None = None
     raw_names: Mapping[str, str] = field(default_factory=dict)
+    multi_line: bool = False
 
     def path(self, name: str, zone: str = "processed", file_format: str | None = None) -> str:
         if zone not in ZONE_FORMATS:
@@ -36,17 +38,28 @@ class Warehouse:
         return f"{folder}/{stem}.{file_format}"
 
     def read(self, name: str, zone: str = "processed", file_format: str | None = None, sep: str = ";") -> DataFrame:
-        """Read a table, in its zone's usual format unless another is given."""
+        """Read a table, in its zone's usual format unless another is given. A declared column must be there."""
+        path, schema = self._existing_path(name, zone, file_format), schemas.BY_TABLE.get(name)
+        if path.endswith(".csv"):
+            return read_delimited(self.spark, path, schema, sep, self.raw_names, ["invoice_id"], self.multi_line)
+        stored = self.spark.read.parquet(path)
+        if schema is None:
+            return stored
+        found = [column.lower() for column in stored.columns]
+        if missing := [column for column in schema.names if column not in found]:
+            raise ValueError(f"{path} lacks the columns {missing}; it has {stored.columns}")
+        # The registry's individual flag is text before cleaning and a number after it, so its files decide.
+        return stored if name == "registry" else self.spark.read.schema(schema).parquet(path)
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A processed table with the columns and types of its files, whatever is declared."""
+        return self.spark.read.parquet(self._existing_path(name))
+
+    def _existing_path(self, name: str, zone: str = "processed", file_format: str | None = None) -> str:
         path = self.path(name, zone, file_format)
         if not files.exists(self.spark, path):
             raise FileNotFoundError(f"Table {name!r} not found at {path}")
-        schema = schemas.BY_TABLE.get(name)
-        if path.endswith(".csv"):
-            return read_delimited(self.spark, path, schema, sep, self.raw_names, optional=["invoice_id"])
-        # The registry's individual flag is text before cleaning and a number after it, so its files decide.
-        if schema is None or name == "registry":
-            return self.spark.read.parquet(path)
-        return self.spark.read.schema(schema).parquet(path)
+        return path
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a processed table and return it as written."""

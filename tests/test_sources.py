@@ -1,15 +1,18 @@
 """Reading and writing tables, raw lines and scratch data. All file contents, broken ones too, are made up."""
 
+from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from payrisk import Warehouse
-from payrisk.sources import lines, scratch
+from payrisk.plans import quality, splits
+from payrisk.sources import files, lines, scratch
 from payrisk.sources.delimited import write_delimited
 from tests.compare import assert_same_rows
-from tests.ledgers import LINES_AND_REASONS
+from tests.ledgers import LINES_AND_REASONS, invoice, write_tables
 
 
 @pytest.fixture
@@ -19,12 +22,38 @@ def warehouse(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["registry", "monthly_profile", "invoices", "payment_notices"])
 def test_delimited_text_round_trip_is_exact(awkward, warehouse, name):
-    original = awkward.read(name)
+    original, warehouse = awkward.read(name), replace(warehouse, multi_line=True)
     write_delimited(original.repartition(2), warehouse.raw, name, sep=";")
     assert warehouse.read(name, "raw").dtypes == original.dtypes
     assert_same_rows(warehouse.read(name, "raw"), original, abs_tol=0)
 
 
+def test_a_large_file_with_text_is_read_by_several_tasks(warehouse, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    records = [f'{i};2020-01-31;11;;"retail; food";a.example;SMALL;05' for i in range(1_000)]
+    (tmp_path / "registry.csv").write_text("\n".join([";".join(lines.LAYOUTS["registry"].names), *records]))
+    registry = warehouse.read("registry", "raw")
+    assert registry.rdd.getNumPartitions() > 4
+    assert_same_rows(registry.select("customer_id", "segment"), [(i, "retail; food") for i in range(1_000)])
+
+
+def test_a_parquet_table_without_a_declared_column_is_refused_but_can_be_profiled(spark, tmp_path):
+    folder, path = write_tables(tmp_path, {"invoices": [invoice(1, delay=9)]}), tmp_path / "invoices.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"paid_date": "settled_on"}), path)
+    with pytest.raises(ValueError, match=r"lacks the columns \['paid_date'\]"):
+        splits.default_labels(spark, folder)
+    profile = quality.table_profile(spark, folder).where("table_name = 'invoices' AND column_no = 6")
+    assert profile.select("column_name", "n_filled").collect() == [("settled_on", 1)]
+
+
+def test_temporary_tables_go_when_their_block_ends_and_stored_ones_stay(spark):
+    with scratch.temporary_tables(spark) as keep:
+        temporary = keep(spark.range(3).selectExpr("'007' AS code", "id"))
+        kept, paths = scratch.store(temporary, ["code"]), temporary.inputFiles()
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert_same_rows(kept, [("007", i) for i in range(3)])
+
+
 def test_raw_files_may_have_other_names_another_order_and_extra_columns(spark, tmp_path):
     text = "STAFF;note;ref_month;CLIENT.NO;prev_income\n3;x;2023-01;1;NaN\n;;2023-02-01;2;9.5\n"
     (tmp_path / "monthly.csv").write_text(text)
