@@ -25,7 +25,7 @@ class ProfileStore:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder, self.SCHEMA, CUSTOMER_MONTH)
+        self.table = StoredTable(spark, folder, self.SCHEMA, CUSTOMER_MONTH, "customer_id")
 
     def create(self, profile: DataFrame, registry: DataFrame) -> None:
         """Store the starting profile, unless the table already exists."""
@@ -61,9 +61,11 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.features = StoredTable(spark, f"{folder}/features", self.FEATURE_SCHEMA, ["invoice_id"])
-        self.invoices = StoredTable(spark, f"{folder}/invoices", self.INVOICE_SCHEMA)
-        self.month_ends = StoredTable(spark, f"{folder}/month_ends", self.MONTH_END_SCHEMA, CUSTOMER_MONTH)
+        self.features = StoredTable(spark, f"{folder}/features", self.FEATURE_SCHEMA, ["invoice_id"], "customer_id")
+        self.invoices = StoredTable(spark, f"{folder}/invoices", self.INVOICE_SCHEMA, bucket_by="customer_id")
+        self.month_ends = StoredTable(
+            spark, f"{folder}/month_ends", self.MONTH_END_SCHEMA, CUSTOMER_MONTH, "customer_id"
+        )
         self.deliveries = StoredTable(spark, f"{folder}/deliveries", "delivery string")
 
     def is_done(self, delivery: str) -> bool:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from payrisk.functions import codes
 from payrisk.operators.quantiles import column_quantiles
 from payrisk.operators.sequences import with_row_number
 from payrisk.operators.small import narrow
+from payrisk.session import run_together
+from payrisk.sources.buckets import LookupTable
 from payrisk.sources.schemas import PROFILE_MEASURES
 from payrisk.sources.scratch import materialize
 
@@ -32,7 +35,19 @@ class Customers:
 
     def materialized(self) -> "Customers":
         """Clean once, for jobs that attach customers to batch after batch."""
-        return Customers(materialize(self.registry), materialize(self.profile))
+        tables = [partial(LookupTable, rows, "customer_id") for rows in (self.registry, self.profile)]
+        lookups = run_together(self.registry.sparkSession, tables)
+        return StoredCustomers(*[lookup.read() for lookup in lookups], lookups)
+
+
+@dataclass(frozen=True)
+class StoredCustomers(Customers):
+    """Customers in buckets, of which a batch reads only its own."""
+
+    lookups: Sequence[LookupTable]
+
+    def narrowed(self, customer_ids: DataFrame | None) -> Customers:
+        return Customers(*[lookup.read(near=customer_ids) for lookup in self.lookups]).narrowed(customer_ids)
 
 
 def clean_codes(registry: DataFrame) -> DataFrame:

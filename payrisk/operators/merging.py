@@ -24,6 +24,6 @@ def newer_than_stored(
     Messages for unknown keys are kept only with ``insert``; their ``stored`` is null.
     """
     keys = list(table.keys)
-    current = table.read(version, few_keys(messages, keys)).select(*keys, F.struct("*").alias("stored"))
+    current = table.read(version, few_keys(messages, keys), messages).select(*keys, F.struct("*").alias("stored"))
     matched = latest_per_key(messages, keys, order).join(current, keys, "left" if insert else "inner")
     return matched.where(F.struct(*order) > F.struct(*[F.col("stored")[name].alias(name) for name in order]))

@@ -1,7 +1,8 @@
 """A Parquet table that is updated in numbered steps, each of which can be repeated safely."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,24 +10,31 @@ from pyspark.sql.types import StructType
 
 from payrisk.operators.small import local_table, narrow
 from payrisk.sources import files
+from payrisk.sources.buckets import BUCKET, Buckets, usual_bucket_count
 
 SNAPSHOTS, CHANGES = "snapshots", "changes"
+BUCKET_COUNT = "_buckets"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A snapshot plus one folder of changed rows per later version.
+    """A snapshot of each bucket, plus one folder of changed rows per later version.
 
     A commit writes only its own rows, and counts once Spark has marked its folder as complete, so a stop never
     leaves half a version visible. With ``keys``, a row replaces earlier rows with the same keys; without, rows
-    only accumulate. A keyed table is folded into a new snapshot every ``max_changes`` versions. Older folders are
-    then no longer read, and are left for the owner to expire.
+    only accumulate. Every ``max_changes`` versions, the buckets that have changed get a new snapshot. Their older
+    folders are then no longer read, and are left for the owner to expire.
+
+    Rows lie in ``Buckets`` of the column ``bucket_by``, which must never change for a row. Their number is fixed
+    when the table is first written.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
+    bucket_by: str | None = None
+    bucket_run: int = 1
     max_changes: int = 16
 
     def create(self, rows: DataFrame) -> None:
@@ -39,12 +47,12 @@ class StoredTable:
         last = self.last_version() or 0
         if version < 1 or version not in (last, last + 1):
             raise ValueError(f"Cannot write version {version}: {self.path} is at version {last}")
-        if self.keys:
-            _, changes = self._live_versions(before=version)
-            if len(changes) >= self.max_changes:
-                self._write(SNAPSHOTS, changes[-1], self.read(before=version))
+        _, changes = self._live_versions(before=version)
+        if len(changes) >= self.max_changes:
+            changed = {bucket for earlier in changes for bucket in self._buckets_in(CHANGES, earlier)}
+            self._write(SNAPSHOTS, changes[-1], self._read(version, changed, None))
         self._write(CHANGES, version, rows)
-        return self._scan(CHANGES, [version]).drop("version")
+        return self._scan(CHANGES, [(version, bucket) for bucket in self._buckets_in(CHANGES, version)]).drop("version")
 
     def last_version(self) -> int | None:
         """The newest finished version; None if nothing has been stored."""
@@ -53,14 +61,30 @@ class StoredTable:
     def next_version(self) -> int:
         return (self.last_version() or 0) + 1
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
         ``matching`` picks rows before their versions are compared, so its columns must be ones that never change.
+        Only the buckets are opened that the rows of ``matching``, or else those of ``near``, fall into.
         """
-        snapshot, changes = self._live_versions(before)
-        base = narrow(self._scan(SNAPSHOTS, snapshot), matching)
-        changed = narrow(self._scan(CHANGES, changes), matching)
+        near = near if matching is None else matching
+        return self._read(before, None if near is None else self._buckets.touched_by(near), matching)
+
+    def _read(self, before: int | None, buckets: Collection[int] | None, matching: DataFrame | None) -> DataFrame:
+        wanted = set(range(self._buckets.count) if buckets is None else buckets)
+        snapshots, changes = self._live_versions(before)
+        changed_parts = [(version, b) for version in changes for b in self._buckets_in(CHANGES, version) & wanted]
+        newest_parts = []
+        while wanted and snapshots:
+            version = snapshots.pop()
+            found = self._buckets_in(SNAPSHOTS, version) & wanted
+            newest_parts += [(version, bucket) for bucket in found]
+            wanted -= found
+
+        base = narrow(self._scan(SNAPSHOTS, newest_parts), matching)
+        changed = narrow(self._scan(CHANGES, changed_parts), matching)
         if self.keys:
             base = base.join(changed, list(self.keys), "left_anti")
             if len(changes) > 1:
@@ -68,30 +92,48 @@ class StoredTable:
                 changed = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return changed.drop("version").unionByName(base.drop("version"))
 
+    @cached_property
+    def _buckets(self) -> Buckets:
+        fixed = self._numbers(self.path, BUCKET_COUNT)
+        if not fixed and self.last_version() is not None:
+            raise ValueError(f"{self.path} was written without buckets; build it again in a new folder")
+        usual = usual_bucket_count(self.spark) if self.bucket_by else 1
+        return Buckets(self.bucket_by, fixed[0] if fixed else usual, self.bucket_run)
+
     def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the change sets after it."""
+        """The snapshots, and the change sets after the newest of them."""
         snapshots, changes = (
             [version for version in self._complete(kind) if before is None or version < before]
             for kind in (SNAPSHOTS, CHANGES)
         )
-        return snapshots[-1:], [version for version in changes if not snapshots or version > snapshots[-1]]
+        return snapshots, [version for version in changes if not snapshots or version > snapshots[-1]]
 
     def _complete(self, kind: str) -> list[int]:
-        names = files.child_names(self.spark, f"{self.path}/{kind}")
-        versions = sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+        versions = self._numbers(f"{self.path}/{kind}", "version")
         # A version is only begun when the one before it is complete, so only the last can be unfinished.
         is_finished = versions and files.exists(self.spark, f"{self._folder(kind, versions[-1])}/_SUCCESS")
         return versions if is_finished else versions[:-1]
 
+    def _buckets_in(self, kind: str, version: int) -> set[int]:
+        return set(self._numbers(self._folder(kind, version), BUCKET))
+
+    def _numbers(self, folder: str, label: str) -> list[int]:
+        """The numbers of a folder's entries named ``<label>=<number>``, ascending."""
+        entries = (name.partition("=") for name in files.child_names(self.spark, folder))
+        return sorted(int(number) for name, _, number in entries if name == label)
+
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/version={version}"
 
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
-        if not versions:
-            return local_table(self.spark, [], self.schema)
+    def _scan(self, kind: str, parts: list[tuple[int, int]]) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], f"{self.schema}, version int")
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[self._folder(kind, version) for version in versions])
+        return reader.parquet(*[f"{self._folder(kind, version)}/{BUCKET}={b}" for version, b in parts]).drop(BUCKET)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._folder(kind, version))
+        files.make_folder(self.spark, f"{self.path}/{BUCKET_COUNT}={self._buckets.count}")
+        order = dict.fromkeys(name for name in (self.bucket_by, *self.keys) if name)
+        writer = self._buckets.arrange(rows.to(StructType.fromDDL(self.schema)), list(order)).write.partitionBy(BUCKET)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(kind, version), mode="overwrite")

@@ -21,11 +21,13 @@ class TableStream(ABC):
     input_schema: StructType
     table_schema: str
     keys: Sequence[str] = ()
+    bucket_by: str | None = None
+    bucket_run: int = 1
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/table", self.table_schema, self.keys)
+        self.table = self._stored_table("table", self.table_schema)
 
     def read_inbox(self, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
         """The Parquet files that arrive in a folder, as a stream of bounded batches."""
@@ -50,6 +52,9 @@ class TableStream(ABC):
         """The table as of the last finished batch."""
         return self.table.read()
 
+    def _stored_table(self, name: str, schema: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, self.keys, self.bucket_by, self.bucket_run)
+
     @abstractmethod
     def apply(self, batch: DataFrame, version: int) -> None:
         """Commit the batch's changes under this version, reading only versions before it."""

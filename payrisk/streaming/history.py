@@ -42,9 +42,10 @@ class CustomerHistoryStream(TableStream):
         "bad_months array<date>, latest array<struct<ref_month: date, invoice_id: bigint, amount: double>>"
     )
     keys = ["customer_id"]
+    bucket_by = "customer_id"
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.table.read(before=version, matching=few_keys(batch, self.keys))
+        stored = self.table.read(before=version, matching=few_keys(batch, self.keys), near=batch)
 
         def merged(name: str) -> Column:
             return F.sort_array(F.array_union(name, F.coalesce(F.col("stored")[name], F.array())), asc=False)

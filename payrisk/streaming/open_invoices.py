@@ -10,7 +10,7 @@ from payrisk.operators.cleaning import Customers
 from payrisk.operators.merging import newer_than_stored
 from payrisk.operators.small import few_keys
 from payrisk.sources import schemas
-from payrisk.sources.scratch import materialize
+from payrisk.sources.buckets import SERIAL_RUN, LookupTable
 from payrisk.streaming.base import TableStream
 
 
@@ -24,6 +24,7 @@ class EnrichmentStream(TableStream):
         "headcount double, due_day int, due_month int, payment_term int, ref_day int, ref_month_no int, "
         "tenure_months int"
     )
+    bucket_by, bucket_run = "invoice_id", SERIAL_RUN
 
     def __init__(self, spark: SparkSession, folder: str, customers: Customers):
         super().__init__(spark, folder)
@@ -42,16 +43,17 @@ class ScoringStream(TableStream):
 
     input_schema = schemas.OPEN_INVOICES
     table_schema = "invoice_id bigint, customer_id bigint, ref_month date, default_probability double"
+    bucket_by, bucket_run = "invoice_id", SERIAL_RUN
 
     def __init__(self, spark: SparkSession, folder: str, model_folder: str, settled: DataFrame, customers: Customers):
         super().__init__(spark, folder)
         self.model = load_model(spark, model_folder)
         in_order = history.with_amount_history(history.by_customer(history.with_label(settled)))
-        self.month_ends = materialize(history.month_end_states(in_order))
+        self.month_ends = LookupTable(history.month_end_states(in_order), "customer_id")
         self.customers = customers.materialized()
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        rows = features.next_invoice_table(batch, self.month_ends, self.customers)
+        rows = features.next_invoice_table(batch, self.month_ends.read(near=batch), self.customers)
         self.table.commit(version, predict(self.model, rows))
 
 
@@ -68,6 +70,7 @@ class SettlementStream(TableStream):
         "amount double, rate double, sent_at timestamp, notice_id bigint"
     )
     keys = ["invoice_id"]
+    bucket_by, bucket_run = "invoice_id", SERIAL_RUN
 
     def __init__(self, spark: SparkSession, folder: str, open_invoices: DataFrame):
         super().__init__(spark, folder)

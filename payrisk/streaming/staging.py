@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.operators.small import few_keys
 from payrisk.sources import lines, schemas
-from payrisk.sources.stored import StoredTable
+from payrisk.sources.buckets import SERIAL_RUN
 from payrisk.streaming.base import TableStream
 
 
@@ -12,7 +13,7 @@ class InvoiceStagingStream(TableStream):
     """Adds good invoice lines to a typed table and bad ones to a quarantine table, each line once.
 
     The tables themselves record which lines were seen, so a copy is recognised however late it comes and the stream
-    holds no growing state. Only the row groups that overlap the batch's range of line ids are read for this.
+    holds no growing state. Only the buckets of the batch's own line ids are read for this.
     """
 
     input_schema = schemas.EXPORT_LINES
@@ -21,16 +22,17 @@ class InvoiceStagingStream(TableStream):
         "paid_date date, amount double, rate double"
     )
     quarantine_schema = "line_id bigint, file_kind string, file_name string, reason string, line_text string"
+    bucket_by, bucket_run = "line_id", SERIAL_RUN
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", self.quarantine_schema)
+        self.quarantine = self._stored_table("quarantine", self.quarantine_schema)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         batch = batch.where(F.col("file_kind") == "invoices")
-        first_id, last_id = batch.agg(F.min("line_id"), F.max("line_id")).first()
+        line_ids = few_keys(batch, ["line_id"])
         checked = lines.check_lines(batch, ["invoices"])
         good, bad = lines.good_rows(checked, "invoices"), lines.bad_lines(checked)
         for table, rows in (self.table, good), (self.quarantine, bad):
-            seen = table.read(before=version).where(F.col("line_id").between(first_id, last_id))
+            seen = table.read(before=version, matching=line_ids, near=batch)
             table.commit(version, rows.join(seen, "line_id", "left_anti"))

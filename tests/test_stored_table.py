@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from payrisk.operators.small import local_table
+from payrisk.sources.buckets import LookupTable
 from payrisk.sources.stored import StoredTable
 from tests.compare import assert_same_rows
 
@@ -34,7 +35,41 @@ def test_later_rows_replace_earlier_ones_across_snapshots(table, rows):
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(before=5), before.items())
     assert_same_rows(table.read(matching=rows((0, ""), (1, ""), (77, "")).select("id")), [(0, "start"), (1, "v5")])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=4", "version=5"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"version=4", "version=5"}
+
+
+def folders_read(df) -> set[tuple[str, ...]]:
+    return {tuple(path.split("/")[-4:-1]) for path in df.inputFiles()}
+
+
+def test_a_batch_of_one_key_reads_and_compacts_only_its_own_bucket(table, rows, settings, tmp_path):
+    replace(table, bucket_by="id").create(rows(*[(i, "start") for i in range(100)]))
+    settings({"spark.sql.shuffle.partitions": "3"})
+    table, key = replace(table, bucket_by="id"), rows((7, "")).select("id")
+    for version in range(1, 4):
+        table.commit(version, rows((7, f"v{version}")))
+    [bucket] = [folder.name for folder in (tmp_path / "snapshots" / "version=2").glob("bucket=*")]
+    for own in table.read(matching=key), table.read(near=key):
+        assert folders_read(own) == {("snapshots", "version=2", bucket), ("changes", "version=3", bucket)}
+    assert len(folders_read(table.read())) == 8 + 1
+    assert_same_rows(table.read(), [(i, "v3" if i == 7 else "start") for i in range(100)])
+
+
+def test_a_table_that_only_grows_is_compacted_too(table, rows):
+    log = replace(table, keys=(), bucket_by="id", bucket_run=100)
+    for version in 1, 2, 3, 3, 4, 5:
+        log.commit(version, rows((version, "line")))
+    assert [folder[:2] for folder in sorted(folders_read(log.read()))] == [
+        ("changes", "version=5"),
+        ("snapshots", "version=4"),
+    ]
+    assert_same_rows(log.read(), [(version, "line") for version in range(1, 6)])
+
+
+def test_a_lookup_table_gives_a_batch_its_own_buckets(spark):
+    lookup = LookupTable(spark.range(800), "id")
+    near = [number for (number,) in lookup.read(near=spark.range(5, 6)).collect()]
+    assert 5 in near and len(near) < 200 and lookup.read().count() == 800
 
 
 def test_an_unfinished_version_is_invisible_and_can_be_written_again(table, rows, tmp_path):

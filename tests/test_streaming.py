@@ -91,7 +91,7 @@ def test_each_invoice_is_scored_as_if_it_were_the_only_open_one(run_roughly, awk
     customers = customers_in(awkward)
     make_job = partial(ScoringStream, model_folder=model_folder, settled=awkward.invoices, customers=customers)
     job = run_roughly(make_job, awkward.open_invoices)
-    looked_up = features.next_invoice_table(awkward.open_invoices, job.month_ends, customers)
+    looked_up = features.next_invoice_table(awkward.open_invoices, job.month_ends.read(), customers)
     assert_same_rows(looked_up.drop("customer_id"), expected.drop("customer_id"))
     assert_same_rows(job.read().drop("customer_id"), score_invoices(quick_fit[1], expected).drop("customer_id"))
 
