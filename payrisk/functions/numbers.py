@@ -57,6 +57,11 @@ def pearson(x: str, y: str) -> Column:
     return F.when(both_vary, clip(r, -1.0, 1.0))
 
 
+def exact_text(value: Column, data_type: str) -> Column:
+    """A value as text that is equal exactly if the values are; adding 0 turns -0.0 into 0.0."""
+    return (value + 0.0 if data_type in ("double", "float") else value).cast("string")
+
+
 def category_text(value: Column, data_type: str) -> Column:
     """A category as text. Fractional numbers, such as interest rates, get two decimals."""
     if data_type in ("double", "float"):

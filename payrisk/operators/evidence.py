@@ -14,9 +14,10 @@ from pyspark.sql.types import NumericType
 
 from payrisk.functions.numbers import category_text, edges_below, percent
 from payrisk.operators.distributions import SKETCH_ACCURACY, bin_bounds, bin_number, quantile_edges
+from payrisk.operators.lookups import CategoryTable
 from payrisk.operators.reshape import aliased, summarise_categories, union_all
 from payrisk.operators.sequences import with_place
-from payrisk.operators.small import fits_broadcast, for_sketching, join_small, local_table
+from payrisk.operators.small import for_sketching, join_small, local_table
 from payrisk.sources.scratch import materialize
 
 # Keeps shares and logarithms finite when a group or a feature has only one class.
@@ -133,17 +134,11 @@ def rank_by_information_value(evidence: DataFrame, features: Sequence[str]) -> D
 
 
 def with_woe(df: DataFrame, evidence: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``<feature>_woe``; 0 for a null or unseen category.
-
-    Nothing bounds the number of categories. Few are broadcast; many are shuffled, and Spark splits skewed ones.
-    """
+    """Add ``<feature>_woe``; 0 for a null or unseen category. Each feature's categories are measured on their own."""
     types = dict(df.dtypes)
-    learned = evidence.select("feature", F.col("category").alias("_category"), "woe")
-    if fits_broadcast(learned):
-        learned = F.broadcast(learned)
+    learned = CategoryTable.measured(evidence.select("feature", "category", "n_obs", F.col("woe").alias("value")))
     for name in features:
-        weights = learned.where(F.col("feature") == name).select("_category", F.col("woe").alias(f"{name}_woe"))
-        df = df.join(weights, category_text(F.col(name), types[name]) == F.col("_category"), "left").drop("_category")
+        df = learned.attach(df, name, category_text(F.col(name), types[name]), f"{name}_woe")
     return df.fillna(0.0, woe_names(features))
 
 

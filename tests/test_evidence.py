@@ -1,9 +1,12 @@
 """Weight of evidence on worked examples, and the sketched bins against a count by hand."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from payrisk.operators import evidence
+from payrisk.operators import evidence, small
 from payrisk.operators.small import local_table
 from payrisk.plans.evidence import approx_woe_bins
 from payrisk.plans.splits_sql import INVOICE_OUTCOMES
@@ -33,6 +36,19 @@ def test_only_numeric_features_are_binned_and_a_bin_holds_its_upper_edge(spark):
     )
 
 
+def test_a_long_tail_leaves_frequent_categories_and_other_features_broadcast(spark, settings, monkeypatch):
+    monkeypatch.setattr(small, "MAX_BROADCAST_BYTES", 1_000)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    domain = "CASE id % 3 WHEN 0 THEN 'common' WHEN 1 THEN concat('rare', id DIV 6) END AS domain"
+    df = spark.range(3_000).selectExpr("id", domain, "string(id % 2) AS size", "int(id % 5 = 0) AS label")
+    learned = evidence.woe_table(df, ["size", "domain"])
+    encoded = evidence.with_woe(df, learned, ["size", "domain"]).withColumn("task", F.spark_partition_id())
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+    rows, weights = encoded.collect(), {row.category: row.woe for row in learned.collect()}
+    assert len(rows) == 3_000 and max(Counter(row.task for row in rows).values()) < 500
+    assert all((row.size_woe, row.domain_woe) == (weights[row.size], weights.get(row.domain, 0)) for row in rows)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_sketched_bins_are_exact_given_their_edges(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
