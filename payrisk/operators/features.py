@@ -88,9 +88,13 @@ def baseline_table(invoices: DataFrame, customers: Customers) -> DataFrame:
 
 def engineered_table(invoices: DataFrame, customers: Customers) -> DataFrame:
     """The baseline table plus behaviour features. No label of an invoice's own or later months enters its row."""
-    labelled = with_label(invoices)
-    with_history = attach_default_record(with_amount_history(by_customer(labelled)), customer_months(labelled))
-    return _all_features(with_history, customers, "label")
+    return _all_features(_with_own_history(invoices), customers, "label")
+
+
+def behaviour_table(invoices: DataFrame, customers: Customers) -> DataFrame:
+    """The keys and the behaviour features alone, which need the profile but no registry column."""
+    rows = _with_own_history(invoices).join_monthly(customers.profile).with_columns(capacity_ratios())
+    return rows.to_frame().select(*INVOICE_KEYS, *BEHAVIOUR_COLUMNS)
 
 
 def scoring_table(open_invoices: DataFrame, customers: Customers, past_invoices: DataFrame | None = None) -> DataFrame:
@@ -155,6 +159,11 @@ def analysis_table(invoices: DataFrame, customers: Customers) -> DataFrame:
     return rows.withColumns({name: F.when(F.col("reported"), value) for name, value in filled.items()}).select(columns)
 
 
+def _with_own_history(invoices: DataFrame) -> Sequences:
+    labelled = with_label(invoices)
+    return attach_default_record(with_amount_history(by_customer(labelled)), customer_months(labelled))
+
+
 def _all_features(with_history: Sequences, customers: Customers, *also: str) -> DataFrame:
     rows = attach_customers(with_history, customers).with_columns(capacity_ratios()).to_frame()
     return rows.select(*INVOICE_KEYS, *also, *BASELINE_COLUMNS, *BEHAVIOUR_COLUMNS)

@@ -95,7 +95,13 @@ class Sequences:
 
         # A slice can be shorter than the look-back, so the tails of several earlier slices are chained.
         length = max(depth, 1)
-        ends = self._summarise(rows, {"end": end_state(column, length)})
+        if length > 1:
+            ends = self._summarise(rows, {"end": end_state(column, length)})
+        else:
+            # One value is a plain aggregate, for which no row has to be shuffled again.
+            last_known = F.max_by(column, F.when(F.col(column).isNotNull(), self.slicing.row_key))
+            end = F.struct(F.count("*").alias("n"), F.array(last_known).alias("tail"))
+            ends = self._summarise(self.rows, {"end": end})
         known_before = F.last(F.col("end.tail")[0], ignorenulls=True).over(self._earlier_slices)
         filled = F.array(*[F.coalesce(F.col("end.tail")[i], known_before) for i in range(length)])
         ends = ends.withColumn("tail", F.slice(filled, 1, F.col("end.n")))

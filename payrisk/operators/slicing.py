@@ -3,7 +3,7 @@
 A window or a join sends all rows of a key to one task, and one customer or scorer can hold a large share of a
 table. As in a distributed sort, a sample of bounded size shows which groups are large and where to cut them. The
 sample only balances the work: every row is processed, and any choice of cuts gives the same results. The cuts
-become constants of the plan, so a task that is run again puts each row into the same slice.
+are fixed before any row is sliced, so a task that is run again puts each row into the same slice.
 """
 
 import math
@@ -15,26 +15,31 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.operators.small import collect_small, constant
+from payrisk.operators.small import collect_small, local_table
+from payrisk.sources.scratch import store
 
 SLICE = "_slice"
 
 PARTITION_SETTINGS = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
 
 # A table gets several slices per shuffle partition, so that hashing spreads them evenly. The limit on their number
-# bounds the sample, the constants in the plan and the broadcast summaries.
+# bounds the sample, the broadcast cuts and the broadcast summaries.
 MIN_SLICE_ROWS_SETTING = "spark.payrisk.minSliceRows"
 MIN_SLICE_ROWS = 1_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 100_000
 SAMPLED_ROWS_PER_SLICE = 32
 
+# The first levels of the search compare with constants of the plan, and any further ones with a broadcast page of cuts.
+CONSTANT_LEVELS = 8
+
 
 @dataclass(frozen=True)
 class Slicing:
     """Where to cut. A cut is the key of a slice's first row, as JSON: its group's hash, then its order values."""
 
-    group_hash: Column
+    spark: SparkSession
+    group_hash: str
     row_key: Column
     key_type: str
     cuts: Sequence[str]
@@ -44,16 +49,19 @@ class Slicing:
     def of(cls, df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> "Slicing":
         """Choose cuts for a table, which takes a count and one scan of its key columns."""
         # The casts make another table's narrower key type hash alike.
-        group_hash = F.xxhash64(F.lit(0), *[F.col(name).cast(df.schema[name].dataType) for name in group])
-        row_key = F.struct(group_hash.alias("hash"), *[value.alias(f"by{i}") for i, value in enumerate(order)])
+        casts = "".join(f", CAST(`{name}` AS {df.schema[name].dataType.simpleString()})" for name in group)
+        group_hash = f"xxhash64(0{casts})"
+        row_key = F.struct(F.expr(group_hash).alias("hash"), *[value.alias(f"by{i}") for i, value in enumerate(order)])
         keys = df.select(row_key.alias("key"))
         found = _sample_cuts(keys)
-        return cls(group_hash, row_key, keys.dtypes[0][1], [cut for _, cut in found], [hashed for hashed, _ in found])
+        cuts, cut_hashes = [cut for _, cut in found], [hashed for hashed, _ in found]
+        return cls(df.sparkSession, group_hash, row_key, keys.dtypes[0][1], cuts, cut_hashes)
 
     @cached_property
     def is_cut(self) -> Column:
         """Whether the row's group has several slices."""
-        return self.group_hash.isin(sorted(set(self.cut_hashes))) if self.cuts else F.lit(False)
+        hashes = ",".join(f"{hashed}L" for hashed in sorted(set(self.cut_hashes)))
+        return F.expr(f"{self.group_hash} IN ({hashes})") if hashes else F.lit(False)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add ``SLICE``: the number of cuts at or before the row, or 0 in a group without cuts.
@@ -61,23 +69,50 @@ class Slicing:
         This is a binary search with one projection per level, which keeps it in generated code.
         """
         df = df.select("*", F.when(self.is_cut, self.row_key).alias("_key"), F.lit(0).alias(SLICE))
-        for power in reversed(range(len(self.cuts).bit_length())):
-            level = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
-            pivot = F.get(F.from_json(F.lit(f"[{level}]"), f"array<{self.key_type}>"), SLICE)
-            df = df.withColumn(SLICE, 2 * F.col(SLICE) + F.when(pivot <= F.col("_key"), 1).otherwise(0))
-        return df.drop("_key")
+        for power in reversed(range(self._page_levels, len(self.cuts).bit_length())):
+            level = self._parsed(F.lit(_json_list(self.cuts[2**power - 1 :: 2 ** (power + 1)])))
+            df = _descend(df, F.get(level, SLICE))
+        if self._page_levels:
+            df = df.join(F.broadcast(self._pages), SLICE, "left").select(*df.columns, "_page")
+        for depth, power in enumerate(reversed(range(self._page_levels))):
+            df = _descend(df, F.get("_page", (2 * (F.col(SLICE) % 2**depth) + 1) * 2**power - 1))
+        return df.drop("_key", "_page")
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Copy each row of another table to every slice of its group."""
-        return df.withColumn(SLICE, F.explode(self._slices_of_group) if self.cuts else F.lit(0))
+        if not self.cuts:
+            return df.withColumn(SLICE, F.lit(0))
+        spanned = df.join(F.broadcast(self._spans), F.expr(self.group_hash) == F.col("_hash"), "left")
+        first, last = (F.coalesce(name, F.lit(0)) for name in ("_first", "_last"))
+        return spanned.select(*df.columns, F.explode(F.sequence(first, last)).alias(SLICE))
+
+    @property
+    def _page_levels(self) -> int:
+        return max(len(self.cuts).bit_length() - CONSTANT_LEVELS, 0)
 
     @cached_property
-    def _slices_of_group(self) -> Column:
-        hashes = sorted(set(self.cut_hashes))
-        spans = [(bisect_left(self.cut_hashes, hashed), bisect_right(self.cut_hashes, hashed)) for hashed in hashes]
-        group_no = F.array_position(constant(hashes, "array<bigint>"), self.group_hash) - 1
-        span = constant(spans, "array<array<int>>")[group_no]
-        return F.when(self.is_cut, F.sequence(span[0], span[1])).otherwise(F.array(F.lit(0)))
+    def _pages(self) -> DataFrame:
+        size = 2**self._page_levels
+        pages = [_json_list(self.cuts[first : first + size]) for first in range(0, len(self.cuts), size)]
+        table = local_table(self.spark, enumerate(pages), f"{SLICE} int, _page string")
+        return store(table.withColumn("_page", self._parsed(F.col("_page"))))
+
+    @cached_property
+    def _spans(self) -> DataFrame:
+        """The first and the last slice of each group that has cuts."""
+        spans = [(h, bisect_left(self.cut_hashes, h), bisect_right(self.cut_hashes, h)) for h in set(self.cut_hashes)]
+        return local_table(self.spark, spans, "_hash bigint, _first int, _last int")
+
+    def _parsed(self, cuts: Column) -> Column:
+        return F.from_json(cuts, f"array<{self.key_type}>")
+
+
+def _json_list(cuts: Sequence[str]) -> str:
+    return f"[{','.join(cuts)}]"
+
+
+def _descend(df: DataFrame, pivot: Column) -> DataFrame:
+    return df.withColumn(SLICE, 2 * F.col(SLICE) + F.when(pivot <= F.col("_key"), 1).otherwise(0))
 
 
 def _rows_per_slice(spark: SparkSession, n_rows: int) -> int:

@@ -66,5 +66,5 @@ def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score of a known invoice, once, with that invoice and its label."""
     tables = Warehouse(spark, data_dir)
-    scores = tables.read("bureau_scores").dropna(subset="score").distinct()
+    scores = tables.read("bureau_scores").dropna(subset="score").repartition("invoice_id").distinct()
     return scores.join(with_label(tables.invoices), "invoice_id")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.jobs.training import split_table
 from payrisk.operators import cleaning, features, splits
 from payrisk.operators.cleaning import Customers
-from payrisk.sources.schemas import INVOICE_KEYS
 from payrisk.sources.warehouse import Warehouse
 
 
@@ -47,8 +46,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven capacity and payment-history features of every past invoice."""
     tables = Warehouse(spark, data_dir)
-    table = features.engineered_table(tables.invoices, customers_in(tables))
-    return table.select(*INVOICE_KEYS, *features.BEHAVIOUR_COLUMNS)
+    return features.behaviour_table(tables.invoices, customers_in(tables))
 
 
 def engineered_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

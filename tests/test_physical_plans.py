@@ -46,6 +46,23 @@ def test_one_shuffle_of_the_invoices_serves_their_history_and_all_lookups(plan_o
     assert from_result_to_invoices.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "query, n_scans, n_shuffles, n_shuffles_of_invoices",
+    [
+        (tables.labelled_invoices, 2, 8, 1),
+        (tables.behaviour_features, 3, 9, 2),
+        (tables.engineered_training_table, 3, 10, 2),
+    ],
+    ids=["labelled", "behaviour", "engineered"],
+)
+def test_scans_and_shuffles_of_the_whole_plan(plan_of, query, n_scans, n_shuffles, n_shuffles_of_invoices):
+    """A second ordering of invoices, for a look-back over several rows, takes in only the customers that are cut."""
+    plan = plan_of(query)
+    assert len(re.findall(r"FileScan.*/invoices.parquet", plan)) == n_scans
+    assert plan.count("Exchange hashpartitioning") <= n_shuffles
+    assert len(re.findall(r"Sort \[customer_id.*invoice_id#", plan)) == n_shuffles_of_invoices
+
+
 def test_the_time_cut_reaches_the_scan_and_unused_columns_do_not(plan_of):
     plan = plan_of(splits.default_rate_by_month)
     assert "PushedFilters: [Or(LessThan(ref_month" in plan

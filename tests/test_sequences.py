@@ -1,13 +1,14 @@
 """Sliced windows and joins give what plain ones would, wherever the groups are cut."""
 
 import random
+from dataclasses import replace
 from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from payrisk.operators.sequences import Sequences, lag_names, with_place
-from payrisk.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE
+from payrisk.operators.slicing import MIN_SLICE_ROWS_SETTING, SLICE, Slicing
 from payrisk.operators.small import local_table
 from tests.compare import assert_same_rows
 
@@ -70,6 +71,17 @@ def test_a_group_with_a_third_of_the_rows_is_cut_and_small_groups_are_not(spark)
     assert n_small_slices == 5_000
 
 
+def test_eighty_thousand_cuts_stay_out_of_the_plan(spark):
+    df = spark.range(80_000).select((F.col("id") % 3).alias("grp"), "id")
+    cuts = df.select(F.struct(F.xxhash64(F.lit(0), "grp").alias("hash"), F.col("id").alias("by0")).alias("key"))
+    hashes, keys = zip(*cuts.orderBy("key").select("key.hash", F.to_json("key")).collect())
+    slicing = replace(Slicing.of(df, ["grp"], [F.col("id")]), cuts=keys, cut_hashes=hashes)
+    numbered = Sequences(slicing.assign(df), ["grp"], [F.col("id")], slicing).with_position("number").rows
+    assert len(numbered._jdf.queryExecution().executedPlan().toString()) < 200_000
+    found = numbered.toArrow().to_pandas()
+    assert (found.number == found.id // 3 + 1).all() and sorted(found[SLICE]) == list(range(1, 80_001))
+
+
 def test_slices_are_the_same_when_lost_work_is_done_again(spark):
     df = spark.range(5_000, numPartitions=7).select(F.xxhash64("id").alias("step"))
     numbered = Sequences.of(df, [], ["step"]).with_position("number").rows
