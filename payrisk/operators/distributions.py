@@ -1,19 +1,20 @@
 """The numbers behind summary tables, histograms, density curves, bar charts and correlation maps."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.numbers import clip, edges_below, pearson, percent, round_half_even
-from payrisk.operators.quantiles import QUARTILES, column_quantiles, quantile_table
+from payrisk.functions.numbers import clip, edges_below, percent, round_half_even
+from payrisk.operators.quantiles import QUARTILES, column_quantiles, grouped_quantiles
 from payrisk.operators.reshape import stack_numbers, summarise_categories, summarise_columns
 from payrisk.operators.sequences import Sequences, with_place
 from payrisk.operators.small import for_sketching, join_small, local_table
 from payrisk.sources.scratch import materialize
 
 TAILS = (0.01, 0.99)
+SUMMARY_COLUMNS = ["n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
 # Sketched quantiles are off by at most one rank in this many.
 SKETCH_ACCURACY = 4_000
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
@@ -21,7 +22,18 @@ KERNEL_REACH = 39
 
 
 def describe(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each feature, overall or in a few groups."""
+    """Count, mean, sample deviation, extremes and exact quartiles of each feature, overall or in groups."""
+    if by:
+        quartiles = grouped_quantiles(stack_numbers(df, features, by), [*by, "feature"], QUARTILES)
+    else:
+        quartiles = _quantile_table(df, features, QUARTILES)
+    series = F.struct(*by, "feature").alias("series")
+    summary = moments(df, features, by).select("*", series).join(quartiles.select(series, *QUARTILES), "series", "left")
+    return summary.select(*by, "feature", *SUMMARY_COLUMNS)
+
+
+def moments(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The figures of ``describe`` that one scan gives: all but the quartiles."""
 
     def statistics(name: str) -> dict[str, Column]:
         value = F.when(~F.isnan(name), F.col(name).cast("double"))
@@ -33,10 +45,7 @@ def describe(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) ->
             "max_value": F.max(value),
         }
 
-    series = [*by, "feature"]
-    quartiles = quantile_table(stack_numbers(df, features, by), series, QUARTILES).drop("n_values")
-    summary = join_small(summarise_columns(df, features, statistics, by), quartiles, series, "left")
-    return summary.select(*series, "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    return summarise_columns(df, features, statistics, by)
 
 
 def exact_percentiles(df: DataFrame, features: Sequence[str], pcts: Sequence[int]) -> DataFrame:
@@ -60,9 +69,14 @@ def winsorize(df: DataFrame, features: Sequence[str], tails: tuple[float, float]
     return df.withColumns({f"{name}_clipped": clip(F.col(name), *bounds[name].values) for name in features})
 
 
-def histogram(df: DataFrame, features: Sequence[str], bins: int = 30, tails: tuple[float, float] = TAILS) -> DataFrame:
-    """Equal-width bins over the clipped values, empty bins included. Tails of (0, 1) clip nothing."""
-    clipped, bounds = _clipped_values(df, features, tails)
+def clip_bounds(df: DataFrame, features: Sequence[str], tails: tuple[float, float] = TAILS) -> DataFrame:
+    """Per ``feature`` that has values: ``n_values`` and the quantiles ``lo`` and ``hi``. (0, 1) clips nothing."""
+    return _quantile_table(df, features, {"lo": tails[0], "hi": tails[1]})
+
+
+def histogram(df: DataFrame, features: Sequence[str], bins: int = 30, bounds: DataFrame | None = None) -> DataFrame:
+    """Equal-width bins over the values, limited to their ``clip_bounds``; empty bins included."""
+    clipped, bounds = _clipped_values(df, features, bounds)
     margin = F.when(F.col("lo") == F.col("hi"), 0.5).otherwise(0.0)
     start = F.col("lo") - margin
     width = (F.col("hi") + margin) - start
@@ -80,14 +94,14 @@ def histogram(df: DataFrame, features: Sequence[str], bins: int = 30, tails: tup
 
 
 def density_curve(
-    df: DataFrame, features: Sequence[str], points: int = 200, tails: tuple[float, float] = TAILS
+    df: DataFrame, features: Sequence[str], points: int = 200, bounds: DataFrame | None = None
 ) -> DataFrame:
     """A Gaussian kernel density of the clipped values on an even grid, with Scott's bandwidth.
 
     Each distinct value adds to the grid points within its kernel's reach. The bandwidth shrinks as the data grows,
     so on a large table these are only a handful.
     """
-    clipped, bounds = _clipped_values(df, features, tails)
+    clipped, bounds = _clipped_values(df, features, bounds)
     bounds = bounds.where(F.col("lo") < F.col("hi"))
     spreads = clipped.groupBy("feature").agg(F.stddev_samp("value").alias("spread"))
     kernels = materialize(
@@ -159,25 +173,45 @@ def category_means(totals: DataFrame, features: Sequence[str], decimals: int = 2
 
 
 def correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Pearson's r of each feature with each earlier one, over the rows where both are present."""
+    """Pearson's r of each feature with each earlier one, over the rows where both are present.
+
+    One aggregate gives the moments of the rows with each pattern of gaps, and each pair merges its own patterns.
+    """
     pairs = [(a, b) for place, a in enumerate(features) for b in features[:place]]
-    points = [F.struct(F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b")) for a, b in pairs]
-    measured = (
-        df.select(F.posexplode(F.array(*points)).alias("pair", "point"))
-        .select("pair", "point.*")
-        .dropna()
-        .groupBy("pair")
-        .agg(F.count("*").alias("n_pairs"), pearson("a", "b").alias("pearson_r"))
-    )
+    numbers = df.select(*[F.when(~F.isnan(name), F.col(name).cast("double")).alias(name) for name in features])
+    figures = {"mean": F.avg, "variance": F.var_pop, "least": F.min, "most": F.max}
+
+    def of_pair(number: int, a: str, b: str) -> Column:
+        sides = [F.struct(*[figure(name).alias(label) for label, figure in figures.items()]) for name in (a, b)]
+        together = [F.lit(number).alias("pair"), F.count("*").alias("n"), F.covar_pop(a, b).alias("covariance")]
+        return F.struct(*together, sides[0].alias("a"), sides[1].alias("b"))
+
+    patterns = numbers.groupBy(*map(F.isnull, features))
+    parts = patterns.agg(F.array(*[of_pair(number, *pair) for number, pair in enumerate(pairs)]).alias("parts"))
+    n, whole = F.col("n"), Window.partitionBy("pair")
+    shifts = {f"d{s}": F.col(s)["mean"] - F.sum(n * F.col(s)["mean"]).over(whole) / F.sum(n).over(whole) for s in "ab"}
+    parts = parts.select(F.inline("parts")).where("covariance IS NOT NULL").withColumns(shifts)
+
+    spread_a, spread_b = (F.sqrt(F.sum(n * (F.col(s)["variance"] + F.col(f"d{s}") ** 2))) for s in "ab")
+    r = F.try_divide(F.sum(n * (F.col("covariance") + F.col("da") * F.col("db"))), spread_a * spread_b)
+    both_vary = (F.min("a.least") < F.max("a.most")) & (F.min("b.least") < F.max("b.most"))
+    pearson_r = F.when(both_vary, clip(r, -1.0, 1.0))
+    measured = parts.groupBy("pair").agg(F.sum(n).alias("n_pairs"), pearson_r.alias("pearson_r"))
     numbered = [(number, a, b) for number, (a, b) in enumerate(pairs)]
     names = local_table(df.sparkSession, numbered, "pair int, feature_a string, feature_b string")
     return join_small(names, measured, ["pair"], "left").fillna({"n_pairs": 0}).drop("pair")
 
 
-def _clipped_values(df: DataFrame, features: Sequence[str], tails: tuple[float, float]) -> tuple[DataFrame, DataFrame]:
+def _quantile_table(df: DataFrame, features: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    found = column_quantiles(df, features, list(probabilities.values()))
+    schema = ", ".join(["feature string", "n_values bigint", *[f"{name} double" for name in probabilities]])
+    return local_table(df.sparkSession, [(name, n, *values) for name, (n, values) in found.items() if n], schema)
+
+
+def _clipped_values(df: DataFrame, features: Sequence[str], bounds: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The stacked values limited to ``lo`` and ``hi``, and the table of these bounds."""
     values = stack_numbers(df, features)
-    bounds = quantile_table(values, ["feature"], {"lo": tails[0], "hi": tails[1]})
+    bounds = clip_bounds(df, features) if bounds is None else bounds
     clipped = clip(F.col("value"), F.col("lo"), F.col("hi"))
     return join_small(values, bounds, ["feature"]).withColumn("value", clipped), bounds
 

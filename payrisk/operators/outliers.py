@@ -1,6 +1,6 @@
 """Outliers by the interquartile rule: values strictly more than 1.5 interquartile ranges outside the quartiles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,10 @@ class Box(NamedTuple):
     q50: Column
     q75: Column
 
+    @classmethod
+    def of(cls, quartiles: Sequence[float | None]) -> "Box":
+        return cls(*[F.lit(value).cast("double") for value in quartiles])
+
     @property
     def fence_lo(self) -> Column:
         return self.q25 - FENCE_DISTANCE * (self.q75 - self.q25)
@@ -34,7 +38,7 @@ class Box(NamedTuple):
 
 def find_boxes(df: DataFrame, features: Sequence[str]) -> dict[str, Box]:
     found = column_quantiles(df, features, list(QUARTILES.values()))
-    return {name: Box(*[F.lit(value).cast("double") for value in values]) for name, (_, values) in found.items()}
+    return {name: Box.of(values) for name, (_, values) in found.items()}
 
 
 def outlier_rows(df: DataFrame, feature: str) -> DataFrame:
@@ -49,9 +53,9 @@ def with_outlier_flag(df: DataFrame, feature: str) -> DataFrame:
     return df.withColumn("is_outlier", F.coalesce(box.excludes(F.col(feature)), F.lit(False)))
 
 
-def box_summary(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of each feature that has values."""
-    boxes = find_boxes(df, features)
+def box_summary(df: DataFrame, features: Sequence[str], boxes: Mapping[str, Box] | None = None) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of each feature that has values. Pass the ``boxes`` if they are known."""
+    boxes = boxes or find_boxes(df, features)
 
     def statistics(name: str) -> dict[str, Column]:
         box, value = boxes[name], F.col(name).cast("double")

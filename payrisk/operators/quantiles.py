@@ -7,16 +7,19 @@ are shuffled, and only the cells at the wanted ranks are fetched. Two or three s
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from decimal import Decimal
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import BooleanType, IntegerType
 
 from payrisk.operators.reshape import stack_numbers
+from payrisk.operators.sequences import Sequences
 from payrisk.operators.small import collect_small, constant, join_small, local_table, schema_after
+from payrisk.sources.scratch import materialize
 
 # The resolution of the first scan and of each later one. They bound the rows that one task sees per series or cell.
 CELLS_PER_DOUBLING = 32
@@ -45,12 +48,24 @@ def column_quantiles(df: DataFrame, features: Sequence[str], probabilities: Sequ
     return {name: found.get((name,), Quantiles(0, [None] * len(probabilities))) for name in features}
 
 
-def quantile_table(values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """One row per series with ``n_values`` and one column per named quantile; small enough to broadcast."""
-    found = series_quantiles(values, by, list(probabilities.values()))
-    schema = schema_after(values.select(*by), n_values=LongType(), **dict.fromkeys(probabilities, DoubleType()))
-    rows = [(*series, n_values, *quantiles) for series, (n_values, quantiles) in found.items()]
-    return local_table(values.sparkSession, rows, schema)
+def grouped_quantiles(values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    """One row per series, with a column per named quantile of the non-null column ``value``.
+
+    There may be any number of series, so nothing is fetched: each series' distinct values are ranked in slices.
+    """
+    _check(probabilities.values())
+    counts = materialize(values.groupBy(*by, "value").count())
+    ranked = Sequences.of(counts, by, ["value"]).with_running_sums({"seen": F.col("count")}).to_frame()
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("seen") > rank, F.col("value")))
+
+    def quantile(q: float) -> Column:
+        position = F.lit(Decimal(str(q))).cast("decimal(18,17)") * (F.col("seen_total") - 1).cast("decimal(19,0)")
+        below, above = at_rank(F.floor(position)), at_rank(F.ceil(position))
+        return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1).cast("double"))
+
+    return ranked.groupBy(*by).agg(*[quantile(q).alias(name) for name, q in probabilities.items()])
 
 
 def series_quantiles(values: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> dict[tuple, Quantiles]:
@@ -58,8 +73,7 @@ def series_quantiles(values: DataFrame, by: Sequence[str], probabilities: Sequen
 
     Quantile q interpolates linearly at the zero-based position q(m - 1) among a series' m sorted values.
     """
-    if not all(0 <= q <= 1 for q in probabilities):
-        raise ValueError(f"Quantiles lie between 0 and 1, got {list(probabilities)}")
+    _check(probabilities)
     cells, sizes = _cells_near(values, by, probabilities)
     positions = {series: [Fraction(str(q)) * (size - 1) for q in probabilities] for series, size in sizes.items()}
     wanted = {
@@ -97,6 +111,11 @@ def values_at_ranks(
         wanted = [(cell.series, rank) for cell, ranks in unsettled.items() for rank in ranks]
 
 
+def _check(probabilities: Collection[float]) -> None:
+    if not all(0 <= q <= 1 for q in probabilities):
+        raise ValueError(f"Quantiles lie between 0 and 1, got {list(probabilities)}")
+
+
 def _count_cells(values: DataFrame, by: Sequence[str], *cell_keys: Column) -> DataFrame:
     counted = values.groupBy(*by, *cell_keys).agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("size")

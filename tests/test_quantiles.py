@@ -53,6 +53,15 @@ def test_a_null_group_is_described_like_any_other(spark):
     assert_same_rows(described, [(None, 4, 1.0015), ("a", 0, None)])
 
 
+def test_any_number_of_groups_get_their_quartiles(spark):
+    df = spark.range(450_000).select(F.least(F.expr("id DIV 3"), F.lit(100_000)).alias("grp"), "id")
+    described = distributions.describe(df, ["id"], by=["grp"]).select("grp", "q25", "q50", "q75").toArrow()
+    groups, *quartiles = (column.to_numpy() for column in described.sort_by("grp").columns)
+    assert len(groups) == 100_001
+    for found, q in zip(quartiles, [0.25, 0.5, 0.75]):
+        assert np.array_equal(found, 3 * groups + q * np.where(groups < 100_000, 2, 149_999))
+
+
 def test_a_constant_feature_has_a_widened_histogram_one_bin_and_no_density(spark):
     df = spark.range(5).select(F.lit(3.0).alias("x"))
     filled = distributions.histogram(df, ["x"]).where("n_values > 0")
