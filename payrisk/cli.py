@@ -4,13 +4,14 @@ import argparse
 import importlib
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.jobs import explanation, exploration, scoring, staging, training
+from payrisk.jobs import explanation, exploration, scoring, staging, training, univariate
 from payrisk.jobs.refresh import FeatureStore, ProfileStore
-from payrisk.models.variants import BOOSTED_ENGINEERED, VARIANTS, load_model
+from payrisk.models.variants import BOOSTED_ENGINEERED, MAX_BOOSTING_ROWS, VARIANTS, load_model
 from payrisk.operators.splits import TEST_SHARE
 from payrisk.plans.tables import customers_in, scoring_table_with_history
 from payrisk.session import build_session
@@ -36,8 +37,14 @@ OPTIONS = {
     "--model": {"default": "trained", "help": "output folder of an earlier 'train' (default: %(default)s)"},
     "--sep": {"default": ";", "help": "field separator of the raw files (default: %(default)s)"},
     "--raw-names": {"help": "JSON file that maps table and column names to those used in the raw folder"},
+    "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted text; each file is then one task"},
     "--test-share": {"type": float, "default": TEST_SHARE, "help": "share of the latest invoices to hold out"},
     "--variants": {"nargs": "+", "choices": [variant.name for variant in VARIANTS], "help": "default: all"},
+    "--by-customer": {"nargs": "+", "default": [], "help": "variants to test on held-out customers instead"},
+    "--max-training-rows": {
+        "type": int,
+        "help": f"fit classifiers on a sample of this size (default: {MAX_BOOSTING_ROWS:,} for trees, else all rows)",
+    },
     "--save": {"default": BOOSTED_ENGINEERED.name, "help": "the variant to save (default: %(default)s)"},
     "--use-history": {"action": "store_true", "help": "continue the features from each customer's past invoices"},
     "store": {"choices": ["features", "profile"]},
@@ -57,9 +64,10 @@ def stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write summaries, correlations and evidence tables of the training invoices."""
-    tables = Warehouse(spark, args.processed)
-    report = exploration.explore(tables.invoices, customers_in(tables), Warehouse(spark, args.output), args.test_share)
+    """Write summaries, chart figures, correlations and evidence tables of the training invoices."""
+    tables, target = Warehouse(spark, args.processed), Warehouse(spark, args.output)
+    univariate.describe_measures(tables.invoices, tables.registry, tables.profile, target, args.test_share)
+    report = exploration.explore(tables.invoices, customers_in(tables), target, args.test_share)
     return report.where("is_total").select("feature", "n_obs", "bad_row_pct", "iv").orderBy("iv", ascending=False)
 
 
@@ -67,9 +75,10 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare the model variants on the latest invoices and save one."""
     tables, target = Warehouse(spark, args.processed), Warehouse(spark, args.output)
     variants = [variant for variant in VARIANTS if not args.variants or variant.name in args.variants]
-    customers = customers_in(tables)
-    ranked = training.compare_and_save(tables.invoices, customers, target, variants, args.save, args.test_share)
-    return ranked.orderBy("place")
+    if args.max_training_rows is not None:
+        variants = [replace(variant, max_training_rows=args.max_training_rows) for variant in variants]
+    choices = variants, args.save, args.test_share, args.by_customer
+    return training.compare_and_save(tables.invoices, customers_in(tables), target, *choices).orderBy("place")
 
 
 def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,11 +134,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 COMMANDS = {
-    stage: ["--raw", "--processed", "--sep", "--raw-names"],
+    stage: ["--raw", "--processed", "--sep", "--raw-names", "--multi-line"],
     explore: ["--processed", "--output", "--test-share"],
-    train: ["--processed", "--output", "--test-share", "--variants", "--save"],
+    train: ["--processed", "--output", "--test-share", "--variants", "--save", "--by-customer", "--max-training-rows"],
     explain: ["--processed", "--model", "--output", "--test-share"],
-    score: ["--raw", "--processed", "--model", "--output", "--use-history", "--sep", "--raw-names"],
+    score: ["--raw", "--processed", "--model", "--output", "--use-history", "--sep", "--raw-names", "--multi-line"],
     worklist: ["--processed", "--model", "--output"],
     refresh: ["store", "--delivery", "--processed", "--output"],
     stream: ["stream", "--inbox", "--processed", "--output", "--model", "--interval"],
@@ -152,4 +161,4 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _warehouse_with_raw_zone(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     raw_names = json.loads(Path(args.raw_names).read_text(encoding="utf-8")) if args.raw_names else {}
-    return Warehouse(spark, args.processed, args.raw, raw_names)
+    return Warehouse(spark, args.processed, args.raw, raw_names, args.multi_line)

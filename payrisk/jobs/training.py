@@ -1,9 +1,11 @@
 """The modelling jobs: comparing variants on later invoices, and replaying monthly refits."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from payrisk.models.variants import (
     VARIANTS,
     SingleClassError,
     Variant,
-    fit_all,
     inputs_of,
     save_model,
     with_score,
@@ -23,10 +24,10 @@ from payrisk.operators.cleaning import Customers
 from payrisk.operators.features import BASELINE_COLUMNS, baseline_table, engineered_table
 from payrisk.operators.reshape import union_all, union_named
 from payrisk.operators.small import collect_small, join_small, local_table
-from payrisk.operators.splits import TEST_SHARE, is_training, time_split
+from payrisk.operators.splits import TEST_SHARE, is_training, ordered_split, time_split
 from payrisk.session import run_together
-from payrisk.sources.schemas import INVOICE_KEYS
-from payrisk.sources.scratch import materialize
+from payrisk.sources.schemas import INVOICE_KEYS, TIME_ORDER
+from payrisk.sources.scratch import materialize, store
 from payrisk.sources.warehouse import Warehouse
 
 
@@ -44,39 +45,47 @@ def split_table(
 def modelling_table(
     invoices: DataFrame, customers: Customers, inputs: Sequence[str], test_share: float = TEST_SHARE
 ) -> DataFrame:
-    """The ``split_table``, computed once for fitting and scoring."""
-    return materialize(split_table(invoices, customers, inputs, test_share))
+    """The ``split_table``, computed once. Each later step reads only its own split and columns."""
+    return store(split_table(invoices, customers, inputs, test_share), ["split"])
 
 
-def compare_and_save(
-    invoices: DataFrame,
-    customers: Customers,
-    target: Warehouse,
-    variants: Sequence[Variant] = VARIANTS,
-    chosen: str = BOOSTED_ENGINEERED.name,
-    test_share: float = TEST_SHARE,
-) -> DataFrame:
-    """Fit each variant on the earlier invoices, rank them on the later ones, and save the chosen one.
+def split_by_customer(table: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """A ``modelling_table`` split anew, so that the customers with the highest ids are held out."""
+    return store(ordered_split(table, ["customer_id", *TIME_ORDER], test_share).select(table.columns), ["split"])
 
-    Writes ``test_probabilities``, ``roc_points``, ``precision_recall_points``, the returned ``leaderboard`` and the
-    model.
+
+class Experiment(NamedTuple):
+    """A variant, and the modelling table whose split gives it its own training and test rows."""
+
+    variant: Variant
+    table: DataFrame
+
+
+def compare(experiments: Sequence[Experiment], target: Warehouse) -> tuple[DataFrame, dict[str, PipelineModel]]:
+    """Fit each variant on its training rows and rank them on their test rows; returns the ranking and the models.
+
+    Writes ``test_probabilities``, ``roc_points``, ``precision_recall_points`` and the ``leaderboard``.
     """
-    if chosen not in [variant.name for variant in variants]:
-        raise ValueError(f"The chosen model {chosen!r} is not among the variants")
-    table = modelling_table(invoices, customers, inputs_of(variants), test_share)
-    training, test = table.where(is_training()), table.where(~is_training())
-    models = fit_all(variants, training)
-    save_model(target.spark, models[chosen], target.processed)
+    names = [variant.name for variant, _ in experiments]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Each experiment needs a variant with a name of its own, got {names}")
 
-    predictions = union_named({name: with_score(model, test) for name, model in models.items()}, "variant")
-    scored = target.write("test_probabilities", predictions.select("variant", "invoice_id", "label", "score"))
+    def run(variant: Variant, table: DataFrame) -> tuple[PipelineModel, int, DataFrame]:
+        training, test = table.where(is_training()), table.where(~is_training())
+        model = variant.fit(training)
+        return model, training.count(), with_score(model, test).select("invoice_id", "label", "score")
+
+    models, sizes, predictions = zip(*run_together(target.spark, [partial(run, *given) for given in experiments]))
+    scored = target.write("test_probabilities", union_named(dict(zip(names, predictions)), "variant"))
     thresholds = materialize(metrics.threshold_table(scored, ["variant"]))
     target.write("roc_points", metrics.roc_points(thresholds, ["variant"]))
     target.write("precision_recall_points", metrics.precision_recall_points(thresholds, ["variant"]))
-    leaderboard = metrics.rank_by_auc(metrics.summarise_thresholds(thresholds, ["variant"]), "variant").select(
+    ranked = metrics.rank_by_auc(metrics.summarise_thresholds(thresholds, ["variant"]), "variant")
+    sizes = local_table(target.spark, zip(names, sizes), "variant string, n_train bigint")
+    leaderboard = join_small(ranked, sizes, ["variant"]).select(
         "variant",
         "place",
-        F.lit(training.count()).cast("bigint").alias("n_train"),
+        "n_train",
         F.col("n_scored").alias("n_test"),
         F.col("n_bad").alias("n_test_bad"),
         "auc",
@@ -85,7 +94,30 @@ def compare_and_save(
         "average_precision",
         "brier",
     )
-    return target.write("leaderboard", leaderboard)
+    return target.write("leaderboard", leaderboard), dict(zip(names, models))
+
+
+def compare_and_save(
+    invoices: DataFrame,
+    customers: Customers,
+    target: Warehouse,
+    variants: Sequence[Variant] = VARIANTS,
+    chosen: str = BOOSTED_ENGINEERED.name,
+    test_share: float = TEST_SHARE,
+    by_customer: Collection[str] = (),
+) -> DataFrame:
+    """``compare`` the variants on the latest invoices, and save the chosen one.
+
+    The variants named in ``by_customer`` are instead tested on held-out customers.
+    """
+    names = [variant.name for variant in variants]
+    if unknown := [name for name in (chosen, *by_customer) if name not in names]:
+        raise ValueError(f"The model {unknown[0]!r} is not among the variants")
+    table = modelling_table(invoices, customers, inputs_of(variants), test_share)
+    tables = dict.fromkeys(by_customer, split_by_customer(table, test_share)) if by_customer else {}
+    leaderboard, models = compare([Experiment(own, tables.get(own.name, table)) for own in variants], target)
+    save_model(target.spark, models[chosen], target.processed)
+    return leaderboard
 
 
 def compare_holdouts(tables: Mapping[str, DataFrame], variant: Variant) -> DataFrame:

@@ -1,20 +1,26 @@
 """The two classifiers, as MLlib estimators of ``label`` from ``features``."""
 
 import threading
-from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import PCA, PCAModel, VectorSlicer
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.param import Param, Params
 from pyspark.sql import DataFrame
 
 # Below this share of the total variance, a principal axis is rounding noise.
 NEGLIGIBLE_VARIANCE = 1e-10
 
-# PCA ends in a LAPACK call. The JVM's fallback LAPACK works out its machine constants without locking, and two calls
-# at once can corrupt them for the life of the JVM, so models that are fitted side by side take turns at this step.
-_lapack_turn = threading.Lock()
+# A rotation is a dense square matrix. Wider inputs stay sparse, and the solver goes on to a finer tolerance instead.
+MAX_ROTATED_INPUTS = 256
+UNROTATED_TOLERANCE = 1e-12
+
+# PCA ends in a LAPACK call. The JVM's fallback LAPACK works out its machine constants in its first call, without
+# locking, and a second call during that one can corrupt them for the life of the JVM.
+_first_lapack_call = threading.Lock()
+_lapack_is_ready = threading.Event()
 
 
 def boosted_trees(n_trees: int = 300, learning_rate: float = 0.05, max_depth: int = 4, seed: int = 42) -> GBTClassifier:
@@ -28,35 +34,43 @@ class RidgeLogistic(Estimator):
     Full sets of indicators are collinear. In the directions in which only the penalty acts, the solver needs
     hundreds of passes or stops short, which shifts the predictions for unseen categories. So the inputs are first
     rotated onto their principal axes, which changes neither the loss nor the penalty, and the axes without
-    variance, whose optimal coefficient is 0, are dropped. The same minimum is then reached in about 30 passes.
+    variance, whose optimal coefficient is 0, are dropped. The same minimum is then reached in about 30 passes. It
+    is rotated back, so the fitted model is a plain one of the original inputs.
     """
 
+    numRows = Param(Params._dummy(), "numRows", "the number of training rows, if it is known")
+
     def __init__(self, penalty: float = 1.0, max_iterations: int = 500):
         super().__init__()
+        self._setDefault(numRows=None)
         self.penalty = penalty
         self.max_iterations = max_iterations
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        all_axes = PCA(k=len(dataset.first()["features"]), inputCol="features", outputCol="rotated")
-        with _lapack_turn:
-            rotation = all_axes.fit(dataset)
-        n_axes = max(int(np.sum(rotation.explainedVariance.toArray() > NEGLIGIBLE_VARIANCE)), 1)
-        axes = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(n_axes)))
+    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
+        n_inputs = len(dataset.first()["features"])
         regression = LogisticRegression(
-            featuresCol="axes",
             family="binomial",
-            regParam=self.penalty / dataset.count(),
+            regParam=self.penalty / (self.getOrDefault(self.numRows) or dataset.count()),
             standardization=False,
             maxIter=self.max_iterations,
         )
-        return PipelineModel([rotation, axes, regression.fit(axes.transform(rotation.transform(dataset)))])
+        if n_inputs > MAX_ROTATED_INPUTS:
+            return regression.setTol(UNROTATED_TOLERANCE).fit(dataset)
+        rotation = _principal_axes(dataset, n_inputs)
+        n_axes = max(int(np.sum(rotation.explainedVariance.toArray() > NEGLIGIBLE_VARIANCE)), 1)
+        axes = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(n_axes)))
+        fitted = regression.setFeaturesCol("axes").fit(axes.transform(rotation.transform(dataset)))
+        weights = Vectors.dense(rotation.pc.toArray()[:, :n_axes] @ fitted.coefficients.toArray())
+        in_jvm = "org.apache.spark.ml.classification.LogisticRegressionModel"
+        model = LogisticRegressionModel._create_from_java_class(in_jvm, fitted.uid, weights, fitted.intercept)
+        return model.setFeaturesCol("features")
 
 
-def unrotated_coefficients(stages: Sequence[Transformer]) -> tuple[list[float], float]:
-    """The coefficients of a logistic model's inputs, with any rotation undone, and its intercept."""
-    *rotation_stages, regression = stages
-    weights = regression.coefficients.toArray()
-    if rotation_stages:
-        rotation, axes = rotation_stages
-        weights = rotation.pc.toArray()[:, axes.getIndices()] @ weights
-    return weights.tolist(), regression.intercept
+def _principal_axes(dataset: DataFrame, n_inputs: int) -> PCAModel:
+    all_axes = PCA(k=n_inputs, inputCol="features", outputCol="rotated")
+    with _first_lapack_call:
+        if not _lapack_is_ready.is_set():
+            first = all_axes.fit(dataset)
+            _lapack_is_ready.set()
+            return first
+    return all_axes.fit(dataset)

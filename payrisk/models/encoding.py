@@ -5,21 +5,26 @@ scaler divides by the sample deviation.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions.numbers import category_text, exact_text
+from payrisk.operators.lookups import CategoryTable
 from payrisk.operators.quantiles import column_quantiles
-from payrisk.operators.reshape import group_by_each, stack_numbers
-from payrisk.operators.small import collect_small, local_table
+from payrisk.operators.reshape import group_by_each, stack_numbers, union_all
+from payrisk.operators.sequences import with_row_number
+from payrisk.operators.small import collect_small, join_small, local_table
 from payrisk.session import run_together
+from payrisk.sources.scratch import materialize, store
 
-MAX_INDICATORS = 10_000
+CATEGORIES_SCHEMA = "feature string, category string, n_obs bigint, value int, name string"
 CATALOG_SCHEMA = (
     "feature_no int, feature string, source_column string, "
     "fill_value double, center double, spread double, is_mode boolean"
@@ -41,35 +46,42 @@ class Scale(NamedTuple):
 
 
 class Vocabulary(NamedTuple):
-    """A categorical column's training values in ascending order, and the one that stands in for null."""
+    """A categorical column's number of training values, and the place among them of the one that stands in for null."""
 
     column: str
-    categories: list
-    mode: str | float | None
+    data_type: str
+    size: int = 0
+    mode_no: int = 0
+
+    @property
+    def number_column(self) -> str:
+        return f"{self.column}_no"
 
     def indicators(self) -> Column:
         """1 for the row's category and 0 for the others; all 0 for a value unseen in training."""
-        size = len(self.categories)
-        zeros = F.array_repeat(F.lit(0.0), size)
-        if not size:
-            return zeros
-        # A window slides over 0, ..., 0, 1, 0, ..., 0. Position 0, for an unseen value, leaves the 1 outside it.
-        position = F.array_position(F.lit(self.categories), F.coalesce(self.column, F.lit(self.mode)))
-        return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), size + 2 - position, size)
-
-    def indicator_name(self, category: str | float) -> str:
-        return f"{self.column}={category:.2f}" if isinstance(category, float) else f"{self.column}={category}"
+        number = F.col(self.number_column)
+        parts = [(0.0, number), (1.0, (number < self.size).cast("int")), (0.0, self.size - 1 - number)]
+        return F.concat(*[F.array_repeat(F.lit(value), count) for value, count in parts])
 
 
 class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``features``: the standardised numbers, then the indicators of each categorical column."""
+    """Adds the sparse vector ``features``: the standardised numbers, then the indicators of each categorical column.
+
+    The ``categories`` stay a table, with each one's place in ascending order as its value, and are saved as one.
+    """
 
     scaleValues = Param(Params._dummy(), "scaleValues", "the fields of each numeric column's Scale")
     vocabularyValues = Param(Params._dummy(), "vocabularyValues", "the fields of each categorical column's Vocabulary")
 
-    def __init__(self, scales: Sequence[Scale] = (), vocabularies: Sequence[Vocabulary] = ()):
+    def __init__(
+        self,
+        scales: Sequence[Scale] = (),
+        vocabularies: Sequence[Vocabulary] = (),
+        categories: CategoryTable | None = None,
+    ):
         super().__init__()
         self._set(scaleValues=list(scales), vocabularyValues=list(vocabularies))
+        self.categories = categories
 
     @property
     def scales(self) -> list[Scale]:
@@ -82,29 +94,66 @@ class FeatureEncoderModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def input_columns(self) -> list[str]:
         return [part.column for part in (*self.scales, *self.vocabularies)]
 
-    def feature_array(self) -> Column:
-        """The feature vector as an array of doubles."""
-        numbers = F.array(*[scale.standardized() for scale in self.scales])
-        return F.concat(numbers, *[vocabulary.indicators() for vocabulary in self.vocabularies])
-
-    def feature_names(self) -> list[str]:
-        return [name for name, *_ in self._positions()]
+    def with_category_numbers(self, rows: DataFrame) -> DataFrame:
+        """Add each vocabulary's ``number_column``: the place of the row's category, or the size for an unseen one."""
+        for vocabulary in self.vocabularies:
+            column, data_type, size, mode_no = vocabulary
+            name, category = vocabulary.number_column, exact_text(F.col(column).cast(data_type), data_type)
+            number = F.when(F.col(column).isNull(), mode_no).otherwise(F.coalesce(name, F.lit(size)))
+            rows = self.categories.attach(rows, column, category, name).withColumn(name, number)
+        return rows
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """One row per position of the vector, with its name and the training statistics behind it."""
-        return local_table(spark, [(number, *row) for number, row in enumerate(self._positions())], CATALOG_SCHEMA)
-
-    def _positions(self) -> list[tuple]:
-        numbers = [(scale.column, *scale, None) for scale in self.scales]
-        indicators = [
-            (vocabulary.indicator_name(category), vocabulary.column, None, None, None, category == vocabulary.mode)
-            for vocabulary in self.vocabularies
-            for category in vocabulary.categories
-        ]
-        return numbers + indicators
+        numbers = [(number, scale.column, *scale, None) for number, scale in enumerate(self.scales)]
+        firsts = accumulate([len(self.scales), *[vocabulary.size for vocabulary in self.vocabularies]])
+        places = [(own.column, first, own.mode_no) for own, first in zip(self.vocabularies, firsts)]
+        places = local_table(spark, places, "feature string, first_no int, mode_no int")
+        indicators = join_small(self.categories.entries, places, ["feature"]).select(
+            (F.col("first_no") + F.col("value")).alias("feature_no"),
+            F.concat_ws("=", "feature", "name").alias("feature"),
+            F.col("feature").alias("source_column"),
+            (F.col("value") == F.col("mode_no")).alias("is_mode"),
+        )
+        return union_all([local_table(spark, numbers, CATALOG_SCHEMA), indicators])
+
+    def write(self) -> DefaultParamsWriter:
+        return _EncoderWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _EncoderReader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.feature_array()))
+        numbers = {f"{scale.column}_z": scale.standardized() for scale in self.scales}
+        rows = self.with_category_numbers(dataset).withColumns(numbers)
+        filled = [vocabulary for vocabulary in self.vocabularies if vocabulary.size]
+        indicators = [f"{vocabulary.column}_hot" for vocabulary in filled]
+        if filled:
+            # Told the sizes, the one-hot stage reads no row. It drops the last number, which unseen values have.
+            for own in filled:
+                rows = rows.withMetadata(own.number_column, {"ml_attr": {"type": "nominal", "num_vals": own.size + 1}})
+            one_hot = OneHotEncoder(inputCols=[own.number_column for own in filled], outputCols=indicators)
+            rows = one_hot.fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="_assembled").transform(rows)
+        # With only its length declared, every classifier takes all positions as plain numbers.
+        length = {"ml_attr": {"num_attrs": len(numbers) + sum(vocabulary.size for vocabulary in filled)}}
+        others = [name for name in dataset.columns if name != "features"]
+        return rows.select(*others, F.col("_assembled").alias("features", metadata=length))
+
+
+class _EncoderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.categories.entries.write.parquet(f"{path}/categories")
+
+
+class _EncoderReader(DefaultParamsReader):
+    def load(self, path: str) -> FeatureEncoderModel:
+        model = super().load(path)
+        # A copy, so that the loaded model still works after its folder has been replaced by a newer one.
+        model.categories = CategoryTable.measured(store(self.sparkSession.read.parquet(f"{path}/categories")))
+        return model
 
 
 class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
@@ -123,7 +172,8 @@ class FeatureEncoder(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
         numeric, categorical = self.getOrDefault(self.numericCols), self.getOrDefault(self.categoricalCols)
         fits = [lambda: _fit_scales(dataset, numeric), lambda: _fit_vocabularies(dataset, categorical)]
-        return FeatureEncoderModel(*run_together(dataset.sparkSession, fits))
+        scales, (vocabularies, categories) = run_together(dataset.sparkSession, fits)
+        return FeatureEncoderModel(scales, vocabularies, categories)
 
 
 def _filled(column: str, fill_value: float) -> Column:
@@ -144,13 +194,23 @@ def _fit_scales(training: DataFrame, columns: Sequence[str]) -> list[Scale]:
     return [fitted.get(name, Scale(name)) for name in columns]
 
 
-def _fit_vocabularies(training: DataFrame, columns: Sequence[str]) -> list[Vocabulary]:
+def _fit_vocabularies(training: DataFrame, columns: Sequence[str]) -> tuple[list[Vocabulary], CategoryTable]:
     if not columns:
-        return []
-    counts = {name: {} for name in columns}
-    grouped = group_by_each(training, columns, {"_rows": F.count("*")})
-    for row in collect_small(grouped, f"categories to encode in {', '.join(columns)}", MAX_INDICATORS):
-        counts[row.feature][row[row.feature]] = row["_rows"]
-    # Of equally frequent categories, max returns the first, which is the smallest.
-    modes = {name: max(sorted(rows), key=rows.get, default=None) for name, rows in counts.items()}
-    return [Vocabulary(name, sorted(counts[name]), modes[name]) for name in columns]
+        return [], CategoryTable(local_table(training.sparkSession, [], CATEGORIES_SCHEMA), {})
+    types = dict(training.dtypes)
+    counts = materialize(group_by_each(training, columns, {"_rows": F.count("*")}))
+    entries = store(
+        with_row_number(counts, ["feature"], columns, "_place").select(
+            "feature",
+            F.coalesce(*[exact_text(F.col(name), types[name]) for name in columns]).alias("category"),
+            F.col("_rows").alias("n_obs"),
+            (F.col("_place") - 1).cast("int").alias("value"),
+            F.coalesce(*[category_text(F.col(name), types[name]) for name in columns]).alias("name"),
+        )
+    )
+    # Of equally frequent categories, the smallest is the mode.
+    sizes = entries.groupBy("feature").agg(F.count("*"), F.min_by("value", F.struct(-F.col("n_obs"), "value")))
+    steps = [lambda: collect_small(sizes, "categorical inputs"), lambda: CategoryTable.measured(entries)]
+    sizes, categories = run_together(training.sparkSession, steps)
+    found = {name: figures for name, *figures in sizes}
+    return [Vocabulary(name, types[name], *found.get(name, ())) for name in columns], categories

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.numbers import pearson
 from payrisk.models import shapley
-from payrisk.models.classifiers import unrotated_coefficients
-from payrisk.operators.reshape import aliased
+from payrisk.operators.reshape import aliased, union_all
 from payrisk.operators.sequences import with_place
 from payrisk.operators.small import collect_small, constant, local_table
 from payrisk.sources.scratch import new_folder
@@ -19,12 +18,12 @@ LOG_ODDS_PER_MARGIN = 2.0
 
 def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A logistic model's coefficients on the scaled inputs, placed by size, and its intercept."""
-    encoder, *stages = model.stages
-    weights, intercept = unrotated_coefficients(stages)
-    ranked = sorted(zip(encoder.feature_names(), weights), key=lambda entry: (-abs(entry[1]), entry[0]))
-    rows = [(name, weight, abs(weight), place) for place, (name, weight) in enumerate(ranked, start=1)]
-    rows.append(("(intercept)", intercept, abs(intercept), None))
-    return local_table(spark, rows, "feature string, coef double, abs_coef double, place int")
+    encoder, regression = model.stages
+    weights = local_table(spark, enumerate(regression.coefficients.toArray().tolist()), "feature_no int, coef double")
+    named = encoder.catalog(spark).join(weights, "feature_no").select("feature", "coef")
+    ranked = with_place(named, [], [-F.abs("coef"), "feature"])
+    intercept = local_table(spark, [("(intercept)", regression.intercept)], "feature string, coef double")
+    return union_all([ranked, intercept]).select("feature", "coef", F.abs("coef").alias("abs_coef"), "place")
 
 
 def tree_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -36,12 +35,13 @@ def tree_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     saved = new_folder(spark, "trees")
     ensemble.save(saved)
     nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
+    nodes = nodes.join(encoder.catalog(spark), F.col("split.featureIndex") == F.col("feature_no"), "left")
     is_split = F.col("leftChild") >= 0
     split = {
         "left_child": F.col("leftChild"),
         "right_child": F.col("rightChild"),
         "feature_no": F.col("split.featureIndex"),
-        "feature": constant(encoder.feature_names(), "array<string>")[F.col("split.featureIndex")],
+        "feature": F.col("feature"),
         "threshold": F.col("split.leftCategoriesOrThreshold")[0],
     }
     tree_weight = constant(ensemble.treeWeights, "array<double>")[F.col("treeID")]
@@ -60,9 +60,9 @@ def with_attributions(model: PipelineModel, trees: DataFrame, rows: DataFrame) -
 
     ``trees`` is the model's ``tree_table``.
     """
-    encoder, ensemble = model.stages
+    ensemble = model.stages[-1]
     leaves = shapley.find_leaves(collect_small(trees, "tree nodes"))
-    inputs = encoder.feature_array()
+    inputs = vector_to_array(F.col("features"))
     return model.transform(rows).select(
         *rows.columns,
         inputs.alias("inputs"),
@@ -74,7 +74,6 @@ def with_attributions(model: PipelineModel, trees: DataFrame, rows: DataFrame) -
 
 def summarise_attributions(model: PipelineModel, attributed: DataFrame) -> DataFrame:
     """Place the inputs by mean absolute attribution; ``direction`` is positive if higher values raise the risk."""
-    names = constant(model.stages[0].feature_names(), "array<string>")
     summary = (
         attributed.select(F.posexplode(F.arrays_zip("inputs", "attributions")).alias("feature_no", "pair"))
         .select("feature_no", "pair.*")
@@ -85,5 +84,6 @@ def summarise_attributions(model: PipelineModel, attributed: DataFrame) -> DataF
             pearson("inputs", "attributions").alias("direction"),
         )
     )
-    named = summary.select(names[F.col("feature_no")].alias("feature"), *summary.columns[1:])
+    names = model.stages[0].catalog(attributed.sparkSession)
+    named = summary.join(names, "feature_no").select("feature", *summary.columns[1:])
     return with_place(named, [], [-F.col("mean_abs_attribution"), "feature"])

@@ -2,12 +2,11 @@
 
 The ensemble is a sum of leaves, and Shapley values add up. What a leaf contributes to a row depends only on which
 of the few conditions on its path the row meets, so these contributions are tabulated once per model, and a task
-only looks them up for each Arrow batch.
+only looks them up for each Arrow batch. A long path has too many patterns for that, and is evaluated per row.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import combinations, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-MAX_PATH_FEATURES = 10
+MAX_TABULATED_FEATURES = 6
 
 
 class Condition(NamedTuple):
@@ -58,47 +57,42 @@ def base_value(leaves: Sequence[Leaf]) -> float:
 
 def shapley_values(features: Column, leaves: Sequence[Leaf], n_features: int) -> Column:
     """One Shapley value for each position of an array of doubles."""
-    # Plain tuples and arrays only, so that executors need nothing but NumPy and Arrow.
-    tables = [
-        ([(feature, condition.lo, condition.hi) for feature, condition in leaf.conditions.items()], table)
-        for leaf, table in _tabulate(leaves)
-    ]
+
+    # Nested functions and plain arrays only, so that executors need nothing but NumPy and Arrow.
+    def contributions(shares: np.ndarray, met: np.ndarray) -> np.ndarray:
+        """Per condition and column of ``met``, the Shapley value for a leaf of value 1.
+
+        If each feature is known with chance t, the leaf's weight is a product of terms that are linear in t. A
+        feature's value integrates its partial derivative from 0 to 1 (Owen, 1972), for which Gauss's rule is exact.
+        """
+        gains, total = met - shares[:, None], np.zeros(met.shape)
+        for node, weight in zip(*np.polynomial.legendre.leggauss(len(shares) // 2 + 1)):
+            terms = shares[:, None] + (node + 1) / 2 * gains
+            total += weight / 2 * terms.prod(axis=0) / terms
+        return gains * total
+
+    paths = []
+    for value, conditions in (leaf for leaf in leaves if leaf.conditions):
+        size, (lo, hi, shares) = len(conditions), np.array(list(conditions.values())).T
+        table = None
+        if size <= MAX_TABULATED_FEATURES:
+            table = value * contributions(shares, np.arange(2**size) >> np.arange(size)[:, None] & 1)
+        paths.append((list(zip(conditions, lo, hi)), shares, value, table))
 
     @F.arrow_udf("array<double>")
     def look_up(batch: pa.Array) -> pa.Array:
         values = np.ascontiguousarray(batch.flatten().to_numpy().reshape(-1, n_features).T)
         totals = np.zeros_like(values)
-        for conditions, table in tables:
-            pattern = np.zeros(len(batch), np.uint16)
-            for feature, lo, hi in reversed(conditions):
-                pattern = pattern + pattern + ((values[feature] > lo) & (values[feature] <= hi))
-            pattern = pattern.astype(np.intp)
-            for (feature, _, _), contributions in zip(conditions, table):
-                totals[feature] += contributions[pattern]
+        for conditions, shares, value, table in paths:
+            met = [(values[feature] > lo) & (values[feature] <= hi) for feature, lo, hi in conditions]
+            if table is None:
+                found = value * contributions(shares, np.array(met))
+            else:
+                pattern = sum(is_met.view(np.uint8) << bit for bit, is_met in enumerate(met))
+                found = table.take(pattern, axis=1)
+            for (feature, _, _), own in zip(conditions, found):
+                totals[feature] += own
         offsets = np.arange(0, totals.size + 1, n_features, dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
     return look_up(features)
-
-
-def _tabulate(leaves: Sequence[Leaf]) -> Iterator[tuple[Leaf, np.ndarray]]:
-    """Each leaf's contribution by path feature and pattern; bit i of a pattern is set if condition i is met."""
-
-    def path_size(leaf: Leaf) -> int:
-        return len(leaf.conditions)
-
-    for size, alike in groupby(sorted(leaves, key=path_size), path_size):
-        if size > MAX_PATH_FEATURES:
-            raise ValueError(f"Paths over more than {MAX_PATH_FEATURES} features can't be explained")
-        alike = list(alike)
-        shares = np.array([[condition.share for condition in leaf.conditions.values()] for leaf in alike])
-        met = (np.arange(2**size) >> np.arange(size)[:, None]) & 1
-        tables = np.zeros((len(alike), size, 2**size))
-        for joining in range(size):
-            others = [i for i in range(size) if i != joining]
-            for known in (list(chosen) for count in range(size) for chosen in combinations(others, count)):
-                averaged = [i for i in others if i not in known]
-                reach = np.outer(shares[:, averaged].prod(axis=1), met[known].prod(axis=0))
-                gain = reach * (met[joining] - shares[:, [joining]])
-                tables[:, joining] += gain / (size * math.comb(size - 1, len(known)))
-        yield from ((leaf, leaf.value * table) for leaf, table in zip(alike, tables))

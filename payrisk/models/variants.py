@@ -40,9 +40,14 @@ ENGINEERED_NUMERIC = (
 )
 CATEGORICAL = ("is_individual", "rate", "segment", "company_size", "area_region", "postal_region")
 
-# Training makes many short passes, so a partition should be worth a task and still fit in memory.
+# Training makes many short passes, so a partition should be worth a task and still fit in memory. MLlib samples
+# split candidates per partition, so their number follows from the rows alone, never from the cluster.
 MIN_PARTITION_ROWS = 8_000
-MAX_PARTITION_ROWS = 1_000_000
+USUAL_PARTITIONS = 8
+MAX_PARTITION_ROWS = 250_000
+
+# Boosting passes over its rows once per level of every tree, 1,200 times in all.
+MAX_BOOSTING_ROWS = 10_000_000
 
 
 class SingleClassError(ValueError):
@@ -51,12 +56,17 @@ class SingleClassError(ValueError):
 
 @dataclass(frozen=True)
 class Variant:
-    """A choice of inputs, and a function that makes a classifier; any of MLlib's will do."""
+    """A choice of inputs, and a function that makes a classifier; any of MLlib's will do.
+
+    With more than ``max_training_rows``, the classifier is fitted on about that many, chosen by a hash of
+    ``invoice_id``. Preprocessing always learns from all rows.
+    """
 
     name: str
     numeric: Sequence[str]
     categorical: Sequence[str]
     classifier: Callable[[], Estimator]
+    max_training_rows: int | None = None
 
     @property
     def inputs(self) -> list[str]:
@@ -64,21 +74,30 @@ class Variant:
 
     def fit(self, training: DataFrame) -> PipelineModel:
         """Fit preprocessing and classifier. ``training`` is read several times; materialize it if it is costly."""
-        n_rows, n_bad = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if not 0 < n_bad < n_rows:
-            raise SingleClassError(f"{self.name} needs both classes to train on: {n_bad} of {n_rows} invoices are bad")
+        sample, n_rows = training, self._count_both_classes(training)
+        if self.max_training_rows is not None and n_rows > self.max_training_rows:
+            sample = training.where(F.pmod(F.xxhash64("invoice_id"), F.lit(n_rows)) < self.max_training_rows)
+            n_rows = self._count_both_classes(sample)
         encoder = FeatureEncoder(self.numeric, self.categorical).fit(training)
         # Hashing by invoice balances the passes, and makes the fit independent of how the input was stored.
-        partitions = _training_partitions(training.sparkSession, n_rows)
-        laid_out = training.repartition(partitions, "invoice_id").sortWithinPartitions("invoice_id")
-        fitted = self.classifier().fit(materialize(encoder.transform(laid_out).select("label", "features")))
-        return PipelineModel([encoder, *(fitted.stages if isinstance(fitted, PipelineModel) else [fitted])])
+        vectors = encoder.transform(sample).select("invoice_id", "label", "features")
+        laid_out = vectors.repartition(_training_partitions(n_rows), "invoice_id").sortWithinPartitions("invoice_id")
+        classifier = self.classifier()
+        if classifier.hasParam("numRows"):
+            classifier.set(classifier.numRows, n_rows)
+        return PipelineModel([encoder, classifier.fit(materialize(laid_out.drop("invoice_id")))])
+
+    def _count_both_classes(self, rows: DataFrame) -> int:
+        n_rows, n_bad = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        if not 0 < n_bad < n_rows:
+            raise SingleClassError(f"{self.name} needs both classes to train on: {n_bad} of {n_rows} invoices are bad")
+        return n_rows
 
 
 LOGISTIC_BASELINE = Variant("logistic_baseline", BASELINE_NUMERIC, CATEGORICAL, RidgeLogistic)
 LOGISTIC_ENGINEERED = Variant("logistic_engineered", ENGINEERED_NUMERIC, CATEGORICAL, RidgeLogistic)
-BOOSTED_BASELINE = Variant("boosted_baseline", BASELINE_NUMERIC, CATEGORICAL, boosted_trees)
-BOOSTED_ENGINEERED = Variant("boosted_engineered", ENGINEERED_NUMERIC, CATEGORICAL, boosted_trees)
+BOOSTED_BASELINE = Variant("boosted_baseline", BASELINE_NUMERIC, CATEGORICAL, boosted_trees, MAX_BOOSTING_ROWS)
+BOOSTED_ENGINEERED = Variant("boosted_engineered", ENGINEERED_NUMERIC, CATEGORICAL, boosted_trees, MAX_BOOSTING_ROWS)
 VARIANTS = (LOGISTIC_BASELINE, LOGISTIC_ENGINEERED, BOOSTED_BASELINE, BOOSTED_ENGINEERED)
 
 
@@ -130,6 +149,5 @@ def _probability_column(model: PipelineModel) -> str:
     return classifier.getProbabilityCol()
 
 
-def _training_partitions(spark: SparkSession, n_rows: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS))
-    return max(busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
+def _training_partitions(n_rows: int) -> int:
+    return max(min(USUAL_PARTITIONS, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))

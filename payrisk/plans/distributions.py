@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.outcomes import days_late, default_label
-from payrisk.jobs import exploration
+from payrisk.jobs import exploration, univariate
 from payrisk.operators import distributions, splits
 from payrisk.operators.cleaning import clean_registry
 from payrisk.operators.reshape import union_all
 from payrisk.plans.tables import analysis_table
+from payrisk.sources.scratch import new_folder
 from payrisk.sources.warehouse import Warehouse
 
 MEASURES = ["amount", "days_late", "prev_income", "headcount"]
@@ -21,6 +22,12 @@ def measure_rows(tables: Warehouse) -> DataFrame:
     return union_all([invoices, tables.profile])
 
 
+def univariate_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the univariate job; return summary, box, histogram and density of each measure in the training period."""
+    tables, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir or new_folder(spark, "univariate"))
+    return univariate.describe_measures(tables.invoices, tables.registry, tables.profile, target)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each invoice and profile measure."""
     return distributions.describe(measure_rows(Warehouse(spark, data_dir)), exploration.CORRELATED)

@@ -40,8 +40,8 @@ SELECT invoice_id, amount, CASE WHEN amount IS NOT NULL THEN least(greatest(amou
 FROM bounded
 """
 
-CLIPPED_VALUES = f"""
-WITH measured AS ({MEASURE_VALUES})
+# These three are statements over a table named measured, with feature and v.
+CLIPPED_VALUES = """
 SELECT feature, least(greatest(v, lo), hi) AS v, lo, hi, m
 FROM measured JOIN (
     SELECT feature, quantile_cont(v, 0.01) AS lo, quantile_cont(v, 0.99) AS hi, count(*) AS m FROM measured
@@ -49,7 +49,7 @@ FROM measured JOIN (
 ) USING (feature)
 """
 
-CLIPPED_HISTOGRAM = f"""
+HISTOGRAM_BINS = f"""
 WITH widened AS (
     SELECT * REPLACE (if(lo = hi, lo - 0.5, lo) AS lo, if(lo = hi, hi + 0.5, hi) AS hi) FROM ({CLIPPED_VALUES})),
 bins AS (SELECT *, unnest(range(30))::INT AS bin FROM (SELECT DISTINCT feature, lo, hi, m FROM widened)),
@@ -60,7 +60,7 @@ SELECT feature, bin, lo + bin * (hi - lo) / 30 AS bin_lo, lo + (bin + 1) * (hi -
 FROM bins LEFT JOIN counts USING (feature, bin)
 """
 
-DENSITY_CURVE = f"""
+DENSITY_POINTS = f"""
 WITH clipped AS (SELECT * FROM ({CLIPPED_VALUES}) WHERE lo < hi),
 grid AS (
     SELECT feature, h, point_no, lo + point_no * (hi - lo) / 199 AS x
@@ -70,6 +70,38 @@ SELECT feature, point_no, x, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * p
 FROM grid JOIN clipped USING (feature) GROUP BY ALL
 """
 
+CLIPPED_HISTOGRAM = f"WITH measured AS ({MEASURE_VALUES}) FROM ({HISTOGRAM_BINS})"
+
+DENSITY_CURVE = f"WITH measured AS ({MEASURE_VALUES}) FROM ({DENSITY_POINTS})"
+
+UNIVARIATE_REPORT = f"""
+WITH training AS ({TRAINING_INVOICES}),
+reports AS (
+    SELECT *, prev_income AS income
+    FROM monthly_profile SEMI JOIN registry USING (customer_id) SEMI JOIN training USING (customer_id)),
+reported AS (UNPIVOT reports ON prev_income, headcount INTO NAME feature VALUE v),
+measured AS (
+    SELECT feature, customer_id, v::DOUBLE AS v FROM (UNPIVOT training ON amount, days_late INTO NAME feature VALUE v)
+    UNION ALL SELECT feature, customer_id, v FROM reported),
+fences AS (
+    SELECT feature, quantile_cont(v, [0.01, 0.25, 0.75, 0.99]) AS q,
+           q[2] - 1.5 * (q[3] - q[2]) AS fence_lo, q[3] + 1.5 * (q[3] - q[2]) AS fence_hi
+    FROM measured GROUP BY feature),
+cohorts AS (
+    SELECT *, 'all' AS cohort FROM measured
+    UNION ALL SELECT reported.feature, customer_id, v, if(income NOT BETWEEN fence_lo AND fence_hi, 'outlier', 'other')
+    FROM reported LEFT JOIN fences ON fences.feature = 'prev_income'),
+boxes AS (
+    SELECT feature, 'all' AS cohort, min(v) FILTER (v >= fence_lo) AS whisker_lo,
+           max(v) FILTER (v <= fence_hi) AS whisker_hi, count(*) FILTER (v < fence_lo) AS n_below,
+           count(*) FILTER (v > fence_hi) AS n_above, q[1] AS clip_lo, q[4] AS clip_hi
+    FROM measured JOIN fences USING (feature) GROUP BY feature, q),
+bars AS (SELECT feature, list(n_values ORDER BY bin) AS bin_counts FROM ({HISTOGRAM_BINS}) GROUP BY feature),
+curves AS (SELECT feature, list(density ORDER BY point_no) AS densities FROM ({DENSITY_POINTS}) GROUP BY feature)
+FROM (SELECT feature, cohort, count(DISTINCT customer_id) AS n_customers, {VALUE_SUMMARY} FROM cohorts GROUP BY ALL)
+LEFT JOIN (FROM boxes JOIN bars USING (feature) LEFT JOIN curves USING (feature)) USING (feature, cohort)
+"""
+
 # The rows of a table named measured, with feature and v, each with its equal-frequency bin.
 BINNED_VALUES = """
 WITH edges AS (

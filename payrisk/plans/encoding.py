@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrisk.jobs.training import modelling_table
 from payrisk.models.encoding import FeatureEncoder, FeatureEncoderModel
 from payrisk.models.variants import BASELINE_NUMERIC, CATEGORICAL, ENGINEERED_NUMERIC
+from payrisk.operators.drift import population_stability
 from payrisk.operators.splits import is_training
-from payrisk.plans.tables import customers_in
+from payrisk.plans.tables import customers_in, scoring_table
 from payrisk.sources.warehouse import Warehouse
 
 
@@ -23,13 +26,14 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical inputs, filled with modes, as one indicator per training category."""
     table, encoder = _fit_encoder(Warehouse(spark, data_dir), categorical=CATEGORICAL)
     indicators = [vocabulary.indicators().alias(f"{vocabulary.column}_hot") for vocabulary in encoder.vocabularies]
-    return table.select("invoice_id", "split", *indicators)
+    return encoder.with_category_numbers(table).select("invoice_id", "split", *indicators)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the model-ready feature vector of every past invoice."""
     table, encoder = _fit_encoder(Warehouse(spark, data_dir), ENGINEERED_NUMERIC, CATEGORICAL)
-    return table.select("invoice_id", "split", "label", encoder.feature_array().alias("features"))
+    features = vector_to_array(F.col("features")).alias("features")
+    return encoder.transform(table).select("invoice_id", "split", "label", features)
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +42,18 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoder.catalog(spark)
 
 
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of the open invoices, how far each model input has moved from the training invoices.
+
+    The inputs that name the month are left out, since a single month always differs in them.
+    """
+    tables = Warehouse(spark, data_dir)
+    numeric = [name for name in ENGINEERED_NUMERIC if name not in ("due_month", "ref_month_no")]
+    training = modelling_table(tables.invoices, customers_in(tables), [*numeric, *CATEGORICAL]).where(is_training())
+    report = population_stability(training, scoring_table(spark, data_dir), numeric, CATEGORICAL)
+    return report.withColumnsRenamed({"n_later": "n_open", "n_later_null": "n_open_null"})
+
+
 def _fit_encoder(
     tables: Warehouse, numeric: Sequence[str] = (), categorical: Sequence[str] = ()
 ) -> tuple[DataFrame, FeatureEncoderModel]:

@@ -1,7 +1,7 @@
 """DuckDB statements of the results in ``encoding``."""
 
 from payrisk.models.variants import BASELINE_NUMERIC, CATEGORICAL, ENGINEERED_NUMERIC
-from payrisk.plans.tables_sql import ENGINEERED_TRAINING_TABLE
+from payrisk.plans.tables_sql import ENGINEERED_TRAINING_TABLE, SCORING_TABLE
 
 
 def _scale(name: str) -> str:
@@ -72,3 +72,33 @@ SELECT (row_number() OVER (ORDER BY input_no, slot) - 1)::INT AS feature_no, fea
        fill_value, center, spread, is_mode
 FROM ({" UNION ALL BY NAME ".join(NUMERIC_POSITIONS + INDICATOR_POSITIONS)})
 """
+
+DRIFTING_NUMERIC = [name for name in ENGINEERED_NUMERIC if name not in ("due_month", "ref_month_no")]
+
+INPUT_DRIFT_REPORT = f"""
+WITH both_sides AS MATERIALIZED (
+    SELECT * REPLACE (NULL::DATE AS ref_month) FROM ({ENGINEERED_TRAINING_TABLE}) WHERE split = 'train'
+    UNION ALL BY NAME SELECT * FROM ({SCORING_TABLE})),
+numbers AS (
+    FROM (SELECT ref_month, COLUMNS({DRIFTING_NUMERIC})::DOUBLE FROM both_sides)
+    UNPIVOT INCLUDE NULLS (v FOR feature IN ({", ".join(DRIFTING_NUMERIC)}))),
+cuts AS (
+    SELECT feature, quantile_cont(v, {[i / 8 for i in range(1, 8)]}) FILTER (ref_month IS NULL) AS cuts
+    FROM numbers GROUP BY feature),
+grouped AS (
+    SELECT ref_month, feature, if(v IS NULL, NULL, len(
+        list_filter(coalesce(cuts, []), lambda c: v - c > 1e-9 * greatest(1, abs(c))))::VARCHAR) AS own_group
+    FROM numbers JOIN cuts USING (feature)
+    UNION ALL FROM (SELECT ref_month, COLUMNS({list(CATEGORICAL)})::VARCHAR FROM both_sides)
+    UNPIVOT INCLUDE NULLS (own_group FOR feature IN ({", ".join(CATEGORICAL)}))),
+counts AS (
+    SELECT month, feature, own_group, count(*) FILTER (ref_month IS NULL) AS n_before, count(ref_month) AS n_now,
+           n_before / sum(n_before) OVER w AS t, n_now / sum(n_now) OVER w AS s
+    FROM grouped JOIN (SELECT DISTINCT ref_month AS month FROM open_invoices) ON coalesce(ref_month, month) = month
+    GROUP BY month, feature, own_group WINDOW w AS (PARTITION BY month, feature) QUALIFY sum(n_before) OVER w > 0)
+SELECT month AS ref_month, feature, sum(n_before)::BIGINT AS n_train, sum(n_now)::BIGINT AS n_open,
+       sum(if(own_group IS NULL, n_before, 0))::BIGINT AS n_train_null,
+       sum(if(own_group IS NULL, n_now, 0))::BIGINT AS n_open_null,
+       sum(if(n_before = 0, n_now, 0))::BIGINT AS n_unseen, sum((s - t) * ln((s + 1e-9) / (t + 1e-9))) AS psi
+FROM counts GROUP BY month, feature
+"""

@@ -19,6 +19,7 @@ from payrisk.models.variants import (
     BOOSTED_ENGINEERED,
     LOGISTIC_BASELINE,
     LOGISTIC_ENGINEERED,
+    VARIANTS,
     Variant,
     fit_all,
     inputs_of,
@@ -28,10 +29,9 @@ from payrisk.models.variants import (
 )
 from payrisk.operators import risk_factors
 from payrisk.operators.reshape import union_named
-from payrisk.operators.splits import is_training, ordered_split, three_way_split
+from payrisk.operators.splits import is_training, three_way_split
 from payrisk.plans.tables import customers_in, scoring_table_with_history
-from payrisk.sources.schemas import TIME_ORDER
-from payrisk.sources.scratch import materialize, new_folder
+from payrisk.sources.scratch import new_folder, store
 from payrisk.sources.warehouse import Warehouse
 
 SCORECARD = Variant("woe_history_model", risk_factors.SCORECARD_INPUTS, (), RidgeLogistic)
@@ -77,7 +77,7 @@ def woe_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a logistic scorecard on weights of evidence and delay history, under the three-way split."""
     tables = Warehouse(spark, data_dir)
     split = three_way_split(tables.invoices)
-    table = materialize(risk_factors.scorecard_table(tables.invoices, tables.registry, split))
+    table = store(risk_factors.scorecard_table(tables.invoices, tables.registry, split), ["split"])
     model = SCORECARD.fit(table.where(is_training()))
     return predict(model, table).select("invoice_id", "split", "label", "default_probability")
 
@@ -88,6 +88,17 @@ def train_compare_and_save(spark: SparkSession, data_dir: str, output_dir: str |
     return training.compare_and_save(tables.invoices, customers_in(tables), target)
 
 
+def experiment_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, variants: Sequence[Variant] = VARIANTS
+) -> DataFrame:
+    """The four variants ranked, the baselines on later invoices and the engineered models on held-out customers."""
+    tables, target = Warehouse(spark, data_dir), Warehouse(spark, output_dir or new_folder(spark, "experiments"))
+    by_customer = [LOGISTIC_ENGINEERED.name, BOOSTED_ENGINEERED.name]
+    ranked = training.compare_and_save(tables.invoices, customers_in(tables), target, variants, by_customer=by_customer)
+    holdout = F.when(F.col("variant").isin(by_customer), "customer").otherwise("time")
+    return ranked.select("variant", holdout.alias("holdout"), *ranked.columns[1:])
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str, variant: Variant = LOGISTIC_ENGINEERED) -> DataFrame:
     """How well a model that is refitted before each test month predicts that month."""
     tables = Warehouse(spark, data_dir)
@@ -98,8 +109,7 @@ def holdout_comparison(spark: SparkSession, data_dir: str, variant: Variant = LO
     """How well a model predicts later invoices, against how well it predicts customers that it has not seen."""
     tables = Warehouse(spark, data_dir)
     table = training.modelling_table(tables.invoices, customers_in(tables), variant.inputs)
-    by_customer = materialize(ordered_split(table, ["customer_id", *TIME_ORDER]))
-    return training.compare_holdouts({"time": table, "customer": by_customer}, variant)
+    return training.compare_holdouts({"time": table, "customer": training.split_by_customer(table)}, variant)
 
 
 def model_roundtrip(

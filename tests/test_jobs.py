@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,15 +11,17 @@ from pyspark.sql import functions as F
 from payrisk import Warehouse, cli
 from payrisk.jobs import scoring, training
 from payrisk.jobs.refresh import FeatureStore, ProfileStore
-from payrisk.models.variants import LOGISTIC_BASELINE, load_model, predict
+from payrisk.models.variants import LOGISTIC_BASELINE, LOGISTIC_ENGINEERED, load_model, predict
 from payrisk.operators import features, small
 from payrisk.plans import distributions_sql, evidence, evidence_sql, models, staging, staging_sql, tables, tables_sql
-from payrisk.plans.splits_sql import CUSTOMER_ORDER_SPLIT, INVOICE_OUTCOMES, TRAINING_INVOICES
+from payrisk.plans.splits_sql import CUSTOMER_ORDER_SPLIT, INVOICE_OUTCOMES, TIME_SPLIT, TRAINING_INVOICES
+from payrisk.session import run_together
 from payrisk.sources.delimited import write_delimited
 from payrisk.sources.schemas import INVOICE_KEYS
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.stand_ins import QUICK_BOOSTED, Stopped
+from tests.ledgers import invoice, month, write_tables
+from tests.stand_ins import QUICK_BASELINE, QUICK_BOOSTED, Stopped
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +41,7 @@ def read_score_file(folder) -> list[tuple]:
     for part in (folder / "scores.csv").glob("*.csv"):
         header, *lines = csv.reader(part.read_text().splitlines())
         assert header == ["customer_id", "ref_month", "default_probability"]
-        rows += [(int(customer), month, float(probability)) for customer, month, probability in lines]
+        rows += [(int(customer), billed, float(probability)) for customer, billed, probability in lines]
     return rows
 
 
@@ -51,7 +54,7 @@ def test_staging_lines_again_replaces_the_tables_and_the_quarantine(spark, small
 
 
 def test_staged_tables_give_the_same_training_table_as_their_sources(spark, raw_dir, awkward_dir, tmp_path, capsys):
-    cli.main(["stage", "--raw", raw_dir, "--processed", str(tmp_path)])
+    cli.main(["stage", "--multi-line", "--raw", raw_dir, "--processed", str(tmp_path)])
     assert "orphan_customers" in capsys.readouterr().out
     assert_matches_sql(tables.training_table(spark, str(tmp_path)), tables_sql.TRAINING_TABLE, awkward_dir)
 
@@ -66,6 +69,7 @@ def test_exploration_writes_its_tables_from_training_invoices_only(spark, awkwar
     cli.main(["explore", "--processed", awkward_dir, "--output", str(tmp_path)])
     written = Warehouse(spark, str(tmp_path))
     assert_matches_sql(written.read("analysis_table"), tables_sql.ANALYSIS_TABLE, awkward_dir)
+    assert_matches_sql(written.read("univariate_report"), distributions_sql.UNIVARIATE_REPORT, awkward_dir)
     assert_matches_sql(written.read("correlations"), distributions_sql.CORRELATION_MATRIX, awkward_dir)
     assert_matches_sql(written.read("category_shares"), distributions_sql.CATEGORY_SHARES, awkward_dir)
     assert_matches_sql(written.read("evidence"), evidence_sql.RISK_DRIVER_REPORT, awkward_dir, abs_tol=0.00501)
@@ -77,6 +81,36 @@ def test_exploration_writes_its_tables_from_training_invoices_only(spark, awkwar
     assert_same_rows(outliers.select("feature", "n_rows"), [("amount", n_rows), ("days_late", n_rows)])
 
 
+def test_exploration_by_hand_is_untouched_by_test_invoices(spark, tmp_path_factory):
+    def explore(test_invoices: list[tuple]) -> dict[str, list]:
+        amounts = [(1, 10.0), (1, 20.0), (1, 30.0), (1, 40.0), (1, 500.0), (1, None), (2, None), (2, None)]
+        reports = [(1, month(i), income, float(i)) for i, income in enumerate([1.0, 2.0, 3.0, 4.0, 90.0, None])]
+        ledger = {
+            "invoices": [invoice(i, who, 1, amount) for i, (who, amount) in enumerate(amounts)] + test_invoices,
+            "registry": [(customer, *[None] * 7) for customer in (1, 3)],
+            "monthly_profile": [*reports, (2, month(1), 7.0, 7.0), (3, month(1), 8.0, 8.0)],
+        }
+        folder, output = write_tables(tmp_path_factory.mktemp("ledger"), ledger), tmp_path_factory.mktemp("explored")
+        cli.main(["explore", "--processed", folder, "--output", str(output)])
+        return {path.stem: spark.read.parquet(str(path)).collect() for path in output.iterdir()}
+
+    plain, wild = [invoice(i, 1, 2) for i in (8, 9)], [invoice(i, 3, 5, 1e9, delay=99, rate=1.0) for i in (8, 9)]
+    written, with_others = run_together(spark, [partial(explore, plain), partial(explore, wild)])
+    assert written.keys() == with_others.keys()
+    for name, rows in written.items():
+        assert_same_rows(with_others[name], rows)
+
+    report = {(row.feature, row.cohort): row for row in written["univariate_report"]}
+    amount = report["amount", "all"]
+    assert amount[2:5] + amount[6:17] == pytest.approx((1, 5, 120, 10, 20, 30, 40, 500, 10, 40, 0, 1, 10.4, 481.6))
+    assert amount.bin_counts == [2, 2, *[0] * 27, 1] and report["days_late", "all"].densities is None
+    assert (report["headcount", "outlier"].mean_value, report["headcount", "other"].q50) == (4, 2)
+    assert [row.amount for row in written["outlying_invoices"]] == [500]
+    assert [row.prev_income for row in written["outlying_reports"]] == [90]
+    assert_same_rows(written["rows_per_customer"], [("invoices", 2, 4.0, 2, 6), ("monthly_profile", 1, 6.0, 6, 6)])
+    assert {row.feature: row.mean_null_count for row in written["missing_by_customer"]}["amount"] == 1.5
+
+
 def test_comparison_reports_the_written_probabilities_and_saves_the_chosen_model(spark, awkward, tmp_path):
     target = Warehouse(spark, str(tmp_path))
     variants = [LOGISTIC_BASELINE, QUICK_BOOSTED]
@@ -103,7 +137,16 @@ def test_comparison_checks_the_chosen_name_before_fitting(awkward_dir, tmp_path)
         cli.main(["train", "--processed", awkward_dir, "--output", str(tmp_path), "--variants", "logistic_baseline"])
 
 
-def test_each_holdout_is_measured_on_its_own_test_rows(spark, awkward_dir, quick_fit):
+@pytest.fixture(scope="module")
+def held_out_customers(awkward_dir, quick_fit):
+    """The scores of the last customers' invoices under a model that was fitted on all others."""
+    _, tested = run_sql(f"SELECT invoice_id FROM ({CUSTOMER_ORDER_SPLIT}) WHERE split = 'test'", awkward_dir)
+    table, is_tested = quick_fit[0], F.col("invoice_id").isin([invoice_id for (invoice_id,) in tested])
+    model = QUICK_BOOSTED.fit(table.where(~is_tested))
+    return predict(model, table.where(is_tested), "score").select("invoice_id", "label", "score")
+
+
+def test_each_holdout_is_measured_on_its_own_test_rows(spark, awkward_dir, quick_fit, held_out_customers):
     rows = {row.holdout: row for row in models.holdout_comparison(spark, awkward_dir, QUICK_BOOSTED).collect()}
     table, model = quick_fit
     labels, scores = labels_and_scores(predict(model, table.where("split = 'test'"), "score"))
@@ -111,16 +154,34 @@ def test_each_holdout_is_measured_on_its_own_test_rows(spark, awkward_dir, quick
     split_outcomes = f"({INVOICE_OUTCOMES}) NATURAL JOIN ({CUSTOMER_ORDER_SPLIT})"
     sql = f"SELECT count(*), sum(label) FROM {split_outcomes} WHERE split = 'test'"
     assert [(rows["customer"].n_scored, rows["customer"].n_bad)] == run_sql(sql, awkward_dir)[1]
+    expected = brute_force.metrics(*labels_and_scores(held_out_customers))
+    assert {name: rows["customer"][name] for name in expected} == pytest.approx(expected)
+
+
+def test_each_experiment_is_fitted_and_measured_on_its_own_split(spark, awkward_dir, held_out_customers, tmp_path):
+    variants = [QUICK_BASELINE, LOGISTIC_ENGINEERED, QUICK_BOOSTED]
+    ranked = models.experiment_leaderboard(spark, awkward_dir, str(tmp_path), variants).orderBy("place").collect()
+    assert [row.auc for row in ranked] == sorted((row.auc for row in ranked), reverse=True)
+    written = Warehouse(spark, str(tmp_path)).read("test_probabilities")
+    for row in ranked:
+        own = written.where(F.col("variant") == row.variant)
+        holdout, split = ("time", TIME_SPLIT) if "baseline" in row.variant else ("customer", CUSTOMER_ORDER_SPLIT)
+        assert (row.holdout, row.n_train, row.n_test) == (holdout, 482, 121)
+        tested = f"SELECT invoice_id FROM ({split}) WHERE split = 'test'"
+        assert_matches_sql(own.select("invoice_id"), tested, awkward_dir)
+        expected = brute_force.metrics(*labels_and_scores(own))
+        assert {name: row[name] for name in expected} == pytest.approx(expected)
+    assert_same_rows(written.where("variant = 'boosted_engineered'").drop("variant"), held_out_customers)
 
 
 def test_scoring_goes_from_raw_files_to_the_score_file_and_a_rerun_replaces_it(
     spark, raw_dir, awkward_dir, quick_fit, model_folder, tmp_path
 ):
-    warehouse = Warehouse(spark, str(tmp_path / "processed"), raw_dir)
+    warehouse = Warehouse(spark, str(tmp_path / "processed"), raw_dir, multi_line=True)
     for use_history, table in (False, tables.scoring_table), (True, tables.scoring_table_with_history):
         expected = scoring.score_invoices(quick_fit[1], table(spark, awkward_dir)).collect()
         assert_same_rows(scoring.score_raw_files(warehouse, model_folder, str(tmp_path), use_history), expected)
-        assert_same_rows(read_score_file(tmp_path), [(customer, str(month), p) for _, customer, month, p in expected])
+        assert_same_rows(read_score_file(tmp_path), [(customer, str(day), p) for _, customer, day, p in expected])
     assert dict(warehouse.registry.dtypes)["is_individual"] == "int"
 
 
@@ -130,7 +191,7 @@ def test_scoring_accepts_files_without_invoice_ids_under_other_names(awkward, mo
         write_delimited(table, str(tmp_path), name.replace("open_invoices", "unpaid"), sep="|")
     (tmp_path / "names.json").write_text('{"customer_id": "CLIENT", "open_invoices": "unpaid"}')
     folders = ["--raw", str(tmp_path), "--processed", str(tmp_path), "--output", str(tmp_path), "--model", model_folder]
-    cli.main(["score", *folders, "--sep", "|", "--raw-names", str(tmp_path / "names.json")])
+    cli.main(["score", *folders, "--sep", "|", "--multi-line", "--raw-names", str(tmp_path / "names.json")])
     expected = awkward.open_invoices.select("customer_id", F.col("ref_month").cast("string"))
     assert_same_rows([row[:2] for row in read_score_file(tmp_path)], expected)
 

@@ -1,19 +1,25 @@
 """Fitted models against exact solutions, brute force, round trips and held-out accuracy."""
 
+import multiprocessing
+import threading
 import time
+from concurrent.futures import ProcessPoolExecutor
+from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from payrisk import build_session
 from payrisk.functions.dates import date_constant
 from payrisk.jobs import training
-from payrisk.models import encoding, explain
+from payrisk.models import classifiers, explain, shapley
 from payrisk.models.classifiers import RidgeLogistic
 from payrisk.models.encoding import FeatureEncoder
 from payrisk.models.variants import (
@@ -28,6 +34,7 @@ from payrisk.models.variants import (
     save_model,
     with_score,
 )
+from payrisk.operators import small
 from payrisk.operators.metrics import exact_metrics
 from payrisk.operators.small import local_table
 from payrisk.operators.splits import is_training
@@ -43,6 +50,10 @@ def by_invoice(df):
     return df.toArrow().to_pandas().sort_values("invoice_id", ignore_index=True)
 
 
+def feature_names(encoder, spark) -> list[str]:
+    return [row.feature for row in sorted(encoder.catalog(spark).collect())]
+
+
 def exact_fit(table, is_train, variant) -> tuple[np.ndarray, np.ndarray]:
     """The exact minimiser's weights, and its probabilities for all rows."""
     inputs = brute_force.encode(table, is_train, variant.numeric, variant.categorical)
@@ -55,15 +66,30 @@ def test_encoder_handles_nulls_ties_constants_and_unseen_values(spark):
     train = [(x, 0.1, None, kind, None) for x, kind in zip([1.0, 2.0, 4.0, 5.0, None], ["b", "b", "a", "a", None])]
     encoder = FeatureEncoder(["x", "flat", "blank"], ["kind", "nothing"]).fit(local_table(spark, train, schema))
     later = local_table(spark, [(None, 1.1, 7.0, None, "new"), (3 + 2**0.5, None, None, "c", None)], schema)
-    assert encoder.feature_names() == ["x", "flat", "blank", "kind=a", "kind=b"]
+    assert feature_names(encoder, spark) == ["x", "flat", "blank", "kind=a", "kind=b"]
     expected = [([0.0, 1.0, 0.0, 1.0, 0.0],), ([1.0, 0.0, 0.0, 0.0, 0.0],)]
-    assert_same_rows(later.select(encoder.feature_array()), expected)
+    assert_same_rows(encoder.transform(later).select(vector_to_array(F.col("features"))), expected)
+
 
+def test_twenty_thousand_categories_are_encoded_fitted_and_saved(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(small, "MAX_BROADCAST_BYTES", 10_000)
+    number = F.when(F.col("id") < 20_000, F.col("id")).otherwise(7)
+    columns = {"invoice_id": F.col("id"), "number": number, "kind": F.format_string("k%05d", number)}
+    rows = spark.range(30_000).withColumns({**columns, "label": number % 2})
+    save_model(spark, Variant("wide", [], ["kind"], partial(RidgeLogistic, 1, 20)).fit(rows), str(tmp_path))
+    scored = load_model(spark, str(tmp_path)).transform(rows).collect()
+    assert len(scored) == 30_000
+    assert all(isinstance(row.features, SparseVector) for row in scored)
+    assert all(row.features == SparseVector(20_000, [row.number], [1.0]) for row in scored)
+    assert all(row.prediction == row.label for row in scored)
 
-def test_encoder_refuses_a_column_with_too_many_categories(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 5)
-    with pytest.raises(ValueError, match="More than 5 categories"):
-        FeatureEncoder(categorical=["id"]).fit(spark.range(6))
+
+def test_inputs_too_wide_to_rotate_reach_the_same_minimum(quick_fit, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_ROTATED_INPUTS", 0)
+    variant = Variant("unrotated", ["amount"], ["rate", "company_size"], RidgeLogistic)
+    table = by_invoice(predict(variant.fit(quick_fit[0].where(is_training())), quick_fit[0]))
+    _, expected = exact_fit(table, table.split == "train", variant)
+    assert table.default_probability.to_numpy() == pytest.approx(expected, abs=1e-4)
 
 
 def test_training_on_one_class_fails_clearly(quick_fit):
@@ -80,7 +106,7 @@ def test_logistic_predictions_are_those_of_the_exact_minimiser(spark, awkward_di
 
 
 def test_logistic_coefficients_are_those_of_the_exact_minimiser(spark, awkward_dir, quick_fit):
-    table, names = by_invoice(quick_fit[0]), quick_fit[1].stages[0].feature_names()
+    table, names = by_invoice(quick_fit[0]), feature_names(quick_fit[1].stages[0], spark)
     rows = models.logistic_coefficients(spark, awkward_dir).collect()
     for variant in LOGISTIC_BASELINE, LOGISTIC_ENGINEERED:
         weights, _ = exact_fit(table, table.split == "train", variant)
@@ -92,7 +118,8 @@ def test_logistic_coefficients_are_those_of_the_exact_minimiser(spark, awkward_d
         assert [row.place for row in by_size] == list(range(1, len(own_names) + 1))
 
 
-def test_logistic_models_fitted_side_by_side_take_turns_at_the_rotation(spark, monkeypatch):
+def test_logistic_models_fitted_side_by_side_wait_for_the_first_rotation(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "_lapack_is_ready", threading.Event())
     fit, spans = PCA.fit, []
 
     def timed_fit(estimator, dataset):
@@ -106,7 +133,8 @@ def test_logistic_models_fitted_side_by_side_take_turns_at_the_rotation(spark, m
     vectors = spark.range(20).select((F.col("id") < 5).cast("int").alias("label"), features)
     run_together(spark, [partial(RidgeLogistic().fit, vectors) for _ in range(3)])
     assert len(spans) == 3
-    assert all(end <= next_start for (_, end), (next_start, _) in pairwise(sorted(spans)))
+    (_, first_end), *later = sorted(spans)
+    assert all(first_end <= start for start, _ in later)
 
 
 def test_scorecard_predictions_are_those_of_the_exact_minimiser(spark, awkward_dir):
@@ -175,6 +203,33 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_stored(quick_fit):
     assert_same_rows(predict(refitted, table), predict(model, table))
 
 
+def probabilities_with(n_cores: int, data_dir: str, checkpoints: str) -> list[float]:
+    settings = {"spark.sql.shuffle.partitions": str(n_cores), "spark.checkpoint.dir": checkpoints}
+    with build_session(f"local[{n_cores}]", {**settings, "spark.ui.showConsoleProgress": "false"}) as session:
+        predicted = by_invoice(models.predictions(session, data_dir, QUICK_BASELINE))
+    assert (predicted.split == "train").sum() > 30_000
+    return list(predicted.default_probability)
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(medium_dir, tmp_path):
+    in_own_session = partial(probabilities_with, data_dir=medium_dir, checkpoints=str(tmp_path))
+    with ProcessPoolExecutor(2, multiprocessing.get_context("spawn")) as pool:
+        with_two, with_four = pool.map(in_own_session, [2, 4])
+    assert with_two == pytest.approx(with_four, abs=1e-9)
+
+
+def test_a_bounded_fit_is_repeatable_and_still_scores_and_explains_every_invoice(spark, quick_fit):
+    table, unbounded = quick_fit
+    rows, bounded = table.where(is_training()), replace(QUICK_BOOSTED, max_training_rows=150)
+    model, again = run_together(spark, [partial(bounded.fit, rows), partial(bounded.fit, rows.repartition(3))])
+    assert_same_rows(predict(again, table), predict(model, table))
+    assert_same_rows(model.stages[0].catalog(spark), unbounded.stages[0].catalog(spark))
+    trees = explain.tree_table(spark, model)
+    assert 120 < trees.where("node_no = 0").first().training_weight < 180
+    assert predict(model, table).where("default_probability > 0").count() == table.count()
+    assert len(explain.with_attributions(model, trees, rows).collect()) == rows.count() == 482
+
+
 def test_a_reloaded_model_scores_identically_and_replaces_an_earlier_one(spark, small_dir, quick_fit, tmp_path):
     save_model(spark, quick_fit[1], str(tmp_path))
     rows = models.model_roundtrip(spark, small_dir, str(tmp_path), QUICK_BOOSTED).collect()
@@ -223,9 +278,20 @@ def test_attributions_are_the_shapley_values_of_the_written_trees(spark, awkward
         assert list(attributions) == pytest.approx(brute_force.shapley_values(list(trees.values()), inputs), abs=1e-9)
 
 
+def test_a_path_over_twelve_features_is_explained(spark):
+    node = Row(*"tree_no node_no left_child right_child feature_no threshold leaf_value training_weight".split())
+    splits = [node(0, 2 * i, 2 * i + 1, 2 * i + 2, i, 0.5, None, 13 - i) for i in range(12)]
+    leaves = [node(0, number, *[None] * 4, number**2 / 7, 1) for number in [*range(1, 24, 2), 24]]
+    rows = local_table(spark, [([1.0] * 12,), ([1.0] * 8 + [0.0, 1.0] * 2,)], "inputs array<double>")
+    found = rows.select("inputs", shapley.shapley_values(F.col("inputs"), shapley.find_leaves(splits + leaves), 12))
+    tree = {own.node_no: own for own in splits + leaves}
+    for inputs, attributions in found.collect():
+        assert attributions == pytest.approx(brute_force.shapley_values([tree], inputs), abs=1e-9)
+
+
 def test_attribution_summary_agrees_with_the_attributions(spark, awkward_dir, quick_fit, explained):
     summary = models.attribution_summary(spark, awkward_dir, variants=[QUICK_BASELINE, QUICK_BOOSTED]).collect()
-    rows, names = explained[explained.split == "train"], quick_fit[1].stages[0].feature_names()
+    rows, names = explained[explained.split == "train"], feature_names(quick_fit[1].stages[0], spark)
     expected = [
         (name, len(rows), np.abs(values).mean(), np.corrcoef(inputs, values)[0, 1] if np.ptp(values) else None)
         for name, inputs, values in zip(names, np.stack(rows.inputs).T, np.stack(rows.attributions).T)
