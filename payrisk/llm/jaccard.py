@@ -80,7 +80,8 @@ class JaccardJoin:
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, whose id is the smallest of its component or null."""
-        return docs.join(self.components(docs).where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
+        dropped = self.components(docs).where("component_id < doc_id")
+        return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
     @property
     def _ratio(self) -> Fraction:
