@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import binary_column, byte_view, ranges, run_bounds
@@ -29,9 +29,9 @@ def count_bundles(docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES) -> int:
     return max(math.ceil((n_bytes or 1) / bundle_bytes), busy)
 
 
-def with_bundle(docs: DataFrame, n_bundles: int) -> DataFrame:
+def with_bundle(docs: DataFrame, n_bundles: int, identity: Column | str = "doc_id") -> DataFrame:
     """Add ``bundle``. It follows from the row alone, so a task that is run again gets the same documents."""
-    return docs.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_bundles)))
+    return docs.withColumn("bundle", F.pmod(F.xxhash64(identity, "text"), F.lit(n_bundles)))
 
 
 def group_order(keys: np.ndarray) -> np.ndarray:

@@ -1,16 +1,13 @@
 """Lookup tables as sorted hash arrays in Arrow files: one task writes a shard, and any worker maps it."""
 
 import uuid
-from collections.abc import Iterator
-from itertools import pairwise
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from payrisk.llm.arrays import bounds_of, run_bounds
-from payrisk.llm.bundles import group_order
+from payrisk.llm.arrays import bounds_of
 
 Shard = dict[str, np.ndarray]
 
@@ -27,7 +24,8 @@ class ShardFolder:
 
     def __init__(self, folder: str) -> None:
         self._folder = folder
-        self._mapped: dict[str, Shard] = {}
+        self._mapped: dict[tuple[str, int], Shard] = {}
+        self.is_mounted = urlparse(folder).scheme in ("", "file")
 
     def write(self, table: str, number: int, **arrays: np.ndarray) -> None:
         """The shard appears whole or not at all, so a task may run again."""
@@ -40,29 +38,20 @@ class ShardFolder:
         file_system.move(unfinished, f"{folder}/{number}.arrow")
 
     def read(self, table: str, number: int) -> Shard:
+        if (table, number) in self._mapped:
+            return self._mapped[table, number]
         file_system, folder = self._resolve(table)
-        path = f"{folder}/{number}.arrow"
-        if path in self._mapped:
-            return self._mapped[path]
-        with file_system.open_input_file(path) as source:
+        with file_system.open_input_file(f"{folder}/{number}.arrow") as source:
             batch = pa.ipc.open_file(source).get_batch(0)
         shard = {name: batch[name].values.to_numpy() for name in batch.schema.names}
-        if file_system.type_name == "local" and len(self._mapped) < MAX_MAPPED_SHARDS:
-            self._mapped[path] = shard
+        if self.is_mounted and len(self._mapped) < MAX_MAPPED_SHARDS:
+            self._mapped[table, number] = shard
         return shard
 
-    def visit(self, table: str, numbers: np.ndarray) -> Iterator[tuple[int, Shard, np.ndarray]]:
-        """Each shard that ``numbers`` names, once, with the positions that name it."""
-        order = group_order(numbers)
-        for start, end in pairwise(run_bounds(numbers[order]).tolist()):
-            number = int(numbers[order[start]])
-            yield number, self.read(table, number), order[start:end]
-
     def _resolve(self, table: str) -> tuple[fs.FileSystem, str]:
-        parts = urlparse(self._folder)
-        if parts.scheme in ("", "file"):
-            return fs.LocalFileSystem(use_mmap=True), f"{parts.path}/{table}"
-        return fs.FileSystem.from_uri(f"{self._folder}/{table}")
+        if self.is_mounted:
+            return fs.LocalFileSystem(use_mmap=True), f"{urlparse(self._folder).path}/{table}"
+        return fs.FileSystem.from_uri(f"{self._folder}/{table}".replace("s3a://", "s3://", 1))
 
 
 def compact_index(keys: np.ndarray, values: np.ndarray) -> Shard:

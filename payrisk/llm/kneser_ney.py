@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payrisk.llm.arrays import portions
-from payrisk.llm.bundles import BLOCKS, BUNDLE_BYTES, count_bundles
+from payrisk.llm.bundles import BLOCKS, BUNDLE_BYTES, count_bundles, with_bundle
 from payrisk.llm.hash_arrays import ShardFolder
-from payrisk.llm.ngram_counts import NgramTables, Stream
+from payrisk.llm.ngram_counts import Fetch, NgramTables
+from payrisk.llm.ngram_mail import with_mailed_answers
 from payrisk.operators.small import local_table
 from payrisk.sources import files
 from payrisk.sources.scratch import new_folder
@@ -21,8 +23,11 @@ BATCH_BYTES = 2**22
 # Discounts for counts of one, two, and three or more where too few n-grams occur to estimate them.
 DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
 
+BYTES_PER_NGRAM = 6
+MAX_MAPPED_BYTES = 64 * 2**30
+
 SETTINGS = (
-    "order int, n_shards long, n_tokens long, n_words long, discounts array<array<double>>, "
+    "order int, n_shards long, n_tokens long, n_words long, n_ngrams long, discounts array<array<double>>, "
     "unigram_figures array<long>"
 )
 SCORES = ["n_tokens long", "n_known long", "base_score double", "score double"]
@@ -32,8 +37,8 @@ SCORES = ["n_tokens long", "n_known long", "base_score double", "score double"]
 class KneserNeyModel:
     """A model whose tables lie in ``folder``. Tokens are the words of ``words``, and one end mark per text.
 
-    Training had ``n_tokens`` tokens, ``n_words`` of them distinct. Each order has three ``discounts``.
-    ``unigram_figures`` are those of the empty context. All unknown words together count as one further word.
+    Training had ``n_tokens`` tokens, ``n_words`` of them distinct, and ``n_ngrams`` of all orders. Each order has
+    three ``discounts``. ``unigram_figures`` are those of the empty context. All unknown words count as one word.
     """
 
     folder: str
@@ -41,6 +46,7 @@ class KneserNeyModel:
     n_shards: int
     n_tokens: int
     n_words: int
+    n_ngrams: int
     discounts: list[list[float]]
     unigram_figures: list[int]
 
@@ -67,7 +73,8 @@ class KneserNeyModel:
         n_with_count, unigram_total = _counts_of_counts(spark, tables)
         unigram_figures = [0, unigram_total, *n_with_count[0][1:3], sum(n_with_count[0][3:])]
         discounts = [estimate_discounts(*found[1:5]) for found in n_with_count]
-        model = cls(folder, order, tables.n_shards, n_tokens, n_words, discounts, unigram_figures)
+        n_ngrams = sum(map(sum, n_with_count))
+        model = cls(folder, order, tables.n_shards, n_tokens, n_words, n_ngrams, discounts, unigram_figures)
         local_table(spark, [list(asdict(model).values())[1:]], SETTINGS).write.parquet(f"{folder}/settings")
         return model
 
@@ -75,39 +82,54 @@ class KneserNeyModel:
     def load(cls, spark: SparkSession, folder: str) -> "KneserNeyModel":
         return cls(files.qualified(spark, folder), **spark.read.parquet(f"{folder}/settings").first().asDict())
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
         """Add figures of each whole ``text``, replacing columns of these names. A null text counts as empty.
 
         ``n_tokens`` includes the end mark, and ``n_known`` of them occur in training. ``score`` is the log10
         probability of the text, with ``perplexity`` per token; ``base_score`` is that under add-one unigrams.
+
+        Every worker maps all of a model of up to ``max_mapped_bytes`` in a mounted folder, and nothing is shuffled.
+        For any other model the keys travel to their shards; the figures are the same.
         """
+        tables = NgramTables(ShardFolder(self.folder), self.order, self.n_shards, self.n_tokens)
+        is_mappable = tables.shards.is_mounted and self.n_ngrams * BYTES_PER_NGRAM <= max_mapped_bytes
+        scored = self._score_in_place(docs, tables) if is_mappable else self._score_by_mail(docs, tables)
+        scored = scored.withColumns({name: F.col("score")[name] for name in _score_names()})
+        return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
+    def _score_in_place(self, docs: DataFrame, tables: NgramTables) -> DataFrame:
         @F.arrow_udf(", ".join(SCORES))
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tables = NgramTables(ShardFolder(self.folder), self.order, self.n_shards, self.n_tokens)
             for texts in portions(batches, BATCH_BYTES):
-                yield self._score_texts(tables, tables.stream(texts))
+                yield self._score_texts(texts, tables, tables.fetch)
 
-        parts = {name: F.col("score")[name] for name in _score_names()}
-        scored = docs.withColumn("score", scores("text")).withColumns(parts)
-        return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+        return docs.withColumn("score", scores("text"))
+
+    def _score_by_mail(self, docs: DataFrame, tables: NgramTables) -> DataFrame:
+        def scores(own: pa.Table, fetch: Fetch) -> pa.Table:
+            return own.select(["text", "row"]).append_column("score", self._score_texts(own["text"], tables, fetch))
+
+        rows = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+        bundles = with_bundle(rows, count_bundles(docs), F.to_json("row")).groupBy("bundle")
+        schema = StructType([*rows.schema]).add("score", StructType.fromDDL(", ".join(SCORES)))
+        row = F.col("row").withField("text", F.col("text")).withField("score", F.col("score"))
+        return with_mailed_answers(bundles, tables, scores, schema).select(row.alias("row")).select("row.*")
 
-    def _score_texts(self, tables: NgramTables, stream: Stream) -> pa.Array:
-        probability = np.full(len(stream.tokens), 1 / (self.n_words + 1))
-        contexts, context_rows = np.array([self.unigram_figures]), 0
+    def _score_texts(self, texts: pa.Array | pa.ChunkedArray, tables: NgramTables, fetch: Fetch) -> pa.Array:
+        stream = tables.stream(texts, fetch)
+        # From the second position on, so that the n-grams of one order are the contexts of the next, shifted by one.
+        probability, contexts = 1 / (self.n_words + 1), np.array([self.unigram_figures])
         for n, discounts in enumerate(self.discounts, 1):
-            figures, rows = tables.figures(stream, n)
-            discounted = figures[:, 0] - np.array([0, *discounts])[np.minimum(figures[:, 0], 3)]
+            figures = fetch(tables.ngram_question(stream, n))
+            counts, totals = figures[1:, 0], contexts[:, 1]
+            discounted = counts - np.take([0, *discounts], counts, mode="clip")
             # An unseen context passes all of its weight on to the shorter one.
-            totals = np.maximum(contexts[:, 1], 1)
-            passed_on = np.where(contexts[:, 1] > 0, contexts[:, 2:] @ discounts, 1)
-            weight = discounted[rows[stream.tokens]] + passed_on[context_rows] * probability
-            probability = weight / totals[context_rows]
-            contexts, context_rows = figures, rows[stream.tokens - 1]
+            passed_on = sum(discount * column for discount, column in zip(discounts, contexts.T[2:])) + (totals == 0)
+            probability, contexts = (discounted + passed_on * probability) / np.maximum(totals, 1), figures[:-1]
 
         counts = stream.counts[stream.tokens]
         base = (counts + 1) / (self.n_tokens + self.n_words + 1)
-        terms = [np.ones_like(counts), np.sign(counts), np.log10(base), np.log10(probability)]
+        terms = [np.ones_like(counts), np.sign(counts), np.log10(base), np.log10(probability[stream.tokens - 1])]
         return pa.StructArray.from_arrays([np.add.reduceat(term, stream.bounds[:-1]) for term in terms], _score_names())
 
 

@@ -5,9 +5,10 @@ tasks write its shards and pass down what the next lower order needs: how many d
 and what follows each context. Every n-gram is kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_order, run_bounds, sums
-from payrisk.llm.bundles import BLOCKS, pack, unpack
+from payrisk.llm.bundles import BLOCKS, group_order, pack, unpack
 from payrisk.llm.groups import per_group
 from payrisk.llm.hash_arrays import ShardFolder, compact_index, look_up
 from payrisk.llm.words import split_words
 
+WORDS = 0
 START, UNKNOWN, FIRST_WORD = 0, 1, 2
 END_HASH = 0
 VOCABULARY = "words"
@@ -33,6 +35,21 @@ N_FIGURES = 5
 SHARES_PER_SHARD = 8
 
 
+class Question(NamedTuple):
+    """Keys with their shards: of words if ``level`` is ``WORDS``, else of n-grams of that length."""
+
+    level: int
+    shard_numbers: np.ndarray
+    keys: np.ndarray
+
+    @property
+    def answer_width(self) -> int:
+        return 2 if self.level == WORDS else N_FIGURES
+
+
+Fetch = Callable[[Question], np.ndarray]
+
+
 class Stream(NamedTuple):
     """Texts as word ``ids`` with training ``counts``. Start marks precede each text's ``tokens``, the last its end."""
 
@@ -68,26 +85,27 @@ class NgramTables:
         return pack(hashes % self.n_shards, 0, hashes, counts)
 
     def ngram_records(self, texts: pa.Array) -> pa.Table:
-        stream = self.stream(texts)
+        stream = self.stream(texts, self.fetch)
         words, shard_numbers, _ = self._ngrams(stream, self.order, stream.tokens)
         order = row_order(*_pivot_first(words))
         bounds = run_bounds(*[column[order] for column in words])
         distinct = order[bounds[:-1]]
         return pack(shard_numbers[distinct], 0, *[column[distinct] for column in words], np.diff(bounds))
 
-    def stream(self, texts: pa.Array) -> Stream:
+    def word_question(self, texts: pa.Array | pa.ChunkedArray) -> tuple[Question, np.ndarray, np.ndarray]:
+        """The texts' distinct tokens, which of these each token is, and the bounds of each text's words."""
         hashes, _, _, word_bounds = split_words(texts)
         coded = pa.array(np.insert(hashes, word_bounds[1:], END_HASH)).dictionary_encode()
-        distinct, codes = np.asarray(coded.dictionary), np.asarray(coded.indices)
-        known = np.zeros((2, len(distinct)), np.int64)
-        known[0] = UNKNOWN
-        for number, shard, wanted in self.shards.visit(VOCABULARY, distinct % self.n_shards):
-            if len(shard["hashes"]):
-                at = np.searchsorted(shard["hashes"], distinct[wanted], side="right") - 1
-                found = shard["hashes"][at] == distinct[wanted]
-                ranks = shard["ranks"][at[found]].astype(np.int64)
-                known[:, wanted[found]] = FIRST_WORD + ranks * self.n_shards + number, shard["counts"][at[found]]
+        distinct = np.asarray(coded.dictionary)
+        return Question(WORDS, distinct % self.n_shards, distinct), np.asarray(coded.indices), word_bounds
+
+    def ngram_question(self, stream: Stream, n: int) -> Question:
+        """The n-gram that ends at each position."""
+        return Question(n, *self._ngrams(stream, n, np.arange(len(stream.ids)))[1:])
 
+    def stream(self, texts: pa.Array | pa.ChunkedArray, fetch: Fetch) -> Stream:
+        question, codes, word_bounds = self.word_question(texts)
+        known = fetch(question).T
         n_tokens = np.diff(word_bounds) + 1
         text_bounds = bounds_of(n_tokens + self.order - 1)
         tokens = ranges(text_bounds[:-1] + self.order - 1, n_tokens)
@@ -95,16 +113,28 @@ class NgramTables:
         ids[tokens], counts[tokens] = known[0][codes], known[1][codes]
         return Stream(ids, counts, tokens, bounds_of(n_tokens))
 
-    def figures(self, stream: Stream, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """A table of figures, and for each position the row of the n-gram that ends there; zeros if it is unseen."""
-        _, shard_numbers, keys = self._ngrams(stream, n, np.arange(len(stream.ids)))
-        tables, rows, n_rows = [], np.zeros(len(keys), np.int64), 0
-        for _, shard, wanted in self.shards.visit(_table_name(n), shard_numbers):
-            coded = pa.array(look_up(shard, keys[wanted])).dictionary_encode()
-            tables.append(shard["figures"].reshape(-1, N_FIGURES)[np.asarray(coded.dictionary)])
-            rows[wanted] = n_rows + np.asarray(coded.indices)
-            n_rows += len(tables[-1])
-        return np.concatenate(tables), rows
+    def fetch(self, question: Question) -> np.ndarray:
+        """Answer from the shards directly, visiting each once."""
+        order = group_order(question.shard_numbers)
+        numbers, keys = question.shard_numbers[order], question.keys[order]
+        visits = pairwise(run_bounds(numbers).tolist())
+        answers = np.concatenate([self.answer(question.level, int(numbers[i]), keys[i:end]) for i, end in visits])
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return answers.take(places, axis=0)
+
+    def answer(self, level: int, number: int, keys: np.ndarray) -> np.ndarray:
+        """One shard's row for each key: a word's id and count, or an n-gram's figures, which are 0 if it is unseen."""
+        if level != WORDS:
+            shard = self.shards.read(_table_name(level), number)
+            return shard["figures"].reshape(-1, N_FIGURES).take(look_up(shard, keys), axis=0)
+        shard, known = self.shards.read(VOCABULARY, number), np.tile([UNKNOWN, 0], (len(keys), 1))
+        if len(shard["hashes"]):
+            at = np.searchsorted(shard["hashes"], keys, side="right") - 1
+            found = shard["hashes"][at] == keys
+            known[found, 0] = FIRST_WORD + shard["ranks"][at[found]].astype(np.int64) * self.n_shards + number
+            known[found, 1] = shard["counts"][at[found]]
+        return known
 
     def counts_of_counts(self, number: int, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Counts that occur in a shard, and how many n-grams have each."""

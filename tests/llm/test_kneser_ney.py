@@ -53,7 +53,9 @@ def test_scores_match_the_textbook(spark, order, shard_bytes):
     model = KneserNeyModel.fit(table(spark, [(None, text) for text in training]), order, shard_bytes=shard_bytes)
     assert (model.n_tokens, model.n_words) == (expected.words.total(), len(expected.words))
     assert model.discounts[-1] != DEFAULT_DISCOUNTS
-    rows = model.score(table(spark, enumerate([*training[:20], *zipf_texts(1, 40), *ODD_TEXTS]))).collect()
+    docs = table(spark, enumerate([*training[:20], *zipf_texts(1, 40), *ODD_TEXTS]))
+    rows = model.score(docs).collect()
+    assert sorted(model.score(docs, max_mapped_bytes=0).collect()) == sorted(rows)
     assert len(rows) == 60 + len(ODD_TEXTS)
     for row in rows:
         grams = expected.ngrams(row.text)
