@@ -40,11 +40,11 @@ def stage_lines(lines: DataFrame, target: Warehouse) -> dict[str, DataFrame]:
 
     Exported invoices have no key, so each takes its line number as ``invoice_id``.
     """
-    typed = {kind: raw_lines.good_rows(raw_lines.check_lines(lines, [kind]), kind) for kind in TABLE_OF_KIND}
+    quarantined = quarantine_lines(lines, target)
+    typed = {kind: raw_lines.rows_except(lines, kind, quarantined) for kind in TABLE_OF_KIND}
     typed["registry"] = typed["registry"].withColumn("postal_prefix", codes.clean_postal_prefix(F.col("postal_prefix")))
     typed["invoices"] = typed["invoices"].withColumn("invoice_id", F.col("line_id"))
-    tables = {name: typed[kind] for kind, name in TABLE_OF_KIND.items()}
-    written = write_all(target, {**tables, "quarantine": raw_lines.bad_lines(raw_lines.check_lines(lines))})
+    written = write_all(target, {name: typed[kind] for kind, name in TABLE_OF_KIND.items()})
     return {kind: written[name] for kind, name in TABLE_OF_KIND.items()}
 
 

@@ -35,12 +35,13 @@ def check_lines(lines: DataFrame, kinds: Iterable[str] = tuple(LAYOUTS)) -> Data
 
 def good_rows(checked: DataFrame, kind: str) -> DataFrame:
     """One typed row, with ``line_id`` and ``file_name``, for each good line of a kind."""
-    typed = [
-        parsing.parse_text(F.get("fields", place)).try_cast(field.dataType).alias(field.name)
-        for place, field in enumerate(LAYOUTS[kind])
-    ]
-    good = checked.where((F.col("file_kind") == kind) & F.col("reason").isNull())
-    return good.select("line_id", "file_name", *typed).distinct()
+    return _typed(checked.where((F.col("file_kind") == kind) & F.col("reason").isNull()), kind).distinct()
+
+
+def rows_except(lines: DataFrame, kind: str, bad: DataFrame) -> DataFrame:
+    """The ``good_rows`` of unchecked lines whose ``bad_lines`` are known. One shuffle drops these and all copies."""
+    typed = _typed(_split_lines(lines, [kind]), kind).repartition("line_id")
+    return typed.join(bad.where(F.col("file_kind") == kind), "line_id", "left_anti").distinct()
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -86,6 +87,14 @@ def _split_lines(lines: DataFrame, kinds: list[str]) -> DataFrame:
     return data.withColumn("fields", F.explode(F.array(F.split(text, SEPARATOR))))
 
 
+def _typed(split: DataFrame, kind: str) -> DataFrame:
+    fields = [
+        parsing.parse_text(F.get("fields", place)).try_cast(field.dataType).alias(field.name)
+        for place, field in enumerate(LAYOUTS[kind])
+    ]
+    return split.select("line_id", "file_name", *fields)
+
+
 def _by_kind(choices: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(F.col("file_kind") == kind, choice) for kind, choice in choices.items()])
 
