@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the source tables.
 All but the last return the columns that they were given.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from payrisk.llm.language import LanguageModel
 from payrisk.llm.packing import pack_documents
 from payrisk.llm.passages import PassageDedup
 from payrisk.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS
+from payrisk.session import build_session
 from payrisk.sources.scratch import store, temporary_tables
 from payrisk.sources.warehouse import Warehouse
 
@@ -69,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES[:-1]:
             docs = keep(stage(spark, docs, sf_dir))
         return store(STAGES[-1][1](spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the pieces of the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
