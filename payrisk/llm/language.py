@@ -2,6 +2,7 @@
 
 A text is cut greedily into the longest phrases that occur in a language's sample text; a suffix automaton of the
 sample finds each phrase's end. The fewer phrases a text needs, the lower its cross entropy under that language.
+ASCII digits, signs and white space say nothing about a language, so each run of them counts as one blank.
 """
 
 import math
@@ -88,7 +89,7 @@ class LanguageModel:
 
     def _best_language(self, docs: DataFrame) -> Column:
         languages = sorted(self.samples)
-        samples = [lower_case(np.frombuffer(self.samples[lang], np.uint8)).tobytes() for lang in languages]
+        samples = [_letters(pa.array([self.samples[lang]]))[0].tobytes() or b" " for lang in languages]
         automata = docs.sparkSession.sparkContext.broadcast([suffix_automaton(sample) for sample in samples])
         bits = np.array([math.log2(len(sample)) + PHRASE_BITS for sample in samples])
 
@@ -135,14 +136,25 @@ def suffix_automaton(text: bytes) -> np.ndarray:
     return np.array([(state, *edge) for state, own in enumerate(edges) for edge in own.items()], np.int32)
 
 
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' letters, A to Z in lower case, with a blank wherever something else follows; and their lengths."""
+    data, bounds = byte_view(texts)
+    data = lower_case(data)
+    is_letter = (data - np.uint8(ord("a")) < 26) | (data > 0x7F)
+    follows_letter = np.append(False, is_letter)
+    follows_letter[bounds] = False
+    is_kept = is_letter | follows_letter[:-1]
+    n_dropped = np.searchsorted(np.flatnonzero(~is_kept), bounds)
+    return np.where(is_letter, data, np.uint8(ord(" ")))[is_kept], np.diff(bounds - n_dropped)
+
+
 def _lanes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A matrix with one lane per column, and the bounds of each text's lanes."""
-    data, bounds = byte_view(texts)
-    lengths = np.diff(bounds)
+    data, lengths = _letters(texts)
     spare = -lengths % LANE_BYTES
     is_text = np.repeat(np.tile([True, False], len(lengths)), np.stack([lengths, spare], 1).ravel())
     filled = np.full(len(is_text), FILLER, np.uint8)
-    filled[is_text] = lower_case(data)
+    filled[is_text] = data
     return filled.reshape(-1, LANE_BYTES).T.copy(), bounds_of((lengths + spare) // LANE_BYTES)
 
 

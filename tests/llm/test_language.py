@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -21,6 +22,10 @@ def phrases(sample: bytes, text: bytes) -> int:
     return count
 
 
+def letters_of(text: bytes) -> bytes:
+    return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower()).lstrip(b" ")
+
+
 def babble(rng: random.Random, letters: str, length: int) -> str:
     return "".join(rng.choices(letters + " ", k=length))
 
@@ -38,11 +43,11 @@ def test_the_automaton_spells_exactly_the_substrings(text):
 def test_predictions_match_a_brute_force_parse(spark):
     rng = random.Random(0)
     samples = {"aa": babble(rng, "abcdé", 900).encode(), "bb": babble(rng, "ABCDx", 300).encode()}
-    texts = [f"a{babble(rng, 'abcdDéx', length)}" for length in (0, 1, 3, 8, 20, 254, 255, 256, 700)]
+    texts = [f"#a{babble(rng, 'abcdDéx,7', length)}" for length in (0, 1, 3, 8, 20, 254, 255, 256, 700)]
     for row in LanguageModel(samples).predict(table(spark, enumerate(texts))).collect():
-        bits = {lang: math.log2(len(sample)) + PHRASE_BITS for lang, sample in samples.items()}
-        text = row.text.encode().lower()
-        costs = {lang: phrases(samples[lang].lower(), text) * bits[lang] / max(bits.values()) for lang in samples}
+        bits = {lang: math.log2(len(letters_of(sample))) + PHRASE_BITS for lang, sample in samples.items()}
+        text = letters_of(row.text.encode())
+        costs = {lang: phrases(letters_of(samples[lang]), text) * bits[lang] / max(bits.values()) for lang in samples}
         assert row.lang_pred == min(costs, key=costs.get)
         assert row.score == pytest.approx(1 / sum(math.exp(min(costs.values()) - cost) for cost in costs.values()))
 
