@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from payrisk.llm.arrays import bounds_of, list_column, portions
 from payrisk.llm.bpe import rank_tokenizer
 from payrisk.llm.chunks import BATCH_BYTES, ChunkTokenizer
+from payrisk.llm.groups import with_summaries
+from payrisk.operators.sequences import with_row_number
+from payrisk.sources.scratch import store
 
 SIDES = ["chosen", "rejected"]
+PAGE_TURNS = 4_096
 
 
 @dataclass(frozen=True)
@@ -38,9 +42,13 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, ranks_path: str, template: ChatTemplate = ChatTemplate()
+    chosen: DataFrame,
+    rejected: DataFrame,
+    ranks_path: str,
+    template: ChatTemplate = ChatTemplate(),
+    page_turns: int = PAGE_TURNS,
 ) -> DataFrame:
-    """One training example per ``conv_id`` of two tables of turns (``conv_id``, ``turn``, ``role``, ``text``).
+    """A training example per ``conv_id`` of two tables of turns (``conv_id``, ``turn``, ``role``, ``text``).
 
     The leading ``n_prompt_turns`` turns that agree in role and text are rendered once, as ``prompt`` and
     ``prompt_ids``. The rest of each side gives ``<side>``, ``<side>_ids`` and ``<side>_mask``, which is true for the
@@ -48,16 +56,24 @@ def format_preferences(
     holds. ``is_usable`` says that both sides have something to train on; it is false if the sides are equal, or if
     one is missing or only the beginning of the other.
 
+    An example is one row with ``page`` 0. Nothing is truncated: beyond ``page_turns`` turns it goes on in further
+    pages, whose texts, ids and masks continue those of the page before. So no task has to hold a huge conversation.
+
     Turns are ordered by number, null last, and ties by role and text. Repeated rows count once. A null text is
     empty, a null role is the template's ``missing_role``, and a row without ``conv_id`` belongs to no conversation.
-    Other columns are ignored. An example is one row, so like a document it has to fit a task; nothing is truncated.
+    Other columns are ignored, and empty tables give no example.
     """
-    pairs = _pair_up(chosen, rejected, template.missing_role)
-    agree = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
-    pairs = pairs.withColumn("n_prompt_turns", (F.array_position(F.array_append(agree, False), False) - 1).cast("int"))
+    turns = _both_sides(chosen, rejected, template.missing_role)
+    if turns.groupBy("conv_id", "side").count().where(F.col("count") > page_turns).isEmpty():
+        pairs = _pair_up(turns.withColumn("page", F.lit(0)))
+        pairs = pairs.withColumn("is_usable", _trains(template, "chosen") & _trains(template, "rejected"))
+    else:
+        numbered = with_row_number(store(turns.distinct()), ["conv_id", "side"], ["turn"], "position")
+        pairs = _pair_up(numbered.withColumn("page", F.expr(f"CAST((position - 1) DIV {page_turns} AS INT)")))
+        pairs = _across_pages(store(pairs), template)
     n_shared = F.col("n_prompt_turns")
-    turns = {"prompt": F.slice("chosen", 1, n_shared)} | {s: F.slice(s, n_shared + 1, F.size(s)) for s in SIDES}
-    pairs = pairs.withColumns({part: template.segments(own) for part, own in turns.items()})
+    parts = {"prompt": F.slice("chosen", 1, n_shared)} | {s: F.slice(s, n_shared + 1, F.size(s)) for s in SIDES}
+    pairs = pairs.withColumns({part: template.segments(own) for part, own in parts.items()})
 
     tokenizer = rank_tokenizer(chosen.sparkSession, ranks_path)
 
@@ -65,24 +81,48 @@ def format_preferences(
     def masked_tokens(segments: pa.Array) -> pa.Array:
         return _masked_tokens(segments, tokenizer)
 
-    pairs = pairs.withColumns({f"{part}_tokens": masked_tokens(part) for part in turns})
+    pairs = pairs.withColumns({f"{part}_tokens": masked_tokens(part) for part in parts})
     return pairs.select(
         "conv_id",
+        "page",
         "n_prompt_turns",
-        *[F.array_join(f"{part}.text", "").alias(part) for part in turns],
-        *[F.col(f"{part}_tokens.ids").alias(f"{part}_ids") for part in turns],
+        *[F.array_join(f"{part}.text", "").alias(part) for part in parts],
+        *[F.col(f"{part}_tokens.ids").alias(f"{part}_ids") for part in parts],
         *[F.col(f"{side}_tokens.mask").alias(f"{side}_mask") for side in SIDES],
-        (F.array_contains("chosen.trained", True) & F.array_contains("rejected.trained", True)).alias("is_usable"),
+        "is_usable",
     )
 
 
-def _pair_up(chosen: DataFrame, rejected: DataFrame, missing_role: str) -> DataFrame:
-    """Both sides' turns in order, as arrays of (``role``, ``text``), with one shuffle."""
+def _both_sides(chosen: DataFrame, rejected: DataFrame, missing_role: str) -> DataFrame:
+    """``conv_id``, ``side``, and a ``turn`` that sorts in the order of the conversation."""
     said = F.struct(F.coalesce("role", F.lit(missing_role)).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", said.alias("said")).alias("turn")
     first, second = (df.select("conv_id", F.lit(s).alias("side"), turn) for s, df in zip(SIDES, [chosen, rejected]))
+    return first.union(second).where("conv_id IS NOT NULL")
+
+
+def _pair_up(turns: DataFrame) -> DataFrame:
+    """Per page, both sides as arrays of (``role``, ``text``), and how many of their leading turns agree."""
     sides = [F.sort_array(F.collect_set(F.when(F.col("side") == s, F.col("turn"))))["said"].alias(s) for s in SIDES]
-    return first.union(second).where("conv_id IS NOT NULL").groupBy("conv_id").agg(*sides)
+    agree = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
+    n_agreeing = F.array_position(F.array_append(agree, False), False) - 1
+    return turns.groupBy("conv_id", "page").agg(*sides).withColumn("n_prompt_turns", n_agreeing.cast("int"))
+
+
+def _trains(template: ChatTemplate, side: str) -> Column:
+    """Whether a side has a turn to train on after the prompt."""
+    roles = F.slice(f"{side}.role", F.col("n_prompt_turns") + 1, F.size(side))
+    return F.exists(roles, lambda role: role.isin(*template.trained_roles))
+
+
+def _across_pages(pages: DataFrame, template: ChatTemplate) -> DataFrame:
+    """End the prompt on the first page where the sides differ, and judge ``is_usable`` by all pages."""
+    if_different = F.when(F.col("chosen") != F.col("rejected"), F.col("page"))
+    pages = with_summaries(pages, ["conv_id"], "page", parting=(F.min, if_different))
+    n_prompt_turns = F.when(F.col("page") > F.col("parting"), 0).otherwise(F.col("n_prompt_turns"))
+    trains = {f"{side}_trains": (F.max, _trains(template, side)) for side in SIDES}
+    pages = with_summaries(pages.withColumn("n_prompt_turns", n_prompt_turns), ["conv_id"], "page", **trains)
+    return pages.withColumn("is_usable", F.col("chosen_trains") & F.col("rejected_trains"))
 
 
 def _masked_tokens(segments: pa.Array, tokenizer: ChunkTokenizer) -> pa.Array:

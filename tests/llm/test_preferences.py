@@ -1,6 +1,8 @@
 """All chat turns here are made up for the tests."""
 
+from functools import reduce
 from itertools import compress
+from operator import add
 
 import pytest
 
@@ -17,7 +19,7 @@ def turns(conv_id: int, *said: tuple) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def examples(spark, ranks_path):
+def sides(spark):
     chosen = [
         *turns(1, *OPENING, ("assistant", "4"), ("user", "Thanks"), ("assistant", "Bye")) * 2,
         *turns(2, *OPENING),
@@ -32,8 +34,12 @@ def examples(spark, ranks_path):
         *turns(3, ("user", LONG), ("assistant", "")),
         *turns(5, (None, ""), ("user", "a"), ("user", "b"), ("assistant", None)),
     ]
-    found = format_preferences(table(spark, chosen, TURNS), table(spark, rejected[::-1], TURNS), ranks_path)
-    return {row.conv_id: row for row in found.collect()}
+    return table(spark, chosen, TURNS), table(spark, rejected[::-1], TURNS)
+
+
+@pytest.fixture(scope="module")
+def examples(sides, ranks_path):
+    return {row.conv_id: row for row in format_preferences(*sides, ranks_path).collect()}
 
 
 def test_the_shared_turns_are_rendered_once_and_only_answers_are_trained(examples, library_bpe):
@@ -57,5 +63,14 @@ def test_equal_missing_and_odd_conversations(examples):
     assert examples[5].prompt.startswith("<|unknown|>\n<|end|>\n<|user|>\na")
 
 
+def test_the_pages_of_a_long_conversation_add_up_to_its_example(sides, ranks_path, examples):
+    pages = sorted(format_preferences(*sides, ranks_path, page_turns=1).collect())
+    assert [row.page for row in pages if row.conv_id == 1] == list(range(7))
+    for conv_id, whole in examples.items():
+        own = [row for row in pages if row.conv_id == conv_id]
+        assert tuple(reduce(add, column) for column in zip(*own))[2:-1] == whole[2:-1]
+        assert {row.is_usable for row in own} == {whole.is_usable}
+
+
 def test_empty_tables(spark, ranks_path):
     assert format_preferences(table(spark, [], TURNS), table(spark, [], TURNS), ranks_path).collect() == []
