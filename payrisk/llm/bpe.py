@@ -28,7 +28,8 @@ WORD_MASK = 2**WORD_SHIFT - 1
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add the ``ids`` of each whole ``text`` and their number ``n_tokens``, replacing columns of these names.
 
-    A null text counts as empty and has no ids. There are no special tokens. Rows are independent of each other.
+    A null text counts as empty and has no ids. There are no special tokens, and no text or pre-token is too long.
+    Rows are independent, so repeated rows agree and no rows give none. All other columns are kept.
     """
     tokenizer = rank_tokenizer(docs.sparkSession, ranks_path)
 

@@ -32,7 +32,7 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     Texts are equal if they are identical without ASCII white space, and null equals empty. The digest is that of
     this normalised text. Of a group, the row with the longest original text stays, then the one with the smallest
     id, a null id last. Repeated rows all count and are all returned, and at most one of them is kept. Other columns
-    are ignored.
+    are ignored. A longer text only takes more levels, and an empty table gives an empty result.
     """
     return _judge_rows(docs, block_chars).select("key.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 

@@ -75,7 +75,7 @@ class LanguageModel:
         Only ``text`` is read, all of it. Phrase counts are normalised for the sizes of the samples, and the score
         is the winner's share when each further phrase divides a language's weight by e. Ties go to the first
         language in alphabetical order. A text that is null or has no letter, and any text under a model without
-        languages, is ``und`` with score 0.
+        languages, is ``und`` with score 0. Rows are independent, so repeated rows agree and no rows give none.
         """
         unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         best = F.when(has_letter(), self._best_language(docs)).otherwise(unknown) if self.samples else unknown

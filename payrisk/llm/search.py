@@ -36,7 +36,7 @@ def top_k(
     Both tables hold sparse rows: an ``id``, distinct integer ``terms`` and as many integer ``weights``. Every row is
     scored, with 0 if it shares no term; ties go to the smaller id. With ``skip_own``, a query doesn't find its own
     id. Rows with a null take no part, and of rows with one id only one does, chosen by a hash of its entries. Scores
-    beyond 64 bits saturate. Other columns are ignored.
+    beyond 64 bits saturate. Other columns are ignored, and if either table is empty, so is the result.
 
     A task scores one block of queries against one block of the corpus, each of about ``block_entries`` entries,
     and only its ``k`` best per query are merged.

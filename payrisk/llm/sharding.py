@@ -44,7 +44,7 @@ def assign_shards(
     The rows are laid end to end in ``order`` and cut at equal targets. A row goes to the shard that holds its
     middle, so no shard misses the target by more than the largest row, and a very long row can leave shards empty.
     Nulls sort first and ties go by size; rows that still tie, such as repeated ones, get a slot each. ``size`` must
-    be positive, and defaults to ``record_size``.
+    be positive, and defaults to ``record_size``. All other columns are kept, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
