@@ -12,6 +12,7 @@ from payrisk.llm.arrays import bounds_of
 Shard = dict[str, np.ndarray]
 
 KEYS_PER_BUCKET = 8
+LARGE = 255
 MAX_MAPPED_SHARDS = 10_000
 
 
@@ -57,14 +58,18 @@ class ShardFolder:
 def compact_index(keys: np.ndarray, values: np.ndarray) -> Shard:
     """Sort 64-bit hashes into buckets by their top bits, and store only the next 32 bits of each.
 
-    A key that isn't there is mistaken for one that is about once in 300 million lookups, at any size.
+    A key that isn't there is mistaken for one that is about once in 300 million lookups, at any size. A value
+    takes one byte, and those from ``LARGE`` on are listed apart.
     """
     order, bits = np.argsort(keys), max((len(keys) // KEYS_PER_BUCKET).bit_length() - 1, 1)
     buckets, remainders = _split(keys[order], bits)
+    values = values[order]
     return {
         "buckets": bounds_of(np.bincount(buckets, minlength=2**bits)).astype(np.int32),
         "remainders": remainders,
-        "values": values[order].astype(np.min_scalar_type(values.max(initial=0))),
+        "values": np.minimum(values, LARGE).astype(np.uint8),
+        "large_places": np.flatnonzero(values >= LARGE).astype(np.int32),
+        "large_values": values[values >= LARGE].astype(np.int32),
     }
 
 
@@ -72,14 +77,16 @@ def look_up(shard: Shard, keys: np.ndarray) -> np.ndarray:
     """The values of a ``compact_index``, with 0 for absent keys; a binary search in all buckets at once."""
     stored = shard["remainders"]
     if len(stored) == 0:
-        return np.zeros(len(keys), np.uint8)
+        return np.zeros(len(keys), np.int32)
     buckets, remainders = _split(keys, len(shard["buckets"]).bit_length() - 1)
     at, last = shard["buckets"][buckets] - 1, shard["buckets"][buckets + 1] - 1
     is_filled = last > at
     for power in reversed(range(int((last - at).max(initial=0)).bit_length())):
         ahead = np.minimum(at + 2**power, last)
         at = np.where(stored.take(ahead) <= remainders, ahead, at)
-    return shard["values"].take(at) * (is_filled & (stored.take(at) == remainders))
+    values = shard["values"].take(at).astype(np.int32) * (is_filled & (stored.take(at) == remainders))
+    values[values == LARGE] = shard["large_values"][np.searchsorted(shard["large_places"], at[values == LARGE])]
+    return values
 
 
 def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:

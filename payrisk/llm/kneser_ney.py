@@ -12,14 +12,12 @@ from pyspark.sql.types import StructType
 from payrisk.llm.arrays import portions
 from payrisk.llm.bundles import BLOCKS, BUNDLE_BYTES, count_bundles, with_bundle
 from payrisk.llm.hash_arrays import ShardFolder
-from payrisk.llm.ngram_counts import Fetch, NgramTables
+from payrisk.llm.ngram_counts import BATCH_BYTES, WORD_BATCH_BYTES, Fetch, NgramTables
 from payrisk.llm.ngram_mail import with_mailed_answers
 from payrisk.operators.small import local_table
 from payrisk.sources import files
 from payrisk.sources.scratch import new_folder
 
-BATCH_BYTES = 2**22
-
 # Discounts for counts of one, two, and three or more where too few n-grams occur to estimate them.
 DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
 
@@ -66,9 +64,9 @@ class KneserNeyModel:
         if files.exists(spark, folder):
             raise FileExistsError(f"{folder} exists, and a model is only written to a new folder")
         tables = NgramTables(ShardFolder(folder), order, count_bundles(docs, shard_bytes))
-        n_tokens, n_words = tables.count_words(_records(docs, tables.word_records))
+        n_tokens, n_words = tables.count_words(_records(docs, tables.word_records, WORD_BATCH_BYTES))
         tables = replace(tables, n_tokens=n_tokens)
-        tables.count_ngrams(_records(docs, tables.ngram_records))
+        tables.count_ngrams(_records(docs, tables.ngram_records, BATCH_BYTES))
 
         n_with_count, unigram_total = _counts_of_counts(spark, tables)
         unigram_figures = [0, unigram_total, *n_with_count[0][1:3], sum(n_with_count[0][3:])]
@@ -146,9 +144,9 @@ def _score_names() -> list[str]:
     return [column.split()[0] for column in SCORES]
 
 
-def _records(docs: DataFrame, of_texts: Callable[[pa.Array], pa.Table]) -> DataFrame:
+def _records(docs: DataFrame, of_texts: Callable[[pa.Array], pa.Table], batch_bytes: int) -> DataFrame:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in portions((batch["text"] for batch in batches), BATCH_BYTES):
+        for texts in portions((batch["text"] for batch in batches), batch_bytes):
             yield from of_texts(texts).to_batches()
 
     return docs.select("text").mapInArrow(blocks, BLOCKS)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from payrisk.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_order, run_bounds, sums
+from payrisk.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges, row_order, run_bounds, sums
 from payrisk.llm.bundles import BLOCKS, group_order, pack, unpack
 from payrisk.llm.groups import per_group
 from payrisk.llm.hash_arrays import ShardFolder, compact_index, look_up
@@ -27,6 +27,10 @@ START, UNKNOWN, FIRST_WORD = 0, 1, 2
 END_HASH = 0
 VOCABULARY = "words"
 
+# How much text is turned into arrays at once. Distinct words are few, so theirs are summed over more before a shuffle.
+BATCH_BYTES = 2**22
+WORD_BATCH_BYTES = 2**26
+
 # An n-gram's figures: its own count; then, as a context, the sum of the counts of its continuations, and how many
 # of these have a count of one, of two, and of three or more.
 N_FIGURES = 5
@@ -80,8 +84,9 @@ class NgramTables:
         blocks.write.format("noop").mode("overwrite").save()
 
     def word_records(self, texts: pa.Array) -> pa.Table:
-        tokens = np.concatenate([split_words(texts).hashes, np.full(len(texts), END_HASH, np.uint64)])
-        hashes, counts = np.unique(tokens, return_counts=True)
+        counted = [np.unique(split_words(some).hashes, return_counts=True) for some in portions([texts], BATCH_BYTES)]
+        counted.append((np.array([END_HASH], np.uint64), [len(texts)]))
+        hashes, counts = _sum_by_hash(*map(np.concatenate, zip(*counted)))
         return pack(hashes % self.n_shards, 0, hashes, counts)
 
     def ngram_records(self, texts: pa.Array) -> pa.Table:
@@ -139,8 +144,7 @@ class NgramTables:
     def counts_of_counts(self, number: int, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Counts that occur in a shard, and how many n-grams have each."""
         shard = self.shards.read(_table_name(n), number)
-        counts = shard["figures"][::N_FIGURES]
-        return counts, np.bincount(shard["values"], minlength=len(counts))
+        return shard["figures"][::N_FIGURES], shard["uses"]
 
     def _by_shard(self, blocks: DataFrame) -> GroupedData:
         """Grouped so that empty shards are written too; a missing file is then always an error."""
@@ -163,25 +167,23 @@ class NgramTables:
 
     def _write_words(self, number: int, blocks: pa.Table) -> pa.Table:
         _, hashes, counts = unpack(blocks, 2)
-        order = np.argsort(hashes.view(np.uint64))
-        bounds = run_bounds(hashes[order])
-        hashes, counts = hashes[order[bounds[:-1]]].view(np.uint64), sums(counts[order], bounds)
-        ranks = np.empty(len(counts), np.uint32)
-        ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        self.shards.write(VOCABULARY, number, hashes=hashes, ranks=ranks, counts=counts)
+        hashes, counts = _sum_by_hash(hashes.view(np.uint64), counts)
+        self.shards.write(VOCABULARY, number, hashes=hashes, ranks=_ranks(counts), counts=counts)
         return pa.table({"n_tokens": [int(counts.sum())], "n_words": [len(counts)]})
 
     def _write_ngrams(self, number: int, blocks: pa.Table, *, n: int) -> pa.Table:
         n_figures = 1 if n == self.order else N_FIGURES
         words, figures = _add_up(unpack(blocks, n + n_figures)[1:], n)
 
-        # Few distinct rows of figures occur, so an n-gram stores only the number of its row. Row 0 is all zeros.
+        # Few distinct rows of figures occur, so an n-gram stores only its row's number: from 1, frequent rows first.
         order = row_order(*figures)
         bounds = run_bounds(*[column[order] for column in figures])
-        table = np.zeros((len(bounds), N_FIGURES), np.int64)
-        table[1:, :n_figures] = np.stack([column[order[bounds[:-1]]] for column in figures], 1)
-        index = compact_index(_keys(words)[order], np.repeat(np.arange(1, len(bounds)), np.diff(bounds)))
-        self.shards.write(_table_name(n), number, figures=table.ravel(), **index)
+        row_numbers = 1 + _ranks(np.diff(bounds))
+        table, uses = np.zeros((len(bounds), N_FIGURES), np.int64), np.zeros(len(bounds), np.int64)
+        table[row_numbers, :n_figures] = np.stack([column[order[bounds[:-1]]] for column in figures], 1)
+        uses[row_numbers] = np.diff(bounds)
+        index = compact_index(_keys(words)[order], np.repeat(row_numbers, np.diff(bounds)))
+        self.shards.write(_table_name(n), number, figures=table.ravel(), uses=uses, **index)
 
         is_seen = (figures[0] > 0) & (n > 1)
         return self._pass_down([column[is_seen] for column in words], figures[0][is_seen])
@@ -208,6 +210,19 @@ def _pivot_first(words: list[np.ndarray]) -> list[np.ndarray]:
     return words[-2::-1] + words[-1:]
 
 
+def _ranks(counts: np.ndarray) -> np.ndarray:
+    """Places from 0, the largest count first."""
+    ranks = np.empty(len(counts), np.uint32)
+    ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    return ranks
+
+
+def _sum_by_hash(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(hashes, kind="stable")
+    bounds = run_bounds(hashes[order])
+    return hashes[order[bounds[:-1]]], sums(counts[order], bounds)
+
+
 def _add_up(columns: list[np.ndarray], n_words: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct rows of the first ``n_words`` columns, and the sums of the other columns."""
     order = row_order(*columns[:n_words])
