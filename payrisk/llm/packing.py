@@ -3,9 +3,10 @@
 import math
 import os
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ RUN_BYTES = 2**23
 MAX_RUNS = 2**23
 SEQUENCES_PER_RUN = 2**32
 
+WORDS_AT_ONCE = 128
 SENTENCE_ENDS = list(b"!.?")
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -165,8 +167,8 @@ def _possible_cuts(
     doc_bounds: np.ndarray, sentence_starts: np.ndarray, max_tokens: int, costs: CutCosts
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sorted places, none further than a sequence from the next, and the cost of cutting at each."""
-    natural, step = np.union1d(doc_bounds, sentence_starts), min(costs.long_sentence, max_tokens)
-    n_forced = (np.diff(natural) - 1) // step
+    natural, step = np.sort(np.append(doc_bounds, sentence_starts)), min(costs.long_sentence, max_tokens)
+    n_forced = np.maximum(np.diff(natural) - 1, 0) // step
     forced = np.repeat(natural[:-1], n_forced) + step * ranges(1, n_forced)
     kinds = [doc_bounds, sentence_starts, forced]
     places, first = np.unique(np.concatenate(kinds), return_index=True)
@@ -177,4 +179,20 @@ def _build_encoder(vocabulary: bytes) -> Encode:
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(vocabulary)
-    return lambda chunks: (found.ids for found in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    word_ends = {number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)}
+
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode(chunks: list[str]) -> Iterator[list[int]]:
+        """A call costs as much as a word, so plain words share one if their ids can be told apart by end marks."""
+        for first in range(0, len(chunks), WORDS_AT_ONCE):
+            some = chunks[first : first + WORDS_AT_ONCE]
+            words = [chunk for chunk in some if word_ends and chunk[0] in " \n" and chunk[1:].isalpha()]
+            ids = ids_of("".join(words))
+            parts = [ids[a:b] for a, b in pairwise([0, *[i for i, token in enumerate(ids, 1) if token in word_ends]])]
+            known = dict(zip(words, parts)) if len(parts) == len(words) else {}
+            yield from (known.get(chunk) or ids_of(chunk) for chunk in some)
+
+    return encode

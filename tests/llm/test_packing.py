@@ -15,6 +15,8 @@ from payrisk.llm.queries import PACKING_TOKENIZER, packed_documents
 from tests.llm.corpora import ODD_TEXTS, table
 from tests.llm.test_bpe import TRICKY
 
+CASED = ["ΟΔΟΣ", " J\u030c", "\vThe", " <|ENDOFTEXT|>"]
+
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 3, 20])), min_size=1, max_size=40))
@@ -31,7 +33,7 @@ def test_cuts_are_as_cheap_as_by_quadratic_search(steps):
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_every_id_once_and_in_order(spark, name):
     rng, path = random.Random(0), tokenizer_file(name)
-    texts = [*ODD_TEXTS, *["".join(rng.choices([*TRICKY, "ΟΔΟΣ"], k=rng.randrange(60))) for _ in range(500)]]
+    texts = [*ODD_TEXTS, *["".join(rng.choices(TRICKY + CASED, k=rng.randrange(60))) for _ in range(500)]]
     rows, tokenizer = [*enumerate(texts), (None, "no id"), (3, texts[3])], Tokenizer.from_file(path)
     docs = table(spark, rows)
     pieces = pack_documents(docs, path, 48, 2, run_bytes=10_000).orderBy("sequence_id", "offset").collect()
