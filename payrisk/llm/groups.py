@@ -14,13 +14,17 @@ def per_group(groups: GroupedData, function: Callable[..., pa.Table], schema: st
     return groups.applyInArrow(lambda key, rows: function(*[value.as_py() for value in key], rows), schema)
 
 
+def count_salts(rows: DataFrame) -> int:
+    """Enough for one group to fill all tasks of a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_summaries(rows: DataFrame, keys: Sequence[str], spread_by: str, **summaries: Summary) -> DataFrame:
     """Add a column per summary, given as ``F.min``, ``F.max`` or ``F.sum`` and its argument. Keys must not be null.
 
     Rows are salted by the column ``spread_by``. Only one partial result per salt meets in a group's own task.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(count_salts(rows))))
     partial = salted.groupBy(*keys, "salt").agg(*[merge(of).alias(name) for name, (merge, of) in summaries.items()])
     group = Window.partitionBy(*keys)
     whole = partial.withColumns({name: merge(name).over(group) for name, (merge, _) in summaries.items()})

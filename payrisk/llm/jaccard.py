@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.bundles import BUNDLE_BYTES
 from payrisk.llm.components import LINKS, connected_components
-from payrisk.llm.groups import per_group, with_summaries
+from payrisk.llm.groups import count_salts, per_group, with_summaries
 from payrisk.llm.shingles import ordered_sets
 from payrisk.llm.tiles import Tile
 from payrisk.sources.scratch import store, temporary_tables
 
-Keep = Callable[[DataFrame], DataFrame]
-
 # A set weighs this many shingles more than it has, which bounds the number of sets in a block.
 SET_OVERHEAD = 64
 
@@ -54,10 +52,11 @@ class JaccardJoin:
         through it, and need not be compared with one another; all other candidates are.
         """
         with temporary_tables(docs.sparkSession) as keep:
-            sets, distinct = self._sets(docs, keep)
-            confirmed = keep(self._follow_leaders(distinct, sets))
+            sets, distinct, n_blocks = self._sets(docs, keep)
+            confirmed = keep(self._follow_leaders(distinct, sets, n_blocks))
             labelled = distinct.join(confirmed.withColumnRenamed("other", "leader"), "id", "left")
-            links = self._compare(self._meetings(labelled, keep), sets, Tile.spanning_links, LINKS)
+            meetings = self._meetings(keep(self._in_units(labelled, n_blocks)))
+            links = self._compare(meetings, sets, Tile.spanning_links, LINKS)
             found = connected_components(links.union(confirmed).union(_copies(sets)))
             rows = sets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             component_id = F.coalesce("component_id", "doc_id").alias("component_id")
@@ -70,8 +69,9 @@ class JaccardJoin:
         pairs. A family of near copies still has a number of pairs that grows with its square.
         """
         with temporary_tables(docs.sparkSession) as keep:
-            sets, distinct = self._sets(docs, keep)
-            meetings = self._meetings(distinct.withColumn("leader", F.lit(None).cast("long")), keep)
+            sets, distinct, n_blocks = self._sets(docs, keep)
+            leaderless = distinct.withColumn("leader", F.lit(None).cast("long"))
+            meetings = self._meetings(keep(self._in_units(leaderless, n_blocks)))
             pairs = self._compare(meetings, sets, Tile.all_links, f"{LINKS}, n_common long, n_union long")
             pairs = pairs.select("id", "other", (F.col("n_common") / F.col("n_union")).alias("similarity"))
             pairs = pairs.union(_copies(sets).withColumn("similarity", F.lit(1.0))).where("id <> other")
@@ -87,42 +87,40 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _sets(self, docs: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
-        """All rows' sets, and one representative (``id``) of each distinct set that can have a link."""
+    def _sets(self, docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame, int]:
+        """All rows' sets; a representative ``id`` of each distinct set that can have a link; the blocks these fill."""
         sets = keep(ordered_sets(docs, self.width, self._ratio, self.crowd, self.bundle_bytes))
         equal = sets.where(F.size("prefix") > 0).groupBy("fingerprint", "size", "n_lonely", "n_rare", "family")
-        return sets, keep(equal.agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix")))
+        distinct = keep(equal.agg(F.min("doc_id").alias("id"), F.first("prefix").alias("prefix")))
+        (weight,) = distinct.agg(F.sum(F.col("size") + SET_OVERHEAD)).first()
+        return sets, distinct, (weight or 0) // self.block_shingles + 1
 
-    def _follow_leaders(self, distinct: DataFrame, sets: DataFrame) -> DataFrame:
+    def _follow_leaders(self, distinct: DataFrame, sets: DataFrame, n_blocks: int) -> DataFrame:
         """Verified links to leaders: of the sets that share a crowded prefix shingle, the one with fewest rare ones."""
         claim = F.struct((F.col("n_rare") / F.col("size")).alias("oddness"), "id")
         crowded = _postings(distinct).where("position >= n_rare")
         offers = with_summaries(crowded, ["shingle"], "id", best=(F.min, claim))
-        followers = offers.groupBy("id", "size").agg(F.min("best")["id"].alias("leader")).where("id <> leader")
-        pairs = self._in_pieces(followers, "leader").withColumn("block", F.xxhash64("leader", "piece"))
+        followers = offers.groupBy("id").agg(F.min("best")["id"].alias("leader")).where("id <> leader")
+        piece = F.pmod(F.xxhash64("id"), F.lit(max(n_blocks, count_salts(distinct))))
+        pairs = followers.withColumn("block", F.xxhash64("leader", piece))
         members = pairs.select("block", F.posexplode(F.array("id", "leader")).alias("side", "id")).distinct()
         members = members.withColumns({"other_block": F.bitwise_not("block"), "label": F.col("id")})
         confirmed = self._compare(members, sets, Tile.links_to_leader, LINKS)
         return confirmed.groupBy("id").agg(F.min("other").alias("other"))
 
-    def _in_pieces(self, sets: DataFrame, group: str) -> DataFrame:
-        """Add the group's ``weight``, the ``n_pieces`` that it needs to fit blocks, and the set's own ``piece``."""
-        weighed = with_summaries(sets, [group], "id", weight=(F.sum, F.col("size") + SET_OVERHEAD))
-        counted = weighed.withColumn("n_pieces", F.ceil(F.col("weight") / self.block_shingles))
-        return counted.withColumn("piece", F.pmod(F.xxhash64("id"), "n_pieces"))
-
-    def _in_units(self, labelled: DataFrame) -> DataFrame:
+    def _in_units(self, labelled: DataFrame, n_blocks: int) -> DataFrame:
         """Deal the sets into blocks, numbered ``unit + piece``.
 
         A leader's many followers are one unit of several blocks, which can be passed over as a whole. Every other
         unit is one block: a piece of a large family, or a number of small families.
         """
-        (all_weight,) = labelled.agg(F.sum(F.col("size") + SET_OVERHEAD)).first()
-        n_mixed = (all_weight or 0) // self.block_shingles + 1
-        pieces = self._in_pieces(labelled.withColumn("group", F.coalesce("leader", "family")), "group")
+        grouped = labelled.withColumn("group", F.coalesce("leader", "family"))
+        weighed = with_summaries(grouped, ["group"], "id", weight=(F.sum, F.col("size") + SET_OVERHEAD))
+        n_pieces = F.ceil(F.col("weight") / self.block_shingles)
+        pieces = weighed.withColumns({"n_pieces": n_pieces, "piece": F.pmod(F.xxhash64("id"), n_pieces)})
         is_small = F.col("weight") < self.block_shingles // 8
         is_following = ~is_small & F.col("leader").isNotNull()
-        unit = F.when(is_small, F.pmod(F.xxhash64("group"), F.lit(n_mixed))).when(is_following, F.xxhash64("group"))
+        unit = F.when(is_small, F.pmod(F.xxhash64("group"), F.lit(n_blocks))).when(is_following, F.xxhash64("group"))
         return pieces.withColumns(
             {
                 "label": F.coalesce("leader", "id"),
@@ -132,12 +130,12 @@ class JaccardJoin:
             }
         )
 
-    def _meetings(self, labelled: DataFrame, keep: Keep) -> DataFrame:
+    def _meetings(self, in_units: DataFrame) -> DataFrame:
         """Each set once for every block that may hold a similar set with another label."""
         # If a shingle is the first that two sets share, what follows it bounds the size that the partner can have.
         t, rest = self._ratio, F.col("size") - F.col("position")
         reach = F.floor(rest * (t.numerator + t.denominator) / t.numerator) - F.col("size")
-        postings = _postings(keep(self._in_units(labelled))).withColumn("reach", reach)
+        postings = _postings(in_units).withColumn("reach", reach)
 
         only_label = F.when(F.min("label") == F.max("label"), F.min("label"))
         figures = [F.min("size").alias("size"), F.max("reach").alias("reach"), only_label.alias("label")]
