@@ -30,8 +30,9 @@ class JaccardJoin:
 
     Words are those of ``words``. A text with fewer than ``width`` words is one shingle; a text that is null or has
     no words links with nothing. Rows with one ``doc_id`` are one node with the links of all its texts, and rows with
-    a null id take no part. Only ``doc_id`` and ``text`` are read. The other settings divide the work and change no
-    result; a shingle is crowded if ``crowd`` documents have it.
+    a null id take no part. Only ``doc_id`` and the whole ``text`` are read, and an empty table gives an empty result.
+
+    The other settings divide the work and change no result; a shingle is crowded if ``crowd`` documents have it.
     """
 
     width: int = 5

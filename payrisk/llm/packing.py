@@ -61,8 +61,9 @@ def pack_documents(
     ``run_bytes`` of text, the cuts minimise padding plus ``costs``; the table's layout has no influence.
 
     A null or empty text is just ``end_id``. Null ids come first, rows with one id are ordered by a hash of their
-    text, and repeated rows are packed as often as they occur. Other columns are ignored. ``tokenizer_path`` names a
-    ``tokenizers`` file whose tokens don't span words; see ``chunks``.
+    text, and repeated rows are packed as often as they occur. A long text spans as many sequences as it needs, an
+    empty table gives no piece, and other columns are ignored. ``tokenizer_path`` names a ``tokenizers`` file that
+    adds no leading space and whose tokens don't span words; see ``chunks``.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
