@@ -92,34 +92,45 @@ class KneserNeyModel:
         """
         tables = NgramTables(ShardFolder(self.folder), self.order, self.n_shards, self.n_tokens)
         is_mappable = tables.shards.is_mounted and self.n_ngrams * BYTES_PER_NGRAM <= max_mapped_bytes
-        scored = self._score_in_place(docs, tables) if is_mappable else self._score_by_mail(docs, tables)
+        scorer = _Scorer(tables, self.n_words, self.discounts, self.unigram_figures)
+        scored = scorer.in_place(docs) if is_mappable else scorer.by_mail(docs)
         scored = scored.withColumns({name: F.col("score")[name] for name in _score_names()})
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
-    def _score_in_place(self, docs: DataFrame, tables: NgramTables) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The part of a model that travels to the tasks. Both ways of scoring add the figures as a struct ``score``."""
+
+    tables: NgramTables
+    n_words: int
+    discounts: list[list[float]]
+    unigram_figures: list[int]
+
+    def in_place(self, docs: DataFrame) -> DataFrame:
         @F.arrow_udf(", ".join(SCORES))
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in portions(batches, BATCH_BYTES):
-                yield self._score_texts(texts, tables, tables.fetch)
+                yield self._score_texts(texts, self.tables.fetch)
 
         return docs.withColumn("score", scores("text"))
 
-    def _score_by_mail(self, docs: DataFrame, tables: NgramTables) -> DataFrame:
+    def by_mail(self, docs: DataFrame) -> DataFrame:
         def scores(own: pa.Table, fetch: Fetch) -> pa.Table:
-            return own.select(["text", "row"]).append_column("score", self._score_texts(own["text"], tables, fetch))
+            return own.select(["text", "row"]).append_column("score", self._score_texts(own["text"], fetch))
 
         rows = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
         bundles = with_bundle(rows, count_bundles(docs), F.to_json("row")).groupBy("bundle")
         schema = StructType([*rows.schema]).add("score", StructType.fromDDL(", ".join(SCORES)))
         row = F.col("row").withField("text", F.col("text")).withField("score", F.col("score"))
-        return with_mailed_answers(bundles, tables, scores, schema).select(row.alias("row")).select("row.*")
+        return with_mailed_answers(bundles, self.tables, scores, schema).select(row.alias("row")).select("row.*")
 
-    def _score_texts(self, texts: pa.Array | pa.ChunkedArray, tables: NgramTables, fetch: Fetch) -> pa.Array:
-        stream = tables.stream(texts, fetch)
+    def _score_texts(self, texts: pa.Array | pa.ChunkedArray, fetch: Fetch) -> pa.Array:
+        stream = self.tables.stream(texts, fetch)
         # From the second position on, so that the n-grams of one order are the contexts of the next, shifted by one.
         probability, contexts = 1 / (self.n_words + 1), np.array([self.unigram_figures])
         for n, discounts in enumerate(self.discounts, 1):
-            figures = fetch(tables.ngram_question(stream, n))
+            figures = fetch(self.tables.ngram_question(stream, n))
             counts, totals = figures[1:, 0], contexts[:, 1]
             discounted = counts - np.take([0, *discounts], counts, mode="clip")
             # An unseen context passes all of its weight on to the shorter one.
@@ -127,7 +138,7 @@ class KneserNeyModel:
             probability, contexts = (discounted + passed_on * probability) / np.maximum(totals, 1), figures[:-1]
 
         counts = stream.counts[stream.tokens]
-        base = (counts + 1) / (self.n_tokens + self.n_words + 1)
+        base = (counts + 1) / (self.tables.n_tokens + self.n_words + 1)
         terms = [np.ones_like(counts), np.sign(counts), np.log10(base), np.log10(probability[stream.tokens - 1])]
         return pa.StructArray.from_arrays([np.add.reduceat(term, stream.bounds[:-1]) for term in terms], _score_names())
 
