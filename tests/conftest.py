@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # As on a cluster, Python workers can't import the library from the working directory.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         MIN_SLICE_ROWS_SETTING: "1",
     }
