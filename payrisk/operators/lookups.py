@@ -1,25 +1,32 @@
 """Looking up a learned value per category, for any number of categories and however unevenly rows fall on them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from payrisk.operators import small
 
 BYTES_PER_ENTRY = 64
+MAX_CONSTANT_ENTRIES = 256
 
 
 @dataclass(frozen=True)
 class CategoryTable:
-    """One row per ``feature`` and ``category`` with its ``n_obs`` and ``value``; per feature, all rows and bytes."""
+    """One row per ``feature`` and ``category`` with its ``n_obs`` and ``value``; per feature, all rows and bytes.
+
+    A table of very few entries is also held as ``constants``, which spare each use a join per feature.
+    """
 
     entries: DataFrame
     totals: Mapping[str, tuple[int, int]]
+    constants: Sequence[Row] | None = None
 
     @classmethod
     def measured(cls, entries: DataFrame) -> "CategoryTable":
+        if len(few := entries.take(MAX_CONSTANT_ENTRIES + 1)) <= MAX_CONSTANT_ENTRIES:
+            return cls(entries, {}, few)
         sums = entries.groupBy("feature").agg(F.sum("n_obs"), F.sum(_entry_bytes()))
         return cls(entries, {name: (n_obs, n_bytes) for name, n_obs, n_bytes in small.collect_small(sums, "features")})
 
@@ -29,6 +36,10 @@ class CategoryTable:
         If a feature's entries are too large to broadcast, a category is still broadcast when its share of the rows
         is at least its share of the byte limit. Only rare ones are left to a shuffle, in which all other rows scatter.
         """
+        if self.constants is not None:
+            values = {entry.category: entry.value for entry in self.constants if entry.feature == feature}
+            value_type = self.entries.schema["value"].dataType.simpleString()
+            return rows.withColumn(name, small.constant(values, f"map<string, {value_type}>")[category])
         n_obs, n_bytes = self.totals.get(feature, (0, 0))
         entries = self.entries.where(F.col("feature") == feature)
         key = F.col("category").alias("_category")

@@ -1,7 +1,7 @@
 """Small tables: making, collecting and broadcasting them, always within a known or a measured bound."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,8 +16,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_SKETCHES = 10_000
 
 
-def constant(values: Sequence, data_type: str) -> Column:
-    """A list as one constant of the plan, passed to Spark in one call rather than element by element."""
+def constant(values: Sequence | Mapping, data_type: str) -> Column:
+    """A list or map as one constant of the plan, passed to Spark in one call rather than element by element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
 
 

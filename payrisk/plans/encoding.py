@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +31,9 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the model-ready feature vector of every past invoice."""
     table, encoder = _fit_encoder(Warehouse(spark, data_dir), ENGINEERED_NUMERIC, CATEGORICAL)
-    features = vector_to_array(F.col("features")).alias("features")
-    return encoder.transform(table).select("invoice_id", "split", "label", features)
+    numbers = F.array(*[scale.standardized() for scale in encoder.scales])
+    features = F.concat(numbers, *[vocabulary.indicators() for vocabulary in encoder.vocabularies])
+    return encoder.with_category_numbers(table).select("invoice_id", "split", "label", features.alias("features"))
 
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

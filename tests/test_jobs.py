@@ -12,7 +12,7 @@ from payrisk import Warehouse, cli
 from payrisk.jobs import scoring, training
 from payrisk.jobs.refresh import FeatureStore, ProfileStore
 from payrisk.models.variants import LOGISTIC_BASELINE, LOGISTIC_ENGINEERED, load_model, predict
-from payrisk.operators import features, small
+from payrisk.operators import features, lookups, small
 from payrisk.plans import distributions_sql, evidence, evidence_sql, models, staging, staging_sql, tables, tables_sql
 from payrisk.plans.splits_sql import CUSTOMER_ORDER_SPLIT, INVOICE_OUTCOMES, TIME_SPLIT, TRAINING_INVOICES
 from payrisk.session import run_together
@@ -272,6 +272,7 @@ def test_the_feature_store_rewrites_only_rows_from_a_late_invoice_on(spark, awkw
 
 def test_nothing_changes_when_keys_and_categories_are_too_many_to_broadcast(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(small, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "MAX_CONSTANT_ENTRIES", 0)
     assert small.few_keys(awkward.invoices, ["customer_id"]) is None
     data_dir, store = awkward.processed, FeatureStore(spark, str(tmp_path))
     for delivery in "customer_id > 9 OR invoice_id < 0", "customer_id <= 9":
