@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payrisk.llm.arrays import portions
-from payrisk.llm.bundles import BLOCKS, BUNDLE_BYTES, count_bundles, with_bundle
+from payrisk.llm.bundles import BUNDLE_BYTES, count_bundles, with_bundle
 from payrisk.llm.hash_arrays import ShardFolder
 from payrisk.llm.ngram_counts import BATCH_BYTES, WORD_BATCH_BYTES, Fetch, NgramTables
 from payrisk.llm.ngram_mail import with_mailed_answers
+from payrisk.llm.sorted_blocks import SORTED_BLOCKS
 from payrisk.operators.small import local_table
 from payrisk.sources import files
 from payrisk.sources.scratch import new_folder
@@ -161,7 +162,7 @@ def _records(docs: DataFrame, of_texts: Callable[[pa.Array], pa.Table], batch_by
         for texts in portions((batch["text"] for batch in batches), batch_bytes):
             yield from of_texts(texts).to_batches()
 
-    return docs.select("text").mapInArrow(blocks, BLOCKS)
+    return docs.select("text").mapInArrow(blocks, SORTED_BLOCKS)
 
 
 def _counts_of_counts(spark: SparkSession, tables: NgramTables) -> tuple[list[list[int]], int]:

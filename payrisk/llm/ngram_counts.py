@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import GOLDEN, bounds_of, mix, portions, ranges, row_order, run_bounds, sums
-from payrisk.llm.bundles import BLOCKS, group_order, pack, unpack
+from payrisk.llm.bundles import group_order
 from payrisk.llm.groups import per_group
 from payrisk.llm.hash_arrays import ShardFolder, compact_index, look_up
+from payrisk.llm.sorted_blocks import SORTED_BLOCKS, pack_sorted, unpack_sorted
 from payrisk.llm.words import split_words
 
 WORDS = 0
@@ -80,14 +81,14 @@ class NgramTables:
     def count_ngrams(self, blocks: DataFrame) -> None:
         """Write all orders from blocks made by ``ngram_records``."""
         for n in range(self.order, 0, -1):
-            blocks = per_group(self._by_shard(blocks), partial(self._write_ngrams, n=n), BLOCKS)
+            blocks = per_group(self._by_shard(blocks), partial(self._write_ngrams, n=n), SORTED_BLOCKS)
         blocks.write.format("noop").mode("overwrite").save()
 
     def word_records(self, texts: pa.Array) -> pa.Table:
         counted = [np.unique(split_words(some).hashes, return_counts=True) for some in portions([texts], BATCH_BYTES)]
         counted.append((np.array([END_HASH], np.uint64), [len(texts)]))
         hashes, counts = _sum_by_hash(*map(np.concatenate, zip(*counted)))
-        return pack(hashes % self.n_shards, 0, hashes, counts)
+        return pack_sorted(hashes % self.n_shards, hashes, counts)
 
     def ngram_records(self, texts: pa.Array) -> pa.Table:
         stream = self.stream(texts, self.fetch)
@@ -95,7 +96,7 @@ class NgramTables:
         order = row_order(*_pivot_first(words))
         bounds = run_bounds(*[column[order] for column in words])
         distinct = order[bounds[:-1]]
-        return pack(shard_numbers[distinct], 0, *[column[distinct] for column in words], np.diff(bounds))
+        return _pack_ngrams(shard_numbers[distinct], [column[distinct] for column in words], [np.diff(bounds)])
 
     def word_question(self, texts: pa.Array | pa.ChunkedArray) -> tuple[Question, np.ndarray, np.ndarray]:
         """The texts' distinct tokens, which of these each token is, and the bounds of each text's words."""
@@ -166,14 +167,15 @@ class NgramTables:
         return words, (_keys(words[-2:-1]) + keys % n_shares) % self.n_shards, keys
 
     def _write_words(self, number: int, blocks: pa.Table) -> pa.Table:
-        _, hashes, counts = unpack(blocks, 2)
+        hashes, counts = unpack_sorted(blocks, 2)
         hashes, counts = _sum_by_hash(hashes.view(np.uint64), counts)
-        self.shards.write(VOCABULARY, number, hashes=hashes, ranks=_ranks(counts), counts=counts)
+        self.shards.write(VOCABULARY, number, hashes=hashes, ranks=_narrowest(_ranks(counts)), counts=_narrowest(counts))
         return pa.table({"n_tokens": [int(counts.sum())], "n_words": [len(counts)]})
 
     def _write_ngrams(self, number: int, blocks: pa.Table, *, n: int) -> pa.Table:
         n_figures = 1 if n == self.order else N_FIGURES
-        words, figures = _add_up(unpack(blocks, n + n_figures)[1:], n)
+        columns = unpack_sorted(blocks, n + n_figures)
+        words, figures = _add_up([*_pivot_first(columns[:n]), *columns[n:]], n)
 
         # Few distinct rows of figures occur, so an n-gram stores only its row's number: from 1, frequent rows first.
         order = row_order(*figures)
@@ -190,12 +192,12 @@ class NgramTables:
 
     def _pass_down(self, words: list[np.ndarray], counts: np.ndarray) -> pa.Table:
         if len(counts) == 0:
-            return pack(counts, 0, counts)
+            return pack_sorted(counts, counts)
         # Nothing can precede a start mark, so a suffix that begins with one keeps its plain count.
         as_suffix = [*words[1:], np.where(words[1] == START, counts, 1)]
         as_context = [*words[:-1], np.zeros(len(counts), bool), counts, counts == 1, counts == 2, counts > 2]
         summed = (_add_up(columns, len(words) - 1) for columns in (as_suffix, as_context))
-        return pa.concat_tables(pack(_keys(short) % self.n_shards, 0, *short, *figures) for short, figures in summed)
+        return pa.concat_tables(_pack_ngrams(_keys(short) % self.n_shards, short, figures) for short, figures in summed)
 
 
 def _table_name(n: int) -> str:
@@ -207,9 +209,18 @@ def _keys(words: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _pivot_first(words: list[np.ndarray]) -> list[np.ndarray]:
+    """The context from its last word back, then the word that follows. Applied twice, it restores the order."""
     return words[-2::-1] + words[-1:]
 
 
+def _pack_ngrams(shard_numbers: np.ndarray, words: list[np.ndarray], figures: list[np.ndarray]) -> pa.Table:
+    return pack_sorted(shard_numbers, *_pivot_first(words), *figures)
+
+
+def _narrowest(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def _ranks(counts: np.ndarray) -> np.ndarray:
     """Places from 0, the largest count first."""
     ranks = np.empty(len(counts), np.uint32)
@@ -225,7 +236,7 @@ def _sum_by_hash(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
 
 def _add_up(columns: list[np.ndarray], n_words: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct rows of the first ``n_words`` columns, and the sums of the other columns."""
-    order = row_order(*columns[:n_words])
+    order = row_order(*_pivot_first(columns[:n_words]))
     bounds = run_bounds(*[column[order] for column in columns[:n_words]])
     distinct = order[bounds[:-1]]
     return [column[distinct] for column in columns[:n_words]], [sums(c[order], bounds) for c in columns[n_words:]]

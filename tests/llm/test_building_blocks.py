@@ -10,6 +10,7 @@ from payrisk.llm.arrays import portions, row_order
 from payrisk.llm.bundles import pack, unpack
 from payrisk.llm.components import LINKS, connected_components
 from payrisk.llm.hash_arrays import ShardFolder, compact_index, look_up
+from payrisk.llm.sorted_blocks import pack_sorted, unpack_sorted
 from payrisk.llm.words import split_words, window_hashes
 from payrisk.operators.small import local_table
 from tests.llm.corpora import ODD_TEXTS, words_of
@@ -49,6 +50,23 @@ def test_records_arrive_by_sender_and_in_order(mail):
         assert list(zip(*received)) == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.integers(0, 3), LONGS, LONGS)), min_size=1, max_size=4), st.integers(1, 50))
+def test_sorted_blocks_give_back_any_records(mail, n_repeats):
+    mail = [records * n_repeats for records in mail]
+    blocks = pa.concat_tables(pack_sorted(*np.array(records, np.int64).reshape(-1, 3).T) for records in mail)
+    for address in range(4):
+        received = unpack_sorted(blocks.filter(np.asarray(blocks["address"]) == address), 2)
+        assert list(zip(*received)) == [(a, b) for records in mail for to, a, b in records if to == address]
+
+
+def test_close_sorted_values_take_less_than_a_byte_each():
+    values = 2**40 + np.random.default_rng(4).integers(0, 8, 10_000).cumsum()
+    blocks = pack_sorted(np.zeros(len(values), np.int64), values)
+    assert len(blocks["block"][0].as_py()) < len(values)
+    assert unpack_sorted(blocks, 1)[0].tolist() == values.tolist()
+
+
 @pytest.mark.parametrize("bits", [3, 30, 62])
 def test_rows_sort_whatever_their_width(bits):
     columns = np.random.default_rng(1).choice([0, 5, 2**bits - 1], (4, 200))
