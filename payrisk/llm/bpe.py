@@ -13,6 +13,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from payrisk.llm.arrays import binary_column, byte_view, portions
 from payrisk.llm.chunks import BATCH_BYTES, ChunkTokenizer, Encode
@@ -122,5 +124,12 @@ def merge(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
 
 
 def _build_encoder(vocabulary: bytes) -> Encode:
-    ids_of, split = partial(merge, parse_ranks(vocabulary)), regex.compile(SPLIT_PATTERN).findall
+    ids_of = partial(merge, parse_ranks(vocabulary))
+    # ``regex`` is faster, but knows more recent letters and digits than tiktoken and ``tokenizers`` do.
+    split_ascii = regex.compile(SPLIT_PATTERN).findall
+    split_unicode = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+
+    def split(chunk: str) -> list[str]:
+        return split_ascii(chunk) if chunk.isascii() else [piece for piece, _ in split_unicode(chunk)]
+
     return lambda chunks: ([token for piece in split(chunk) for token in ids_of(piece.encode())] for chunk in chunks)

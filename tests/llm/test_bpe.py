@@ -38,6 +38,14 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, ranks_path, library
         assert row.decoded == (row.text or "").encode()
 
 
+def test_letters_and_digits_of_recent_unicode_versions_are_split_as_by_the_library(spark, ranks_path, library_bpe):
+    """After a letter or a digit, 's is a pre-token; after any other sign, the apostrophe joins that sign."""
+    signs = map(chr, [*range(0x80, 0xD00), *range(0x11D00, 0x11E00), *range(0x32300, 0x32400)])
+    texts = [f"{sign}'s" for sign in signs]
+    tokens = bpe.encode(table(spark, enumerate(texts)), ranks_path).orderBy("doc_id").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in tokens] == [*map(library_bpe.encode_ordinary, texts)]
+
+
 def test_the_query_gives_the_librarys_digests(spark, small_dir, library_bpe):
     expected = []
     for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
