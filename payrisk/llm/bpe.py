@@ -22,6 +22,10 @@ from payrisk.llm.chunks import BATCH_BYTES, ChunkTokenizer, Encode
 # The published pattern that splits text into pre-tokens for these vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# ``regex`` splits fastest, but knows more recent letters and digits than tiktoken and ``tokenizers`` do. All agree
+# on the Latin, Greek and Cyrillic blocks, which end here.
+LAST_SETTLED = "\u052f"
+
 # A word of the rank bitmap covers 2 ** 8 ranks.
 WORD_SHIFT = 8
 WORD_MASK = 2**WORD_SHIFT - 1
@@ -125,11 +129,10 @@ def merge(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
 
 def _build_encoder(vocabulary: bytes) -> Encode:
     ids_of = partial(merge, parse_ranks(vocabulary))
-    # ``regex`` is faster, but knows more recent letters and digits than tiktoken and ``tokenizers`` do.
-    split_ascii = regex.compile(SPLIT_PATTERN).findall
-    split_unicode = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    split_settled = regex.compile(SPLIT_PATTERN).findall
+    split_any = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
 
     def split(chunk: str) -> list[str]:
-        return split_ascii(chunk) if chunk.isascii() else [piece for piece, _ in split_unicode(chunk)]
+        return split_settled(chunk) if max(chunk) <= LAST_SETTLED else [piece for piece, _ in split_any(chunk)]
 
     return lambda chunks: ([token for piece in split(chunk) for token in ids_of(piece.encode())] for chunk in chunks)
