@@ -80,7 +80,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-level tokens, with digests of its ids and of the bytes that these decode to."""
     ranks = tokenizer_file(BYTE_RANKS)
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir), ranks), ranks)
+    decoded = bpe.decode(bpe.encode(_on_all_cores(_documents(spark, data_dir)), ranks), ranks)
     digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
     return decoded.select("doc_id", "n_tokens", *digests)
 
@@ -89,6 +89,12 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).read("documents")
 
 
+def _on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give every core a task. Any other table is left unshuffled."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def _is_held_out(n_folds: int) -> Column:
     """Whether the checksum of the id falls into fold 2. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(2)

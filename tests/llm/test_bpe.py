@@ -46,6 +46,13 @@ def test_letters_and_digits_of_recent_unicode_versions_are_split_as_by_the_libra
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in tokens] == [*map(library_bpe.encode_ordinary, texts)]
 
 
+def test_a_table_with_a_task_for_every_core_is_not_shuffled(spark, tmp_path):
+    n_files = spark.sparkContext.defaultParallelism
+    docs = spark.range(n_files, numPartitions=n_files).selectExpr("id AS doc_id", "'word' AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert "Exchange" not in token_round_trip(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_query_gives_the_librarys_digests(spark, small_dir, library_bpe):
     expected = []
     for doc in spark.read.parquet(f"{small_dir}/documents.parquet").collect():
