@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import bounds_of, byte_view, portions, sums
@@ -21,7 +21,6 @@ from payrisk.operators.small import collect_small, local_table
 UNDETERMINED = "und"
 SAMPLE_BYTES = 2**16
 MAX_MODEL_BYTES = 2**23
-SAMPLED_TEXTS = 128
 
 # Texts are parsed in lanes of this many bytes, all lanes in step; a phrase ends with its lane. The byte 0xFF, which
 # UTF-8 never uses, fills a text's last lane.
@@ -46,28 +45,34 @@ class LanguageModel:
         """Draw up to ``sample_bytes`` of ``text`` per ``lang``, and no more than ``max_model_bytes`` in all.
 
         Rows with a null label or without a letter are not used, and repeated texts count once. Texts are drawn by
-        their hash, short ones first so that many contribute; the layout of the table has no influence.
+        their hash, short ones first so that many contribute, until the bytes are reached or the texts run out.
+        The layout of the table has no influence.
         """
         size, text_hash = F.octet_length("text"), F.xxhash64("lang", "text")
         lot = F.shiftrightunsigned(text_hash, 2) + F.when(size > sample_bytes // 32, 2**62).otherwise(0)
         rows = labelled.where(F.col("lang").isNotNull() & has_letter()).select("lang", "text", lot.alias("lot"))
-        drawn = rows.groupBy("lang", F.col("lot") % SAMPLED_TEXTS).agg(F.min("lot"), F.min_by(size, "lot"))
-        drawn = sorted((lang, lot, size) for lang, _, lot, size in collect_small(drawn, "sampled texts"))
-
-        languages = sorted({lang for lang, _, _ in drawn})
-        room = dict.fromkeys(languages, min(sample_bytes, max_model_bytes // max(len(languages), 1)))
-        wanted = []
-        for lang, lot, size in drawn:
-            if taken := min(size, room[lang]):
-                wanted.append((lang, lot, taken))
-                room[lang] -= taken
-        wanted = F.broadcast(local_table(labelled.sparkSession, wanted, "lang string, lot long, taken int"))
-        taken_bytes = F.substring(F.col("text").cast("binary"), 1, F.col("taken"))
-        texts = rows.join(wanted, ["lang", "lot"]).select("lang", "lot", taken_bytes).distinct()
-        samples = dict.fromkeys(languages, b"")
-        for lang, _, text in sorted(texts.collect()):
-            samples[lang] += text
-        return cls(samples)
+
+        # Each band of lots has about twice the texts of the one before, so few are read beyond those needed.
+        band = F.shiftright("lot", 62), F.length(F.bin(F.col("lot") % 2**62))
+        sizes = rows.select("lang", "lot", size.alias("size")).distinct()
+        bands = sizes.groupBy("lang", *band).agg(F.max("lot"), F.sum("size"))
+        bands = sorted(collect_small(bands, "bands of labelled texts"))
+
+        languages = sorted({lang for lang, *_ in bands})
+        room = min(sample_bytes, max_model_bytes // max(len(languages), 1))
+        filled, last_lots = dict.fromkeys(languages, 0), {}
+        for lang, _, _, last_lot, n_bytes in bands:
+            if filled[lang] < room:
+                filled[lang], last_lots[lang] = filled[lang] + n_bytes, last_lot
+        wanted = F.broadcast(local_table(labelled.sparkSession, last_lots.items(), "lang string, last_lot long"))
+        drawn = rows.join(wanted, "lang").where("lot <= last_lot")
+        drawn = drawn.select("lang", "lot", F.substring(F.col("text").cast("binary"), 1, room).alias("text")).distinct()
+        left = room + size - F.sum(size).over(Window.partitionBy("lang").orderBy("lot", "text"))
+        texts = drawn.withColumn("left", left).where("left > 0")
+        parts = {lang: [] for lang in languages}
+        for lang, _, text in sorted(texts.select("lang", "lot", F.substring("text", 1, F.col("left"))).collect()):
+            parts[lang].append(text)
+        return cls({lang: b"".join(own) for lang, own in parts.items()})
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its ``score`` from 0 to 1 to every row, replacing columns of these names.

@@ -67,6 +67,13 @@ def test_the_sample_is_bounded_and_independent_of_layout_and_repeats(spark):
     assert LanguageModel.fit(docs.union(docs).repartition(5), 2_000, 3_000) == model
 
 
+@pytest.mark.parametrize(("sample_bytes", "expected"), [(2**16, 2**16), (2**17, 2**17), (2**18, 200_000)])
+def test_short_texts_fill_the_sample_until_they_run_out(spark, sample_bytes, expected):
+    rng = random.Random(2)
+    docs = table(spark, [(i, babble(rng, "abc", 100), "abc") for i in range(2_000)], LABELLED)
+    assert len(LanguageModel.fit(docs, sample_bytes).samples["abc"]) == expected
+
+
 def test_odd_texts_ties_and_the_end_of_a_long_text(spark):
     model = LanguageModel({"b": b"one two three", "a": b"one two three", "x": b"xxxxxxxxxxxxx"})
     docs = table(spark, [(None, text) for text in [*ODD_TEXTS, "one two " * 500 + "x" * 50_000]])
