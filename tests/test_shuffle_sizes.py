@@ -3,6 +3,8 @@
 import pytest
 
 from payrisk import session
+from payrisk.jobs.training import modelling_table
+from payrisk.plans.tables import customers_in
 from tests.stand_ins import Stopped
 
 
@@ -16,3 +18,13 @@ def test_a_large_table_is_dealt_over_more_tasks_and_the_settings_come_back(spark
         assert ", 20), ENSURE_REQUIREMENTS" in rows.groupBy(rows.id % 99).count()._jdf.queryExecution().toString()
         raise Stopped
     assert spark.conf.getAll == before
+
+
+def test_the_modelling_table_is_written_by_as_many_tasks_as_its_size_asks(spark, awkward, settings, monkeypatch):
+    monkeypatch.setattr(session, "SHUFFLE_TASK_ROWS", 30)
+    monkeypatch.setattr(session, "SHUFFLE_TASK_BYTES", 1)
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    table = modelling_table(awkward.invoices, customers_in(awkward), ["amount", "segment"])
+    writers = {path.rpartition("/part-")[2][:5] for path in table.inputFiles()}
+    assert len(writers) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert table.count() == awkward.invoices.count()
