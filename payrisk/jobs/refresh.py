@@ -7,7 +7,8 @@ from payrisk.functions.dates import date_constant
 from payrisk.operators import features, history
 from payrisk.operators.cleaning import Customers, registered_only
 from payrisk.operators.merging import newer_than_stored
-from payrisk.operators.small import few_keys, local_table
+from payrisk.operators.small import few_keys, local_table, with_possible_match
+from payrisk.session import shuffles_sized_for
 from payrisk.sources.schemas import CUSTOMER_MONTH, PROFILE_MEASURES, TIME_ORDER
 from payrisk.sources.scratch import materialize
 from payrisk.sources.stored import StoredTable
@@ -73,24 +74,35 @@ class FeatureStore:
 
     def apply(self, delivery: str, invoices: DataFrame, customers: Customers) -> None:
         """Take in a named delivery, unless it is done. Invoices that were delivered before change nothing."""
-        if self.is_done(delivery):
-            return
+        if not self.is_done(delivery):
+            with shuffles_sized_for(invoices):
+                self._take_in(delivery, invoices, customers)
+
+    def _take_in(self, delivery: str, invoices: DataFrame, customers: Customers) -> None:
         version = self.deliveries.next_version()
-        (earliest_month,) = invoices.agg(F.min("ref_month")).first()
+        earliest_month, *id_range = invoices.agg(F.min("ref_month"), F.min("invoice_id"), F.max("invoice_id")).first()
         touched = few_keys(invoices, ["customer_id"])
         known = self.invoices.read(before=version, matching=touched)
         recent = known.where(F.col("ref_month") >= date_constant(earliest_month))
-        new = self.invoices.commit(version, history.with_label(invoices).join(recent, "invoice_id", "left_anti"))
+        # Only a delivery whose range of ids holds known ones is shuffled to find its repeats.
+        if not (in_range := recent.where(F.col("invoice_id").between(*id_range))).isEmpty():
+            invoices = invoices.join(in_range, "invoice_id", "left_anti")
+        new = self.invoices.commit(version, history.with_label(invoices))
 
         starts = materialize(_replay_starts(new, self.month_ends.read(before=version, matching=touched)))
-        in_order = history.by_customer(recent.unionByName(new)).join(starts, "inner")
+        reopened = starts.select("customer_id", F.explode("reopened").alias("ref_month"))
+        affected = with_possible_match(recent, reopened, "_affected").where("_affected").drop("_affected")
+        in_order = history.by_customer(affected.unionByName(new)).join(starts.drop("reopened"), "inner")
         replayed = in_order.where(F.col("ref_month") >= F.col("first_new.ref_month"))
         replayed = history.with_amount_history(replayed, start=F.col("state")).materialized()
-        self.month_ends.commit(version, history.month_end_states(replayed))
+        ended = self.month_ends.commit(version, history.month_end_states(replayed))
+        (latest_month,) = ended.agg(F.max("ref_month")).first()
+        is_replayed = F.col("ref_month").between(date_constant(earliest_month), date_constant(latest_month))
+        profile = customers.narrowed(touched).profile.where(is_replayed)
 
         months = self.month_ends.read(matching=touched)
         changed = features.attach_default_record(replayed.where(F.struct(*TIME_ORDER) >= F.col("first_new")), months)
-        changed = changed.join_monthly(customers.narrowed(touched).profile).with_columns(features.capacity_ratios())
+        changed = changed.join_monthly(profile).with_columns(features.capacity_ratios())
         self.features.commit(version, changed.to_frame())
         self.deliveries.commit(version, local_table(self.spark, [(delivery,)], self.deliveries.schema))
 
@@ -100,8 +112,12 @@ class FeatureStore:
 
 
 def _replay_starts(new: DataFrame, month_ends: DataFrame) -> DataFrame:
-    """Per customer with new invoices: the ``first_new`` one, and the ``state`` of the last month that it follows."""
+    """Per customer with new invoices: the ``first_new`` one, and the ``state`` of the last month that it follows.
+
+    ``reopened`` lists the customer's stored months from that invoice's month on.
+    """
     first_new = new.groupBy("customer_id").agg(F.min(F.struct(*TIME_ORDER)).alias("first_new"))
     earlier_month = F.when(F.col("ref_month") < F.col("first_new.ref_month"), F.col("ref_month"))
-    with_months = first_new.join(month_ends, "customer_id", "left")
-    return with_months.groupBy("customer_id", "first_new").agg(F.max_by("state", earlier_month).alias("state"))
+    later_month = F.when(F.col("ref_month") >= F.col("first_new.ref_month"), F.col("ref_month"))
+    months = first_new.join(month_ends, "customer_id", "left").groupBy("customer_id", "first_new")
+    return months.agg(F.max_by("state", earlier_month).alias("state"), F.collect_list(later_month).alias("reopened"))
