@@ -12,3 +12,17 @@ def test_monthly_refits_store_no_copies_of_their_training_rows(spark, monkeypatc
     months = sorted(backtest(table, variants.Variant("monthly", ["x", "y"], [], RidgeLogistic)).collect())
     assert [(row.n_train, row.n_scored) for row in months] == [(800, 200), (1_000, 200)]
     assert all(row.auc > 0.5 for row in months)
+
+
+def test_scores_are_never_kept_as_uncompressed_rows(spark, monkeypatch):
+    table = planted_rows(spark, 1_200).withColumn("split", F.when(F.month("ref_month") > 5, "test").otherwise("train"))
+    checkpoint = type(table).checkpoint
+    monkeypatch.setattr(
+        type(table), "checkpoint", lambda rows: refuse_to_store(rows) if "score" in rows.columns else checkpoint(rows)
+    )
+    (month,) = backtest(table, variants.Variant("monthly", ["x", "y"], [], RidgeLogistic)).collect()
+    assert (month.n_train, month.n_scored) == (1_000, 200) and month.auc > 0.5
+
+
+def test_the_modelling_table_is_stored_densely(quick_fit):
+    assert {path.split(".")[-2] for path in quick_fit[0].inputFiles()} == {"zstd"}
