@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from payrisk.models.classifiers import boosted_trees
-from payrisk.models.variants import Variant, predict
+from payrisk.models.variants import Variant, load_model, predict, save_model
 from tests.planted import CATEGORICAL, NUMERIC, planted_rows
 
 
@@ -37,3 +37,8 @@ def assert_scored_as_by_mllib(model, rows):
 
 def test_batches_get_the_probabilities_of_mllib(model, rows):
     assert_scored_as_by_mllib(model, rows)
+
+
+def test_a_reloaded_model_is_applied_to_batches_too(spark, model, rows, tmp_path):
+    save_model(spark, model, str(tmp_path))
+    assert_scored_as_by_mllib(load_model(spark, str(tmp_path)), rows)
