@@ -5,7 +5,9 @@ import pytest
 from payrisk import Warehouse, session
 from payrisk.jobs.scoring import RAW_TABLES, score_raw_files
 from payrisk.operators.slicing import Slicing
+from payrisk.plans import models
 from payrisk.sources.delimited import write_delimited
+from tests.stand_ins import QUICK_BOOSTED
 
 
 @pytest.fixture
@@ -30,3 +32,10 @@ def test_scoring_raw_files(spark, awkward, model_folder, is_widened, tmp_path):
         write_delimited(awkward.read(name), warehouse.raw, name, sep=";")
     assert score_raw_files(warehouse, model_folder, f"{tmp_path}/scores").count() == awkward.open_invoices.count()
     assert set(is_widened) == {True}
+
+
+def test_the_collection_list(spark, awkward, quick_fit, is_widened, monkeypatch):
+    table, model = quick_fit
+    monkeypatch.setattr(models, "fit_on_earlier_invoices", lambda *_: (table, {QUICK_BOOSTED.name: model}))
+    assert models.collection_worklist(spark, awkward.processed, QUICK_BOOSTED).count() == awkward.open_invoices.count()
+    assert set(is_widened) == {True}
