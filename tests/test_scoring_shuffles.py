@@ -6,7 +6,9 @@ from payrisk import Warehouse, session
 from payrisk.jobs.scoring import RAW_TABLES, score_raw_files
 from payrisk.operators.slicing import Slicing
 from payrisk.plans import models
+from payrisk.plans.tables import customers_in
 from payrisk.sources.delimited import write_delimited
+from payrisk.streaming.open_invoices import ScoringStream
 from tests.stand_ins import QUICK_BOOSTED
 
 
@@ -39,3 +41,9 @@ def test_the_collection_list(spark, awkward, quick_fit, is_widened, monkeypatch)
     monkeypatch.setattr(models, "fit_on_earlier_invoices", lambda *_: (table, {QUICK_BOOSTED.name: model}))
     assert models.collection_worklist(spark, awkward.processed, QUICK_BOOSTED).count() == awkward.open_invoices.count()
     assert set(is_widened) == {True}
+
+
+def test_the_history_behind_the_scoring_stream(spark, awkward, model_folder, is_widened, tmp_path):
+    stream = ScoringStream(spark, str(tmp_path), model_folder, awkward.invoices, customers_in(awkward))
+    assert stream.month_ends.read().count() == awkward.invoices.select("customer_id", "ref_month").distinct().count()
+    assert set(is_widened) == {True}
