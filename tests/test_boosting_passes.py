@@ -1,5 +1,7 @@
 """What spares boosting its passes, or work within them, changes no tree. All rows are made up."""
 
+import gc
+
 import pytest
 
 from payrisk.models import histograms
@@ -28,3 +30,15 @@ def test_forecasts_save_passes_and_even_wrong_ones_change_no_tree(encoded, monke
     assert fit()[0] == trees
     monkeypatch.setattr(histograms, "REMEMBERED_BYTES", 0)
     assert fit() == (trees, 48)
+
+
+def test_after_a_pass_the_collector_has_little_to_walk_and_still_frees_new_garbage():
+    try:
+        list(histograms._totals([2], [], None, [histograms.ROOT], blocks=iter([])))
+        assert len(gc.get_objects()) < histograms.MAX_COLLECTED_OBJECTS
+        cycle = []
+        cycle.append(cycle)
+        del cycle
+        assert gc.collect() > 0
+    finally:
+        gc.unfreeze()
