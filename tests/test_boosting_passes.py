@@ -3,6 +3,7 @@
 import gc
 
 import pytest
+from pyspark import RDD
 
 from payrisk.models import histograms
 from payrisk.models.classifiers import boosted_trees
@@ -42,3 +43,16 @@ def test_after_a_pass_the_collector_has_little_to_walk_and_still_frees_new_garba
         assert gc.collect() > 0
     finally:
         gc.unfreeze()
+
+
+def test_the_rows_of_a_node_are_counted_only_once(encoded, monkeypatch):
+    sent, reduce = [], RDD.reduce
+    monkeypatch.setattr(RDD, "reduce", lambda *given: sent.append(reduce(*given)) or sent[-1].copy())
+    rows = histograms.BinnedRows(encoded, [[0.0]] * len(encoded.numbers))
+    left, right = (frozenset({(0, 1, 1, side)}) for side in (False, True))
+    try:
+        first, second = rows.totals([histograms.ROOT, left]), rows.totals([right, histograms.ROOT])
+    finally:
+        rows.release()
+    assert [own[:, : sum(rows.sizes)].any(1).tolist() for own in sent] == [[True, True], [True, False]]
+    assert first[0].tolist() == second[1].tolist() == (first[1] + second[0]).tolist()
